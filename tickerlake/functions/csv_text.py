@@ -1,0 +1,36 @@
+"""Cutting CSV text into records and fields, inside the JVM.
+
+Spark's CSV source applies one header to all files and cannot tell a short record from empty
+fields, so files with headers of their own are split here instead. The dialect is RFC 4180's:
+commas, and double quotes around fields that hold commas, line breaks or doubled quotes. Lines end
+in LF or CRLF, empty lines carry nothing, and a backslash is an ordinary character.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Possessive quantifiers keep matching linear in time and flat in stack, however long a field is.
+_RECORD = r'(?:[^"\r\n]++|"[^"]*+"?+|\r(?!\n))++'
+_FIELD = r'((?:[^",]++|"[^"]*+"|")*+),'
+_ADDED_QUOTES = r'\A"|"\z|"(")'
+
+# The options under which Spark's own CSV source reads and writes the same dialect.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def split_records(text: Column) -> Column:
+    """The records of a CSV text, without their line ends."""
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+
+
+def split_fields(record: Column) -> Column:
+    """The unquoted fields of one record."""
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
+    unquoted = F.transform(quoted, lambda field: F.regexp_replace(field, _ADDED_QUOTES, "$1"))
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))

@@ -1,0 +1,26 @@
+"""Running an analyst's SQL over named frames."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def run_sql(spark: SparkSession, statement: str, /, **frames: DataFrame) -> DataFrame:
+    """Run `statement` with each frame visible as a view under its keyword.
+
+    The views last only while Spark resolves the statement. A temporary view that already had one
+    of the names is back in place afterwards.
+    """
+    catalog = spark.catalog
+    shadowed = {
+        name: spark.table(name)
+        for name in frames
+        if catalog.tableExists(name) and catalog.getTable(name).isTemporary
+    }
+    try:
+        for name, frame in frames.items():
+            frame.createOrReplaceTempView(name)
+        return spark.sql(statement)
+    finally:
+        for name in frames:
+            catalog.dropTempView(name)
+        for name, frame in shadowed.items():
+            frame.createTempView(name)
