@@ -15,7 +15,7 @@ def mark_sessions(rows: DataFrame, day: str, holidays: DataFrame) -> DataFrame:
     # At most one row per calendar day is broadcast.
     marked = rows.join(F.broadcast(closed.distinct()), day, "left")
     is_session = (F.weekday(day) < 5) & F.col("_closed").isNull()
-    return marked.withColumn("is_session", is_session).drop("_closed")
+    return marked.select(*rows.columns, is_session.alias("is_session"))
 
 
 def session_calendar(prices: DataFrame, holidays: DataFrame) -> DataFrame:

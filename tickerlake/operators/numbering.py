@@ -56,7 +56,7 @@ def _number_in_ranges(
     # Range bounds come from a sample, so they are pinned in storage before anything relies on them.
     ranged = materialize(
         df.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*by, *order, "_origin")
+        .repartitionByRange(task_count(df.sparkSession), *by, *order, "_origin")
         .sortWithinPartitions(*by, *order)
         .withColumns({"_range": F.spark_partition_id(), "_at": F.monotonically_increasing_id()})
         .drop("_origin")
@@ -66,8 +66,9 @@ def _number_in_ranges(
     )
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_range"))
     shifts = runs.select(*by, "_range", (rows_so_far - F.col("_last")).alias("_shift"))
+    # There is one shift per range and one more per group, so fewer than two per task.
     return (
-        join_null_safe(ranged, shifts, [*by, "_range"])
+        join_null_safe(ranged, F.broadcast(shifts), [*by, "_range"])
         .withColumn(name, F.col("_at") + F.col("_shift"))
         .drop("_range", "_at", "_shift")
     )

@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tickerlake.functions.csv_text import CSV_OPTIONS
 from tickerlake.operators.file_tasks import map_files
@@ -105,7 +106,7 @@ def land_raw_members(members: DataFrame, raw_zone: str, prefix: str) -> DataFram
     landed = materialize(map_files(spread_members(single), copy, single.columns, "header string"))
 
     def as_text(name):
-        return F.struct(name.alias("name"), F.lit("string").alias("type"))
+        return F.struct(name.alias("name"), F.lit(StringType().json()).alias("type"))
 
     tables = with_column_names(landed.dropna(subset=["header"])).select(
         "dataset",
@@ -119,9 +120,11 @@ def land_raw_members(members: DataFrame, raw_zone: str, prefix: str) -> DataFram
 
 def land_raw_csv(spark: SparkSession, src: str, dest: str, mode: str = REFUSE_EXISTING) -> DataFrame:
     """Put a CSV table in the raw zone with every value as it was written; returns it read back."""
-    texts = spark.read.options(**CSV_OPTIONS).csv(src)
+    # With a null mark that no text has, a quoted empty field stays apart from a bare one.
+    reading = {**CSV_OPTIONS, "nullValue": "\0"}
+    texts = spark.read.options(**reading).csv(src)
     texts.write.mode(mode).options(**CSV_OPTIONS).csv(dest)
-    return spark.read.schema(texts.schema).options(**CSV_OPTIONS).csv(dest)
+    return spark.read.schema(texts.schema).options(**reading).csv(dest)
 
 
 def _copy_members(raw_zone: str, members: Iterator[dict]) -> Iterator[dict]:

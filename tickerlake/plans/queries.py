@@ -106,6 +106,21 @@ def resume_folder_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def csv_dir_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert the landing folders to Parquet in one run, and total each stored column."""
+    src, _ = lay_out_landing_files(spark, data_dir)
+    root = fresh_folder(spark, "lake")
+    tables = conversion.csv_dir_to_parquet(spark, src, root).where(F.col("status") == "converted")
+    return profile_tables(tables.select("dataset", "object_name", "target"), root).drop("target")
+
+
+def ingest_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the whole landing folder as one dataset, with all its tables in one namespace."""
+    src, _ = lay_out_landing_files(spark, data_dir)
+    tables = ingest.ingest_dataset(spark, src, fresh_folder(spark, "lake"), fresh_name("lake"))
+    return tables.select("table_name", "registered", "n_columns", "n_rows", "n_malformed")
+
+
 def discover_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lake and tell metadata, price files and other objects apart by name."""
     root, _ = lay_out_lake(spark, data_dir)
@@ -150,6 +165,14 @@ def repair_price_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("object_id", *lake.repaired_columns())
 
 
+def repair_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the price files whose dates are mistyped, and count the dates recovered in each."""
+    root, _ = lay_out_lake(spark, data_dir)
+    copies = lake.repair_schema(spark, root, fresh_folder(spark, "repaired"))
+    rows = union_files(copies, ["file_path"], PRICE_FIELDS[:1]).groupBy("file_path")
+    return rows.agg(F.count("*").alias("n_rows"), F.count("trade_date").alias("n_dated"))
+
+
 def register_lake_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the lake's Parquet files catalog names without copying them."""
     root, object_ids = lay_out_lake(spark, data_dir)

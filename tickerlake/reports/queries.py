@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlake.operators.sql import run_sql
+from tickerlake.operators.views import run_sql
 from tickerlake.reports import estimates, similar, trading, yearly
 from tickerlake.sinks.writers import write_parquet
 from tickerlake.sources.tables import read_companies, read_prices

@@ -4,6 +4,8 @@ Nothing is copied, and dropping such a table keeps its files.
 """
 
 import hashlib
+import json
+import logging
 import re
 from concurrent.futures import ThreadPoolExecutor
 from itertools import islice
@@ -16,6 +18,7 @@ from tickerlake.functions.names import namespace_name, quote, table_name, withou
 from tickerlake.sources.listing import CONTROL_FOLDER
 from tickerlake.workspace import qualify
 
+_LOG = logging.getLogger("tickerlake")
 _PARALLEL_CALLS = 8
 _CALLS_IN_FLIGHT = 1024
 
@@ -36,6 +39,7 @@ def register_external_table(
     """
     if if_exists not in ("error", "ignore", "replace"):
         raise ValueError(f"if_exists must be 'error', 'ignore' or 'replace', not {if_exists!r}")
+    path = qualify(spark, path)
     definition = repr((path, format, schema and schema.json(), sorted(options.items())))
     comment = f"External table {hashlib.sha256(definition.encode()).hexdigest()[:16]}"
     if if_exists != "error" and spark.catalog.tableExists(name):
@@ -48,6 +52,8 @@ def register_external_table(
             spark.catalog.refreshTable(name)
             return
         spark.sql("DROP TABLE IDENTIFIER(?)", args=[name])
+    if path.rpartition("/")[2].startswith(("_", ".")):
+        _LOG.warning("%s: Spark hides files so named, so %s will read as empty", path, name)
     # Spark reads a table's location as a glob pattern.
     literal_path = re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
     spark.catalog.createTable(name, literal_path, format, schema, comment, **options)
@@ -71,7 +77,7 @@ def register_external_tables(
 
     A dataset's namespace is `namespace_name(prefix, dataset)`; a missing one is created in the
     control folder of `root`, so that even dropping a namespace touches no data. The rows' `columns`
-    give the schemas. A second run changes nothing.
+    give the schemas; where null, Spark infers one. A second run changes nothing.
 
     A catalog takes one call per table, and only from the application's main process. So the
     list of tables, and none of their data, streams through it a bounded batch at a time.
@@ -96,9 +102,9 @@ def register_external_tables(
             list(pool.map(register, batch))
 
 
-def _declared_schema(columns: list[Row]) -> StructType | None:
-    """The schema of stored columns, or None to let Spark work out an uncommon type."""
-    if any(column.type is None for column in columns):
+def _declared_schema(columns: list[Row] | None) -> StructType | None:
+    """The schema of stored columns, or None to let Spark work it out."""
+    if columns is None or any(column.type is None for column in columns):
         return None
-    fields = [{"name": c.name, "type": c.type, "nullable": True, "metadata": {}} for c in columns]
+    fields = [{"name": column.name, "type": json.loads(column.type)} for column in columns]
     return StructType.fromJson({"fields": fields})

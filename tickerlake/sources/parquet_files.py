@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
 from tickerlake.functions.values import DATE_FORMATS, read_value
 from tickerlake.operators.file_tasks import (
@@ -40,18 +40,6 @@ _KINDS = {
     "float": lambda stored: stored in (pa.float32(), pa.float64()),
     "null": pa.types.is_null,
 }
-# How Spark reads the common stored types. A column of the null type is stored as 32-bit integers.
-_SPARK_TYPES = {
-    "null": "integer",
-    "bool": "boolean",
-    "int32": "integer",
-    "int64": "long",
-    "float": "float",
-    "double": "double",
-    "date32[day]": "date",
-    "string": "string",
-    "large_string": "string",
-}
 
 
 def inspect_parquet(
@@ -59,8 +47,8 @@ def inspect_parquet(
 ) -> DataFrame:
     """Add to a manifest each file's `n_rows` and stored `columns`, or the `error` it gives.
 
-    A column has a `name`, a `kind` (date, text, integer, float, null or other) and, for common
-    types, Spark's `type` name. With `verify_pages` every page is decoded too, so that damage
+    A column has a `name`, a `kind` (date, text, integer, float, null or other) and, where Spark
+    has one, its `type` as JSON. With `verify_pages` every page is decoded too, so that damage
     behind a sound footer is found before any of the file's rows is used.
     """
     splits = spread(split_by_size(files, split_bytes), "path", "split_no")
@@ -130,10 +118,19 @@ def stored_columns(schema: pa.Schema) -> list[dict]:
     for column in schema:
         stored = column.type.value_type if pa.types.is_dictionary(column.type) else column.type
         kind = next((kind for kind, matches in _KINDS.items() if matches(stored)), "other")
-        described.append({"name": column.name, "kind": kind, "type": _SPARK_TYPES.get(str(stored))})
+        described.append({"name": column.name, "kind": kind, "type": _spark_type(stored)})
     return described
 
 
+def _spark_type(stored: pa.DataType) -> str | None:
+    """The JSON form of the type that Spark reads. The null type is stored as 32-bit integers."""
+    try:
+        readable = pa.int32() if pa.types.is_null(stored) else stored
+        return from_arrow_type(readable, prefer_timestamp_ntz=True).json()
+    except TypeError:
+        return None
+
+
 def _row_groups(file: pq.ParquetFile, split: dict) -> range:
     groups, split_no, n_splits = file.num_row_groups, split["split_no"], split["n_splits"]
     return range(groups * split_no // n_splits, groups * (split_no + 1) // n_splits)

@@ -12,7 +12,13 @@ from tickerlake.functions.names import quote
 from tickerlake.functions.values import DATE_FORMATS
 from tickerlake.operators.columns import as_struct, conform, normalize_columns
 from tickerlake.schemas import Field
-from tickerlake.sources.archives import check_archives, member_blocks, require_intact
+from tickerlake.sinks.problems import report
+from tickerlake.sources.archives import (
+    check_archives,
+    damaged_archives,
+    member_blocks,
+    require_intact,
+)
 from tickerlake.sources.csv_records import read_csv_fields, with_column_names
 
 
@@ -56,14 +62,22 @@ def read_parquet_as(
 
 
 def read_zipped_csv(
-    archives: DataFrame, member_glob: str = "*.csv", schema: StructType | str | None = None
+    archives: DataFrame,
+    member_glob: str = "*.csv",
+    schema: StructType | str | None = None,
+    skip_damaged: bool = False,
 ) -> DataFrame:
     """The records of the archives' members that match `member_glob`, with `archive_id`, `member`.
 
     Each member's own header says which field is which, in any case and order. Without a `schema`
-    the columns are those of the first member, as text. A damaged archive raises.
+    the columns are those of the first member, as text. A damaged archive raises, or with
+    `skip_damaged` is reported and left out.
     """
-    members = require_intact(check_archives(archives))
+    members = check_archives(archives)
+    if skip_damaged:
+        report(damaged_archives(members))
+    else:
+        require_intact(members)
     pattern = re.escape(member_glob).replace(r"\*", ".*").replace(r"\?", ".")
     chosen = members.where(F.col("member").rlike(rf"(?s)\A{pattern}\z"))
     declared = _first_header(chosen) if schema is None else as_struct(schema)

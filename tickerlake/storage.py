@@ -71,9 +71,18 @@ def open_native(path: str) -> pa.NativeFile:
     return system.open_input_file(inner)
 
 
+class _BufferedFile(io.BufferedReader):
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        """Refuse a seek before the start as an ordinary file does, which `zipfile` relies on."""
+        try:
+            return super().seek(offset, whence)
+        except pa.ArrowInvalid as error:
+            raise OSError(str(error)) from error
+
+
 def open_buffered(path: str) -> io.BufferedReader:
     """A seekable handle that can also be read line by line."""
-    return io.BufferedReader(open_native(path), buffer_size=1 << 16)
+    return _BufferedFile(open_native(path), buffer_size=1 << 16)
 
 
 @contextmanager
