@@ -158,7 +158,8 @@ def test_the_sample_is_one_percent_of_each_stratum_evenly_drawn_and_repeatable(s
     assert abs(np.mean(places) - 0.5) <= 1.5 / math.sqrt(len(places))
 
     reordered = read_prices(spark, data_dir).repartition(5).sortWithinPartitions(F.desc("vwap"))
-    assert_same_rows(stratified_sample(reordered, read_companies(spark, data_dir)), rows_of(sample))
+    without_margin = stratified_sample(reordered, read_companies(spark, data_dir), margin=0)
+    assert_same_rows(without_margin, rows_of(sample))
 
 
 def share_of_true_neighbours(shapes) -> float:

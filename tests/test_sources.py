@@ -14,9 +14,10 @@ from tests.support.folders import write_files
 from tests.support.odd_market import parquet_bytes, price_columns, stock_csvs, zipped
 from tickerlake.operators.file_tasks import unless_damaged
 from tickerlake.quality.files import csv_rejects
+from tickerlake.schemas import PRICE_FIELDS
 from tickerlake.sources.archives import check_archives, list_archives, member_blocks
 from tickerlake.sources.csv_blocks import file_blocks
-from tickerlake.sources.csv_records import csv_records
+from tickerlake.sources.csv_records import field_texts, raw_records
 from tickerlake.sources.listing import list_files
 from tickerlake.sources.parquet_files import inspect_parquet, union_files
 from tickerlake.sources.readers import read_csv, read_parquet, read_parquet_as, read_zipped_csv
@@ -35,9 +36,14 @@ def awkward_csv(seed: int) -> str:
 
 
 def records_by_file(blocks, name):
-    found = {}
-    for row in csv_records(blocks).orderBy("position").collect():
-        found.setdefault(row[name], (row.column_names, []))[1].append(row.fields)
+    """Each file's header, and all its records in order, well-formed or not."""
+    sound = raw_records(blocks).collect()
+    records = [(row.position, row[name], row.field_values) for row in sound]
+    for row in field_texts(blocks, PRICE_FIELDS).dropna(subset=["extra_fields"]).collect():
+        records.append((row.position, row[name], plain_files.parse_csv(row.malformed_record)[0]))
+    found = {row[name]: (row.column_names, []) for row in sound}
+    for _, file, fields in sorted(records):
+        found[file][1].append(fields)
     return found
 
 
@@ -58,7 +64,7 @@ def test_a_very_long_quoted_field_is_read_whole(spark, tmp_path):
     field = 'a "b",\n' * 100_000
     text = 'x,y\n"' + field.replace('"', '""') + '",1\n'
     files = list_files(spark, write_files(tmp_path, {"a.csv": text}))
-    assert csv_records(file_blocks(files, [], 50_000)).first().fields == [field, "1"]
+    assert raw_records(file_blocks(files, [], 50_000)).first().field_values == [field, "1"]
 
 
 def test_rejects_keep_their_record_numbers_across_blocks(spark, tmp_path):

@@ -112,4 +112,4 @@ def test_files_are_loaded_once_and_malformed_records_are_kept_aside(spark, tmp_p
     write_files(tmp_path / "in", {"set/b.csv": "volume\n4\n", "set/c.txt": "Volume\n5\n"})
     main(["stream", "price-files", "--source_dir", inbox, "--dest", job.root, "--data_dir", odd_dir])
     assert_same_rows(job.read().select("volume"), [(1,), (1,), (4,)])
-    assert_same_rows(job.malformed().select("record"), [("2,3",)])
+    assert_same_rows(job.malformed().select("malformed_record"), [("2,3",)])

@@ -1,62 +1,41 @@
 """Trading indicators and screens over each symbol's bars. Windows count bars unless they say days."""
 
-import math
-
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.aggregates import add_up
-from tickerlake.operators.bars import SESSIONS_PER_YEAR, earlier, timeline, trailing
+from tickerlake.operators.bars import SESSIONS_PER_YEAR, earlier
+from tickerlake.operators.rolling import with_rolling_moments
 
-AVERAGE_LENGTHS = (20, 50, 200)
 # One average is above another only by more than this, so that rounding causes no crossings.
 CROSSING_MARGIN = 1e-6
 
-_BLOCK_BARS = 10
-
 
 def moving_average_crossovers(bars: DataFrame) -> DataFrame:
-    """Moving averages of the close, and the `crossing` of the 50-bar one over the 200-bar one.
-
-    Spark adds up a sliding window anew for every row. Long sums are therefore put together from
-    sums of ten bars, which is far cheaper and, unlike a running total, loses no precision.
-    """
-    blocks = bars.withColumns(
-        {
-            "block": F.sum("close_price").over(trailing(_BLOCK_BARS)),
-            "bar_no": F.row_number().over(timeline()),
-        }
-    )
-
-    def average(length: int) -> Column:
-        total = add_up(earlier("block", back) for back in range(0, length, _BLOCK_BARS))
-        return F.when(F.col("bar_no") >= length, total / length).alias(f"avg_{length}")
-
-    averages = blocks.select("symbol", "trade_date", *map(average, AVERAGE_LENGTHS))
+    """Moving averages of the close, and the `crossing` of the 50-bar one over the 200-bar one."""
+    means = (F.col(f"close_price_mean_{n}").alias(f"avg_{n}") for n in (20, 50, 200))
+    moments = with_rolling_moments(bars, close_price=(10, 20, 50, 200))
     above = F.col("avg_50") - F.col("avg_200") > CROSSING_MARGIN
     crossing = F.when(above != earlier(above), F.when(above, "up").otherwise("down"))
-    return averages.withColumn("crossing", crossing)
+    return moments.select("symbol", "trade_date", *means).withColumn("crossing", crossing)
 
 
 def rolling_volatility(bars: DataFrame) -> DataFrame:
     """Annualised volatility over 20 and 60 log returns, and a band of two deviations of the close."""
-    close, bar_no = F.col("close_price"), F.col("bar_no")
-    returns = bars.withColumns(
-        {"log_ret": F.log(close / earlier(close)), "bar_no": F.row_number().over(timeline())}
-    )
+    returns = bars.withColumn("log_ret", F.log(F.col("close_price") / earlier("close_price")))
 
-    def volatility(length: int) -> Column:
-        deviation = F.stddev_samp("log_ret").over(trailing(length))
-        return F.when(bar_no > length, deviation * math.sqrt(SESSIONS_PER_YEAR))
+    def volatility(n: int) -> Column:
+        sample_variance = F.col(f"log_ret_var_{n}") * n / (n - 1)
+        return F.sqrt(sample_variance * SESSIONS_PER_YEAR).alias(f"volatility_{n}")
 
-    middle = F.when(bar_no >= 20, F.avg(close).over(trailing(20)))
-    width = 2 * F.stddev_pop(close).over(trailing(20))
-    return returns.select(
+    middle, width = F.col("close_price_mean_20"), 2 * F.sqrt("close_price_var_20")
+    return with_rolling_moments(returns, log_ret=(5, 20, 60), close_price=(5, 20)).select(
         "symbol",
         "trade_date",
-        volatility(20).alias("volatility_20"),
-        volatility(60).alias("volatility_60"),
+        volatility(20),
+        volatility(60),
         (middle - width).alias("band_low"),
         (middle + width).alias("band_high"),
     )
@@ -65,48 +44,84 @@ def rolling_volatility(bars: DataFrame) -> DataFrame:
 def smoothed_indicators(bars: DataFrame) -> DataFrame:
     """Exponential averages, their convergence and divergence (MACD), and relative strength (RSI).
 
-    Each value is a function of the one before it, which no Spark window can express, so pandas
+    Each value is a function of the one before it, which no Spark window can express, so NumPy
     smooths each symbol's bars.
     """
     schema = """
-        symbol string, day int, ema_12 double, ema_26 double, macd double, macd_signal double,
-        rsi_14 double
+        symbol string, trade_date date, ema_12 double, ema_26 double, macd double,
+        macd_signal double, rsi_14 double
     """
-    closes = bars.select("symbol", F.unix_date("trade_date").alias("day"), "close_price")
-    smoothed = closes.groupBy("symbol").applyInPandas(_smooth_symbol, schema)
-    dated = smoothed.withColumn("day", F.date_from_unix_date("day"))
-    return dated.withColumnRenamed("day", "trade_date")
-
-
-def _smooth_symbol(bars: pd.DataFrame) -> pd.DataFrame:
-    def smooth(values: pd.Series, weight: float) -> pd.Series:
-        return values.ewm(alpha=weight, adjust=False).mean()
-
-    bars = bars.sort_values("day")
-    close = bars.pop("close_price")
-    fast, slow = smooth(close, 2 / 13), smooth(close, 2 / 27)
-    change = close.diff()
-    gain, loss = smooth(change.clip(lower=0), 1 / 14), smooth((-change).clip(lower=0), 1 / 14)
-    return bars.assign(
-        ema_12=fast,
-        ema_26=slow,
-        macd=fast - slow,
-        macd_signal=smooth(fast - slow, 2 / 10),
-        rsi_14=100 * gain / (gain + loss),
+    closes = bars.select("symbol", "trade_date", "close_price")
+    return closes.groupBy("symbol").applyInArrow(_smooth_symbol, schema)
+
+
+def _smooth_symbol(bars: pa.Table) -> pa.Table:
+    bars = bars.sort_by("trade_date")
+    close = bars["close_price"].to_numpy()
+    fast_lag, slow_lag = _lag_behind(close, 2 / 13), _lag_behind(close, 2 / 27)
+    macd, change = slow_lag - fast_lag, np.diff(close)
+    gain, move = _smooth(np.maximum(change, 0), 1 / 14), _smooth(np.abs(change), 1 / 14)
+    with np.errstate(invalid="ignore"):
+        rsi = np.r_[np.nan, 100 * gain / move]
+    return pa.table(
+        {
+            "symbol": bars["symbol"],
+            "trade_date": bars["trade_date"],
+            "ema_12": close - fast_lag,
+            "ema_26": close - slow_lag,
+            "macd": macd,
+            "macd_signal": _smooth(macd, 2 / 10),
+            "rsi_14": pa.array(rsi, mask=np.isnan(rsi)),
+        }
     )
 
 
+def _smooth(values: np.ndarray, weight: float) -> np.ndarray:
+    """Start at the first value, and move by `weight` of the way towards each next one."""
+    return _decayed_sums(np.r_[values[:1], weight * values[1:]], 1 - weight)
+
+
+def _lag_behind(values: np.ndarray, weight: float) -> np.ndarray:
+    """The values less their smoothing. Found from the changes, it is as precise at any price level."""
+    return _decayed_sums((1 - weight) * np.diff(values, prepend=values[0]), 1 - weight)
+
+
+def _decayed_sums(sums: np.ndarray, decay: float) -> np.ndarray:
+    """Add to each entry `decay` times the result before it, doubling the reach in each step."""
+    reach = 1
+    while reach < len(sums):
+        sums[reach:] += decay**reach * sums[:-reach]
+        reach *= 2
+    return sums
+
+
 def year_range_breakouts(bars: DataFrame, days: int = 364, min_bars: int = 100) -> DataFrame:
-    """The bars that close strictly above or below every close of the `days` days before them."""
-    close = F.col("close_price")
-    by_day = Window.partitionBy("symbol").orderBy(F.unix_date("trade_date"))
-    look_back = by_day.rangeBetween(-days, -1)
-    ranges = bars.withColumns(
-        {
-            "n_earlier": F.count("*").over(look_back).cast("int"),
-            "high": F.max(F.struct(close.alias("level"), "trade_date")).over(look_back),
-            "low": F.max(F.struct((-close).alias("level"), "trade_date")).over(look_back),
-        }
+    """The bars that close strictly above or below every close of the `days` days before them.
+
+    A sliding window would go through a year of bars for each row. Instead time is cut into blocks
+    of `days` days. A look-back is then the tail of the previous block and the head of the bar's
+    own, and both are running aggregates (van Herk, 1992).
+    """
+    close, day, is_echo = F.col("close_price"), F.unix_date("trade_date"), F.col("is_echo")
+    # The largest of these is the extreme close on its latest date.
+    extremes = {
+        "high": F.struct(close.alias("level"), "trade_date"),
+        "low": F.struct((-close).alias("level"), "trade_date"),
+    }
+    # Each bar has an echo at the same offset in the next block.
+    echoed = bars.repartition("symbol").withColumn("is_echo", F.explode(F.lit([False, True])))
+    placed = echoed.withColumns(
+        {"block": F.floor(day / days) + is_echo.cast("int"), "offset": F.pmod(day, days)}
+    )
+    block = Window.partitionBy("symbol", "block")
+    tail = block.orderBy(F.desc("offset"), is_echo.desc()).rowsBetween(Window.unboundedPreceding, 0)
+    head = block.orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    in_tail = {side: F.max(F.when(is_echo, bar)).over(tail) for side, bar in extremes.items()}
+    in_both = {side: F.greatest(side, F.max(bar).over(head)) for side, bar in extremes.items()}
+    ranges = (
+        placed.withColumns({**in_tail, "n_earlier": F.count_if(is_echo).over(tail)})
+        .where(~is_echo)
+        .withColumns({**in_both, "n_earlier": F.col("n_earlier") + F.count("*").over(head)})
     )
     is_high, is_low = close > F.col("high.level"), -close > F.col("low.level")
     broken = F.when(is_high, F.col("high")).otherwise(F.col("low"))
@@ -117,19 +132,21 @@ def year_range_breakouts(bars: DataFrame, days: int = 364, min_bars: int = 100)
         close,
         F.abs(broken["level"]).alias("old_extreme"),
         broken["trade_date"].alias("old_date"),
-        "n_earlier",
+        F.col("n_earlier").cast("int"),
     )
 
 
-def volume_spikes(volumes: DataFrame, days: int = 20, threshold: float = 5) -> DataFrame:
+def volume_spikes(volumes: DataFrame, days: int = 20, threshold: float = 5.0) -> DataFrame:
     """The days with more than `threshold` times the median volume of the `days` active days before."""
-    before = F.array(*(earlier("day_volume", back) for back in range(1, days + 1)))
-    ordered = volumes.withColumn("before", F.sort_array(before))
-    middle = (F.col("before")[at].cast("double") for at in ((days - 1) // 2, days // 2))
+    before = F.array(*(earlier("day_volume", back) for back in range(days, 0, -1)))
     volume, usual = F.col("day_volume"), F.col("usual_volume")
+    # Most days fail already against the smallest earlier volume, and need no sorting.
+    may_spike = F.col("before")[0].isNotNull() & (volume > threshold * F.array_min("before"))
+    middle = (F.sort_array("before")[at].cast("double") for at in ((days - 1) // 2, days // 2))
+    median = F.when(may_spike, add_up(middle) / 2)
     return (
-        ordered.where(F.col("before")[0].isNotNull())
-        .select("symbol", "trade_date", volume, (add_up(middle) / 2).alias("usual_volume"))
+        volumes.withColumn("before", before)
+        .select("symbol", "trade_date", volume, median.alias("usual_volume"))
         .where(volume > threshold * usual)
         .withColumn("multiple", volume / usual)
     )

@@ -1 +1 @@
-"""Column expressions: value forms, CSV text, names, dates and aggregates."""
+"""Column expressions: value forms, names and aggregates."""

@@ -23,13 +23,18 @@ def last_known(value: Column, *order: str) -> Column:
     return F.max_by(value, _rank_where_known(value, order))
 
 
+def bit_of(number: Column) -> Column:
+    """The bit that stands for a whole number within its 64-bit word, word `number >> 6`."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(number, 64).cast("int"))
+
+
 def distinct_days_of_year(day: str) -> Column:
     """The exact number of different dates in a group that lies within one calendar year.
 
     The days are bits in six 64-bit words, which saves the extra shuffle of a distinct count.
     """
     day_no = F.dayofyear(day)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), day_no % 64)
+    bit = bit_of(day_no)
     words = (
         F.bit_count(F.bit_or(F.when(F.shiftright(day_no, 6) == word, bit).otherwise(0)))
         for word in range(_WORDS_PER_YEAR)

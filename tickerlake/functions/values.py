@@ -14,11 +14,16 @@ from pyspark.sql import functions as F
 DATE_FORMATS = ("yyyy-MM-dd", "yyyyMMdd")
 MISSING_MARKS = ("", "NA", "null")
 
-_INTEGER = r"\A[+-]?[0-9]++\z"
-_NUMBER = r"\A[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
+INTEGER_SHAPE = "[+-]?[0-9]+"
+NUMBER_SHAPE = r"[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+
 _FIXED_WIDTH_FORMAT = re.compile(r"(?:(?:yyyy|MM(?!M)|dd)[-/.]?){3}")
 
 
+def _has_shape(text: Column, shape: str) -> Column:
+    return text.rlike(rf"\A{shape}\z")
+
+
 def is_missing(text: Column) -> Column:
     """Whether the text says that a number or date is not known."""
     return text.isNull() | text.isin(*MISSING_MARKS)
@@ -26,12 +31,12 @@ def is_missing(text: Column) -> Column:
 
 def read_number(text: Column) -> Column:
     """A double, from an optional sign, digits, an optional fraction and an optional exponent."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    return F.when(_has_shape(text, NUMBER_SHAPE), text.try_cast("double"))
 
 
 def read_integer(text: Column) -> Column:
     """A bigint, from optionally signed digits that fit 64 bits."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    return F.when(_has_shape(text, INTEGER_SHAPE), text.try_cast("bigint"))
 
 
 def read_whole_number(text: Column) -> Column:
@@ -48,7 +53,7 @@ def read_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
         day = F.try_to_date(text, pattern)
         if _FIXED_WIDTH_FORMAT.fullmatch(pattern):
             shape = re.sub("[yMd]", "[0-9]", re.escape(pattern).replace("yyyy", "(?!0000)yyyy"))
-            day = F.when(text.rlike(rf"\A{shape}\z"), day)
+            day = F.when(_has_shape(text, shape), day)
         readings.append(day)
     return F.coalesce(*readings)
 

@@ -18,16 +18,16 @@ from tickerlake.operators.bars import (
     earlier,
     so_far,
     timeline,
-    trailing,
     with_clipped_return,
 )
+from tickerlake.operators.rolling import with_rolling_moments
 from tickerlake.workspace import materialize
 
 CUTOFF = datetime.date(2021, 1, 1)
-# A stock is forecast once it has this many earlier days, which is also the volatility horizon.
+# A stock is forecast once it has this many earlier days.
 WARM_UP = 20
 
-_MOVE_FEATURES = ("move_1", "move_2", "trend_5", "trend_20", "volume_surge")
+_MOVE_FEATURES = ("last_move", "week_trend", "month_trend", "volume_surge")
 # Added to every measure of a stock's usual move, so that a flat stretch divides nothing by zero.
 _LEAST_MOVE = 1e-3
 # Moves count up to this many usual moves, so that a few wild days do not steer the fit.
@@ -36,41 +36,41 @@ _MOVE_LIMIT = 5.0
 _NORMAL_RANGE = (-2.06, 2.06)
 
 
-def _mean_before(value: Column | str, bars: int) -> Column:
-    return F.avg(value).over(timeline().rowsBetween(-bars, -1))
-
-
 def _split(rows: DataFrame, cutoff: datetime.date) -> tuple[DataFrame, DataFrame]:
     is_past = F.col("trade_date") < cutoff
     return rows.where(is_past), rows.where(~is_past)
 
 
-def _after_warm_up(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Compute window `columns` once, for the days that have `WARM_UP` earlier ones."""
-    numbered = rows.withColumns({**columns, "day_no": F.row_number().over(timeline())})
+def _examples(rows: DataFrame, facts: dict[str, Column], features: dict[str, Column]) -> DataFrame:
+    """Store the columns of the days that have `WARM_UP` earlier ones, features in 32 bits."""
+    narrow = {name: value.cast("float") for name, value in features.items()}
+    numbered = rows.withColumns({**facts, **narrow, "day_no": F.row_number().over(timeline())})
     warm = numbered.where(F.col("day_no") > WARM_UP)
-    return materialize(warm.select("symbol", "trade_date", *columns))
+    return materialize(warm.select("symbol", "trade_date", *facts, *features))
 
 
 def _move_examples(prices: DataFrame) -> DataFrame:
     """Each bar's close, with `_MOVE_FEATURES` of the bars before it in units of `usual_move`."""
-    close = F.col("close_price")
     bars = daily_bars(prices, "volume").withColumns(
-        {"last_close": earlier(close), "log_volume": F.log(positive("volume"))}
+        {
+            "last_close": earlier("close_price"),
+            "move": F.log(earlier("close_price") / earlier("close_price", 2)),
+            "surge": F.log(earlier(positive("volume")) / earlier(positive("volume"), 2)),
+        }
     )
-    moves = bars.withColumn("move", clip(F.log(close / F.col("last_close")), RETURN_LIMIT))
-    usual_move = _mean_before(F.abs("move"), WARM_UP) + _LEAST_MOVE
-    surge = earlier("log_volume") - _mean_before("log_volume", WARM_UP)
-    examples = _after_warm_up(
-        moves,
-        last_close=F.col("last_close"),
-        actual_close=close,
-        usual_move=usual_move,
-        move_1=earlier("move") / usual_move,
-        move_2=earlier("move", 2) / usual_move,
-        trend_5=_mean_before("move", 5) / usual_move,
-        trend_20=_mean_before("move", WARM_UP) / usual_move,
-        volume_surge=F.coalesce(surge, F.lit(0.0)),
+    move = clip(F.col("move"), RETURN_LIMIT)
+    moves = bars.fillna(0.0, ["move", "surge"]).withColumns({"move": move, "size": F.abs(move)})
+    usual_move = F.col("size_mean_20") + _LEAST_MOVE
+    examples = _examples(
+        with_rolling_moments(moves, move=(5, 20), size=(5, 20)),
+        facts={"last_close": F.col("last_close"), "actual_close": F.col("close_price")},
+        features={
+            "usual_move": usual_move,
+            "last_move": F.col("move") / usual_move,
+            "week_trend": F.col("move_mean_5") / usual_move,
+            "month_trend": F.col("move_mean_20") / usual_move,
+            "volume_surge": F.col("surge"),
+        },
     )
     return examples.withColumns({name: clip(F.col(name), _MOVE_LIMIT) for name in _MOVE_FEATURES})
 
@@ -118,21 +118,27 @@ def forecast_volatility(prices: DataFrame, cutoff: datetime.date = CUTOFF) -> Da
     Volatility clusters and then reverts. The model learns how much, from the stock's moves over a
     week, a month, a quarter and its whole life (after Corsi's HAR model, 2009).
     """
-    deviation, size = F.col("deviation"), F.abs("ret")
-    bars = with_clipped_return(daily_bars(prices)).withColumn(
-        "deviation", F.stddev_samp("ret").over(trailing(WARM_UP))
-    )
+    sizes = with_clipped_return(daily_bars(prices)).withColumn("size", F.abs("ret"))
+    bars = with_rolling_moments(sizes, ret=(5, 20), size=(5, 20, 60))
+    deviation, life = F.sqrt(F.col("ret_var_20") * 20 / 19), F.avg("size").over(so_far())
+    spans = {
+        "week": F.col("size_mean_5"),
+        "month": F.col("size_mean_20"),
+        "quarter": F.coalesce("size_mean_60", life),
+        "life": life,
+    }
 
     def against_past(level: Column, past: Column) -> Column:
         return F.log((level + _LEAST_MOVE) / (past + _LEAST_MOVE))
 
-    spans = {"week": trailing(5), "month": trailing(20), "quarter": trailing(60), "life": so_far()}
-    examples = _after_warm_up(
+    examples = _examples(
         bars,
-        past_volatility=deviation,
-        actual_volatility=F.lead(deviation, WARM_UP).over(timeline()),
-        known_on=F.lead("trade_date", WARM_UP).over(timeline()),
-        **{name: against_past(F.avg(size).over(span), deviation) for name, span in spans.items()},
+        facts={
+            "past_volatility": deviation,
+            "actual_volatility": F.lead(deviation, 20).over(timeline()),
+            "known_on": F.lead("trade_date", 20).over(timeline()),
+        },
+        features={name: against_past(level, deviation) for name, level in spans.items()},
     )
     past, actual = F.col("past_volatility"), F.col("actual_volatility")
     settled = examples.where(F.col("known_on") < cutoff)
@@ -145,17 +151,17 @@ def forecast_volatility(prices: DataFrame, cutoff: datetime.date = CUTOFF) -> Da
 
 def forecast_volume(volumes: DataFrame, cutoff: datetime.date = CUTOFF) -> DataFrame:
     """Each active day's volume as forecast the evening before, from the last days against the month."""
-    log_volume = F.col("log_volume")
-    usual = _mean_before(log_volume, WARM_UP)
-    features = {f"excess_{back}": earlier(log_volume, back) - usual for back in (1, 2, 3)}
-    features["excess_week"] = _mean_before(log_volume, 5) - usual
-    examples = _after_warm_up(
-        volumes.withColumn("log_volume", F.log("day_volume")),
-        last_volume=earlier("day_volume"),
-        actual_volume=F.col("day_volume"),
-        usual=usual,
-        excess=log_volume - usual,
-        **features,
+    days = volumes.withColumn("last_volume", earlier("day_volume"))
+    level, usual = F.col("level"), F.col("level_mean_20")
+    features = {
+        "last_day": level - usual,
+        "day_before": earlier(level) - usual,
+        "last_week": F.col("level_mean_5") - usual,
+    }
+    examples = _examples(
+        with_rolling_moments(days.withColumn("level", F.log("last_volume")), level=(5, 20)),
+        facts={"last_volume": F.col("last_volume"), "actual_volume": F.col("day_volume")},
+        features={"usual": usual, "excess": F.log("day_volume") - usual, **features},
     )
     # A block trade says little about tomorrow, so a day counts as at most some 4.5 times the usual.
     tamed = examples.withColumns({name: clip(F.col(name), 1.5) for name in ["excess", *features]})

@@ -20,8 +20,7 @@ from tickerlake.workspace import task_count
 Result = TypeVar("Result")
 
 _BATCH_ROWS = 4096
-_BATCH_CHARACTERS = 4 << 20
-_READ_BYTES = 8 << 20
+_BATCH_BYTES = 4 << 20
 
 
 def spread(manifest: DataFrame, *key: str) -> DataFrame:
@@ -36,40 +35,77 @@ def split_by_size(manifest: DataFrame, split_bytes: int) -> DataFrame:
     return manifest.withColumn("n_splits", n_splits).withColumn("split_no", split_no)
 
 
-def extended_schema(manifest: DataFrame, keep: Sequence[str], adds: str) -> StructType:
-    """The `keep` columns of a manifest, followed by those of the DDL text `adds`."""
-    kept = [manifest.schema[name] for name in keep]
-    return StructType(kept + StructType.fromDDL(adds).fields).toNullable()
-
-
 def map_files(
     manifest: DataFrame,
     work: Callable[[Iterator[dict]], Iterable[dict]],
     keep: Sequence[str],
     adds: str,
 ) -> DataFrame:
-    """Pass each task's manifest rows through `work`, which yields any number of result rows.
+    """Pass each task's manifest rows through `work`, which yields a few result rows for each.
 
     A result holds the manifest's `keep` columns and those of the DDL text `adds`; what it lacks
     is null. Results leave the task in batches of bounded size.
     """
-    schema = extended_schema(manifest, keep, adds)
+    schema = _extended_schema(manifest, keep, adds)
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results, characters = [], 0
-        for result in work(row for batch in batches for row in batch.to_pylist()):
+        results, n_bytes = [], 0
+        for result in work(_rows(batches)):
             results.append(result)
-            characters += sum(len(value) for value in result.values() if isinstance(value, str))
-            if len(results) >= _BATCH_ROWS or characters >= _BATCH_CHARACTERS:
+            n_bytes += sum(len(value) for value in result.values() if isinstance(value, bytes))
+            if len(results) >= _BATCH_ROWS or n_bytes >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(results, arrow_schema)
-                results, characters = [], 0
+                results, n_bytes = [], 0
         if results:
             yield pa.RecordBatch.from_pylist(results, arrow_schema)
 
     return manifest.mapInArrow(run, schema)
 
 
+def map_file_columns(
+    manifest: DataFrame,
+    work: Callable[[Iterator[dict]], Iterable[tuple[dict, dict]]],
+    keep: Sequence[str],
+    adds: str,
+) -> DataFrame:
+    """Like `map_files`, for the contents of files: `work` yields a manifest row and whole columns.
+
+    The row's `keep` values are repeated beside the columns, and small files share a batch.
+    """
+    schema = _extended_schema(manifest, keep, adds)
+    arrow_schema = to_arrow_schema(schema)
+
+    def column(field: pa.Field, file: dict, columns: dict, n_rows: int) -> pa.Array:
+        if field.name in keep:
+            return pa.repeat(pa.scalar(file[field.name], field.type), n_rows)
+        return columns[field.name] if field.name in columns else pa.nulls(n_rows, field.type)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, n_pending = [], 0
+        for file, columns in work(_rows(batches)):
+            if n_rows := len(next(iter(columns.values()))):
+                arrays = [column(field, file, columns, n_rows) for field in arrow_schema]
+                pending.append(pa.record_batch(arrays, schema=arrow_schema))
+                n_pending += n_rows
+            if n_pending >= _BATCH_ROWS:
+                yield pa.concat_batches(pending) if len(pending) > 1 else pending[0]
+                pending, n_pending = [], 0
+        if pending:
+            yield pa.concat_batches(pending)
+
+    return manifest.mapInArrow(run, schema)
+
+
+def _extended_schema(manifest: DataFrame, keep: Sequence[str], adds: str) -> StructType:
+    kept = [manifest.schema[name] for name in keep]
+    return StructType(kept + StructType.fromDDL(adds).fields).toNullable()
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
 def unless_damaged(path: str, read: Callable[[], Result]) -> tuple[Result | None, str | None]:
     """The result of `read`, or else what is wrong with the content of the file that it reads.
 
@@ -81,7 +117,7 @@ def unless_damaged(path: str, read: Callable[[], Result]) -> tuple[Result | None
         return read(), None
     except Exception:
         with open_native(path) as stream:
-            while stream.read_buffer(_READ_BYTES).size:
+            while stream.read_buffer(_BATCH_BYTES).size:
                 pass
     try:
         return read(), None

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tickerlake.operators.joins import join_null_safe
@@ -29,24 +29,39 @@ def number_rows(
     The group sizes are measured when this is called, from the `by` columns alone. Materialize a
     frame that is costly to compute before passing it in.
     """
-    fingerprint = F.xxhash64(F.lit(0), *by)
-    oversized = _oversized_groups(df, fingerprint, small_group_rows)
     in_one_task = F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint")
+    if not by and df.count() > small_group_rows:
+        return _number_in_ranges(df, by, order, name)
+    oversized = _oversized_groups(df, by, small_group_rows) if by else []
     if not oversized:
         return df.withColumn(name, in_one_task)
-    is_oversized = fingerprint.isin(oversized)
+    is_oversized = _is_one_of(oversized, by)
     small = df.where(~is_oversized).withColumn(name, in_one_task)
     return small.unionByName(_number_in_ranges(df.where(is_oversized), by, order, name))
 
 
-def _oversized_groups(df: DataFrame, fingerprint: Column, small_group_rows: int) -> list[int]:
-    """Fingerprints of the groups above a task's share, of which there are fewer than tasks."""
+def _oversized_groups(df: DataFrame, by: Sequence[str], small_group_rows: int) -> list[Row]:
+    """The groups above a task's share of the rows, of which there are fewer than tasks."""
     tasks = task_count(df.sparkSession)
-    sizes = df.select(fingerprint.alias("group")).rollup("group").agg(F.count("*").alias("rows"))
-    largest = sizes.where(F.col("rows") > small_group_rows).orderBy(F.desc("rows")).limit(tasks + 1)
-    rows_by_group = dict(largest.collect())
-    total = rows_by_group.pop(None, 0)
-    return [group for group, rows in rows_by_group.items() if rows * tasks > total]
+    sizes = df.groupingSets([by, []], *by).agg(
+        F.count("*").alias("_rows"), F.grouping_id().alias("_rolled_up")
+    )
+    large = sizes.where(F.col("_rows") > small_group_rows).withColumn("_hash", F.xxhash64(*by))
+    total, *groups = large.orderBy(F.desc("_rolled_up"), F.desc("_rows")).take(tasks) or [None]
+    return [group for group in groups if group["_rows"] * tasks > total["_rows"]]
+
+
+def _is_one_of(groups: list[Row], by: Sequence[str]) -> Column:
+    """True for the rows of these groups, the same for all rows of any group, and never null.
+
+    The hash tells the groups apart. The tests of single columns let Parquet skip row groups.
+    """
+    matches = F.xxhash64(*by).isin([group["_hash"] for group in groups])
+    for name in by:
+        values = {group[name] for group in groups}
+        is_listed = F.col(name).isNotNull() & F.col(name).isin(list(values - {None}))
+        matches &= is_listed | F.col(name).isNull() if None in values else is_listed
+    return matches
 
 
 def _number_in_ranges(

@@ -3,26 +3,28 @@
 import logging
 from collections.abc import Callable, Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickerlake.functions.csv_text import split_fields, split_records
 from tickerlake.functions.names import without_suffix
-from tickerlake.functions.values import MISSING_MARKS
-from tickerlake.sinks.file_tables import ARROW_TYPES, describe_tables, write_file_tables
+from tickerlake.sinks.file_tables import (
+    TABLE_COLUMNS,
+    WRITTEN,
+    FileTableWriter,
+    describe_tables,
+    has_receipts,
+)
 from tickerlake.sinks.writers import REFUSE_EXISTING, write_parquet
-from tickerlake.sources.csv_blocks import file_blocks
-from tickerlake.sources.csv_records import infer_column_types, with_column_names
+from tickerlake.sources.csv_blocks import Block, CsvBlocks, file_blocks
+from tickerlake.sources.csv_types import infer_column_types, typed_table
 from tickerlake.sources.listing import list_datasets
 from tickerlake.sources.readers import read_csv
 from tickerlake.workspace import materialize
 
 _LOG = logging.getLogger("tickerlake")
 
-BlockReader = Callable[[DataFrame, Sequence[str]], DataFrame]
+BlockReader = Callable[[DataFrame, Sequence[str]], CsvBlocks]
 
 
 def csv_to_parquet(
@@ -82,7 +84,7 @@ def convert_to_tables(
     """Store each source CSV at its `target`, unless that already holds the source's `version`.
 
     One pass over the unfinished sources infers their types, and a second writes them. Only the
-    per-column summaries are shuffled. Malformed records are left out, and repeated ones stay.
+    blocks' verdicts are shuffled. Malformed records are left out, and repeated ones stay.
 
     Returns the sources that have a table, with its `location`, `columns`, `n_columns` and `n_rows`
     as read back and `n_malformed`. A file without a header has none.
@@ -90,47 +92,27 @@ def convert_to_tables(
     receipt = F.from_json("receipt", "version string, n_malformed bigint")
     is_finished = receipt["version"].eqNullSafe(F.col("version"))
 
-    unfinished = describe_tables(sources, lake).where(~is_finished).select(sources.columns)
-    unfinished = materialize(unfinished if stop_after is None else unfinished.limit(stop_after))
-    inferred = infer_column_types(read_blocks(unfinished, ["target"]), "target")
+    spark, unfinished = sources.sparkSession, sources
+    if has_receipts(spark, lake):
+        unfinished = describe_tables(sources, lake).where(~is_finished).select(sources.columns)
+    if stop_after is not None:
+        unfinished = unfinished.limit(stop_after)
+    if unfinished is not sources:
+        unfinished = materialize(unfinished)
     planned = materialize(
-        unfinished.join(inferred, "target").withColumn(
-            "receipt", F.to_json(F.struct("target", "version", "n_malformed"))
-        )
+        infer_column_types(read_blocks(unfinished, sources.columns))
+        .withColumn("receipt", F.to_json(F.struct("target", "version", "n_malformed")))
+        .withColumnRenamed("n_blocks", "n_parts")
     )
 
-    blocks = read_blocks(planned, ["target", "receipt", "n_blocks", "column_types"])
-    records = F.transform(split_records(F.col("text")), split_fields)
-    parts = with_column_names(blocks).select(
-        "target",
-        "receipt",
-        F.col("block_no").alias("part_no"),
-        F.col("n_blocks").alias("n_parts"),
-        "column_names",
-        "column_types",
-        F.filter(records, lambda fields: F.size(fields) == F.col("n_columns")).alias("records"),
-    )
-    write_file_tables(parts, lake, _typed_table)
+    writer = FileTableWriter(spark, lake)
+
+    def write(block: Block) -> dict:
+        rows = typed_table(block, block.file["column_types"])
+        return writer.write_part(block.file, block.block_no, rows)
+
+    writer.finish(read_blocks(planned, [*TABLE_COLUMNS, "column_types"]).summarise(write, WRITTEN))
 
     tables = describe_tables(sources, lake).where(is_finished)
     counts = {"n_columns": F.size("columns"), "n_malformed": receipt["n_malformed"]}
     return materialize(tables.withColumns(counts).drop("receipt", "version"))
-
-
-def _typed_table(part: pa.RecordBatch) -> pa.Table:
-    names, types = part["column_names"][0].as_py(), dict(part["column_types"][0].as_py())
-    records = part["records"][0].values
-    columns = [
-        _typed_column(pc.list_element(records, at), types.get(at, "void"))
-        for at in range(len(names))
-    ]
-    return pa.table(columns, names=names)
-
-
-def _typed_column(texts: pa.Array, type_name: str) -> pa.Array:
-    """Cast texts that are known to fit. In a text column, marks such as `NA` are just text."""
-    missing = pa.array([""] if type_name == "string" else MISSING_MARKS, texts.type)
-    texts = pc.if_else(pc.is_in(texts, missing), None, texts)
-    if type_name == "bigint":
-        texts = pc.utf8_ltrim(texts, "+")
-    return texts.cast(ARROW_TYPES["string" if type_name == "void" else type_name])

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tickerlake.functions.csv_text import CSV_OPTIONS
-from tickerlake.operators.file_tasks import map_files
+from tickerlake.operators.file_tasks import map_files, spread
 from tickerlake.plans.conversion import convert_to_tables, csv_dir_to_parquet, with_targets
 from tickerlake.sinks.catalog import register_external_tables, with_table_names
 from tickerlake.sinks.problems import problems, report
@@ -26,10 +25,8 @@ from tickerlake.sources.archives import (
     member_blocks,
     open_members,
     require_intact,
-    spread_members,
 )
-from tickerlake.sources.csv_blocks import read_header
-from tickerlake.sources.csv_records import with_column_names
+from tickerlake.sources.csv_blocks import CSV_OPTIONS, read_header
 from tickerlake.storage import create_file, inside, open_buffered
 from tickerlake.workspace import materialize, qualify
 
@@ -102,13 +99,13 @@ def land_raw_members(members: DataFrame, raw_zone: str, prefix: str) -> DataFram
     report(damaged_archives(members).unionByName(unsuited))
 
     single = archives.where(F.col("n_csv") == 1).select("dataset", "archive_id", "path", "csv.*")
-    copy = partial(_copy_members, raw_zone)
-    landed = materialize(map_files(spread_members(single), copy, single.columns, "header string"))
+    copy, header = partial(_copy_members, raw_zone), "column_names array<string>"
+    landed = materialize(map_files(spread(single, "path"), copy, single.columns, header))
 
     def as_text(name):
         return F.struct(name.alias("name"), F.lit(StringType().json()).alias("type"))
 
-    tables = with_column_names(landed.dropna(subset=["header"])).select(
+    tables = landed.dropna(subset=["column_names"]).select(
         "dataset",
         F.lit(RAW_TABLE).alias("table_name"),
         F.col("path").alias("location"),
@@ -133,4 +130,4 @@ def _copy_members(raw_zone: str, members: Iterator[dict]) -> Iterator[dict]:
         with create_file(path) as copy:
             shutil.copyfileobj(content, copy)
         with open_buffered(path) as copy:
-            yield {**member, "path": path, "header": read_header(copy)}
+            yield {**member, "path": path, "column_names": read_header(copy)}

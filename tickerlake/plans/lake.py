@@ -13,7 +13,7 @@ from tickerlake.operators.columns import add_year, as_struct
 from tickerlake.plans.history import stock_history
 from tickerlake.schemas import COMPANY_FIELDS, PRICE_COLUMNS, PRICE_FIELDS, REPAIRED_SCHEMA, Field
 from tickerlake.sinks.catalog import register_external_tables, with_table_names
-from tickerlake.sinks.file_tables import table_files, write_file_tables
+from tickerlake.sinks.file_tables import TABLE_COLUMNS, WRITTEN, FileTableWriter, table_files
 from tickerlake.sinks.problems import problems, report
 from tickerlake.sinks.writers import REFUSE_EXISTING, write_parquet, write_table
 from tickerlake.sources.listing import discover_files
@@ -27,7 +27,7 @@ from tickerlake.storage import exists, move
 from tickerlake.workspace import fresh_name, materialize, qualify
 
 ROWS_PER_REPAIRED_PART = 250_000
-ROWS_PER_COMPACTED_FILE = 4_000_000
+ROWS_PER_COMPACTED_FILE = 2_000_000
 
 
 def inspect_lake(
@@ -151,20 +151,31 @@ def repair_schema(
     copies = broken.select("file_path", "target")
     if not overwrite and (existing := table_files(copies, dest).first()) is not None:
         raise FileExistsError(f"{existing.path} exists; pass overwrite=True to replace it")
+    _write_repaired(broken, FileTableWriter(spark, dest), date_formats)
+    return table_files(copies, dest)
 
-    rows = union_files(broken, ["target"], date_formats=date_formats)
-    part_no = F.floor(F.col("position") / ROWS_PER_REPAIRED_PART).alias("part_no")
-    filled = rows.groupBy("target", part_no).agg(
-        F.collect_list(F.struct("position", *repaired_columns())).alias("rows")
-    )
-    parts = broken.select(
-        "target",
-        "n_parts",
-        F.to_json(F.struct("target", "path")).alias("receipt"),
-        F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part_no"),
+
+def _write_repaired(broken: DataFrame, writer: FileTableWriter, date_formats: Sequence[str]) -> None:
+    planned = broken.withColumn("receipt", F.to_json(F.struct("target", "path")))
+    rows = union_files(planned, TABLE_COLUMNS, date_formats=date_formats)
+    # A row without a position stands in for a file without rows, so that it too gets its copy.
+    placeholders = planned.where(F.col("n_rows") == 0).select(*TABLE_COLUMNS)
+    part_no = F.floor(F.coalesce("position", F.lit(0)) / ROWS_PER_REPAIRED_PART).alias("part_no")
+    parts = (
+        rows.unionByName(placeholders, allowMissingColumns=True)
+        .select(*TABLE_COLUMNS, part_no, "position", *repaired_columns())
+        .groupBy(*TABLE_COLUMNS, "part_no")
     )
-    write_file_tables(parts.join(filled, ["target", "part_no"], "left"), dest, _rows_in_order)
-    return table_files(copies, dest)
+    declared = as_struct(REPAIRED_SCHEMA).names
+
+    def write(part: pa.Table) -> pa.Table:
+        table = part.select(TABLE_COLUMNS).slice(0, 1).to_pylist()[0]
+        stored = part.filter(part["position"].is_valid()).sort_by("position").select(declared)
+        written = writer.write_part(table, part["part_no"][0].as_py(), stored)
+        return pa.Table.from_pylist([{**table, **written}])
+
+    returned = f"target string, n_parts bigint, receipt string, {WRITTEN}"
+    writer.finish(parts.applyInArrow(write, returned))
 
 
 def repaired_columns() -> list[Column]:
@@ -175,11 +186,6 @@ def repaired_columns() -> list[Column]:
     ]
 
 
-def _rows_in_order(part: pa.RecordBatch) -> pa.Table:
-    rows = pa.Table.from_struct_array(part["rows"].flatten())
-    return rows.sort_by("position").drop_columns("position")
-
-
 def register_lake(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     """Register each Parquet file under `root` in place, in its dataset's namespace.
 

@@ -15,12 +15,7 @@ from tickerlake.sinks.writers import publish_fresh
 from tickerlake.sources import listing
 from tickerlake.sources.archives import check_archives, damaged_archives
 from tickerlake.sources.csv_blocks import file_blocks
-from tickerlake.sources.csv_records import (
-    csv_records,
-    is_price_csv,
-    is_well_formed,
-    read_csv_fields,
-)
+from tickerlake.sources.csv_records import is_price_csv, raw_records, read_csv_fields
 from tickerlake.sources.parquet_files import union_files
 from tickerlake.sources.stored_files import lay_out_archives, lay_out_lake, lay_out_landing_files
 from tickerlake.sources.tables import read_companies, read_feed, read_prices, read_table
@@ -89,9 +84,7 @@ def land_raw_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each single-file dataset in the raw zone, and return the records found there."""
     members = check_archives(lay_out_archives(spark, data_dir))
     landed = ingest.land_raw_members(members, fresh_folder(spark, "raw_zone"), fresh_name("raw"))
-    origin = ["dataset", "archive_id", "member"]
-    records = csv_records(file_blocks(landed, origin)).where(is_well_formed())
-    return records.select(*origin, "column_names", F.col("fields").alias("field_values"))
+    return raw_records(file_blocks(landed, ["dataset", "archive_id", "member"])).drop("position")
 
 
 def resume_folder_conversion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,8 +95,7 @@ class GrowingHistory:
         """Publish the history of the loaded prices, unless the table exists."""
         if not self.table.exists():
             loaded = prices.withColumns({"from_feed": F.lit(False), "sequence_no": F.col("row_id")})
-            rows = history_rows(loaded, companies, self._ORIGIN)
-            self.table.start(self._numbered(rows.withColumn("rows_before", F.lit(0))))
+            self.table.start(self._numbered(history_rows(loaded, companies, self._ORIGIN)))
 
     def extend(self, feed: DataFrame, companies: DataFrame) -> None:
         """Add the messages that are not in the history yet.
@@ -109,22 +108,22 @@ class GrowingHistory:
         new = materialize(history_rows(unapplied, companies, self._ORIGIN))
 
         day = _day_in_order(F.col("Date"))
-        first_new = new.groupBy("Symbol").agg(F.min(day).alias("first_new_day"))
+        first_new = materialize(new.groupBy("Symbol").agg(F.min(day).alias("first_new_day")))
         touched = stored.join(first_new, "Symbol")
         stays = day < F.col("first_new_day")
         kept = touched.where(stays).groupBy("Symbol").agg(F.count("*").alias("rows_before"))
         tails = touched.where(~stays).select(new.columns).unionByName(new)
-        placed = tails.join(kept, "Symbol", "left").fillna({"rows_before": 0})
-        self.table.merge(self._numbered(materialize(placed.select(*new.columns, "rows_before"))))
+        continued = F.col("Row_number") + F.coalesce("rows_before", F.lit(0)).cast("int")
+        renumbered = self._numbered(tails).join(kept, "Symbol", "left")
+        self.table.merge(renumbered.select(continued.alias("Row_number"), *new.columns))
 
     def read(self) -> DataFrame:
         """The history in its published columns."""
         return self.table.read().drop(*self._ORIGIN)
 
     def _numbered(self, rows: DataFrame) -> DataFrame:
-        numbered = number_rows(rows, ["Symbol"], ["Date", *self._ORIGIN])
-        row_number = (F.col("rows_before") + F.col("row_no")).cast("int").alias("Row_number")
-        return numbered.select(row_number, *rows.drop("rows_before").columns)
+        numbered = number_rows(rows, ["Symbol"], ["Date", *self._ORIGIN], "Row_number")
+        return numbered.select(F.col("Row_number").cast("int"), *rows.columns)
 
 
 def _day_in_order(date: Column) -> Column:

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlake.functions.csv_text import split_records
 from tickerlake.functions.values import is_missing, read_value
 from tickerlake.operators.versions import has_price_key
 from tickerlake.schemas import NUMBER_COLUMNS, PRICE_COLUMNS, PRICE_FIELDS, PRICE_KEY, STOCK_TOPIC
 from tickerlake.sources.archives import member_blocks
 from tickerlake.sources.csv_blocks import BLOCK_BYTES, file_blocks
 from tickerlake.sources.csv_records import (
+    POSITIONS_PER_BLOCK,
     field_texts,
     is_price_csv,
     is_well_formed,
@@ -80,7 +80,7 @@ def csv_rejects(files: DataFrame, file: str, block_bytes: int = BLOCK_BYTES) ->
     `column_name` and its `raw_value`.
     """
     records = field_texts(file_blocks(files, [file], block_bytes), PRICE_FIELDS)
-    shape = F.when(F.size("fields") < F.col("n_columns"), "too_few_fields")
+    shape = F.when(F.col("extra_fields") < 0, "too_few_fields")
     malformed = F.array(_finding(None, shape.otherwise("too_many_fields"), None))
     unreadable = []
     for field in PRICE_FIELDS:
@@ -90,16 +90,22 @@ def csv_rejects(files: DataFrame, file: str, block_bytes: int = BLOCK_BYTES) ->
             is_unreadable = ~is_missing(text) & read_value(text, field.type).isNull()
             unreadable.append(F.when(is_unreadable, _finding(field.name, problem, text)))
     findings = F.when(is_well_formed(), F.array(*unreadable)).otherwise(malformed)
-    rejects = records.select(file, "block_no", "record_index", F.inline(findings))
+    rejects = records.select(
+        file,
+        F.floor(F.col("position") / POSITIONS_PER_BLOCK).cast("int").alias("block_no"),
+        (F.col("position") % POSITIONS_PER_BLOCK).alias("record_index"),
+        F.inline(findings),
+    )
 
     # Only files of several blocks are read again, to count the records before each block.
     long_files = file_blocks(files.where(F.col("size_bytes") > block_bytes), [file], block_bytes)
-    counts = long_files.select(file, "block_no", F.size(split_records(F.col("text"))).alias("n"))
+    counts = long_files.summarise(lambda b: {"n": len(b.texts) + len(b.malformed)}, "n bigint")
     before = F.sum("n").over(Window.partitionBy(file).orderBy("block_no")) - F.col("n")
+    offsets = counts.withColumn("records_before", before).hint("shuffle_hash")
     record_no = F.coalesce("records_before", F.lit(0)) + F.col("record_index") + 1
     return (
         rejects.dropna(subset=["problem"])
-        .join(counts.withColumn("records_before", before), [file, "block_no"], "left")
+        .join(offsets, [file, "block_no"], "left")
         .select(file, record_no.alias("record_no"), "column_name", "problem", "raw_value")
     )
 

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.functions.aggregates import bit_of
 from tickerlake.operators.columns import add_year
 from tickerlake.operators.joins import join_null_safe, with_industry
 from tickerlake.operators.numbering import number_rows
@@ -14,8 +15,6 @@ PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
 # A sketch of 2^14 registers takes at most 16 kB and has a standard error of 0.8%.
 _SKETCH_BITS = 14
-# A stratum's lots fall into 2^10 bins.
-_BIN_SHIFT = 64 - 10
 
 
 def return_quantiles(
@@ -68,31 +67,32 @@ def active_symbols(sketches: DataFrame) -> DataFrame:
 
 
 def stratified_sample(
-    prices: DataFrame, companies: DataFrame, one_in: int = 100, seed: int = 0
+    prices: DataFrame, companies: DataFrame, one_in: int = 100, seed: int = 0, margin: float = 5.0
 ) -> DataFrame:
     """Exactly one in `one_in` loaded rows, rounded up, of every industry and year.
 
     Each row draws a lot, a hash of its `row_id`, and a stratum's lowest lots win, so the sample
-    depends only on the data and the `seed`. A histogram of the lots shows in which bin a stratum's
-    quota fills up; only the rows up to that bin are ranked.
+    depends only on the data and the `seed`. Only the rows with lots a little beyond the expected
+    cut are ranked (Meng, "Scalable Simple Random Sampling and Stratified Sampling", 2013). Should
+    that leave any stratum short, the `margin`, in standard deviations, is widened.
     """
     stratum, shown = ["industry", "trade_year"], ["row_id", "symbol", "trade_date", "close_price"]
-    loaded = materialize(with_industry(prices.select(shown).distinct(), companies))
-    lot = F.xxhash64("row_id", F.lit(seed))
-    rows = add_year(loaded).withColumns({"lot": lot, "bin": F.shiftright(lot, _BIN_SHIFT)})
+    rows = add_year(with_industry(prices.select(shown), companies))
+    # Rows loaded together have neighbouring ids. As bits of a word they shrink before the shuffle.
+    words = rows.groupBy(*stratum, F.shiftright("row_id", 6)).agg(
+        F.bit_count(F.bit_or(bit_of(F.col("row_id")))).alias("n_ids")
+    )
+    sizes = materialize(words.groupBy(stratum).agg(F.sum("n_ids").alias("stratum_rows")))
 
-    whole = Window.partitionBy(*stratum)
     quota = F.ceil(F.col("stratum_rows") / one_in)
-    cuts = (
-        rows.groupBy(*stratum, "bin")
-        .count()
-        .withColumn("stratum_rows", F.sum("count").over(whole))
-        .withColumn("filled", F.sum("count").over(whole.orderBy("bin")))
-        .where(F.col("filled") >= quota)
-        .groupBy(*stratum, "stratum_rows")
-        .agg(F.min("bin").alias("last_bin"))
-    )
-    near = join_null_safe(rows, cuts, stratum).where(F.col("bin") <= F.col("last_bin"))
-    ranked = number_rows(materialize(near), stratum, ["lot", "row_id"], "lot_no")
+    lots = join_null_safe(rows, sizes, stratum).withColumn("lot", F.xxhash64("row_id", F.lit(seed)))
+    while True:
+        reach = (quota + margin * F.sqrt(quota) + margin**2) / F.col("stratum_rows")
+        near = materialize(lots.where(F.col("lot") / 2.0**64 + 0.5 <= reach).distinct())
+        filled = near.groupBy(*stratum, "stratum_rows").count().where(F.col("count") >= quota)
+        if join_null_safe(sizes, filled.select(stratum), stratum, "left_anti").isEmpty():
+            break
+        margin = 2 * margin + 1
+    ranked = number_rows(near, stratum, ["lot", "row_id"], "lot_no")
     drawn = number_rows(ranked.where(F.col("lot_no") <= quota), stratum, ["row_id"], "draw_no")
     return drawn.select(*stratum, F.col("draw_no").cast("int"), "stratum_rows", *shown)

@@ -1,7 +1,10 @@
 """Names and types of the price and company fields at every stage of the lake."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
+
 
 class Field(NamedTuple):
     """A column: its working name and type, its published name, and its spellings in files."""
@@ -11,6 +14,11 @@ class Field(NamedTuple):
     published: str
     headers: tuple[str, ...]
 
+    def place_in(self, column_names: Sequence[str]) -> int | None:
+        """The index of the column that has one of this field's headers, in any case."""
+        spellings = [header.lower() for header in self.headers]
+        return next((at for at, name in enumerate(column_names) if name.lower() in spellings), None)
+
 
 # The columns of a price file in their usual order, with every header the exchange has used.
 PRICE_FIELDS = (
@@ -64,6 +72,17 @@ STOCK_TOPIC = "stocks"
 # The 32-bit types in which published and repaired tables store numbers.
 NARROW_TYPES = {"double": "float", "bigint": "int"}
 
+# The Arrow type in which tasks store each of Spark's type names.
+ARROW_TYPES = {
+    "boolean": pa.bool_(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "float": pa.float32(),
+    "double": pa.float64(),
+    "date": pa.date32(),
+    "string": pa.string(),
+}
+
 # Every working name and file header, with the name that it is published under.
 PUBLISHED_NAMES = {
     spelling: field.published

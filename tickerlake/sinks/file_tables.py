@@ -10,16 +10,18 @@ a later run knows what is done, so a stop loses only the tables that were being
 
 import hashlib
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.operators.file_tasks import map_files, spread
+from tickerlake.schemas import ARROW_TYPES
 from tickerlake.sources.listing import CONTROL_FOLDER
 from tickerlake.sources.parquet_files import STORED_COLUMNS, stored_columns
 from tickerlake.storage import (
@@ -35,34 +37,58 @@ from tickerlake.storage import (
 )
 from tickerlake.workspace import fresh_name, qualify
 
-# The Arrow type in which each of Spark's type names is stored.
-ARROW_TYPES = {
-    "boolean": pa.bool_(),
-    "int": pa.int32(),
-    "bigint": pa.int64(),
-    "float": pa.float32(),
-    "double": pa.float64(),
-    "date": pa.date32(),
-    "string": pa.string(),
-}
-
-_STAGED = ("target", "n_parts", "receipt")
-
-
-def write_file_tables(
-    parts: DataFrame, lake: str, to_table: Callable[[pa.RecordBatch], pa.Table]
-) -> None:
-    """Write tables under `lake`, replacing earlier ones of the same names.
-
-    `parts` has a row for each part of each table: the table's relative `target`, its `receipt`
-    text, `part_no` out of `n_parts`, and whatever `to_table` makes that row's Arrow table from.
-    """
-    lake = qualify(parts.sparkSession, lake)
-    staging = f"{lake}/{CONTROL_FOLDER}/staging/{fresh_name('run')}"
-    write = partial(_write_parts, lake, staging, to_table)
-    staged = parts.mapInArrow(write, parts.select(*_STAGED).schema).distinct()
-    assembled = map_files(staged, partial(_assemble, lake, staging), [], "target string")
-    assembled.write.format("noop").mode("append").save()
+# What a task must know of a table: its path within the lake, its number of parts, and the text of
+# the receipt to leave. And what the task returns for each part that it has written.
+TABLE_COLUMNS = ("target", "n_parts", "receipt")
+WRITTEN = "is_staged boolean"
+
+
+class FileTableWriter:
+    """Writes tables under `lake`, replacing earlier ones of the same names. Tasks get a copy."""
+
+    def __init__(self, spark: SparkSession, lake: str):
+        self.lake = qualify(spark, lake)
+        self.staging = f"{self.lake}/{CONTROL_FOLDER}/staging/{fresh_name('run')}"
+
+    def write_part(self, table: dict, part_no: int, rows: pa.Table) -> dict:
+        """Inside a task: write one part of the table with the `TABLE_COLUMNS` in `table`."""
+        is_whole = table["n_parts"] == 1
+        path = inside(self.lake if is_whole else self.staging, table["target"])
+        if not is_whole:
+            path += f"/part-{part_no:06d}.parquet"
+        with create_file(path) as stream:
+            pq.write_table(rows, stream)
+            if file_info(path).type == fs.FileType.Directory:
+                self._set_aside(path)
+        if is_whole:
+            write_text(_receipt_path(self.lake, table["target"]), table["receipt"])
+        return {"is_staged": not is_whole}
+
+    def finish(self, written: DataFrame) -> None:
+        """Run the job that writes the parts, whose rows are `TABLE_COLUMNS` and `WRITTEN`."""
+        staged = written.where("is_staged").select(*TABLE_COLUMNS).distinct()
+        assembled = map_files(staged, self._assemble, [], "target string")
+        assembled.write.format("noop").mode("append").save()
+
+    def _assemble(self, tables: Iterator[dict]) -> Iterator[dict]:
+        for table in tables:
+            staged, location = (inside(root, table["target"]) for root in (self.staging, self.lake))
+            if len(_parts_at(staged)) == table["n_parts"] and exists(location):
+                self._set_aside(location)
+            # A retried task can find some or all of the parts moved already.
+            if len(_parts_at(location)) < table["n_parts"]:
+                move(staged, location)
+            write_text(_receipt_path(self.lake, table["target"]), table["receipt"])
+            yield table
+
+    def _set_aside(self, location: str) -> None:
+        """Keep an earlier table that a rename cannot replace, out of readers' way."""
+        move(location, f"{self.lake}/{CONTROL_FOLDER}/replaced/{uuid.uuid4().hex}")
+
+
+def has_receipts(spark: SparkSession, lake: str) -> bool:
+    """Whether any table was ever finished in the lake."""
+    return exists(f"{qualify(spark, lake)}/{CONTROL_FOLDER}/receipts")
 
 
 def describe_tables(tables: DataFrame, lake: str) -> DataFrame:
@@ -113,44 +139,6 @@ def _parts_at(location: str) -> list[tuple[str, int]]:
     return sorted((f"{location}/{name}", e.size) for name, e in entries if name.endswith(".parquet"))
 
 
-def _set_aside(lake: str, location: str) -> None:
-    """Keep an earlier table that a rename cannot replace, out of readers' way."""
-    move(location, f"{lake}/{CONTROL_FOLDER}/replaced/{uuid.uuid4().hex}")
-
-
-def _write_parts(
-    lake: str,
-    staging: str,
-    to_table: Callable[[pa.RecordBatch], pa.Table],
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at, part in enumerate(batch.select([*_STAGED, "part_no"]).to_pylist()):
-            is_whole = part["n_parts"] == 1
-            path = inside(lake if is_whole else staging, part["target"])
-            if not is_whole:
-                path += f"/part-{part['part_no']:06d}.parquet"
-            with create_file(path) as stream:
-                pq.write_table(to_table(batch.slice(at, 1)), stream)
-                if exists(path) and not file_info(path).is_file:
-                    _set_aside(lake, path)
-            if is_whole:
-                write_text(_receipt_path(lake, part["target"]), part["receipt"])
-        yield batch.select(list(_STAGED)).filter(pc.greater(batch["n_parts"], 1))
-
-
-def _assemble(lake: str, staging: str, tables: Iterator[dict]) -> Iterator[dict]:
-    for table in tables:
-        staged, location = inside(staging, table["target"]), inside(lake, table["target"])
-        if len(_parts_at(staged)) == table["n_parts"] and exists(location):
-            _set_aside(lake, location)
-        # A retried task can find some or all of the parts moved already.
-        if len(_parts_at(location)) < table["n_parts"]:
-            move(staged, location)
-        write_text(_receipt_path(lake, table["target"]), table["receipt"])
-        yield table
-
-
 def _describe(lake: str, tables: Iterator[dict]) -> Iterator[dict]:
     for table in tables:
         location, receipt = inside(lake, table["target"]), _receipt_path(lake, table["target"])

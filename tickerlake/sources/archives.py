@@ -9,7 +9,7 @@ import hashlib
 import zipfile
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import count, groupby
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,14 @@ from tickerlake.operators.file_tasks import map_files, split_by_size, spread, un
 from tickerlake.operators.numbering import number_rows
 from tickerlake.schemas import STOCK_TOPIC
 from tickerlake.sinks.problems import problems
-from tickerlake.sources.csv_blocks import BLOCK_BYTES, BLOCK_COLUMNS, stream_blocks
+from tickerlake.sources.csv_blocks import (
+    BLOCK_BYTES,
+    Block,
+    CsvBlocks,
+    read_header,
+    read_records,
+    tokenise,
+)
 from tickerlake.sources.listing import list_datasets
 from tickerlake.storage import file_info, open_buffered
 from tickerlake.workspace import materialize, qualify
@@ -103,31 +110,27 @@ def require_intact(members: DataFrame) -> DataFrame:
 
 def member_blocks(
     members: DataFrame, keep: Sequence[str], block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
-    """The CSV blocks of the given members, with their `keep` columns.
+) -> CsvBlocks:
+    """The CSV blocks of the given members. A member without a header has none.
 
-    A compressed member can only be unpacked from front to back, so one task streams it. The
-    blocks of large members are then dealt out again, so that many tasks parse them.
+    A compressed member can only be unpacked from front to back. For a large one, a first task
+    therefore streams it and only cuts it into blocks, which are dealt out to many tasks to parse.
     """
-    keyed = list(dict.fromkeys([*keep, "path", "member"]))
+    members = members.select(*dict.fromkeys([*keep, "path", "member", "size_bytes"]))
     is_large = F.col("size_bytes") > block_bytes
-
-    def unpack(chosen: DataFrame) -> DataFrame:
-        work = partial(_member_blocks, block_bytes)
-        return map_files(spread_members(chosen.select(keyed)), work, keyed, BLOCK_COLUMNS)
-
-    large = spread(unpack(members.where(is_large)), "path", "member", "block_no")
-    blocks = unpack(members.where(~is_large)).unionByName(large)
-    return blocks.select(*keep, "block_no", "header", "text")
-
-
-def spread_members(members: DataFrame) -> DataFrame:
-    """Deal members out to tasks, in an order that lets `open_members` open each archive once."""
-    return spread(members, "path", "member").sortWithinPartitions("path")
+    cut = map_files(
+        spread(members.where(is_large), "path", "member"),
+        partial(_cut_members, block_bytes),
+        members.columns,
+        "block_no int, column_names array<string>, records binary",
+    )
+    places = members.where(~is_large).unionByName(cut, allowMissingColumns=True)
+    in_order = spread(places, "path", "member", "block_no").sortWithinPartitions("block_no", "path")
+    return CsvBlocks(in_order, partial(_fetch_blocks, block_bytes), keep)
 
 
 def open_members(members: Iterator[dict]) -> Iterator[tuple[dict, BinaryIO]]:
-    """Inside a task: each member's row with a stream of its unpacked bytes."""
+    """Inside a task: each member's row with a stream of its bytes. Sort the rows by `path` first."""
     for path, rows in groupby(members, key=lambda row: row["path"]):
         with open_buffered(path) as file, zipfile.ZipFile(file) as archive:
             for row in rows:
@@ -135,10 +138,20 @@ def open_members(members: Iterator[dict]) -> Iterator[tuple[dict, BinaryIO]]:
                     yield row, stream
 
 
-def _member_blocks(block_bytes: int, members: Iterator[dict]) -> Iterator[dict]:
-    for row, stream in open_members(members):
-        for block in stream_blocks(stream, block_bytes):
-            yield {**row, **block}
+def _cut_members(block_bytes: int, members: Iterator[dict]) -> Iterator[dict]:
+    for member, stream in open_members(members):
+        column_names = read_header(stream)
+        for block_no in count() if column_names else ():
+            records = read_records(stream, block_bytes)
+            if block_no > 0 and not records:
+                break
+            yield {**member, "block_no": block_no, "column_names": column_names, "records": records}
+
+
+def _fetch_blocks(block_bytes: int, places: Iterator[dict]) -> Iterator[Block]:
+    for is_whole_member, rows in groupby(places, key=lambda place: place["block_no"] is None):
+        for cut in _cut_members(block_bytes, rows) if is_whole_member else rows:
+            yield tokenise(cut, cut["block_no"], cut["column_names"], cut.pop("records"))
 
 
 def _check_splits(splits: Iterator[dict]) -> Iterator[dict]:

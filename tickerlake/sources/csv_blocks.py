@@ -1,95 +1,152 @@
-"""Reading CSV files as blocks of whole records, so that no file has to fit one task or one value.
+"""Reading CSV files as blocks of whole records, so that no file has to fit one task.
 
-A block row holds its `block_no`, the file's `header` line and some megabytes of record `text`.
-Python only fetches the bytes and finds where a record ends; Spark does the parsing.
+Spark's CSV source applies one header to all files, cannot tell a short record from empty fields,
+and cannot split a file that has line breaks inside quotes. So here Spark deals out the blocks, and
+tasks tokenise them with Arrow. The dialect is RFC 4180's: commas, and double quotes around fields
+that hold commas, line breaks or doubled quotes. Empty lines and a byte-order mark carry nothing.
 """
 
 import codecs
-from collections.abc import Iterator, Sequence
+import csv
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
+import pyarrow as pa
+from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlake.operators.file_tasks import map_files, split_by_size, spread
+from tickerlake.operators.file_tasks import map_file_columns, map_files, split_by_size, spread
 from tickerlake.storage import open_buffered
 
-BLOCK_BYTES = 8 << 20
-BLOCK_COLUMNS = "block_no int, header string, text string"
+BLOCK_BYTES = 16 << 20
 
+# The options under which Spark's own CSV source reads and writes the same dialect.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
-def file_blocks(files: DataFrame, keep: Sequence[str], block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The blocks of the files in a manifest, with its `keep` columns. No header means no blocks.
+
+class Block(NamedTuple):
+    """Some megabytes of one file's records, as a task sees them."""
+
+    file: dict
+    block_no: int
+    column_names: list[str]
+    texts: pa.Table
+    malformed: list[arrow_csv.InvalidRow]
+
+
+class CsvBlocks(NamedTuple):
+    """The blocks of many files: rows that say where they are, and how a task fetches them."""
+
+    places: DataFrame
+    fetch: Callable[[Iterator[dict]], Iterator[Block]]
+    keep: Sequence[str]
+
+    def summarise(self, summary: Callable[[Block], dict], adds: str) -> DataFrame:
+        """One row per block: its file's `keep` columns, `block_no` and the DDL columns `adds`."""
+        fetch = self.fetch
+
+        def work(places: Iterator[dict]) -> Iterator[dict]:
+            for block in fetch(places):
+                yield {**block.file, "block_no": block.block_no, **summary(block)}
+
+        return map_files(self.places, work, self.keep, f"block_no int, {adds}")
+
+    def expand(self, columns: Callable[[Block], Iterable[dict]], adds: str) -> DataFrame:
+        """The rows that `columns` draws from each block, after its file's `keep` columns."""
+        fetch = self.fetch
+
+        def work(places: Iterator[dict]) -> Iterator[tuple[dict, dict]]:
+            return ((block.file, rows) for block in fetch(places) for rows in columns(block))
+
+        return map_file_columns(self.places, work, self.keep, adds)
+
+
+def file_blocks(files: DataFrame, keep: Sequence[str], block_bytes: int = BLOCK_BYTES) -> CsvBlocks:
+    """The blocks of the files in a manifest. A file without a header has none.
 
     The blocks of one file are read by different tasks. A line break ends a record only after an
     even number of quotes, so a first pass counts the quotes before each block. Files of a single
     block need no such pass.
     """
+    block = ["path", "split_no"]
     blocks = split_by_size(files.select(*dict.fromkeys([*keep, "path", "size_bytes"])), block_bytes)
-    followed = blocks.where(F.col("split_no") < F.col("n_splits") - 1).select("path", "split_no")
-    quotes = map_files(
-        spread(followed, "path", "split_no").distinct(),
-        partial(_count_quotes, block_bytes),
-        ["path", "split_no"],
-        "quotes bigint",
-    )
+    followed = blocks.where(F.col("split_no") < F.col("n_splits") - 1).select(block).distinct()
+    count = partial(_count_quotes, block_bytes)
+    quotes = map_files(spread(followed, *block), count, block, "quotes bigint")
     quotes_so_far = F.sum("quotes").over(Window.partitionBy("path").orderBy("split_no"))
     starts = quotes.select(
         "path",
         (F.col("split_no") + 1).alias("split_no"),
         (quotes_so_far % 2 == 1).alias("starts_quoted"),
     )
-    located = spread(blocks.join(starts, ["path", "split_no"], "left"), "path", "split_no")
-    return map_files(located, partial(_read_blocks, block_bytes), keep, BLOCK_COLUMNS)
+    # Spark would guess the size of `starts` from the number of files, and broadcast it unchecked.
+    places = spread(blocks, *block).join(starts.hint("shuffle_hash"), block, "left")
+    return CsvBlocks(places, partial(_fetch_blocks, block_bytes), keep)
 
 
-def stream_blocks(stream: BinaryIO, block_bytes: int) -> Iterator[dict]:
-    """The blocks of a CSV that can only be read from front to back."""
-    header = read_header(stream)
-    block_no = 0
-    while header is not None:
-        text = _read_records(stream, block_bytes)
-        if block_no > 0 and not text:
-            break
-        yield {"block_no": block_no, "header": header, "text": text}
-        block_no += 1
-
-
-def read_header(stream: BinaryIO) -> str | None:
-    """The first record of a stream, past any byte-order mark and empty lines."""
+def read_header(stream: BinaryIO) -> list[str] | None:
+    """The column names at the start of a stream, if it has any."""
     line = _rest_of_record(stream, False).removeprefix(codecs.BOM_UTF8)
     while line in (b"\n", b"\r\n"):
         line = _rest_of_record(stream, False)
-    return line.removesuffix(b"\r\n").removesuffix(b"\n").decode(errors="replace") or None
+    return next(csv.reader([line.decode(errors="replace")])) or None
+
+
+def read_records(stream: BinaryIO, n_bytes: int) -> bytes:
+    """From the start of a record: `n_bytes`, and then the rest of the record they end in."""
+    data = stream.read(n_bytes)
+    return data + _rest_of_record(stream, data.count(b'"') % 2 == 1)
+
 
+def tokenise(file: dict, block_no: int, column_names: list[str], records: bytes) -> Block:
+    """Cut records into columns of text, setting aside those with a wrong number of fields."""
+    malformed = []
 
-def _count_quotes(block_bytes: int, blocks: Iterator[dict]) -> Iterator[dict]:
-    for block in blocks:
-        with open_buffered(block["path"]) as stream:
-            stream.seek(block["split_no"] * block_bytes)
-            yield {**block, "quotes": stream.read(block_bytes).count(b'"')}
+    def set_aside(record: arrow_csv.InvalidRow) -> str:
+        malformed.append(record)
+        return "skip"
+
+    # After an empty line, Arrow neither refuses an empty block nor strips a leading U+FEFF.
+    data = b"\n" + (records if records.isascii() else records.decode(errors="replace").encode())
+    positions = [str(at) for at in range(len(column_names))]
+    texts = arrow_csv.read_csv(
+        pa.BufferReader(data),
+        arrow_csv.ReadOptions(column_names=positions, block_size=len(data), use_threads=False),
+        arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
+        arrow_csv.ConvertOptions(column_types=dict.fromkeys(positions, pa.string())),
+    )
+    return Block(file, block_no, column_names, texts, malformed)
+
+
+def _count_quotes(block_bytes: int, places: Iterator[dict]) -> Iterator[dict]:
+    for place in places:
+        with open_buffered(place["path"]) as stream:
+            stream.seek(place["split_no"] * block_bytes)
+            yield {**place, "quotes": stream.read(block_bytes).count(b'"')}
 
 
-def _read_blocks(block_bytes: int, blocks: Iterator[dict]) -> Iterator[dict]:
+def _fetch_blocks(block_bytes: int, places: Iterator[dict]) -> Iterator[Block]:
     """A block runs from the first record end in its byte range to the first one after it."""
-    for block in blocks:
-        start = block["split_no"] * block_bytes
-        with open_buffered(block["path"]) as stream:
-            header = read_header(stream)
-            if header is None:
+    for place in places:
+        start = place["split_no"] * block_bytes
+        with open_buffered(place["path"]) as stream:
+            column_names = read_header(stream)
+            if column_names is None:
                 continue
             if start >= stream.tell():
                 stream.seek(start)
-                _rest_of_record(stream, block["starts_quoted"])
-            remaining = start + block_bytes - stream.tell()
-            text = _read_records(stream, remaining) if remaining >= 0 else ""
-        yield {**block, "block_no": block["split_no"], "header": header, "text": text}
-
-
-def _read_records(stream: BinaryIO, n_bytes: int) -> str:
-    data = stream.read(n_bytes)
-    return (data + _rest_of_record(stream, data.count(b'"') % 2 == 1)).decode(errors="replace")
+                _rest_of_record(stream, place["starts_quoted"])
+            remaining = min(start + block_bytes, place["size_bytes"]) - stream.tell()
+            records = read_records(stream, remaining) if remaining >= 0 else b""
+        yield tokenise(place, place["split_no"], column_names, records)
 
 
 def _rest_of_record(stream: BinaryIO, quoted: bool) -> bytes:

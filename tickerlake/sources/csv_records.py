@@ -1,16 +1,19 @@
-"""From CSV blocks to records, typed fields and inferred column types, all in Spark expressions."""
+"""From CSV blocks to rows. Tasks hand over text, and Spark expressions give it its types."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.functions.csv_text import split_fields, split_records
-from tickerlake.functions.values import is_missing, read_date, read_integer, read_number, read_value
+from tickerlake.functions.values import read_value
 from tickerlake.schemas import METADATA_CSV, STOCK_TOPIC, Field
+from tickerlake.sources.csv_blocks import Block, CsvBlocks
 
-# The types that a column can be inferred to have, narrowest first. `void` has no values at all.
-INFERRED_TYPES = ("void", "bigint", "double", "boolean", "date", "string")
+# A record's `position` is its block's number times this, plus its index within the block.
+POSITIONS_PER_BLOCK = 1 << 32
 
 
 def is_price_csv(name: str) -> Column:
@@ -19,104 +22,70 @@ def is_price_csv(name: str) -> Column:
     return (F.col("topic") == STOCK_TOPIC) & is_csv
 
 
-def is_well_formed() -> Column:
-    """Whether a row of `csv_records` has as many fields as its header."""
-    return F.size("fields") == F.col("n_columns")
-
-
-def with_column_names(blocks: DataFrame) -> DataFrame:
-    """Add the `column_names` of each block's header and their number, `n_columns`."""
-    named = blocks.withColumn("column_names", split_fields(F.col("header")))
-    return named.withColumn("n_columns", F.size("column_names"))
-
+def field_texts(blocks: CsvBlocks, fields: Sequence[Field]) -> DataFrame:
+    """One row per record, with its `position` in the file and the raw text of each of `fields`.
 
-def csv_records(blocks: DataFrame, keep_empty_blocks: bool = False) -> DataFrame:
-    """One row per record, well-formed or not, with its `record` text and its `fields`.
-
-    `record_index` counts from 0 within the block, and `position` orders the records of a file.
+    Each file's own header says which field is which, and an absent column is null. A malformed
+    record has no texts, but its `malformed_record` and `extra_fields` (negative if too few).
     """
-    explode = F.posexplode_outer if keep_empty_blocks else F.posexplode
-    records = with_column_names(blocks).select(
-        "*", explode(split_records(F.col("text"))).alias("record_index", "record")
-    )
-    position = F.shiftleft(F.col("block_no").cast("bigint"), 32) + F.col("record_index")
-    # As a generator's output the fields are split once. As a plain column, the splitting would be
-    # repeated in every filter that refers to it.
-    fields = F.explode(F.array(split_fields(F.col("record"))))
-    return records.drop("text").withColumn("position", position).withColumn("fields", fields)
-
+    texts = ", ".join(f"{field.name} string" for field in fields)
+    adds = f"position bigint, malformed_record string, extra_fields int, {texts}"
+    return blocks.expand(partial(_field_texts, fields), adds)
 
-def field_texts(blocks: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """`csv_records` with a column of raw text for each of `fields`, found by the file's own header.
 
-    Headers match under any listed spelling and in any case. An absent column is null.
-    """
-    headers = split_fields(F.lower("header"))
-    places = {}
-    for field in fields:
-        found = (F.array_position("_headers", spelling.lower()) for spelling in field.headers)
-        places[f"_{field.name}_at"] = F.greatest(F.lit(0), *found).cast("int") - 1
-    records = csv_records(blocks.withColumn("_headers", headers).withColumns(places))
-    texts = {field.name: F.get("fields", F.col(place)) for field, place in zip(fields, places)}
-    return records.withColumns(texts).drop("_headers", *places)
+def is_well_formed() -> Column:
+    """Whether a row of `field_texts` has as many fields as its header."""
+    return F.col("extra_fields").isNull()
 
 
 def typed_fields(texts: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """The well-formed records of `field_texts`, with each field in its declared type."""
-    values = {field.name: read_value(F.col(field.name), field.type) for field in fields}
-    return texts.where(is_well_formed()).withColumns(values)
-
-
-def read_csv_fields(blocks: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """The blocks' own columns, `position` and the typed `fields` of every well-formed record.
+    """The well-formed records of `field_texts`, with each field in its declared type.
 
     Missing and unreadable values are null, and their rows stay.
     """
-    kept = [name for name in blocks.columns if name not in ("block_no", "header", "text")]
-    typed = typed_fields(field_texts(blocks, fields), fields)
-    return typed.select(*kept, "position", *(field.name for field in fields))
-
-
-def infer_column_types(blocks: DataFrame, file: str) -> DataFrame:
-    """Per value of the `file` column: its `column_types` by position, `n_blocks`, `n_malformed`.
-
-    A column has the first of `INFERRED_TYPES` that fits all its values in that file. Each value
-    becomes a bit set of the types it fits, and the sets are intersected. A file without
-    well-formed records has no entries.
-    """
-    records = csv_records(blocks, keep_empty_blocks=True)
-    cells = records.select(
-        file,
-        "block_no",
-        (F.col("record").isNotNull() & ~is_well_formed()).alias("is_malformed"),
-        F.posexplode_outer(F.when(is_well_formed(), F.col("fields"))).alias("column_index", "value"),
-    )
-    columns = cells.groupBy(file, "column_index").agg(
-        F.bit_and(_fitting_types(F.col("value"))).alias("fits"),
-        F.max("block_no").alias("last_block"),
-        F.count_if("is_malformed").alias("n_malformed"),
-    )
-    narrowest = F.coalesce(
-        *(F.when(F.col("fits").bitwiseAND(_bits(name)) != 0, name) for name in INFERRED_TYPES)
-    )
-    entry = F.when(F.col("column_index").isNotNull(), F.struct("column_index", narrowest))
-    return columns.groupBy(file).agg(
-        F.map_from_entries(F.collect_list(entry)).alias("column_types"),
-        (F.max("last_block") + 1).alias("n_blocks"),
-        F.sum("n_malformed").alias("n_malformed"),
-    )
-
-
-def _bits(*type_names: str) -> int:
-    return sum(1 << INFERRED_TYPES.index(name) for name in type_names)
-
-
-def _fitting_types(value: Column) -> Column:
-    return (
-        F.when(is_missing(value), _bits(*INFERRED_TYPES))
-        .when(read_integer(value).isNotNull(), _bits("bigint", "double", "string"))
-        .when(read_number(value).isNotNull(), _bits("double", "string"))
-        .when(value.isin("true", "false"), _bits("boolean", "string"))
-        .when(read_date(value, ["yyyy-MM-dd"]).isNotNull(), _bits("date", "string"))
-        .otherwise(_bits("string"))
-    )
+    values = {field.name: read_value(F.col(field.name), field.type) for field in fields}
+    return texts.where(is_well_formed()).drop("malformed_record", "extra_fields").withColumns(values)
+
+
+def read_csv_fields(blocks: CsvBlocks, fields: Sequence[Field]) -> DataFrame:
+    """The kept columns of each file, `position` and the typed `fields` of its well-formed records."""
+    return typed_fields(field_texts(blocks, fields), fields)
+
+
+def raw_records(blocks: CsvBlocks) -> DataFrame:
+    """The well-formed records of files of any shape: `position`, `column_names`, `field_values`."""
+    adds = "position bigint, column_names array<string>, field_values array<string>"
+    return blocks.expand(_raw_records, adds)
+
+
+def _positions(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of a block's well-formed records and of its malformed ones."""
+    indexes = np.arange(block.texts.num_rows + len(block.malformed), dtype=np.int64)
+    positions = block.block_no * POSITIONS_PER_BLOCK + indexes
+    malformed = [record.number - 1 for record in block.malformed]
+    return np.delete(positions, malformed), positions[malformed]
+
+
+def _field_texts(fields: Sequence[Field], block: Block) -> Iterator[dict]:
+    well_formed, malformed = _positions(block)
+    found = {field.name: field.place_in(block.column_names) for field in fields}
+    texts = {name: block.texts[at].combine_chunks() for name, at in found.items() if at is not None}
+    yield {"position": well_formed, **texts}
+    yield {
+        "position": malformed,
+        "malformed_record": [record.text for record in block.malformed],
+        "extra_fields": [r.actual_columns - r.expected_columns for r in block.malformed],
+    }
+
+
+def _raw_records(block: Block) -> Iterator[dict]:
+    n_rows, n_columns = block.texts.shape
+    if n_rows == 0:
+        return
+    by_column = pa.concat_arrays([column.combine_chunks() for column in block.texts.columns])
+    by_row = by_column.take(np.arange(n_rows * n_columns).reshape(n_columns, n_rows).T.ravel())
+    yield {
+        "position": _positions(block)[0],
+        "column_names": pa.repeat(block.column_names, n_rows),
+        "field_values": pa.ListArray.from_arrays(np.arange(n_rows + 1) * n_columns, by_row),
+    }

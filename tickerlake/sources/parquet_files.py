@@ -14,17 +14,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tickerlake.functions.values import DATE_FORMATS, read_value
 from tickerlake.operators.file_tasks import (
-    extended_schema,
+    map_file_columns,
     map_files,
     split_by_size,
     spread,
     unless_damaged,
 )
-from tickerlake.schemas import PRICE_FIELDS, Field
+from tickerlake.schemas import ARROW_TYPES, PRICE_FIELDS, Field
 from tickerlake.sinks.problems import problems
 from tickerlake.storage import open_native
 from tickerlake.workspace import materialize
@@ -101,9 +101,9 @@ def union_files(
         splits = splits.repartitionByRange(tasks, "path", "split_no")
 
     pairs = ", ".join(f"{field.name} {field.type}, {field.name}_text string" for field in fields)
-    schema = extended_schema(splits, keep, f"position bigint, {pairs}")
-    decode = partial(_decode_splits, keep, fields, by, to_arrow_schema(schema))
-    stored = splits.sortWithinPartitions("path", "split_no").mapInArrow(decode, schema)
+    decode = partial(_decode_splits, fields, by)
+    in_order = splits.sortWithinPartitions("path", "split_no")
+    stored = map_file_columns(in_order, decode, keep, f"position bigint, {pairs}")
     values = (
         F.coalesce(field.name, read_value(F.col(f"{field.name}_text"), field.type, date_formats))
         for field in fields
@@ -158,73 +158,45 @@ def _inspect(split: dict, verify_pages: bool) -> dict:
 
 
 def _decode_splits(
-    keep: Sequence[str],
-    fields: Sequence[Field],
-    by: str,
-    schema: pa.Schema,
-    manifest: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    """Decode a task's splits, joining the batches of small files into full ones."""
-    pending, n_rows = [], 0
-    for split in (row for rows in manifest for row in rows.to_pylist()):
-        for batch in _decode(split, keep, fields, by, schema):
-            pending.append(batch)
-            n_rows += batch.num_rows
-            if n_rows >= _BATCH_ROWS:
-                yield pa.concat_batches(pending)
-                pending, n_rows = [], 0
-    if pending:
-        yield pa.concat_batches(pending)
-
-
-def _decode(
-    split: dict, keep: Sequence[str], fields: Sequence[Field], by: str, schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
-    with open_native(split["path"]) as stream:
-        file = pq.ParquetFile(stream)
-        sources = _source_columns(file.schema_arrow.names, fields, by)
-        groups_before = range(_row_groups(file, split).start)
-        position = sum(file.metadata.row_group(no).num_rows for no in groups_before)
-        for stored in _batches(file, split, [name for name in sources if name is not None]):
-            n_rows = stored.num_rows
-            columns = [pa.repeat(pa.scalar(split[n], schema.field(n).type), n_rows) for n in keep]
-            columns.append(pa.array(np.arange(position, position + n_rows, dtype=np.int64)))
-            for field, name in zip(fields, sources):
-                values = pa.nulls(n_rows) if name is None else stored.column(name)
-                columns += _typed_or_text(values, schema.field(field.name).type)
-            yield pa.RecordBatch.from_arrays(columns, schema=schema)
-            position += n_rows
-
-
-def _source_columns(names: list[str], fields: Sequence[Field], by: str) -> list[str | None]:
+    fields: Sequence[Field], by: str, splits: Iterator[dict]
+) -> Iterator[tuple[dict, dict]]:
+    for split in splits:
+        with open_native(split["path"]) as stream:
+            file = pq.ParquetFile(stream)
+            sources = _source_columns(file.schema_arrow.names, fields, by)
+            groups_before = range(_row_groups(file, split).start)
+            position = sum(file.metadata.row_group(no).num_rows for no in groups_before)
+            for stored in _batches(file, split, list(sources.values())):
+                columns = {"position": position + np.arange(stored.num_rows, dtype=np.int64)}
+                for field, name in sources.items():
+                    columns.update(_typed_or_text(stored[name], field))
+                yield split, columns
+                position += stored.num_rows
+
+
+def _source_columns(names: list[str], fields: Sequence[Field], by: str) -> dict[Field, str]:
     if by == "position":
-        return [names[at] if at < len(names) else None for at in range(len(fields))]
-    stored = {name.lower(): name for name in names}
-    return [
-        next((stored[header.lower()] for header in field.headers if header.lower() in stored), None)
-        for field in fields
-    ]
+        return dict(zip(fields, names))
+    places = {field: field.place_in(names) for field in fields}
+    return {field: names[at] for field, at in places.items() if at is not None}
 
 
-def _typed_or_text(values: pa.Array, wanted: pa.DataType) -> list[pa.Array]:
-    """The values in the wanted type if they widen to it, or else as text for Spark to read."""
+def _typed_or_text(values: pa.Array, field: Field) -> dict[str, pa.Array]:
+    """The values in the field's type if they widen to it, or else as text for Spark to read."""
     if pa.types.is_dictionary(values.type):
         values = values.dictionary_decode()
     if pa.types.is_floating(values.type) and values.type != pa.float64():
         values = values.cast(pa.float64())
-    stored = values.type
-    no_value, no_text = pa.nulls(len(values), wanted), pa.nulls(len(values), pa.string())
-    if stored == pa.string():
-        return [no_value, values]
+    stored, wanted = values.type, ARROW_TYPES[field.type]
     if stored == wanted:
-        return [values, no_text]
+        return {f"{field.name}_text" if field.type == "string" else field.name: values}
     if (
-        (wanted == pa.float64() and pa.types.is_integer(stored))
-        or (wanted == pa.int64() and pa.types.is_signed_integer(stored))
-        or (wanted == pa.date32() and pa.types.is_date(stored))
+        (field.type == "double" and pa.types.is_integer(stored))
+        or (field.type == "bigint" and pa.types.is_signed_integer(stored))
+        or (field.type == "date" and pa.types.is_date(stored))
     ):
-        return [values.cast(wanted, safe=False), no_text]
+        return {field.name: values.cast(wanted, safe=False)}
     try:
-        return [no_value, values.cast(pa.string())]
+        return {f"{field.name}_text": values.cast(pa.string())}
     except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
-        return [no_value, no_text]
+        return {}

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickerlake.functions.csv_text import CSV_OPTIONS
 from tickerlake.functions.names import quote
 from tickerlake.functions.values import DATE_FORMATS
 from tickerlake.operators.columns import as_struct, conform, normalize_columns
@@ -19,7 +18,8 @@ from tickerlake.sources.archives import (
     member_blocks,
     require_intact,
 )
-from tickerlake.sources.csv_records import read_csv_fields, with_column_names
+from tickerlake.sources.csv_blocks import CSV_OPTIONS
+from tickerlake.sources.csv_records import read_csv_fields
 
 
 def read_csv(
@@ -89,7 +89,8 @@ def read_zipped_csv(
 
 def _first_header(members: DataFrame) -> StructType:
     first = members.where(F.col("size_bytes") > 0).orderBy("archive_id", "member").limit(1)
-    block = with_column_names(member_blocks(first, [])).select("column_names").first()
-    if block is None:
+    blocks = member_blocks(first, [])
+    header = blocks.summarise(lambda b: {"names": b.column_names}, "names array<string>").first()
+    if header is None:
         raise ValueError("No member with a header matches; pass a schema to get an empty table")
-    return as_struct(", ".join(f"{quote(name)} string" for name in block.column_names))
+    return as_struct(", ".join(f"{quote(name)} string" for name in header.names))

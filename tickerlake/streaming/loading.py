@@ -24,16 +24,13 @@ class PriceFileLoader(StreamJob):
         return stream.where(~F.col("path").endswith(f"/{METADATA_CSV}"))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        blocks = file_blocks(batch, ["path"]).persist()
-        try:
-            records = field_texts(blocks, PRICE_FIELDS)
-            self.log.commit(
-                number,
-                prices=typed_fields(records, PRICE_FIELDS).select("path", *PRICE_COLUMNS),
-                malformed=records.where(~is_well_formed()).select("path", "position", "record"),
-            )
-        finally:
-            blocks.unpersist()
+        records = field_texts(file_blocks(batch, ["path"]), PRICE_FIELDS)
+        malformed = records.where(~is_well_formed())
+        self.log.commit(
+            number,
+            prices=typed_fields(records, PRICE_FIELDS).select("path", *PRICE_COLUMNS),
+            malformed=malformed.select("path", "position", "malformed_record"),
+        )
 
     def read(self) -> DataFrame:
         if not self.log.entries():
