@@ -18,9 +18,10 @@ from tickerlake.operators.columns import (
     parse_date,
 )
 from tickerlake.operators.graphs import connected_components, follow_chains
-from tickerlake.operators.joins import drop_overlap, join_metadata
+from tickerlake.operators.joins import drop_overlap, join_lookup, join_metadata
 from tickerlake.operators.medians import exact_medians
 from tickerlake.operators.numbering import number_rows, top_rows
+from tickerlake.operators.skew import SMALL_GROUP_SETTING
 from tickerlake.operators.views import run_sql
 
 
@@ -32,30 +33,45 @@ def numbered_by_hand(rows, n_keys):
 
 
 @pytest.mark.parametrize("small_group_rows", [10, 1_000_000])
-def test_row_numbers_are_the_same_whether_or_not_groups_are_split(spark, small_group_rows):
+def test_row_numbers_do_not_depend_on_splitting_groups(spark, configure, small_group_rows):
     chance = random.Random(1)
     keys = ["HOT"] * 10 + [None] * 8 + ["", "a", "b", "c"]
     rows = [(chance.choice(keys), chance.choice([None, *range(50)]), n % 900) for n in range(3000)]
     df = spark.createDataFrame(rows + rows[:200], "key string, day int, id int")
-    numbered = number_rows(df, ["key"], ["day", "id"], small_group_rows=small_group_rows)
+    configure({SMALL_GROUP_SETTING: small_group_rows})
+    numbered = number_rows(df, ["key"], ["day", "id"])
     assert_same_rows(numbered, numbered_by_hand(rows + rows[:200], 1))
 
 
 @pytest.mark.parametrize("order", ["id", "same"])
-def test_a_hot_group_is_numbered_by_many_tasks_even_if_its_rows_are_identical(spark, order):
+def test_many_tasks_number_a_hot_group_even_of_identical_rows(spark, configure, order):
+    configure({SMALL_GROUP_SETTING: 100})
     df = spark.range(40_000, numPartitions=8).withColumns({"key": F.lit("HOT"), "same": F.lit(1)})
-    numbered = number_rows(df.select("key", order), ["key"], [order], small_group_rows=100)
+    numbered = number_rows(df.select("key", order), ["key"], [order])
     assert sorted(row[-1] for row in rows_of(numbered)) == list(range(1, 40_001))
     sizes = numbered.groupBy(F.spark_partition_id()).count().collect()
     assert max(size for _, size in sizes) <= 15_000
 
 
-def test_a_whole_frame_can_be_numbered(spark):
+def test_a_whole_frame_can_be_numbered(spark, configure):
+    configure({SMALL_GROUP_SETTING: 10})
     df = spark.range(500).select((-F.col("id")).alias("value"))
-    numbered = number_rows(df, [], ["value"], small_group_rows=10)
+    numbered = number_rows(df, [], ["value"])
     assert_same_rows(numbered, [(-n, 500 - n) for n in range(500)])
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_hot_keys_stay_spread_out_when_the_lookup_is_too_large_to_broadcast(spark, configure, how):
+    configure({SMALL_GROUP_SETTING: 100, "spark.sql.autoBroadcastJoinThreshold": -1})
+    key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id"))
+    facts = spark.range(6000, numPartitions=8).withColumn("key", key)
+    lookup = spark.range(3000).groupBy((F.col("id") % 2000).alias("key")).count()
+    joined = join_lookup(facts, lookup, "key", how)
+    assert_same_rows(joined, rows_of(facts.join(lookup, "key", how)))
+    placed = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in placed if row.key in (7, None)}) == 8
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark, capsys):
     df = spark.range(100).withColumn("key", F.col("id") % 2)
     top = top_rows(df, 2, [F.desc("id")], ["key"])

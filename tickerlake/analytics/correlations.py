@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickerlake.analytics.return_matrix import ReturnRows
 from tickerlake.operators.bars import return_series
 from tickerlake.operators.graphs import connected_components
-from tickerlake.operators.joins import with_industry
+from tickerlake.operators.joins import join_lookup, with_industry
 from tickerlake.operators.numbering import top_rows
 from tickerlake.workspace import materialize, task_count
 
@@ -76,7 +76,7 @@ def correlation_groups(
         )
     )
     degrees = linked.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    members = (
+    members = materialize(
         series.select(F.col("symbol").alias("node"))
         .join(degrees, "node", "left")
         .join(connected_components(linked), "node", "left")
@@ -87,7 +87,7 @@ def correlation_groups(
         )
     )
     sizes = members.groupBy("group_symbol").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_symbol").select(*members.columns, "group_size")
+    return join_lookup(members, sizes, "group_symbol").select(*members.columns, "group_size")
 
 
 def _score_tiles(
@@ -103,7 +103,7 @@ def _score_tiles(
     pools = series.groupBy("pool").agg(n_blocks.alias("n_blocks"))
     tile = ["pool", "low_block", "high_block"]
     copies = (
-        series.join(pools, "pool")
+        join_lookup(series, pools, "pool")
         .withColumn("block", F.pmod(F.xxhash64("symbol"), "n_blocks"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .withColumn("low_block", F.least("block", "partner"))

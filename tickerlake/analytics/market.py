@@ -108,6 +108,7 @@ def momentum_quintiles(bars: DataFrame, months: int = 6) -> DataFrame:
     )
     sizes = entrants.groupBy("month_start").agg(F.count("*").alias("n")).where(F.col("n") >= 5)
     quintile = F.floor(5 * (F.col("row_no") - 1) / F.col("n")) + 1
+    # One row per calendar month is broadcast.
     return (
         number_rows(entrants, ["month_start"], ["standing", "symbol"])
         .join(F.broadcast(sizes), "month_start")

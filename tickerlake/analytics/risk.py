@@ -9,7 +9,7 @@ from tickerlake.functions.aggregates import last_known, varies
 from tickerlake.operators.bars import SESSIONS_PER_YEAR, close_return, daily_bars, so_far, timeline
 from tickerlake.operators.calendar import event_days
 from tickerlake.operators.columns import add_year
-from tickerlake.operators.joins import with_industry
+from tickerlake.operators.joins import join_lookup, with_industry
 from tickerlake.workspace import materialize
 
 # An event is measured from the last close within this many days before its start.
@@ -85,4 +85,5 @@ def event_impact(prices: DataFrame, companies: DataFrame, events: DataFrame) ->
     )
     means = impacts.groupBy("event_id").agg(F.avg("event_ret").alias("mean_ret"))
     excess = F.col("event_ret") - F.col("mean_ret")
-    return impacts.join(means, "event_id").select(*impacts.columns, excess.alias("excess_ret"))
+    compared = join_lookup(impacts, means, "event_id")
+    return compared.select(*impacts.columns, excess.alias("excess_ret"))

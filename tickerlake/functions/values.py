@@ -4,8 +4,10 @@ Spark's own casts are more lenient than delivered files deserve: they accept ` 5
 and `2021-1`. So each reader checks the text's shape first. None depends on ANSI mode.
 """
 
+import operator
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -67,6 +69,11 @@ def read_value(text: Column, type_name: str, date_formats: Sequence[str] = DATE_
     return {"double": read_number, "bigint": read_whole_number}[type_name](text)
 
 
+def all_known(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike `dropna`, this test reaches the Parquet scan."""
+    return reduce(operator.and_, (F.col(name).isNotNull() for name in names))
+
+
 def positive(name: str) -> Column:
     """The column where it is above zero, else null: a zero or negative price is no price."""
     return F.when(F.col(name) > 0, F.col(name))

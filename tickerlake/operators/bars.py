@@ -8,7 +8,7 @@ however large or skewed the price table is.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickerlake.functions.values import clip
+from tickerlake.functions.values import all_known, clip
 from tickerlake.operators.versions import newest_values, standing_prices
 
 # Prices are unadjusted, so a daily move beyond this is more often a split or a slip than a trade.
@@ -21,7 +21,7 @@ def daily_bars(prices: DataFrame, *columns: str) -> DataFrame:
 
     The row is the last loaded among those with a positive close, whatever its series.
     """
-    usable = prices.dropna(subset=["symbol", "trade_date"]).where(F.col("close_price") > 0)
+    usable = prices.where(all_known("symbol", "trade_date") & (F.col("close_price") > 0))
     values = newest_values(["close_price", *columns], "row_id")
     return usable.groupBy("symbol", "trade_date").agg(*values)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.operators.joins import join_lookup
 from tickerlake.workspace import materialize
 
 
@@ -17,7 +18,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
     links = materialize(links.select("source", "target"))
     onward = links.select(F.col("source").alias("target"), F.lit(False).alias("ended"))
     walks = materialize(
-        links.join(onward, "target", "left")
+        join_lookup(links, onward, "target", "left")
         .fillna({"ended": True})
         .withColumn("hops", F.lit(1).cast("bigint"))
     )
@@ -33,7 +34,7 @@ def _double_reach(walks: DataFrame) -> DataFrame:
     under_way = walks.where(~F.col("ended")).select(
         F.col("source").alias("start"), F.col("target").alias("source"), F.col("hops").alias("done")
     )
-    extended = under_way.join(walks, "source").select(
+    extended = join_lookup(under_way, walks, "source").select(
         F.col("start").alias("source"),
         "target",
         "ended",
@@ -51,7 +52,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(_pointing_down(edges))
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges.withColumnRenamed("other", "root")
 
 
@@ -69,7 +70,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie each node's larger neighbours to the smallest node in its neighbourhood."""
     lowest = edges.groupBy(F.col("node").alias("via")).agg(F.min("other").alias("lowest"))
-    joined = edges.withColumnRenamed("other", "via").join(lowest, "via", "left")
+    joined = join_lookup(edges.withColumnRenamed("other", "via"), lowest, "via", "left")
     return joined.select("node", F.coalesce("lowest", "via").alias("other"))
 
 
@@ -77,8 +78,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
     lowest = edges.groupBy("node").agg(F.min("other").alias("lowest"))
     moved = F.when(F.col("other") == F.col("lowest"), F.col("node")).otherwise(F.col("other"))
-    tied = edges.join(lowest, "node").select(moved.alias("node"), F.col("lowest").alias("other"))
-    return tied.distinct()
+    tied = join_lookup(edges, lowest, "node")
+    return tied.select(moved.alias("node"), F.col("lowest").alias("other")).distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

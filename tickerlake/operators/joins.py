@@ -1,24 +1,50 @@
-"""Joins of prices to companies.
-
-The company table grows with the market, so it is never forced into a broadcast. Spark broadcasts
-it while its size is under `spark.sql.autoBroadcastJoinThreshold`; beyond that both sides are
-shuffled, and adaptive execution splits the partitions of hot symbols.
-"""
+"""Joins of prices to companies and other lookup tables."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.operators.skew import hot_groups
 from tickerlake.operators.versions import latest_companies
 
+# The most lookup rows of hot keys that are broadcast.
+_HOT_LOOKUP_ROWS = 100_000
 
-def _as_list(on: str | Sequence[str]) -> list[str]:
-    return [on] if isinstance(on, str) else list(on)
+
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join in which one key may hold much of `facts`.
+
+    A lookup table such as the companies grows with the market. While its size is within
+    `spark.sql.autoBroadcastJoinThreshold`, Spark broadcasts it. Beyond that both sides are
+    shuffled, except for the facts of hot keys: they stay where they are, and only those keys'
+    lookup rows are broadcast. Adaptive execution alone would not do, because it splits no
+    partition of a join that has an aggregation on one side.
+    """
+    on = _as_list(on)
+    is_hot = None if _is_broadcast_size(lookup) else hot_groups(facts, on)
+    if is_hot is None:
+        return facts.join(lookup, on, how)
+    partners = lookup.where(is_hot)
+    if partners.count() <= _HOT_LOOKUP_ROWS:
+        partners = F.broadcast(partners)
+    others = facts.where(~is_hot).join(lookup, on, how)
+    return others.unionByName(facts.where(is_hot).join(partners, on, how))
+
+
+def join_null_safe(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join by column names in which null equals null."""
+    aliases = {name: f"_right_{name}" for name in on}
+    matches = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
+    return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
 def drop_overlap(dimension: DataFrame, facts: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """The dimension without the non-key columns that the facts have too, so that the facts' win."""
+    """The dimension without the non-key columns that the facts have too."""
     shared = {name.lower() for name in facts.columns} - {name.lower() for name in _as_list(on)}
     return dimension.drop(*(name for name in dimension.columns if name.lower() in shared))
 
@@ -26,22 +52,28 @@ def drop_overlap(dimension: DataFrame, facts: DataFrame, on: str | Sequence[str]
 def join_metadata(
     prices: DataFrame, companies: DataFrame, on: str | Sequence[str] = "symbol", how: str = "inner"
 ) -> DataFrame:
-    """Pair each price row with every company row of its symbol.
+    """Pair each price row with every company row of its symbol. The prices' `series` is kept.
 
     Null and unknown symbols drop out unless `how="left"`, and repeated companies multiply prices.
     """
-    return prices.join(drop_overlap(companies, prices, on), _as_list(on), how)
+    return join_lookup(prices, drop_overlap(companies, prices, on), on, how)
 
 
-def with_industry(rows: DataFrame, companies: DataFrame) -> DataFrame:
+def prices_with_industry(prices: DataFrame, companies: DataFrame) -> DataFrame:
     """Add each symbol's current industry, null if unknown; no row is dropped or multiplied."""
+    return join_lookup(prices, latest_companies(companies, "industry"), "symbol", "left")
+
+
+def with_industry(rows: DataFrame, companies: DataFrame) -> DataFrame:
+    """`prices_with_industry` for at most one row per symbol and day, where no symbol can be hot."""
     return rows.join(latest_companies(companies, "industry"), "symbol", "left")
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An inner, left, semi or anti join by column names in which null equals null."""
-    aliases = {name: f"_right_{name}" for name in on}
-    matches = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
-    return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+def _as_list(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
+def _is_broadcast_size(df: DataFrame) -> bool:
+    """Whether Spark's size estimate, which PySpark does not expose, is within its threshold."""
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.operators.joins import join_null_safe
+from tickerlake.workspace import materialize
 
 
 def exact_medians(df: DataFrame, by: Sequence[str], value: str, accuracy: int = 2000) -> DataFrame:
@@ -18,7 +19,7 @@ def exact_medians(df: DataFrame, by: Sequence[str], value: str, accuracy: int =
     values = df.select(*by, F.col(value).alias("value")).dropna(subset=["value"])
     margin = min(0.5, 4 / accuracy)
     bounds = F.percentile_approx("value", [0.5 - margin, 0.5 + margin], accuracy)
-    brackets = values.groupBy(*by).agg(bounds.alias("bounds"), F.count("*").alias("n"))
+    brackets = materialize(values.groupBy(*by).agg(bounds.alias("bounds"), F.count("*").alias("n")))
 
     # In a small group the margin is less than a row, so all its values stay inside.
     is_large = F.col("n") > accuracy
@@ -33,6 +34,8 @@ def exact_medians(df: DataFrame, by: Sequence[str], value: str, accuracy: int =
     ranked = tallies.withColumn(
         "last_rank", F.sum("copies").over(Window.partitionBy(*by).orderBy("value"))
     )
-    lower = F.min(F.when(2 * F.col("last_rank") >= F.col("n"), F.col("value")))
-    upper = F.min(F.when(2 * F.col("last_rank") > F.col("n"), F.col("value")))
-    return ranked.groupBy(*by).agg(((lower + upper) / 2).alias("median"))
+    rank, middle = F.col("last_rank"), F.col("n") / 2
+    lower = F.min_by("value", F.when(rank >= middle, rank))
+    upper = F.min_by("value", F.when(rank > middle, rank))
+    median = F.coalesce((lower + upper) / 2, F.raise_error("The sketch missed a group's middle"))
+    return ranked.groupBy(*by).agg(median.alias("median"))

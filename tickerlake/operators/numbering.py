@@ -2,27 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.operators.joins import join_null_safe
+from tickerlake.operators.skew import hot_groups
 from tickerlake.workspace import materialize, task_count
 
-# A group up to this size is cheaper to sort in one task than to split.
-SMALL_GROUP_ROWS = 65_536
-
 
 def number_rows(
-    df: DataFrame,
-    by: Sequence[str],
-    order: Sequence[str],
-    name: str = "row_no",
-    small_group_rows: int = SMALL_GROUP_ROWS,
+    df: DataFrame, by: Sequence[str], order: Sequence[str], name: str = "row_no"
 ) -> DataFrame:
     """Number each group's rows from 1 by ascending `order`, nulls first, as a bigint column.
 
     A plain window sorts a whole group in one task. Here that happens only to groups that fit a
-    task's fair share of the rows. Larger ones are cut into ranges that many tasks sort, and each
+    task's fair share of the rows. Hot ones are cut into ranges that many tasks sort, and each
     range continues the count of those before it. Null is a key like any other, and an empty `by`
     numbers the whole frame.
 
@@ -30,38 +24,11 @@ def number_rows(
     frame that is costly to compute before passing it in.
     """
     in_one_task = F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint")
-    if not by and df.count() > small_group_rows:
-        return _number_in_ranges(df, by, order, name)
-    oversized = _oversized_groups(df, by, small_group_rows) if by else []
-    if not oversized:
+    is_hot = hot_groups(df, by)
+    if is_hot is None:
         return df.withColumn(name, in_one_task)
-    is_oversized = _is_one_of(oversized, by)
-    small = df.where(~is_oversized).withColumn(name, in_one_task)
-    return small.unionByName(_number_in_ranges(df.where(is_oversized), by, order, name))
-
-
-def _oversized_groups(df: DataFrame, by: Sequence[str], small_group_rows: int) -> list[Row]:
-    """The groups above a task's share of the rows, of which there are fewer than tasks."""
-    tasks = task_count(df.sparkSession)
-    sizes = df.groupingSets([by, []], *by).agg(
-        F.count("*").alias("_rows"), F.grouping_id().alias("_rolled_up")
-    )
-    large = sizes.where(F.col("_rows") > small_group_rows).withColumn("_hash", F.xxhash64(*by))
-    total, *groups = large.orderBy(F.desc("_rolled_up"), F.desc("_rows")).take(tasks) or [None]
-    return [group for group in groups if group["_rows"] * tasks > total["_rows"]]
-
-
-def _is_one_of(groups: list[Row], by: Sequence[str]) -> Column:
-    """True for the rows of these groups, the same for all rows of any group, and never null.
-
-    The hash tells the groups apart. The tests of single columns let Parquet skip row groups.
-    """
-    matches = F.xxhash64(*by).isin([group["_hash"] for group in groups])
-    for name in by:
-        values = {group[name] for group in groups}
-        is_listed = F.col(name).isNotNull() & F.col(name).isin(list(values - {None}))
-        matches &= is_listed | F.col(name).isNull() if None in values else is_listed
-    return matches
+    others = df.where(~is_hot).withColumn(name, in_one_task)
+    return others.unionByName(_number_in_ranges(df.where(is_hot), by, order, name))
 
 
 def _number_in_ranges(

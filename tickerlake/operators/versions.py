@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.functions.values import all_known
 from tickerlake.schemas import NUMBER_COLUMNS, PRICE_KEY
 
 
@@ -22,8 +23,7 @@ def newest_values(columns: Sequence[str], version: str | Column) -> list[Column]
 
 def has_price_key() -> Column:
     """Whether a row names its symbol, series and day."""
-    symbol, series, day = (F.col(name).isNotNull() for name in PRICE_KEY)
-    return symbol & series & day
+    return all_known(*PRICE_KEY)
 
 
 def standing_prices(rows: DataFrame, version: str = "row_id") -> DataFrame:

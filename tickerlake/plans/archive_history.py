@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.operators.joins import join_lookup
 from tickerlake.plans.history import stock_history
 from tickerlake.schemas import COMPANY_FIELDS, METADATA_CSV, PRICE_FIELDS, STOCK_TOPIC
 from tickerlake.sinks.commits import CommitLog
@@ -67,8 +68,8 @@ def load_archives(archives: DataFrame, lake: str) -> DataFrame:
 def history_of_loaded(files: DataFrame, lake: str) -> DataFrame:
     """The history of each dataset, from the lake's rows of the given files."""
     log = CommitLog(files.sparkSession, lake)
-    prices = log.read("prices").join(files, _FILE, "left_semi")
-    companies = log.read("companies").join(files, _FILE, "left_semi")
+    prices = join_lookup(log.read("prices"), files, _FILE, "left_semi")
+    companies = join_lookup(log.read("companies"), files, _FILE, "left_semi")
     return stock_history(
         prices,
         companies.withColumnRenamed("position", "company_position"),

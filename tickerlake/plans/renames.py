@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.operators.graphs import follow_chains
+from tickerlake.operators.joins import join_lookup
 from tickerlake.operators.numbering import number_rows
 from tickerlake.operators.versions import latest_companies
 from tickerlake.workspace import materialize
@@ -38,14 +39,13 @@ def stitched_history(prices: DataFrame, companies: DataFrame, changes: DataFrame
     )
     known = latest_companies(companies, "company_name", "industry")
     own = ["trade_date", "series", "close_price"]
-    rows = (
-        prices.select("row_id", F.col("symbol").alias("traded_as"), *own)
-        .distinct()
-        .join(renamed, "traded_as", "left")
-        .withColumn("current_symbol", F.coalesce("current_symbol", "traded_as"))
-        .join(known.withColumnRenamed("symbol", "current_symbol"), "current_symbol")
+    traded = prices.select("row_id", F.col("symbol").alias("traded_as"), *own)
+    followed = join_lookup(traded, renamed, "traded_as", "left").withColumn(
+        "current_symbol", F.coalesce("current_symbol", "traded_as")
     )
-    numbered = number_rows(materialize(rows), ["current_symbol"], ["trade_date", "row_id"])
+    described = known.withColumnRenamed("symbol", "current_symbol")
+    rows = join_lookup(materialize(followed.distinct()), described, "current_symbol")
+    numbered = number_rows(rows, ["current_symbol"], ["trade_date", "row_id"])
     row_no = F.col("row_no").cast("int")
     return numbered.select(
         "row_id", "current_symbol", "traded_as", row_no, *own, "company_name", "industry"

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlake.operators.joins import join_lookup
 from tickerlake.operators.numbering import number_rows
 from tickerlake.operators.versions import (
     has_price_key,
@@ -59,7 +60,7 @@ class StoredPrices:
         # The semi-join drops untouched rows at the scan, so that the table is not shuffled.
         stored = (
             self.table.read()
-            .join(feed.select(*PRICE_KEY), list(PRICE_KEY), "left_semi")
+            .join(feed.select(*PRICE_KEY).distinct(), list(PRICE_KEY), "left_semi")
             .select(*PRICE_KEY, numbers.alias("stored"), F.col("message_id").alias("stored_id"))
         )
         outcome = (
@@ -104,17 +105,17 @@ class GrowingHistory:
         """
         stored = self.table.read()
         delivered = feed.withColumns({"from_feed": F.lit(True), "sequence_no": F.col("message_id")})
-        unapplied = delivered.join(stored.where("from_feed"), "sequence_no", "left_anti").distinct()
+        unapplied = delivered.distinct().join(stored.where("from_feed"), "sequence_no", "left_anti")
         new = materialize(history_rows(unapplied, companies, self._ORIGIN))
 
         day = _day_in_order(F.col("Date"))
         first_new = materialize(new.groupBy("Symbol").agg(F.min(day).alias("first_new_day")))
-        touched = stored.join(first_new, "Symbol")
+        touched = join_lookup(stored, first_new, "Symbol")
         stays = day < F.col("first_new_day")
         kept = touched.where(stays).groupBy("Symbol").agg(F.count("*").alias("rows_before"))
         tails = touched.where(~stays).select(new.columns).unionByName(new)
         continued = F.col("Row_number") + F.coalesce("rows_before", F.lit(0)).cast("int")
-        renumbered = self._numbered(tails).join(kept, "Symbol", "left")
+        renumbered = join_lookup(self._numbered(tails), materialize(kept), "Symbol", "left")
         self.table.merge(renumbered.select(continued.alias("Row_number"), *new.columns))
 
     def read(self) -> DataFrame:

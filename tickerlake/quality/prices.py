@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.names import ascii_upper
+from tickerlake.functions.values import all_known
 from tickerlake.operators.bars import earlier, timeline
 from tickerlake.operators.calendar import session_calendar
 from tickerlake.operators.columns import add_year
@@ -161,7 +162,7 @@ def narrow_cast_loss(prices: DataFrame) -> DataFrame:
 
 def missing_sessions(prices: DataFrame, holidays: DataFrame) -> DataFrame:
     """Each run of consecutive sessions, within a symbol's life, on which it has no price row."""
-    days = prices.select("symbol", "trade_date").dropna().distinct()
+    days = prices.where(all_known("symbol", "trade_date")).select("symbol", "trade_date").distinct()
     is_end = earlier("trade_date").isNull() | F.lead("trade_date").over(timeline()).isNull()
     # The broadcast calendar has one row per day. A row on a closed day does not break a gap, but
     # it does count as the start or end of the symbol's life.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.aggregates import bit_of
 from tickerlake.operators.columns import add_year
-from tickerlake.operators.joins import join_null_safe, with_industry
+from tickerlake.operators.joins import join_null_safe, prices_with_industry
 from tickerlake.operators.numbering import number_rows
 from tickerlake.workspace import materialize
 
@@ -30,7 +30,7 @@ def return_quantiles(
     move = F.col("close_price") / F.col("prev_close") - 1
     quantiles = F.percentile_approx(move, [pct / 100 for pct in percentiles], accuracy)
     groups = (
-        with_industry(moves, companies)
+        prices_with_industry(moves, companies)
         .groupBy("industry", "trade_year")
         .agg(F.count("*").alias("n_moves"), quantiles.alias("quantiles"))
     )
@@ -77,7 +77,7 @@ def stratified_sample(
     that leave any stratum short, the `margin`, in standard deviations, is widened.
     """
     stratum, shown = ["industry", "trade_year"], ["row_id", "symbol", "trade_date", "close_price"]
-    rows = add_year(with_industry(prices.select(shown), companies))
+    rows = add_year(prices_with_industry(prices.select(shown), companies))
     # Rows loaded together have neighbouring ids. As bits of a word they shrink before the shuffle.
     words = rows.groupBy(*stratum, F.shiftright("row_id", 6)).agg(
         F.bit_count(F.bit_or(bit_of(F.col("row_id")))).alias("n_ids")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.aggregates import first_known, last_known
-from tickerlake.functions.values import positive
+from tickerlake.functions.values import all_known, positive
 from tickerlake.operators.columns import add_year
 from tickerlake.operators.joins import with_industry
 from tickerlake.operators.numbering import top_rows
@@ -55,7 +55,7 @@ def dashboard_cube(prices: DataFrame, companies: DataFrame) -> DataFrame:
     The levels are rolled up from one row per stock and year, so the prices are read and reduced
     once rather than six times.
     """
-    dated = add_year(prices.dropna(subset=["symbol", "trade_date"]))
+    dated = add_year(prices.where(all_known("symbol", "trade_date")))
     years = dated.groupBy("symbol", "trade_year").agg(
         F.count("*").alias("rows"),
         F.sum("volume").alias("volume"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.aggregates import distinct_days_of_year, first_known, last_known
-from tickerlake.functions.values import positive
+from tickerlake.functions.values import all_known, positive
 from tickerlake.operators.columns import add_year
 from tickerlake.operators.joins import join_null_safe
 from tickerlake.operators.numbering import top_rows
@@ -23,7 +23,7 @@ def stock_years(prices: DataFrame, tiebreak: str = "row_id") -> DataFrame:
     Prices that are not positive count as unknown. Within a day, rows are ordered by `tiebreak`.
     Spark computes only the figures that the caller goes on to use.
     """
-    dated = add_year(prices.dropna(subset=["symbol", "trade_date"]))
+    dated = add_year(prices.where(all_known("symbol", "trade_date")))
     years = dated.groupBy("symbol", "trade_year").agg(
         distinct_days_of_year("trade_date").alias("n_days"),
         first_known(positive("open_price"), "trade_date", tiebreak).alias("first_open"),

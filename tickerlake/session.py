@@ -4,7 +4,7 @@ from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 SUGGESTED_SETTINGS = {
-    # Split the partitions of hot symbols in a shuffled join even when a grouping follows it.
+    # Split a shuffled join's oversized partitions even when a grouping follows it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The jobs repeat more distinct plan fragments than the default cache of 100 classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",

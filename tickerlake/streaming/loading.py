@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlake.operators.joins import join_lookup
 from tickerlake.plans.history import history_rows
 from tickerlake.schemas import METADATA_CSV, PRICE_COLUMNS, PRICE_FIELDS, PRICE_SCHEMA
 from tickerlake.sinks.commits import CommitLog
@@ -65,22 +66,18 @@ class PriceEnricher(StreamJob):
     def __init__(self, spark: SparkSession, root: str, companies: DataFrame):
         super().__init__(spark, root)
         self.companies = companies
-        self.received = CommitLog(spark, f"{self.root}/received")
         self.log = CommitLog(spark, f"{self.root}/enriched")
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return stream.dropDuplicates(["message_id"])
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        # A stateful stream runs without adaptive execution. Read back from storage, the messages
-        # are joined with it, so a hot symbol is split even if the companies cannot be broadcast.
-        messages = self.received.read("messages", [self.received.commit(number, messages=batch)])
-        rows = history_rows(messages, self.companies, ["message_id", "meta_id"])
+        rows = history_rows(batch, self.companies, ["message_id", "meta_id"])
         leading = ["message_id", "meta_id", "Date"]
         self.log.commit(
             number,
             published=rows.select(*leading, *rows.drop(*leading).columns),
-            unknown=messages.join(self.companies, "symbol", "left_anti"),
+            unknown=join_lookup(batch, self.companies.select("symbol"), "symbol", "left_anti"),
         )
 
     def read(self) -> DataFrame:

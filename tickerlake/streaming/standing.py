@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.values import positive
 from tickerlake.operators.columns import add_year
-from tickerlake.operators.joins import with_industry
+from tickerlake.operators.joins import join_lookup, prices_with_industry
 from tickerlake.operators.versions import has_price_key, newest_values, standing_prices
 from tickerlake.reports.yearly import YEAR_FIGURES, stock_years
 from tickerlake.schemas import NUMBER_COLUMNS, PRICE_COLUMNS, PRICE_KEY
@@ -73,8 +73,8 @@ class YearlyProgress(StandingJob):
         self.years.start(self._figures(self.standing.read()))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        touched = add_year(self.standing.merge(batch, number)).select(self.years.key)
-        rows = add_year(self.standing.read()).join(touched, self.years.key, "left_semi")
+        touched = add_year(self.standing.merge(batch, number)).select(self.years.key).distinct()
+        rows = join_lookup(add_year(self.standing.read()), touched, self.years.key, "left_semi")
         self.years.merge(self._figures(rows), number)
 
     def read(self) -> DataFrame:
@@ -99,7 +99,7 @@ class IndustryTotals(StandingJob):
         quotes = self.standing.read().where(F.col("trade_date").isin(days))
         close, previous = positive("close_price"), positive("prev_close")
         totals = (
-            with_industry(quotes, self.companies)
+            prices_with_industry(quotes, self.companies)
             .groupBy(self.totals.key)
             .agg(
                 F.count("*").alias("n_quotes"),
