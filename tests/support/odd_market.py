@@ -1,4 +1,4 @@
-"""A small exchange full of odd rows and files. All of it, the damage too, is made up for the tests."""
+"""A small exchange full of odd rows and files. All of it, damage included, is made up for tests."""
 
 import datetime as dt
 import io
@@ -126,7 +126,8 @@ def _prices(chance: random.Random) -> list[dict]:
         # A fall by exactly the same return every day, and a stock that skips a year.
         rows += [bar("CRASH", date, 2.0 ** (40 - at))] if at < 70 else []
         rows += [bar("GAPPY", date, 20.0 + chance.random())] if date.year != 2020 else []
-    rows += [bar("ONCE", day("2020-02-29"), 5.0), bar(None, LAST_DAY, 5.0), bar("UNDATED", None, 5.0)]
+    rows += [bar("ONCE", day("2020-02-29"), 5.0), bar(None, LAST_DAY, 5.0)]
+    rows += [bar("UNDATED", None, 5.0)]
     rows += [bar("WEEKEND", day(text), 5.0) for text in ("2020-01-04", "2020-01-12", "2020-01-25")]
     rows += [_spoil(chance, bar(r["symbol"], r["trade_date"], 99.5)) for r in rows[:4000:97]]
     loaded = [{"row_id": row_id, **row} for row_id, row in enumerate(rows, -5)]
@@ -143,7 +144,7 @@ def _feed(chance: random.Random, prices: list[dict]) -> list[dict]:
         rows.append(_spoil(chance, bar(symbol, date, close, series=chance.choice(["EQ", "BE"]))))
     # Arrival has nothing to do with the order of sending, and some of it is at midnight sharp.
     messages = [
-        {"message_id": at, "received_at": NOON + dt.timedelta(hours=6 * chance.randrange(200)), **row}
+        dict(row, message_id=at, received_at=NOON + dt.timedelta(hours=6 * chance.randrange(200)))
         for at, row in enumerate(rows)
     ]
     return messages + chance.choices(messages, k=40)
@@ -220,7 +221,8 @@ def _events() -> list[tuple]:
 
 
 def _rates(chance: random.Random) -> list[tuple]:
-    weekly = [("QAA", FIRST_DAY + dt.timedelta(n), chance.uniform(60, 80)) for n in range(-7, 400, 7)]
+    weeks = [FIRST_DAY + dt.timedelta(n) for n in range(-7, 400, 7)]
+    weekly = [("QAA", date, chance.uniform(60, 80)) for date in weeks]
     late = [("QBB", day("2020-12-30"), 5.0), ("QBB", day("2020-12-30"), 6.0)]
     late += [("QBB", day("2020-12-30"), 0.0), ("QBB", day("2021-04-30"), 9.0)]
     return _numbered(weekly + late + [("QCC", FIRST_DAY, None), ("QDD", day("2030-01-01"), 2.0)])
@@ -232,10 +234,11 @@ def _line(date: str, symbol: str, close: str = "5", volume: str = "100") -> str:
 
 def stock_csvs() -> dict[str, str]:
     """A dataset's files, in every shape that the CSV dialect allows."""
-    values = ["", "NA", "null", "-", '"1,204.50"', " 5", "5.", ".5", "+5", "-0", "1e3", "1E-2", "5d"]
+    values = ["", "NA", "null", "-", '"1,204.50"', " 5", "5.", ".5", "+5", "-0"]
+    values += ["1e3", "1E-2", "5d"]
     values += ["NaN", "0x10", "007", "12.0", "1.5", "3000000000", "9223372036854775808", '"7\n"']
     dates = ["20200102", "2021-02-30", "2020-1-2", "NA", "", "0000-01-01", "+2020-01-02", "1-1"]
-    plain = [_line("2020-01-03", "AAA"), _line("2020-01-02", "AAA"), _line("2020-01-02", "AAA", "6")]
+    plain = [_line("2020-01-03", "AAA"), *(_line("2020-01-02", "AAA", close) for close in "56")]
     return {
         "stock_metadata.csv": 'symbol,ISIN Code,Company Name,Industry\nAAA,Z1,"A, ""x""\nLtd.",\n'
         "AAA,Z2,Again,NA\n007,Z3,Bond,SPIES\n,Z4,Nameless,X\nshort\nB-B,,Bé\\,POWER\n"
@@ -245,7 +248,8 @@ def stock_csvs() -> dict[str, str]:
         "A_B.csv": "\n".join([HEADER, *(_line("2020-02-03", "B-B", v, v) for v in values)]),
         "_dates [1]*.csv": "\n\n" + "\n".join([HEADER, *(_line(date, "007") for date in dates)]),
         "M&M 100%+é:x.csv": '"Close",Note,_Deliverable,symbol,Prev_Close,DATE,Series\n'
-        '1.5,"a\r\n\r\nb",0.5,AAA,2,2019-12-31,"E""Q"\n2,\\,,"",,,NA\n3,"""",1, aaa ,1,20200101,""""""\n',
+        '1.5,"a\r\n\r\nb",0.5,AAA,2,2019-12-31,"E""Q"\n2,\\,,"",,,NA\n'
+        '3,"""",1, aaa ,1,20200101,""""""\n',
         "deep/stock_metadata.csv": "Symbol,Close\nAAA,77\n",
         "header only.csv": HEADER,
         "empty.csv": "",
@@ -318,8 +322,9 @@ def price_columns(**changes) -> dict[str, list | pa.Array]:
 
 def _lake_objects() -> list[tuple]:
     sound, names = price_columns(), HEADER.split(",")
-    swapped = [{"Open": "Volume", "Volume": "Open", "Date": "Low", "Low": "Date"}.get(n, n) for n in names]
-    companies = {"symbol": ["AAA", "AAA", ""], "Company Name": ["One", "", "Blank"], "Extra": [1, 2, 3]}
+    swaps = {"Open": "Volume", "Volume": "Open", "Date": "Low", "Low": "Date"}
+    swapped = [swaps.get(name, name) for name in names]
+    companies = {"symbol": ["AAA", "AAA", ""], "Company Name": ["One", "", "Blank"], "X": [1, 2, 3]}
     whole = parquet_bytes(sound)
     files = {
         "stock_metadata.parquet": parquet_bytes(companies),

@@ -46,7 +46,8 @@ def value_of(stored, type_name):
     if type_name == "date":
         try:
             is_shaped = re.fullmatch("[0-9]{8}|[0-9]{4}-[0-9]{2}-[0-9]{2}", text)
-            return dt.datetime.strptime(text.replace("-", ""), "%Y%m%d").date() if is_shaped else None
+            day = dt.datetime.strptime(text.replace("-", ""), "%Y%m%d").date()
+            return day if is_shaped else None
         except ValueError:
             return None
     if not re.fullmatch(NUMBER, text):
@@ -102,7 +103,8 @@ def is_price_csv(topic, name):
 
 def landed_prices(data_dir):
     files = table(data_dir, "landing_files")
-    return [(f["file_id"], f["file_text"]) for f in files if is_price_csv(f["topic"], f["file_name"])]
+    prices = (file for file in files if is_price_csv(file["topic"], file["file_name"]))
+    return [(file["file_id"], file["file_text"]) for file in prices]
 
 
 def intact_archives(data_dir):
@@ -266,7 +268,8 @@ def type_of(values):
         "boolean": lambda v: v in ("true", "false"),
         "date": lambda v: "-" in v and value_of(v, "date"),
     }
-    return next((name for name, fits in tests.items() if values and all(map(fits, values))), "string")
+    fitting = (name for name, fits in tests.items() if values and all(map(fits, values)))
+    return next(fitting, "string")
 
 
 def column_totals(text):
@@ -390,7 +393,8 @@ def register_lake_tables(data_dir):
     for stored in table(data_dir, "lake_objects"):
         number, content = stored["object_id"], readable.get(stored["object_id"])
         if content and uses[name_of(stored)] == 1:
-            yield number, *name_of(stored), "registered", len(content["names"]), len(content["rows"])
+            shape = len(content["names"]), len(content["rows"])
+            yield number, *name_of(stored), "registered", *shape
         elif stored["object_name"].endswith(".parquet"):
             yield number, *name_of(stored), "collision" if content else "unreadable", None, None
 

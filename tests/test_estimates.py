@@ -1,4 +1,4 @@
-"""The queries that are approximate or iterative, against exact answers worked out by brute force."""
+"""The approximate and iterative queries, against exact answers worked out by brute force."""
 
 import math
 
@@ -40,7 +40,8 @@ def test_smoothed_indicators_follow_their_recurrence(spark, data_dir):
         close = bars.close_price.to_numpy()
         fast, slow = smooth(close, 2 / 13), smooth(close, 2 / 27)
         gains, losses = (smooth(np.maximum(sign * np.diff(close), 0), 1 / 14) for sign in (1, -1))
-        rsi = [None] + [100 * g / (g + loss) if g + loss else None for g, loss in zip(gains, losses)]
+        moves = gains + losses
+        rsi = [None] + [100 * gain / move if move else None for gain, move in zip(gains, moves)]
         signal = smooth(fast - slow, 2 / 10)
         expected += zip(bars.symbol, bars.trade_date, fast, slow, fast - slow, signal, rsi)
     assert_same_rows(analytics.smoothed_indicators(spark, data_dir), expected)
@@ -101,7 +102,8 @@ def test_each_industry_gets_its_least_risky_mix(spark, data_dir):
 
 def test_an_industry_too_large_for_a_task_is_solved_on_the_cluster(spark):
     random = np.random.default_rng(2)
-    matrix = random.normal(0, 0.01, (90, 1)) + random.normal(0, 0.01, (90, 40)) * random.uniform(1, 3, 40)
+    market, own = random.normal(0, 0.01, (90, 1)), random.normal(0, 0.01, (90, 40))
+    matrix = market + own * random.uniform(1, 3, 40)
     symbols = [f"S{n:03d}" for n in range(40)]
     companies = spark.createDataFrame(
         [(n, symbol, "BIG" if n else "ALONE") for n, symbol in enumerate(symbols)],
@@ -130,10 +132,10 @@ def test_quantiles_are_moves_at_nearly_the_right_rank(spark, data_dir):
 def test_symbol_counts_from_sketches_are_close(spark, data_dir):
     rows = prices_frame(data_dir).dropna(subset=["symbol", "trade_date"])
     rows = rows[(rows.symbol != "") & (rows.volume > 0)]
-    text = rows.trade_date.astype(str)
+    text, everything = rows.trade_date.astype(str), pd.Series("all", rows.index)
     exact = {
         (grain, label): (len(group), group.symbol.nunique())
-        for grain, labels in {"month": text.str[:7], "year": text.str[:4], "all": lambda _: "all"}.items()
+        for grain, labels in dict(month=text.str[:7], year=text.str[:4], all=everything).items()
         for label, group in rows.groupby(labels)
     }
     found = reports.approx_active_symbols(spark, data_dir).collect()

@@ -171,10 +171,11 @@ def test_a_folder_and_an_archive_are_ingested_alike(spark, tmp_path):
 def test_a_raw_landing_is_untouched_and_replaces_the_earlier_one(spark, tmp_path, caplog):
     text = '\ufeffcode,job title\r\n007," a\nb "\r\nNA,c\\\r\nshort\r\n'
     prefix = fresh_name("raw")
-    land = ["land-raw", f"--source_dir={tmp_path}/in", f"--dest={tmp_path}/raw", "--namespace", prefix]
+    folders = [f"--source_dir={tmp_path}/in", f"--dest={tmp_path}/raw"]
+    write_files(tmp_path / "in", {"two.zip": zipped(stock_csvs())})
     for members in ({"old.csv": "other\n1\n"}, {"new.csv": text}):
-        write_files(tmp_path / "in", {"pay-1.zip": zipped(members), "two.zip": zipped(stock_csvs())})
-        main(land)
+        write_files(tmp_path / "in", {"pay-1.zip": zipped(members)})
+        main(["land-raw", *folders, f"--namespace={prefix}"])
     assert "of two: holds" in caplog.text
     assert [path.read_bytes() for path in (tmp_path / "raw/pay-1").iterdir()] == [text.encode()]
     table = spark.table(f"{namespace_name(prefix, 'pay-1')}.raw")
@@ -185,7 +186,8 @@ def test_a_raw_landing_is_untouched_and_replaces_the_earlier_one(spark, tmp_path
 def test_one_csv_table_can_be_converted_or_landed(spark, tmp_path):
     root = write_files(tmp_path, {"a.csv": 'code,note\n007," a ""b"" "\n', "a.txt": "x"})
     assert conversion.csv_to_parquet(spark, f"{root}/a.txt", f"{root}/skipped") is None
-    assert_same_rows(conversion.csv_to_parquet(spark, f"{root}/a.csv", f"{root}/p"), [(7, ' a "b" ')])
+    converted = conversion.csv_to_parquet(spark, f"{root}/a.csv", f"{root}/p")
+    assert_same_rows(converted, [(7, ' a "b" ')])
     assert_same_rows(ingest.land_raw_csv(spark, f"{root}/a.csv", f"{root}/r"), [("007", ' a "b" ')])
 
 
@@ -202,7 +204,8 @@ def test_repairs_go_elsewhere_and_are_not_overwritten_unasked(spark, tmp_path):
     lake.repair_schema(spark, src, dest)
     with pytest.raises(FileExistsError):
         lake.repair_schema(spark, src, dest)
-    main(["repair", f"--source_dir={src}", f"--dest={dest}", "--overwrite", "--date_formats=dd/MM/yyyy"])
+    again = ["--overwrite", "--date_formats=dd/MM/yyyy"]
+    main(["repair", f"--source_dir={src}", f"--dest={dest}", *again])
 
     assert file_stamps(tmp_path / "in") == before
     assert sorted(os.listdir(f"{dest}/set")) == ["none_converted.parquet", "text_converted.parquet"]

@@ -17,7 +17,7 @@ from tickerlake.models.industries import predict_industry
 from tickerlake.models.situations import market_regimes
 from tickerlake.operators.bars import clipped_returns, daily_bars, daily_volumes
 from tickerlake.schemas import TABLE_SCHEMAS
-from tickerlake.sources.tables import read_companies, read_prices
+from tickerlake.sources.tables import read_prices
 from tickerlake.workspace import materialize
 
 CUTOFF = dt.date(2021, 1, 1)
@@ -63,7 +63,8 @@ def test_directions_are_predicted_better_than_by_chance(spark, data_dir):
     assert found.up_probability.between(0, 1).all()
     if len(found) >= 2000:
         ranks_of_ups = found.up_probability.rank()[found.went_up]
-        area_under_roc = (ranks_of_ups.mean() - (len(ranks_of_ups) + 1) / 2) / (~found.went_up).sum()
+        downs_outranked = ranks_of_ups.mean() - (len(ranks_of_ups) + 1) / 2
+        area_under_roc = downs_outranked / (~found.went_up).sum()
         assert area_under_roc >= 0.53
 
 
@@ -99,7 +100,7 @@ def test_volume_forecasts_beat_the_previous_day(spark, data_dir):
     [
         (forecasts.forecast_next_close, ["forecast_close", "forecast_low", "forecast_high"], False),
         (forecasts.predict_direction, ["up_probability"], False),
-        (lambda prices: forecasts.forecast_volume(daily_volumes(prices)), ["forecast_volume"], False),
+        (lambda rows: forecasts.forecast_volume(daily_volumes(rows)), ["forecast_volume"], False),
         (forecasts.forecast_volatility, ["forecast_volatility"], True),
     ],
     ids=["close", "direction", "volume", "volatility"],
@@ -211,7 +212,8 @@ def test_an_unusual_mix_is_found_although_each_measure_is_ordinary(spark):
         return bar(symbol, day, 100.0, volume=volume, deliverable_volume=volume / 2, **prices)
 
     # On normal days a wide range comes with a high volume.
-    normal = zip([(s, d) for s in "ABCD" for d in days], random.normal(size=1000).clip(-3, 3).tolist())
+    levels = random.normal(size=1000).clip(-3, 3).tolist()
+    normal = zip([(symbol, day) for symbol in "ABCD" for day in days], levels)
     bars = [trading_day(symbol, day, level, level) for (symbol, day), level in normal]
     bars[100] = trading_day("A", days[100], 2.0, -2.0)
     bars[300] = {**trading_day("B", days[50], 0.0, 9.0), "low_price": 200.0}

@@ -72,7 +72,7 @@ def test_the_history_takes_one_shuffle_and_no_python(spark, typical_dir, capsys)
 
 @pytest.mark.parametrize(
     "name",
-    ["yearly_progress", "industry_trend", "rolling_volatility", "year_range_breakouts", "period_bars"],
+    "yearly_progress industry_trend rolling_volatility year_range_breakouts period_bars".split(),
 )
 def test_a_report_scans_the_prices_once_and_reduces_them_before_a_shuffle(
     spark, configure, typical_dir, capsys, name

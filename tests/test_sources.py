@@ -99,7 +99,8 @@ def test_a_parquet_file_that_many_tasks_read_keeps_all_rows_and_positions(spark,
     rotten = sound[:4000] + bytes(600) + sound[4600:]
     files = list_files(spark, write_files(tmp_path, {"a.parquet": sound, "b.parquet": rotten}))
     inspected = inspect_parquet(files, split_bytes=1000)
-    assert_same_rows(inspected.select("file_path", "n_rows"), [("a.parquet", 1000), ("b.parquet", None)])
+    counts = inspected.select("file_path", "n_rows")
+    assert_same_rows(counts, [("a.parquet", 1000), ("b.parquet", None)])
     rows = union_files(inspected.where("error IS NULL"), split_bytes=1000)
     assert_same_rows(rows.select("position", "volume"), [(n, n) for n in range(1000)])
 

@@ -32,14 +32,15 @@ def crash_after_first_commit(job, stream):
         write_text(path, text)
         raise ConnectionError("made-up crash")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+    crash = pytest.raises(StreamingQueryException, match="made-up crash")
+    with pytest.MonkeyPatch.context() as patch, crash:
         patch.setattr(commits, "write_text", commit_and_die)
         job.catch_up(stream)
 
 
 @pytest.fixture
 def rough_ride(spark, tmp_path, odd_dir):
-    """Feeds a job the odd feed in an order unlike its arrival's, with a crash in the second batch."""
+    """Feeds a job the odd feed out of order, with a crash in the second batch."""
 
     def ride(job, query):
         inbox = str(tmp_path / "inbox")
@@ -105,11 +106,11 @@ def test_a_late_day_withdraws_the_alert_that_it_explains(spark, tmp_path):
     assert deliver({4: 104.0}) == []
 
 
-def test_files_are_loaded_once_and_malformed_records_are_kept_aside(spark, tmp_path, odd_dir):
+def test_files_are_loaded_once_and_malformed_records_are_kept_aside(spark, tmp_path):
     job = PriceFileLoader(spark, str(tmp_path / "job"))
     inbox = write_files(tmp_path / "in", {"set/a.csv": "Volume\n1\n1\n2,3\n"})
     crash_after_first_commit(job, watch_files(spark, inbox))
     write_files(tmp_path / "in", {"set/b.csv": "volume\n4\n", "set/c.txt": "Volume\n5\n"})
-    main(["stream", "price-files", "--source_dir", inbox, "--dest", job.root, "--data_dir", odd_dir])
+    main(["stream", "price-files", "--source_dir", inbox, "--dest", job.root])
     assert_same_rows(job.read().select("volume"), [(1,), (1,), (4,)])
     assert_same_rows(job.malformed().select("malformed_record"), [("2,3",)])

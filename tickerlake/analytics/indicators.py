@@ -1,4 +1,4 @@
-"""Trading indicators and screens over each symbol's bars. Windows count bars unless they say days."""
+"""Trading indicators and screens. Their windows count bars unless they say days."""
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ def moving_average_crossovers(bars: DataFrame) -> DataFrame:
 
 
 def rolling_volatility(bars: DataFrame) -> DataFrame:
-    """Annualised volatility over 20 and 60 log returns, and a band of two deviations of the close."""
+    """Annualised volatility of 20 and 60 log returns, and a two-deviation band of 20 closes."""
     returns = bars.withColumn("log_ret", F.log(F.col("close_price") / earlier("close_price")))
 
     def volatility(n: int) -> Column:
@@ -82,7 +82,7 @@ def _smooth(values: np.ndarray, weight: float) -> np.ndarray:
 
 
 def _lag_behind(values: np.ndarray, weight: float) -> np.ndarray:
-    """The values less their smoothing. Found from the changes, it is as precise at any price level."""
+    """The values less their smoothing, found from their changes so that no digits cancel."""
     return _decayed_sums((1 - weight) * np.diff(values, prepend=values[0]), 1 - weight)
 
 
@@ -137,7 +137,7 @@ def year_range_breakouts(bars: DataFrame, days: int = 364, min_bars: int = 100)
 
 
 def volume_spikes(volumes: DataFrame, days: int = 20, threshold: float = 5.0) -> DataFrame:
-    """The days with more than `threshold` times the median volume of the `days` active days before."""
+    """The days with over `threshold` times the median volume of the `days` active days before."""
     before = F.array(*(earlier("day_volume", back) for back in range(days, 0, -1)))
     volume, usual = F.col("day_volume"), F.col("usual_volume")
     # Most days fail already against the smallest earlier volume, and need no sorting.

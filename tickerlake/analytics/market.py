@@ -87,11 +87,12 @@ def market_beta(returns: DataFrame, min_days: int = 30) -> DataFrame:
 
 
 def momentum_quintiles(bars: DataFrame, months: int = 6) -> DataFrame:
-    """Each month's stocks in fifths by their return over the `months` before, and what came next."""
+    """Each month's stocks in fifths by their return of the `months` before, and what came next."""
     month_closes = bars.groupBy("symbol", F.trunc("trade_date", "month").alias("month_start")).agg(
         F.max_by("close_price", "trade_date").alias("close")
     )
-    by_month = Window.partitionBy("symbol").orderBy(F.year("month_start") * 12 + F.month("month_start"))
+    month_no = F.year("month_start") * 12 + F.month("month_start")
+    by_month = Window.partitionBy("symbol").orderBy(month_no)
 
     def close_before(back: int) -> Column:
         return F.max("close").over(by_month.rangeBetween(-back, -back))

@@ -46,7 +46,7 @@ def similar_price_patterns(
 
 
 def _stretches(bars: DataFrame, steps: list[str]) -> DataFrame:
-    """Each run of consecutive returns that are not all equal, newest first in the `steps` columns."""
+    """Each run of consecutive returns that are not all equal, newest first in columns `steps`."""
     length, close = len(steps), F.col("close_price")
     runs = bars.withColumn("ret", close_return()).select(
         "symbol",

@@ -28,7 +28,9 @@ from tickerlake.workspace import materialize
 # An industry with up to this many returns, some 24 MB, is solved within one task.
 RETURNS_PER_TASK = 2_000_000
 
-_SCHEMA = "symbol string, industry string, daily_risk double, weight double, portfolio_variance double"
+_SCHEMA = """
+    symbol string, industry string, daily_risk double, weight double, portfolio_variance double
+"""
 # The duality gap, relative to the variance, at which the search stops.
 _TOLERANCE = 1e-8
 _MAX_EVALUATIONS = 5000

@@ -23,7 +23,7 @@ class ReturnRows:
         own_days = pc.list_flatten(series["days"]).to_numpy()
         self.days = np.unique(own_days) if days is None else days
         self.n_rows = series.num_rows
-        self.row = np.repeat(np.arange(self.n_rows), pc.list_value_length(series["days"]).to_numpy())
+        self.row = np.arange(self.n_rows).repeat(pc.list_value_length(series["days"]).to_numpy())
         self.column = np.searchsorted(self.days, own_days)
         self.values = pc.list_flatten(series["rets"]).to_numpy()
 

@@ -47,7 +47,7 @@ def adjusted_closes(bars: DataFrame, actions: DataFrame) -> DataFrame:
     less than the close before it.
     """
     bars = materialize(bars.withColumn("next_date", F.lead("trade_date").over(timeline())))
-    # The ex-dates for which a bar is the last one before: the days up to and including the next bar.
+    # A bar is the last one before every day up to and including that of the next bar.
     ex_dates = days_between(F.col("trade_date") + 1, F.col("next_date"))
     anchored = bars.withColumn("ex_date", F.explode(ex_dates)).join(
         actions.distinct(), ["symbol", "ex_date"]

@@ -9,7 +9,8 @@ WITH bars AS (
     FROM bars
     WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
 ), runs AS (
-    SELECT symbol, min(bar_no) AS first_no, max(bar_no) AS last_no, min(close_price) AS trough_close,
+    SELECT symbol, min(bar_no) AS first_no, max(bar_no) AS last_no,
+           min(close_price) AS trough_close,
            first(trade_date ORDER BY close_price, trade_date) AS trough_date
     FROM (
         SELECT *, bar_no - row_number() OVER (PARTITION BY symbol ORDER BY bar_no) AS run

@@ -6,13 +6,14 @@ WITH bars AS (
 ), sessions AS (
     SELECT day, row_number() OVER (ORDER BY day) AS session_no
     FROM (
-        SELECT unnest(generate_series(min(trade_date), max(trade_date), INTERVAL 1 DAY))::DATE AS day
+        SELECT unnest(generate_series(min(trade_date), max(trade_date), INTERVAL 1 DAY))::DATE
+               AS day
         FROM daily_prices
     )
     WHERE isodow(day) <= 5 AND day NOT IN (SELECT holiday_date FROM market_holidays)
 ), grid AS (
     SELECT symbol, day
-    FROM (SELECT symbol, min(trade_date) AS born, max(trade_date) AS ended FROM bars GROUP BY symbol)
+    FROM (SELECT symbol, min(trade_date) AS born, max(trade_date) AS ended FROM bars GROUP BY 1)
     JOIN sessions ON day BETWEEN born AND ended
 )
 SELECT g.symbol, day AS session_date, close_price, trade_date AS source_date,

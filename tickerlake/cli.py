@@ -35,7 +35,7 @@ _STREAMS = {
 
 _ARGUMENTS = {
     "--source_dir": dict(required=True, help="folder to read, as a path or URI"),
-    "--data_dir": dict(required=True, help="folder of the exchange's stored tables"),
+    "--data_dir": dict(default=".", help="folder of the exchange's stored tables"),
     "--dest": dict(required=True, help="folder to write"),
     "--output": dict(required=True, help="name of the table to publish"),
     "--mode": dict(choices=SAVE_MODES, default=REFUSE_EXISTING, help="if the output exists"),
@@ -60,7 +60,9 @@ _ARGUMENTS = {
 def _publish_history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a folder's Parquet price files, join its metadata file and publish the history."""
     options = dict(args.option)
-    lake.publish_history(spark, args.source_dir, args.output, args.mode, args.per_dataset, **options)
+    lake.publish_history(
+        spark, args.source_dir, args.output, args.mode, args.per_dataset, **options
+    )
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -84,7 +86,8 @@ def _archives_to_history(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Convert dataset folders of CSV files to Parquet, resuming where an earlier run stopped."""
-    conversion.csv_dir_to_parquet(spark, args.source_dir, args.dest).groupBy("status").count().show()
+    files = conversion.csv_dir_to_parquet(spark, args.source_dir, args.dest)
+    files.groupBy("status").count().show()
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:

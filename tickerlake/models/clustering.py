@@ -63,11 +63,16 @@ def _standardised(rows: DataFrame, features: Sequence[str]) -> list[Column]:
         *(F.array(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in features)
     ).first()
     return [
-        (F.col(name) - float(f"{mean:.12g}")) / float(f"{deviation:.12g}") if deviation else F.lit(0.0)
+        (F.col(name) - _steadied(mean)) / _steadied(deviation) if deviation else F.lit(0.0)
         for name, (mean, deviation) in zip(features, scales)
     ]
 
 
+def _steadied(total: float) -> float:
+    """Without the last digits, which depend on the order of a parallel sum."""
+    return float(f"{total:.10g}")
+
+
 def _distances(point: Sequence[Column], centres: np.ndarray) -> Column:
     def squared(offset: Column) -> Column:
         return offset * offset

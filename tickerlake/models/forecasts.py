@@ -150,7 +150,7 @@ def forecast_volatility(prices: DataFrame, cutoff: datetime.date = CUTOFF) -> Da
 
 
 def forecast_volume(volumes: DataFrame, cutoff: datetime.date = CUTOFF) -> DataFrame:
-    """Each active day's volume as forecast the evening before, from the last days against the month."""
+    """Each active day's volume as forecast the evening before, from the last days and month."""
     days = volumes.withColumn("last_volume", earlier("day_volume"))
     level, usual = F.col("level"), F.col("level_mean_20")
     features = {

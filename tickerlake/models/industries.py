@@ -48,7 +48,8 @@ def predict_industry(returns: DataFrame, companies: DataFrame, min_returns: int
     return (
         stocks.withColumn("largest", _two_largest_industries(stocks))
         .join(best, "symbol", "left")
-        .select("symbol", known, F.coalesce("industry", _most_common_other()).alias("predicted_industry"))
+        .withColumn("predicted_industry", F.coalesce("industry", _most_common_other()))
+        .select("symbol", known, "predicted_industry")
     )
 
 

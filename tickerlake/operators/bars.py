@@ -37,11 +37,6 @@ def timeline() -> WindowSpec:
     return Window.partitionBy("symbol").orderBy("trade_date")
 
 
-def trailing(bars: int) -> WindowSpec:
-    """A symbol's last `bars` bars, up to and including the current one."""
-    return timeline().rowsBetween(1 - bars, 0)
-
-
 def so_far() -> WindowSpec:
     """All of a symbol's bars up to and including the current one."""
     return timeline().rowsBetween(Window.unboundedPreceding, 0)

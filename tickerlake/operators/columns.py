@@ -5,12 +5,14 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import DateType, StructType, TimestampNTZType, TimestampType
 
 from tickerlake.functions.names import quote
 from tickerlake.functions.values import DATE_FORMATS, read_date
 from tickerlake.schemas import PUBLISHED_NAMES
 
+_TIME_TYPES = (DateType, TimestampType, TimestampNTZType)
+
 
 def as_struct(schema: StructType | str) -> StructType:
     """A schema, given as one or as DDL text."""
@@ -69,6 +71,6 @@ def conform(
         stored_type = stored.get(field.name.lower())
         if stored_type is None:
             df = df.withColumn(field.name, F.lit(None))
-        elif field.dataType == DateType() and not stored_type.typeName().startswith(("date", "time")):
+        elif field.dataType == DateType() and not isinstance(stored_type, _TIME_TYPES):
             df = parse_date(df, field.name, date_formats)
     return cast_columns(df, schema)

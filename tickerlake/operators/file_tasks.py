@@ -23,9 +23,15 @@ _BATCH_ROWS = 4096
 _BATCH_BYTES = 4 << 20
 
 
-def spread(manifest: DataFrame, *key: str) -> DataFrame:
-    """Deal rows out evenly. Left alone, Spark would put these small rows in very few tasks."""
-    return manifest.repartition(task_count(manifest.sparkSession), *key)
+def spread(rows: DataFrame, *key: str, piece: Column | str | None = None) -> DataFrame:
+    """Deal rows out by `key`; the numbered pieces of one key go to consecutive tasks.
+
+    Left alone, Spark would put small rows that stand for much work in very few tasks.
+    """
+    piece_no = F.lit(0) if piece is None else F.coalesce(piece, F.lit(0))
+    tasks = task_count(rows.sparkSession)
+    task = F.pmod(F.hash(*key).cast("bigint") + piece_no, tasks)
+    return rows.repartitionById(tasks, task.cast("int"))
 
 
 def split_by_size(manifest: DataFrame, split_bytes: int) -> DataFrame:

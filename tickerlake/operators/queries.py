@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.operators import columns, joins, numbering, views
-from tickerlake.schemas import NARROW_TYPES, PRICE_FIELDS
+from tickerlake.schemas import DATE_FIELD, NARROW_TYPES, PRICE_FIELDS
 from tickerlake.sources.csv_blocks import file_blocks
 from tickerlake.sources.csv_records import field_texts, is_price_csv, is_well_formed
 from tickerlake.sources.stored_files import lay_out_landing_files
@@ -40,13 +40,14 @@ def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the date text of every delivered price record into a date."""
     _, files = lay_out_landing_files(spark, data_dir)
     blocks = file_blocks(files.where(is_price_csv("file_name")), ["file_id"])
-    texts = field_texts(blocks, PRICE_FIELDS[:1]).where(is_well_formed())
+    texts = field_texts(blocks, [DATE_FIELD]).where(is_well_formed())
     return columns.parse_date(texts.select("file_id", "trade_date"), "trade_date")
 
 
 def drop_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the companies without the columns that a join takes from the prices."""
-    return joins.drop_overlap(read_companies(spark, data_dir), read_prices(spark, data_dir), "symbol")
+    prices, companies = read_prices(spark, data_dir), read_companies(spark, data_dir)
+    return joins.drop_overlap(companies, prices, "symbol")
 
 
 def join_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerlake.functions.names import without_suffix
+from tickerlake.operators.joins import drop_overlap
 from tickerlake.sinks.file_tables import (
     TABLE_COLUMNS,
     WRITTEN,
@@ -63,7 +64,7 @@ def csv_dir_to_parquet(
     version = F.concat_ws("@", "size_bytes", "modified_ns")
     sources = with_targets(files.where(is_csv), "object_name").withColumn("version", version)
     tables = convert_to_tables(sources, file_blocks, lake, stop_after)
-    described = tables.select("path", *(name for name in tables.columns if name not in files.columns))
+    described = drop_overlap(tables, files, "path")
     status = (
         F.when(~is_csv, "skipped")
         .when(F.col("target").isNotNull(), "converted")
@@ -84,7 +85,7 @@ def convert_to_tables(
     """Store each source CSV at its `target`, unless that already holds the source's `version`.
 
     One pass over the unfinished sources infers their types, and a second writes them. Only the
-    blocks' verdicts are shuffled. Malformed records are left out, and repeated ones stay.
+    blocks' findings are shuffled. Malformed records are left out, and repeated ones stay.
 
     Returns the sources that have a table, with its `location`, `columns`, `n_columns` and `n_rows`
     as read back and `n_malformed`. A file without a header has none.

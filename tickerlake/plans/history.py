@@ -14,6 +14,7 @@ from tickerlake.schemas import (
     NUMBER_COLUMNS,
     PRICE_COLUMNS,
     PRICE_FIELDS,
+    PUBLISHED_NAMES,
 )
 from tickerlake.sinks.writers import REFUSE_EXISTING, write_parquet, write_table
 
@@ -23,7 +24,7 @@ def as_published(rows: DataFrame, leading: Sequence[str], wide_types: bool = Fal
 
     Numbers become 32-bit unless `wide_types` is set; a volume that does not fit is then null.
     """
-    texts = [f"{name} string" for name in ("Symbol", "CompanyName", "Industry", "ISINCode", "Series")]
+    texts = [f"{PUBLISHED_NAMES[name]} string" for name in ("symbol", *COMPANY_DETAILS, "series")]
     numbers = [
         f"{field.published} {field.type if wide_types else NARROW_TYPES[field.type]}"
         for field in PRICE_FIELDS
@@ -40,7 +41,7 @@ def history_rows(
     wide_types: bool = False,
     within: Sequence[str] = (),
 ) -> DataFrame:
-    """The history before numbering, led by the `within` and `carried` columns, `Year` and `Date`."""
+    """The history before numbering, led by the columns `within` and `carried`, `Year`, `Date`."""
     joined = join_metadata(prices, companies, [*within, "symbol"])
     types = dict(joined.dtypes)
     leading = [f"{name} {types[name]}" for name in (*within, *carried)]
@@ -70,7 +71,11 @@ def stock_history(
 
 
 def publish_stock_history(
-    prices: DataFrame, companies: DataFrame, output: str, mode: str = REFUSE_EXISTING, **options: str
+    prices: DataFrame,
+    companies: DataFrame,
+    output: str,
+    mode: str = REFUSE_EXISTING,
+    **options: str,
 ) -> None:
     """Publish `stock_history` as the table `output`; `mode` and `options` are `write_table`'s."""
     write_table(stock_history(prices, companies), output, mode, **options)

@@ -115,7 +115,9 @@ def land_raw_members(members: DataFrame, raw_zone: str, prefix: str) -> DataFram
     return landed
 
 
-def land_raw_csv(spark: SparkSession, src: str, dest: str, mode: str = REFUSE_EXISTING) -> DataFrame:
+def land_raw_csv(
+    spark: SparkSession, src: str, dest: str, mode: str = REFUSE_EXISTING
+) -> DataFrame:
     """Put a CSV table in the raw zone with every value as it was written; returns it read back."""
     # With a null mark that no text has, a quoted empty field stays apart from a bare one.
     reading = {**CSV_OPTIONS, "nullValue": "\0"}

@@ -10,8 +10,16 @@ from pyspark.sql import functions as F
 from tickerlake.functions.names import without_suffix
 from tickerlake.functions.values import DATE_FORMATS
 from tickerlake.operators.columns import add_year, as_struct
+from tickerlake.operators.joins import join_lookup
 from tickerlake.plans.history import stock_history
-from tickerlake.schemas import COMPANY_FIELDS, PRICE_COLUMNS, PRICE_FIELDS, REPAIRED_SCHEMA, Field
+from tickerlake.schemas import (
+    COMPANY_FIELDS,
+    DATE_FIELD,
+    PRICE_COLUMNS,
+    PRICE_FIELDS,
+    REPAIRED_SCHEMA,
+    Field,
+)
 from tickerlake.sinks.catalog import register_external_tables, with_table_names
 from tickerlake.sinks.file_tables import TABLE_COLUMNS, WRITTEN, FileTableWriter, table_files
 from tickerlake.sinks.problems import problems, report
@@ -91,7 +99,7 @@ def lake_history(files: DataFrame, part_folders: bool = True) -> DataFrame:
     companies = union_files(chosen, ["dataset", "object_name"], COMPANY_FIELDS).withColumnsRenamed(
         {"object_name": "company_file", "position": "company_position"}
     )
-    described = price_files(files).join(last, "dataset", "left_semi")
+    described = join_lookup(price_files(files), last, "dataset", "left_semi")
     return stock_history(
         materialize(union_files(described, ["dataset", "object_name"])),
         materialize(companies),
@@ -116,9 +124,9 @@ def union_by_position(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """
     files = price_files(files)
     fits = F.size("columns") == len(PRICE_FIELDS)
-    problem = F.format_string("has %d columns, so it cannot be merged by position", F.size("columns"))
+    problem = F.format_string("has %d columns, so it is not merged by position", F.size("columns"))
     report(problems(files.where(~fits), "path", problem))
-    in_place = [spells(F.get("columns", at)["name"], field) for at, field in enumerate(PRICE_FIELDS)]
+    in_place = [spells(F.get("columns.name", at), field) for at, field in enumerate(PRICE_FIELDS)]
     marked = files.where(fits).withColumn("misplaced", ~F.least(*in_place))
     rows = union_files(marked, [*keep, "misplaced"], by="position")
     return rows.select(*keep, *PRICE_COLUMNS, "misplaced")
@@ -139,10 +147,9 @@ def repair_schema(
 
     Returns a manifest of the copies, with the `file_path` of their originals.
     """
-    if f"{qualify(spark, dest)}/".startswith(f"{qualify(spark, src)}/"):
-        raise ValueError(f"{dest} lies inside {src}")
+    _require_outside(spark, src, dest)
     has_real_date = F.exists(
-        "columns", lambda column: spells(column["name"], PRICE_FIELDS[0]) & (column["kind"] == "date")
+        "columns", lambda column: spells(column["name"], DATE_FIELD) & (column["kind"] == "date")
     )
     target = F.concat(without_suffix(F.col("file_path"), ".parquet"), F.lit("_converted.parquet"))
     n_parts = F.greatest(F.ceil(F.col("n_rows") / ROWS_PER_REPAIRED_PART), F.lit(1))
@@ -155,7 +162,9 @@ def repair_schema(
     return table_files(copies, dest)
 
 
-def _write_repaired(broken: DataFrame, writer: FileTableWriter, date_formats: Sequence[str]) -> None:
+def _write_repaired(
+    broken: DataFrame, writer: FileTableWriter, date_formats: Sequence[str]
+) -> None:
     planned = broken.withColumn("receipt", F.to_json(F.struct("target", "path")))
     rows = union_files(planned, TABLE_COLUMNS, date_formats=date_formats)
     # A row without a position stands in for a file without rows, so that it too gets its copy.
@@ -217,8 +226,7 @@ def compact_lake(
     of the originals state.
     """
     dest = qualify(spark, dest)
-    if f"{dest}/".startswith(f"{qualify(spark, src)}/"):
-        raise ValueError(f"{dest} lies inside {src}")
+    _require_outside(spark, src, dest)
     if exists(dest):
         raise FileExistsError(f"{dest} exists")
     files = price_files(inspect_lake(spark, src))
@@ -232,6 +240,11 @@ def compact_lake(
     return spark.read.schema(written.schema).parquet(dest)
 
 
+def _require_outside(spark: SparkSession, src: str, dest: str) -> None:
+    if f"{qualify(spark, dest)}/".startswith(f"{qualify(spark, src)}/"):
+        raise ValueError(f"{dest} lies inside {src}, where it would be read as more prices")
+
+
 def control_totals(prices: DataFrame) -> DataFrame:
     """Row counts, date spans and sums per dataset, symbol and year, for comparing two copies."""
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.plans import archive_history, conversion, history, ingest, lake, renames, updates
-from tickerlake.schemas import METADATA_CSV, PRICE_COLUMNS, PRICE_FIELDS, STOCK_TOPIC
+from tickerlake.schemas import DATE_FIELD, METADATA_CSV, PRICE_COLUMNS, PRICE_FIELDS, STOCK_TOPIC
 from tickerlake.sinks.file_tables import profile_tables
 from tickerlake.sinks.problems import report
 from tickerlake.sinks.writers import publish_fresh
@@ -162,7 +162,7 @@ def repair_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the price files whose dates are mistyped, and count the dates recovered in each."""
     root, _ = lay_out_lake(spark, data_dir)
     copies = lake.repair_schema(spark, root, fresh_folder(spark, "repaired"))
-    rows = union_files(copies, ["file_path"], PRICE_FIELDS[:1]).groupBy("file_path")
+    rows = union_files(copies, ["file_path"], [DATE_FIELD]).groupBy("file_path")
     return rows.agg(F.count("*").alias("n_rows"), F.count("trade_date").alias("n_dated"))
 
 

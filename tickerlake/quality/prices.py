@@ -147,7 +147,8 @@ def narrow_cast_loss(prices: DataFrame) -> DataFrame:
                 F.max(error).alias("max_error"),
             )
         )
-    by_stock = add_year(prices).groupBy("trade_year", "symbol").agg(F.array(*losses).alias("losses"))
+    stock_years = add_year(prices).groupBy("trade_year", "symbol")
+    by_stock = stock_years.agg(F.array(*losses).alias("losses"))
     return (
         by_stock.select("trade_year", "symbol", F.inline("losses"))
         .groupBy("trade_year", "column_name")

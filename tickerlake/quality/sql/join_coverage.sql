@@ -1,10 +1,12 @@
 -- What the metadata join does to each symbol of either table.
 WITH counts AS (
     SELECT s.symbol,
-           (SELECT count(*) FROM daily_prices WHERE symbol IS NOT DISTINCT FROM s.symbol) AS price_rows,
+           (SELECT count(*) FROM daily_prices WHERE symbol IS NOT DISTINCT FROM s.symbol)
+               AS price_rows,
            (SELECT count(*) FROM stock_metadata WHERE symbol IS NOT DISTINCT FROM s.symbol)
                AS metadata_rows,
-           translate(trim(s.symbol, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+           translate(trim(s.symbol, ' '),
+                     'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
                AS tidied
     FROM (SELECT symbol FROM daily_prices UNION SELECT symbol FROM stock_metadata) s
 )

@@ -2,7 +2,8 @@
 WITH sessions AS (
     SELECT day, row_number() OVER (ORDER BY day) AS session_no
     FROM (
-        SELECT unnest(generate_series(min(trade_date), max(trade_date), INTERVAL 1 DAY))::DATE AS day
+        SELECT unnest(generate_series(min(trade_date), max(trade_date), INTERVAL 1 DAY))::DATE
+               AS day
         FROM daily_prices
     )
     WHERE isodow(day) <= 5 AND day NOT IN (SELECT holiday_date FROM market_holidays)

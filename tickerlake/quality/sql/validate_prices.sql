@@ -1,5 +1,5 @@
 -- The price rows that break a rule, with every rule that they break.
-WITH judged AS (
+WITH checked AS (
     SELECT row_id, symbol, trade_date, list_filter([
         CASE WHEN trade_date IS NULL OR symbol IS NULL OR symbol = '' THEN 'missing_key' END,
         CASE WHEN close_price IS NULL THEN 'missing_close' END,
@@ -13,4 +13,4 @@ WITH judged AS (
     ], lambda reason: reason IS NOT NULL) AS reasons
     FROM daily_prices
 )
-SELECT *, count(*) AS copies FROM judged WHERE len(reasons) > 0 GROUP BY ALL
+SELECT *, count(*) AS copies FROM checked WHERE len(reasons) > 0 GROUP BY ALL

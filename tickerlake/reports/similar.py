@@ -123,7 +123,7 @@ def _on_curves(shapes: DataFrame) -> DataFrame:
     points = points.withColumns({axis: cell(name) for axis, name in axes.items()})
     for shift, mask in _BIT_SPREADS:
         points = points.withColumns(
-            {axis: F.col(axis).bitwiseOR(F.shiftleft(axis, shift)).bitwiseAND(mask) for axis in axes}
+            {a: F.col(a).bitwiseOR(F.shiftleft(a, shift)).bitwiseAND(mask) for a in axes}
         )
     z = F.shiftleft("x", 1).bitwiseOR(F.col("y"))
     return points.select(*shapes.columns, "curve", z.alias("z"))

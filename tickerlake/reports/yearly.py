@@ -73,7 +73,7 @@ def yearly_returns(prices: DataFrame, companies: DataFrame) -> DataFrame:
 def top_priced_stocks(
     prices: DataFrame, companies: DataFrame, k: int = 10, years: tuple[int, int] = (2000, 2021)
 ) -> DataFrame:
-    """The `k` known stocks with the highest close in a range of years, and when it was first paid."""
+    """The `k` known stocks with the highest close in a range of years, and its first date."""
     first, last = (F.lit(day).cast("date") for day in (f"{years[0]}-01-01", f"{years[1]}-12-31"))
     quoted = prices.where(F.col("trade_date").between(first, last) & (F.col("close_price") > 0))
     peak = F.min(F.struct((-F.col("close_price")).alias("negated_close"), "trade_date"))

@@ -58,6 +58,7 @@ COMPANY_FIELDS = (
     Field("isin_code", "string", "ISINCode", ("ISIN Code",)),
 )
 
+DATE_FIELD = PRICE_FIELDS[0]
 PRICE_COLUMNS = tuple(field.name for field in PRICE_FIELDS)
 NUMBER_COLUMNS = PRICE_COLUMNS[3:]
 QUOTED_PRICES = PRICE_COLUMNS[3:10]

@@ -1,4 +1,4 @@
-"""A session with the settings that suit these jobs. The library works with any other session too."""
+"""A session with the settings that suit these jobs. The library works with any other too."""
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession

@@ -104,7 +104,8 @@ def describe_tables(tables: DataFrame, lake: str) -> DataFrame:
 def table_files(tables: DataFrame, lake: str) -> DataFrame:
     """A manifest of the files at each `target`, if any: the given columns, `path`, `size_bytes`."""
     work = partial(_list_parts, qualify(tables.sparkSession, lake))
-    return map_files(spread(tables, "target"), work, tables.columns, "path string, size_bytes bigint")
+    adds = "path string, size_bytes bigint"
+    return map_files(spread(tables, "target"), work, tables.columns, adds)
 
 
 def profile_tables(tables: DataFrame, lake: str) -> DataFrame:
@@ -136,7 +137,7 @@ def _parts_at(location: str) -> list[tuple[str, int]]:
     if info.is_file:
         return [(location, info.size)]
     entries = list_folder(location)
-    return sorted((f"{location}/{name}", e.size) for name, e in entries if name.endswith(".parquet"))
+    return [(f"{location}/{name}", e.size) for name, e in entries if name.endswith(".parquet")]
 
 
 def _describe(lake: str, tables: Iterator[dict]) -> Iterator[dict]:

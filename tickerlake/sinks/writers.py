@@ -47,7 +47,7 @@ def write_table(
 
 
 def publish_fresh(df: DataFrame, label: str) -> DataFrame:
-    """Publish a frame as a new table in the shared folder, named after `label`, and read it back."""
+    """Publish a frame in the shared folder, as a new table named after `label`; read it back."""
     spark, table = df.sparkSession, fresh_name(label)
     write_table(df, table, path=f"{shared_folder(spark)}/{table}")
     return spark.table(table)

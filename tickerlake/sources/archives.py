@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.operators.file_tasks import map_files, split_by_size, spread, unless_damaged
+from tickerlake.operators.joins import join_lookup
 from tickerlake.operators.numbering import number_rows
 from tickerlake.schemas import STOCK_TOPIC
 from tickerlake.sinks.problems import problems
@@ -65,15 +66,17 @@ def check_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataF
     splits = split_by_size(archives.select(*_ARCHIVE_COLUMNS, "size_bytes"), split_bytes)
     checked = materialize(
         map_files(
-            spread(splits, "path", "split_no"),
+            spread(splits, "path", piece="split_no"),
             _check_splits,
             _ARCHIVE_COLUMNS,
             "member string, size_bytes bigint, sha256 string, error string",
         )
     )
-    verdicts = checked.groupBy(*_ARCHIVE_COLUMNS).agg(F.max("error").alias("error"))
+    findings = checked.groupBy(*_ARCHIVE_COLUMNS).agg(
+        F.max("error").alias("error"), F.count("member").alias("n_members")
+    )
     is_intact = F.col("error").isNull()
-    newest = verdicts.groupBy("dataset").agg(
+    newest = findings.groupBy("dataset").agg(
         F.max(F.when(is_intact, F.col("archive_id"))).alias("newest_id")
     )
     status = (
@@ -81,14 +84,12 @@ def check_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataF
         .when(F.col("archive_id") == F.col("newest_id"), "current")
         .otherwise("superseded")
     )
-    members = checked.dropna(subset=["member"]).select(
-        F.col("archive_id").alias("member_of"), *_MEMBER_COLUMNS
-    )
-    return materialize(
-        verdicts.join(newest, "dataset")
-        .join(members, (F.col("archive_id") == F.col("member_of")) & is_intact, "left")
-        .select(*_ARCHIVE_COLUMNS, status.alias("status"), "error", *_MEMBER_COLUMNS)
-    )
+    rated = join_lookup(findings, newest, "dataset").withColumn("status", status)
+    is_listed = is_intact & (F.col("n_members") > 0)
+    statuses = rated.where(is_listed).select("archive_id", "status")
+    members = join_lookup(checked.dropna(subset=["member"]), statuses, "archive_id")
+    unlisted = rated.where(~is_listed).select(*_ARCHIVE_COLUMNS, "status", "error")
+    return materialize(members.unionByName(unlisted, allowMissingColumns=True))
 
 
 def damaged_archives(members: DataFrame) -> DataFrame:
@@ -125,12 +126,13 @@ def member_blocks(
         "block_no int, column_names array<string>, records binary",
     )
     places = members.where(~is_large).unionByName(cut, allowMissingColumns=True)
-    in_order = spread(places, "path", "member", "block_no").sortWithinPartitions("block_no", "path")
+    dealt = spread(places, "path", "member", piece="block_no")
+    in_order = dealt.sortWithinPartitions("block_no", "path")
     return CsvBlocks(in_order, partial(_fetch_blocks, block_bytes), keep)
 
 
 def open_members(members: Iterator[dict]) -> Iterator[tuple[dict, BinaryIO]]:
-    """Inside a task: each member's row with a stream of its bytes. Sort the rows by `path` first."""
+    """Inside a task: each member's row with a stream of its bytes. Fastest if sorted by `path`."""
     for path, rows in groupby(members, key=lambda row: row["path"]):
         with open_buffered(path) as file, zipfile.ZipFile(file) as archive:
             for row in rows:
@@ -173,5 +175,6 @@ def _digest_members(split: dict) -> list[dict]:
                     sha256.update(data)
                     size += len(data)
             if not entry.is_dir():
-                digests.append(dict(zip(_MEMBER_COLUMNS, (entry.filename, size, sha256.hexdigest()))))
+                facts = (entry.filename, size, sha256.hexdigest())
+                digests.append(dict(zip(_MEMBER_COLUMNS, facts)))
     return digests

@@ -80,7 +80,7 @@ def file_blocks(files: DataFrame, keep: Sequence[str], block_bytes: int = BLOCK_
     blocks = split_by_size(files.select(*dict.fromkeys([*keep, "path", "size_bytes"])), block_bytes)
     followed = blocks.where(F.col("split_no") < F.col("n_splits") - 1).select(block).distinct()
     count = partial(_count_quotes, block_bytes)
-    quotes = map_files(spread(followed, *block), count, block, "quotes bigint")
+    quotes = map_files(spread(followed, "path", piece="split_no"), count, block, "quotes bigint")
     quotes_so_far = F.sum("quotes").over(Window.partitionBy("path").orderBy("split_no"))
     starts = quotes.select(
         "path",
@@ -88,7 +88,8 @@ def file_blocks(files: DataFrame, keep: Sequence[str], block_bytes: int = BLOCK_
         (quotes_so_far % 2 == 1).alias("starts_quoted"),
     )
     # Spark would guess the size of `starts` from the number of files, and broadcast it unchecked.
-    places = spread(blocks, *block).join(starts.hint("shuffle_hash"), block, "left")
+    located = blocks.join(starts.hint("shuffle_hash"), block, "left")
+    places = spread(located, "path", piece="split_no")
     return CsvBlocks(places, partial(_fetch_blocks, block_bytes), keep)
 
 

@@ -44,11 +44,12 @@ def typed_fields(texts: DataFrame, fields: Sequence[Field]) -> DataFrame:
     Missing and unreadable values are null, and their rows stay.
     """
     values = {field.name: read_value(F.col(field.name), field.type) for field in fields}
-    return texts.where(is_well_formed()).drop("malformed_record", "extra_fields").withColumns(values)
+    sound = texts.where(is_well_formed()).drop("malformed_record", "extra_fields")
+    return sound.withColumns(values)
 
 
 def read_csv_fields(blocks: CsvBlocks, fields: Sequence[Field]) -> DataFrame:
-    """The kept columns of each file, `position` and the typed `fields` of its well-formed records."""
+    """Each well-formed record: its file's kept columns, its `position` and the typed `fields`."""
     return typed_fields(field_texts(blocks, fields), fields)
 
 

@@ -25,18 +25,19 @@ def infer_column_types(blocks: CsvBlocks) -> DataFrame:
     """Per file: its kept columns, `column_types`, `n_blocks` and `n_malformed` records.
 
     A column has the first of bigint, double, boolean and date that fits all its values in that
-    file, or else string. Marks of missing values are ignored. Each block is judged by itself,
-    and Spark merges the verdicts of a file's blocks.
+    file, or else string. Marks of missing values are ignored. Each block is typed by itself,
+    and Spark merges the findings of a file's blocks.
     """
-    verdicts = blocks.summarise(_judge_block, "types array<string>, n_malformed bigint")
-    files = verdicts.groupBy(*blocks.keep).agg(
-        F.collect_set("types").alias("verdicts"),
+    findings = blocks.summarise(_block_types, "types array<string>, n_malformed bigint")
+    files = findings.groupBy(*blocks.keep).agg(
+        F.collect_set("types").alias("findings"),
         F.count("*").alias("n_blocks"),
         F.sum("n_malformed").alias("n_malformed"),
     )
 
     def merged(_, at):
-        found = F.array_except(F.transform("verdicts", lambda types: types[at]), F.lit([_NO_VALUES]))
+        by_block = F.transform("findings", lambda types: types[at])
+        found = F.array_except(by_block, F.lit([_NO_VALUES]))
         is_numeric = F.forall(found, lambda name: name.isin("bigint", "double"))
         return (
             F.when(F.size(found) == 0, _NO_VALUES)
@@ -45,7 +46,8 @@ def infer_column_types(blocks: CsvBlocks) -> DataFrame:
             .otherwise("string")
         )
 
-    return files.withColumn("column_types", F.transform(F.col("verdicts")[0], merged)).drop("verdicts")
+    column_types = F.transform(F.col("findings")[0], merged)
+    return files.withColumn("column_types", column_types).drop("findings")
 
 
 def typed_table(block: Block, column_types: list[str]) -> pa.Table:
@@ -58,7 +60,7 @@ def typed_table(block: Block, column_types: list[str]) -> pa.Table:
     return pa.table(columns, names=block.column_names)
 
 
-def _judge_block(block: Block) -> dict:
+def _block_types(block: Block) -> dict:
     types = [_narrowest_type(texts) for texts in block.texts.columns]
     return {"types": types, "n_malformed": len(block.malformed)}
 

@@ -29,7 +29,7 @@ from tickerlake.sinks.problems import problems
 from tickerlake.storage import open_native
 from tickerlake.workspace import materialize
 
-SPLIT_BYTES = 64 << 20
+SPLIT_BYTES = 32 << 20
 STORED_COLUMNS = "columns array<struct<name: string, kind: string, type: string>>"
 
 _BATCH_ROWS = 16_384
@@ -51,16 +51,16 @@ def inspect_parquet(
     has one, its `type` as JSON. With `verify_pages` every page is decoded too, so that damage
     behind a sound footer is found before any of the file's rows is used.
     """
-    splits = spread(split_by_size(files, split_bytes), "path", "split_no")
+    splits = spread(split_by_size(files, split_bytes), "path", piece="split_no")
     inspected = map_files(
         splits,
         partial(_inspect_splits, verify_pages),
         [*files.columns, "split_no"],
         f"n_rows bigint, {STORED_COLUMNS}, error string",
     )
-    judged = inspected.withColumn("error", F.max("error").over(Window.partitionBy("path")))
+    checked = inspected.withColumn("error", F.max("error").over(Window.partitionBy("path")))
     facts = {name: F.when(is_readable(), F.col(name)) for name in ("n_rows", "columns")}
-    return materialize(judged.where(F.col("split_no") == 0).drop("split_no").withColumns(facts))
+    return materialize(checked.where(F.col("split_no") == 0).drop("split_no").withColumns(facts))
 
 
 def is_readable() -> Column:
@@ -96,7 +96,7 @@ def union_files(
         raise ValueError(f"by must be 'name' or 'position', not {by!r}")
     splits = split_by_size(files.select(*dict.fromkeys([*keep, "path", "size_bytes"])), split_bytes)
     if tasks is None:
-        splits = spread(splits, "path", "split_no")
+        splits = spread(splits, "path", piece="split_no")
     else:
         splits = splits.repartitionByRange(tasks, "path", "split_no")
 

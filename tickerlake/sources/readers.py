@@ -58,7 +58,8 @@ def read_parquet_as(
     Handing the schema to Spark's reader would fail on any other stored type. Here values are cast,
     dates stored as text or integers are parsed, and absent columns are null.
     """
-    return conform(normalize_columns(read_parquet(spark, path), aliases or {}), schema, date_formats)
+    renamed = normalize_columns(read_parquet(spark, path), aliases or {})
+    return conform(renamed, schema, date_formats)
 
 
 def read_zipped_csv(
@@ -81,7 +82,7 @@ def read_zipped_csv(
     pattern = re.escape(member_glob).replace(r"\*", ".*").replace(r"\?", ".")
     chosen = members.where(F.col("member").rlike(rf"(?s)\A{pattern}\z"))
     declared = _first_header(chosen) if schema is None else as_struct(schema)
-    fields = [Field(f"field_{at}", "string", name, (name,)) for at, name in enumerate(declared.names)]
+    fields = [Field(f"c{at}", "string", name, (name,)) for at, name in enumerate(declared.names)]
     texts = read_csv_fields(member_blocks(chosen, ["archive_id", "member"]), fields)
     named = texts.drop("position").toDF("archive_id", "member", *declared.names)
     return conform(named, StructType(named.schema.fields[:2] + declared.fields))

@@ -1,4 +1,4 @@
-"""Streams that append: loading price files, and publishing messages with their company's details."""
+"""Streams that append: loading price files, and publishing messages with company details."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
