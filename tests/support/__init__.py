@@ -1 +1,5 @@
 """Made-up inputs, brute-force versions of the jobs, and comparisons."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.compare")

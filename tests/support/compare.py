@@ -41,7 +41,19 @@ def assert_matches_sql(result: DataFrame, query, data_dir: str) -> None:
     actual, expected = result.toArrow(), duckdb_table(data_dir, plain_sql(query))
     assert actual.column_names == expected.column_names
     assert _type_names(actual) == _type_names(expected)
-    assert_same_rows(actual, rows_of(expected))
+    assert actual.num_rows == expected.num_rows
+    actual, expected = _in_order(actual), _in_order(expected)
+    for name, found, wanted in zip(actual.column_names, actual.columns, expected.columns):
+        if not found.equals(wanted):
+            for at, pair in enumerate(zip(found.to_pylist(), wanted.to_pylist())):
+                assert _same_value(*pair), f"{name} is not {pair[1]} in {rows_of(actual)[at]}"
+
+
+def _in_order(table: pa.Table) -> pa.Table:
+    types = dict(zip(table.column_names, table.schema.types))
+    sortable = [name for name in types if not pa.types.is_list(types[name])]
+    exact_first = sorted(sortable, key=lambda name: pa.types.is_floating(types[name]))
+    return table.sort_by([(name, "ascending") for name in exact_first])
 
 
 def _type_names(table: pa.Table) -> list[str]:

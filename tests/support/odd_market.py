@@ -304,6 +304,7 @@ def _archives() -> list[tuple]:
         ("pay {1}", "pay", zipped({"old.csv": "a\n1\n"})),
         ("pay {1}", "pay", zipped({"in/new.csv": other_csvs()["types.csv"], "README": "text"})),
         ("pay's twice", "pay", zipped(other_csvs())),
+        ("pay's twice", "pay", zipped(other_csvs(), zipfile.ZIP_STORED)),
         ("pay empty", "pay", zipped({"empty.csv": ""})),
         ("pay marked", "pay", zipped({"marked.csv": first["A-B.csv"]})),
         ("cases", "cases", b"not a zip"),

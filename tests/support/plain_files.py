@@ -225,6 +225,21 @@ def archive_manifest(data_dir):
             yield number, None, archive["dataset"], status, None, None
 
 
+def dataset_freshness(data_dir):
+    intact = {archive["archive_id"]: archive["files"] for archive in intact_archives(data_dir)}
+    downloads = defaultdict(list)
+    for archive in table(data_dir, "dataset_archives"):
+        downloads[archive["dataset"]].append(archive["archive_id"])
+    for dataset, numbers in downloads.items():
+        sound = [number for number in numbers if number in intact]
+        contents = [tuple(intact[number].items()) for number in sound]
+        state = "behind" if sound else "unusable"
+        if numbers[-1] in sound:
+            state = "stalled" if contents[-1] in contents[:-1] else "fresh"
+        counts = len(numbers), len(numbers) - len(sound), len(set(contents))
+        yield dataset, *counts, aggregate(max, sound), state
+
+
 def read_zipped_prices(data_dir):
     for archive in intact_archives(data_dir):
         yield from ((archive["archive_id"], name, *row) for name, row in archive["prices"])

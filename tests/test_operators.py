@@ -43,6 +43,17 @@ def test_row_numbers_do_not_depend_on_splitting_groups(spark, configure, small_g
     assert_same_rows(numbered, numbered_by_hand(rows + rows[:200], 1))
 
 
+@pytest.mark.parametrize("n_undated", [5, 1500])
+def test_a_hot_group_is_numbered_across_its_days_even_if_one_is_hot(spark, configure, n_undated):
+    chance, first = random.Random(4), dt.date(2020, 1, 1)
+    keys = ["HOT"] * 5 + [None] * 4 + ["a"]
+    rows = [(chance.choice(keys), first + dt.timedelta(n % 90), n) for n in range(2000)]
+    rows += [("HOT", None, n // 3) for n in range(n_undated)] + [("a", None, 0), (None, None, 0)]
+    configure({SMALL_GROUP_SETTING: 10})
+    df = spark.createDataFrame(rows, "key string, day date, id int")
+    assert_same_rows(number_rows(df, ["key"], ["day", "id"]), numbered_by_hand(rows, 1))
+
+
 @pytest.mark.parametrize("order", ["id", "same"])
 def test_many_tasks_number_a_hot_group_even_of_identical_rows(spark, configure, order):
     configure({SMALL_GROUP_SETTING: 100})

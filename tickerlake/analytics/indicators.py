@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.aggregates import add_up
-from tickerlake.operators.bars import SESSIONS_PER_YEAR, earlier
+from tickerlake.operators.bars import SESSIONS_PER_YEAR, earlier, with_clipped_return
+from tickerlake.operators.columns import add_year
 from tickerlake.operators.rolling import with_rolling_moments
 
 # One average is above another only by more than this, so that rounding causes no crossings.
@@ -22,6 +23,36 @@ def moving_average_crossovers(bars: DataFrame) -> DataFrame:
     return moments.select("symbol", "trade_date", *means).withColumn("crossing", crossing)
 
 
+def crossover_backtest(bars: DataFrame, cost: float = 0.001) -> DataFrame:
+    """Per stock and year: holding it only while its 50-bar average is above its 200-bar one.
+
+    A position is taken at the close that gives the signal and earns the next bar's clipped return,
+    so nothing looks ahead. Each purchase and sale loses the fraction `cost`. `holding_ret` is the
+    return of simply holding the stock on the same bars, those after its first signal.
+    """
+    moments = with_rolling_moments(with_clipped_return(bars), close_price=(10, 50, 200))
+    above = F.col("close_price_mean_50") - F.col("close_price_mean_200") > CROSSING_MARGIN
+    is_held, growth = F.col("is_held"), 1 + F.col("ret")
+    days = (
+        moments.withColumn("is_held", earlier(above))
+        .withColumn("traded", is_held != F.coalesce(earlier(is_held), F.lit(False)))
+        .where(is_held.isNotNull())
+    )
+    before_costs = F.product(F.when(is_held, growth).otherwise(1))
+    after_costs = before_costs * (1 - cost) ** F.count_if("traded")
+    return (
+        add_year(days)
+        .groupBy("symbol", "trade_year")
+        .agg(
+            F.count("*").alias("n_bars"),
+            F.count_if(is_held).alias("n_bars_held"),
+            F.count_if("traded").alias("n_trades"),
+            (after_costs - 1).alias("strategy_ret"),
+            (F.product(growth) - 1).alias("holding_ret"),
+        )
+    )
+
+
 def rolling_volatility(bars: DataFrame) -> DataFrame:
     """Annualised volatility of 20 and 60 log returns, and a two-deviation band of 20 closes."""
     returns = bars.withColumn("log_ret", F.log(F.col("close_price") / earlier("close_price")))

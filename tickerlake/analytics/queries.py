@@ -56,6 +56,11 @@ def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.moving_average_crossovers(_bars(spark, data_dir))
 
 
+def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test, per stock and year, whether trading on moving-average crossings beat simply holding."""
+    return indicators.crossover_backtest(_bars(spark, data_dir))
+
+
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each stock's annualised volatility and a band around its recent price."""
     return indicators.rolling_volatility(_bars(spark, data_dir))

@@ -1,4 +1,7 @@
-"""Trading sessions and event days. Their size follows the calendar, not the price table."""
+"""Sessions, periods and event days. Their size follows the calendar, not the price table."""
+
+import operator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +12,22 @@ def days_between(first: Column, last: Column) -> Column:
     return F.when(first <= last, F.sequence(first, last))
 
 
+def in_periods_of(rows: DataFrame, period: str = "month") -> Column:
+    """Whether a `trade_date` lies in a `month` or `year` in which `rows` has one.
+
+    The periods are collected and written as date ranges, so that a scan of files that are sorted
+    by date skips all other periods.
+    """
+    start = F.trunc("trade_date", period)
+    end = F.add_months(start, {"month": 1, "year": 12}[period]) - 1
+    periods = rows.select(start.alias("first"), end.alias("last"))
+    ranges = []
+    for first, last in sorted(periods.dropna().distinct().collect()):
+        adjoins = ranges and (first - ranges[-1][1]).days == 1
+        ranges.append((ranges.pop()[0] if adjoins else first, last))
+    return reduce(operator.or_, (F.col("trade_date").between(*r) for r in ranges), F.lit(False))
+
+
 def mark_sessions(rows: DataFrame, day: str, holidays: DataFrame) -> DataFrame:
     """Add `is_session`: whether the `day` column is a Monday to Friday that is no holiday."""
     closed = holidays.select(F.col("holiday_date").alias(day), F.lit(True).alias("_closed"))

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from tickerlake.operators.joins import join_null_safe
 from tickerlake.operators.skew import hot_groups
@@ -16,21 +17,40 @@ def number_rows(
     """Number each group's rows from 1 by ascending `order`, nulls first, as a bigint column.
 
     A plain window sorts a whole group in one task. Here that happens only to groups that fit a
-    task's fair share of the rows. Hot ones are cut into ranges that many tasks sort, and each
-    range continues the count of those before it. Null is a key like any other, and an empty `by`
-    numbers the whole frame.
+    task's fair share of the rows. Hot ones are cut into pieces that many tasks sort, and each
+    piece continues the count of those before it. The pieces are days if the order starts with a
+    date; otherwise, and within a day that is itself hot, they are sampled ranges. Null is a key
+    like any other, and an empty `by` numbers the whole frame.
 
-    The group sizes are measured when this is called, from the `by` columns alone. Materialize a
+    The group sizes are measured when this is called, from the key columns alone. Materialize a
     frame that is costly to compute before passing it in.
     """
     in_one_task = F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint")
     is_hot = hot_groups(df, by)
     if is_hot is None:
         return df.withColumn(name, in_one_task)
+    if df.schema[order[0]].dataType == DateType() and "_day" not in by:
+        return _number_by_day(df, is_hot, by, order, name)
     others = df.where(~is_hot).withColumn(name, in_one_task)
     return others.unionByName(_number_in_ranges(df.where(is_hot), by, order, name))
 
 
+def _number_by_day(
+    df: DataFrame, is_hot: Column, by: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """Number a hot group's days apart and add the rows before each; still one shuffle of `df`."""
+    piece = [*by, "_day"]
+    cut = df.withColumn("_day", F.when(is_hot, F.col(order[0])))
+    days = cut.where(is_hot).groupBy(piece).agg(F.count("*").alias("_rows"))
+    rows_so_far = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_day"))
+    shifts = materialize(days.select(*piece, (rows_so_far - F.col("_rows")).alias("_before")))
+    return (
+        join_null_safe(number_rows(cut, piece, order, name), shifts, piece, "left")
+        .withColumn(name, F.col(name) + F.coalesce("_before", F.lit(0)))
+        .drop("_day", "_before")
+    )
+
+
 def _number_in_ranges(
     df: DataFrame, by: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlake.operators.calendar import in_periods_of
 from tickerlake.operators.joins import join_lookup
 from tickerlake.operators.numbering import number_rows
 from tickerlake.operators.versions import (
@@ -57,10 +58,12 @@ class StoredPrices:
         """Let each key's newest message replace its stored row, unless that is from a newer one."""
         self.keyless.merge(feed.where(~has_price_key()).distinct())
         numbers = F.struct(*NUMBER_COLUMNS)
-        # The semi-join drops untouched rows at the scan, so that the table is not shuffled.
+        newest = materialize(standing_prices(feed, "message_id"))
+        # Untouched months are not read, and other untouched rows go before the outer join.
         stored = (
             self.table.read()
-            .join(feed.select(*PRICE_KEY).distinct(), list(PRICE_KEY), "left_semi")
+            .where(in_periods_of(newest))
+            .join(newest, list(PRICE_KEY), "left_semi")
             .select(*PRICE_KEY, numbers.alias("stored"), F.col("message_id").alias("stored_id"))
         )
         outcome = (
@@ -69,8 +72,7 @@ class StoredPrices:
             .otherwise("updated")
         )
         self.table.merge(
-            standing_prices(feed, "message_id")
-            .join(stored, list(PRICE_KEY), "left")
+            newest.join(stored, list(PRICE_KEY), "left")
             .where(F.col("stored_id").isNull() | (F.col("message_id") > F.col("stored_id")))
             .select(*PRICE_COLUMNS, "message_id", outcome.alias("outcome"))
         )

@@ -165,3 +165,33 @@ def archive_changes(members: DataFrame) -> DataFrame:
         .withColumnRenamed("later_id", "archive_id")
         .drop("old", "new")
     )
+
+
+def dataset_freshness(members: DataFrame) -> DataFrame:
+    """Per dataset of `check_archives`: whether its newest download brought anything new.
+
+    `state` is `fresh` if it did, and `stalled` if its members are exactly those of an earlier
+    download, however they were packed. If it is damaged, the state is `behind`, or `unusable`
+    when no intact download is left to serve.
+    """
+    status, number = F.col("status"), F.col("archive_id")
+    # Member names differ within an archive, so no two terms of this fingerprint cancel.
+    content = F.bit_xor(F.when(status != "damaged", F.xxhash64("member", "sha256")))
+    downloads = members.groupBy("dataset", number, status).agg(content.alias("content"))
+    current_id = F.max(F.when(status == "current", number)).alias("current_id")
+    contents = downloads.groupBy("dataset", "content").agg(
+        F.count("*").alias("copies"), F.max(number).alias("newest_id"), current_id
+    )
+    state = (
+        F.when(F.max("current_id").isNull(), "unusable")
+        .when(F.max("current_id") < F.max("newest_id"), "behind")
+        .when(F.max_by("copies", "newest_id") > 1, "stalled")
+        .otherwise("fresh")
+    )
+    return contents.groupBy("dataset").agg(
+        F.sum("copies").alias("n_downloads"),
+        F.sum(F.when(F.col("content").isNull(), F.col("copies")).otherwise(0)).alias("n_damaged"),
+        F.count("content").alias("n_versions"),
+        F.max("current_id").alias("current_archive_id"),
+        state.alias("state"),
+    )

@@ -192,3 +192,29 @@ def prev_close_breaks(prices: DataFrame) -> DataFrame:
     )
     differences = compared.withColumn("difference", F.col("prev_close") - F.col("earlier_close"))
     return differences.where(F.abs("difference") > PRICE_TOLERANCE)
+
+
+def unexplained_jumps(adjusted: DataFrame, factor: float = 1.4) -> DataFrame:
+    """The bars of `adjusted_closes` that still move by more than `factor`, up or down.
+
+    A `slip` is undone by the next bar, which is then not listed itself: most likely a wrong price.
+    A `level_shift` lasts, as after a split that the corporate actions lack. A jump on a symbol's
+    last bar is `unconfirmed`.
+    """
+
+    def is_jump(ratio: Column) -> Column:
+        return ~ratio.between(1 / factor, factor)
+
+    close = F.col("adjusted_close")
+    ratio, across = close / earlier(close), F.lead(close).over(timeline()) / earlier(close)
+    kind = F.when(is_jump(across), "level_shift").when(across.isNull(), "unconfirmed")
+    jumps = adjusted.select(
+        "symbol",
+        "trade_date",
+        earlier("close_price").alias("earlier_close"),
+        "close_price",
+        ratio.alias("adjusted_ratio"),
+        F.when(is_jump(ratio), kind.otherwise("slip")).alias("kind"),
+    )
+    marked = jumps.withColumn("undoes_slip", earlier("kind").eqNullSafe("slip"))
+    return marked.where(F.col("kind").isNotNull() & ~F.col("undoes_slip")).drop("undoes_slip")

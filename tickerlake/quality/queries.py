@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerlake.analytics.series import adjusted_closes
+from tickerlake.operators.bars import daily_bars
 from tickerlake.plans.lake import inspect_lake, price_files
 from tickerlake.quality import files, prices
 from tickerlake.schemas import STOCK_TOPIC
@@ -24,6 +26,11 @@ def archive_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.archive_changes(check_archives(lay_out_archives(spark, data_dir, STOCK_TOPIC)))
 
 
+def dataset_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which datasets' downloads have stopped bringing anything new, or are damaged."""
+    return files.dataset_freshness(check_archives(lay_out_archives(spark, data_dir)))
+
+
 def lake_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each absent, extra, moved or mistyped column of the lake's price files."""
     root, object_ids = lay_out_lake(spark, data_dir)
@@ -68,3 +75,10 @@ def missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def prev_close_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the rows whose stated previous close disagrees with the stored history."""
     return prices.prev_close_breaks(read_prices(spark, data_dir))
+
+
+def unexplained_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the large jumps in price that no corporate action explains."""
+    actions = read_table(spark, data_dir, "corporate_actions")
+    adjusted = adjusted_closes(daily_bars(read_prices(spark, data_dir)), actions)
+    return prices.unexplained_jumps(adjusted)

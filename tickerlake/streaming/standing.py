@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.values import positive
+from tickerlake.operators.calendar import in_periods_of
 from tickerlake.operators.columns import add_year
 from tickerlake.operators.joins import join_lookup, prices_with_industry
 from tickerlake.operators.versions import has_price_key, newest_values, standing_prices
@@ -73,8 +74,10 @@ class YearlyProgress(StandingJob):
         self.years.start(self._figures(self.standing.read()))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        touched = add_year(self.standing.merge(batch, number)).select(self.years.key).distinct()
-        rows = join_lookup(add_year(self.standing.read()), touched, self.years.key, "left_semi")
+        merged = self.standing.merge(batch, number)
+        years = add_year(self.standing.read().where(in_periods_of(merged, "year")))
+        touched = add_year(merged).select(self.years.key).distinct()
+        rows = join_lookup(years, touched, self.years.key, "left_semi")
         self.years.merge(self._figures(rows), number)
 
     def read(self) -> DataFrame:
@@ -93,10 +96,10 @@ class IndustryTotals(StandingJob):
         self.totals = KeyedTable(spark, f"{self.root}/totals", ["industry", "trade_date"])
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        touched = self.standing.merge(batch, number)
-        # The days are bounded by the calendar, and as literals they reach the Parquet scan.
-        days = touched.agg(F.collect_set("trade_date")).first()[0]
-        quotes = self.standing.read().where(F.col("trade_date").isin(days))
+        merged = self.standing.merge(batch, number)
+        # At most one row per calendar day is broadcast.
+        days = F.broadcast(merged.select("trade_date").distinct())
+        quotes = self.standing.read().where(in_periods_of(merged)).join(days, "trade_date", "semi")
         close, previous = positive("close_price"), positive("prev_close")
         totals = (
             prices_with_industry(quotes, self.companies)
@@ -148,6 +151,7 @@ class PriceJumpAlerts(StandingJob):
         in_order = Window.partitionBy("symbol", "series").orderBy("trade_date")
         moves = (
             self.standing.read()
+            .where(in_periods_of(nearby))
             .join(nearby, key)
             .withColumn("earlier_date", F.lag("trade_date").over(in_order))
             .withColumn("earlier_close", F.lag("close_price").over(in_order))
