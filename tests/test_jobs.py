@@ -6,6 +6,7 @@ from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -20,10 +21,12 @@ from tickerlake.plans import archive_history, conversion, history, ingest, lake,
 from tickerlake.quality.prices import validate_prices
 from tickerlake.reports.trading import refresh_dashboard
 from tickerlake.schemas import REPAIRED_SCHEMA
+from tickerlake.sinks import file_tables
 from tickerlake.sources.archives import list_archives
 from tickerlake.sources.csv_blocks import file_blocks
 from tickerlake.sources.listing import list_datasets
 from tickerlake.sources.tables import read_companies, read_feed, read_prices
+from tickerlake.storage import write_text
 from tickerlake.workspace import fresh_name
 
 SMALL_DATASET = {
@@ -156,6 +159,22 @@ def test_a_large_csv_becomes_one_table_of_many_parts_with_one_schema(spark, tmp_
     assert_same_rows(convert(["small again"]), [("small again",)])
 
 
+def test_tasks_that_die_before_their_receipts_can_be_retried(spark, tmp_path, monkeypatch):
+    def write_on_second_attempt(path, text):
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made-up loss of an executor")
+        write_text(path, text)
+
+    monkeypatch.setattr(file_tables, "write_text", write_on_second_attempt)
+    texts = {f"set/{n}.csv": "x\n" + "1\n" * n for n in (1, 2, 500)}
+    files = list_datasets(spark, write_files(tmp_path / "in", texts))
+    sources = conversion.with_targets(files, "object_name").withColumn("version", F.lit("first"))
+    small_blocks = partial(file_blocks, block_bytes=200)
+    tables = conversion.convert_to_tables(sources, small_blocks, f"{tmp_path}/lake")
+    assert_same_rows(tables.select("n_rows"), [(1,), (2,), (500,)])
+    assert sorted(os.listdir(tmp_path / "lake/set")) == ["1.parquet", "2.parquet", "500.parquet"]
+
+
 def test_a_folder_and_an_archive_are_ingested_alike(spark, tmp_path):
     folder = write_files(tmp_path / "folder", {"M&M.csv": "x\n1\n", "A-B.csv": "x", "A_B.csv": "x"})
     archive = zipped({path.name: path.read_text() for path in (tmp_path / "folder").iterdir()})
@@ -215,6 +234,14 @@ def test_repairs_go_elsewhere_and_are_not_overwritten_unasked(spark, tmp_path):
     assert dates == [dt.date(2020, 1, 2), None, None]
 
 
+def test_a_large_file_is_repaired_in_parts_that_keep_its_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lake, "ROWS_PER_REPAIRED_PART", 40)
+    src = write_files(tmp_path / "in", {"a.parquet": parquet_bytes({"Volume": range(100)})})
+    assert lake.repair_schema(spark, src, f"{tmp_path}/out").count() == 3
+    copy = pq.read_table(tmp_path / "out/a_converted.parquet")
+    assert copy["Volume"].to_pylist() == list(range(100))
+
+
 def test_registered_lake_files_can_be_queried_and_outlive_their_namespace(spark, tmp_path):
     content = parquet_bytes(price_columns(Trades=[None] * 3, Last=[[1], [], None]))
     root, prefix = write_files(tmp_path, {"set/late/A&B.parquet": content}), fresh_name("lake")

@@ -14,7 +14,7 @@ from tickerlake.models import forecasts, queries
 from tickerlake.models.anomalies import anomalous_bars
 from tickerlake.models.clustering import k_means
 from tickerlake.models.industries import predict_industry
-from tickerlake.models.situations import market_regimes
+from tickerlake.models.regimes import market_regimes
 from tickerlake.operators.bars import clipped_returns, daily_bars, daily_volumes
 from tickerlake.schemas import TABLE_SCHEMAS
 from tickerlake.sources.tables import read_prices
@@ -200,6 +200,7 @@ def test_planted_market_phases_are_recovered(spark):
     assert list(found.trade_date) == days[20:]
     assert (found.regime == planted[20:]).mean() >= 0.85
     begins = found.regime != found.regime.shift()
+    assert list(found.regime[begins]) == ["calm", "trending", "crisis", "calm"]
     assert list(found.phase_start) == list(found.trade_date.where(begins).ffill())
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlake.models import anomalies, forecasts, industries, shocks, situations
+from tickerlake.models import anomalies, forecasts, industries, regimes, shocks, situations
 from tickerlake.operators.bars import clipped_returns, daily_bars, daily_volumes
 from tickerlake.sources.tables import read_companies, read_prices, read_table
 
@@ -46,7 +46,7 @@ def cluster_stock_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the market's calm, trending and crisis phases."""
-    return situations.market_regimes(read_prices(spark, data_dir))
+    return regimes.market_regimes(read_prices(spark, data_dir))
 
 
 def anomalous_bars(spark: SparkSession, data_dir: str) -> DataFrame:

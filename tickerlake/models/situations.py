@@ -1,13 +1,9 @@
-"""Recurring kinds of stock-years, and the phases of the market."""
+"""Recurring kinds of stock-years."""
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.functions.values import clip, positive
 from tickerlake.models.clustering import k_means
-from tickerlake.operators.bars import SESSIONS_PER_YEAR, daily_bars, timeline, with_clipped_return
 from tickerlake.operators.columns import add_year
 from tickerlake.workspace import materialize
 
@@ -26,52 +22,3 @@ def cluster_stock_years(bars: DataFrame, k: int = 5, min_bars: int = 20) -> Data
     )
     full_years = materialize(years.where(F.col("n_bars") >= min_bars).drop("n_bars"))
     return k_means(full_years, ["growth", "spread"], k)
-
-
-def market_regimes(prices: DataFrame, span: int = 20) -> DataFrame:
-    """Each trading day's `regime`, `calm`, `trending` or `crisis`, and the day that phase began.
-
-    A day is described by the equal-weighted market over the `span` days up to it: its annualised
-    `volatility`, its `trend` (the mean return over the root mean square, from -1 to 1) and its
-    `volume_surge` (stocks' log volume against their own last quarter). The days fall into three
-    clusters: the most volatile is the crisis, and of the others the more directed is trending.
-    The clusters are learned from the whole history, so they describe it rather than forecast it.
-    """
-    log_volume = F.log(positive("volume"))
-    surge = log_volume - F.avg(log_volume).over(timeline().rowsBetween(-60, -1))
-    bars = with_clipped_return(daily_bars(prices, "volume")).withColumn("surge", surge)
-    days = bars.dropna(subset=["ret"]).groupBy("trade_date").agg(
-        F.count("*").alias("n_stocks"),
-        F.round(F.avg("ret"), 12).alias("market_ret"),
-        F.round(F.avg(clip(F.col("surge"), 2.0)), 12).alias("surge"),
-    )
-
-    # From here on there is one row per calendar day.
-    in_order = Window.orderBy("trade_date")
-    recent = in_order.rowsBetween(1 - span, 0)
-    size = F.sqrt(F.avg(F.col("market_ret") ** 2).over(recent))
-    measures = {
-        "volatility": size * math.sqrt(SESSIONS_PER_YEAR),
-        "trend": F.try_divide(F.avg("market_ret").over(recent), size),
-        "volume_surge": F.avg("surge").over(recent),
-    }
-    described = materialize(
-        days.withColumns({**measures, "day_no": F.row_number().over(in_order)})
-        .where(F.col("day_no") >= span)
-        .fillna(0.0, list(measures))
-        .withColumn("directedness", F.abs("trend"))
-    )
-    clustered = k_means(described, ["volatility", "directedness", "volume_surge"], 3)
-
-    directedness = dict(clustered.groupBy("cluster_no").avg("directedness").collect())
-    crisis = max(directedness) if len(directedness) > 1 else None
-    others = sorted((no for no in directedness if no != crisis), key=directedness.get)
-    cluster = F.col("cluster_no")
-    regime = F.when(cluster == crisis, "crisis").when(cluster.isin(others[1:]), "trending")
-    begins = ~F.lag("regime").over(in_order).eqNullSafe(F.col("regime"))
-    return (
-        clustered.withColumn("regime", regime.otherwise("calm"))
-        .withColumn("phase_start", F.when(begins, F.col("trade_date")))
-        .withColumn("phase_start", F.max("phase_start").over(in_order))
-        .select("trade_date", "regime", "phase_start", "n_stocks", "market_ret", *measures)
-    )

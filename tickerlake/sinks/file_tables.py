@@ -9,7 +9,6 @@ a later run knows what is done, so a stop loses only the tables that were being
 """
 
 import hashlib
-import uuid
 from collections.abc import Iterator
 from functools import partial
 
@@ -48,7 +47,9 @@ class FileTableWriter:
 
     def __init__(self, spark: SparkSession, lake: str):
         self.lake = qualify(spark, lake)
-        self.staging = f"{self.lake}/{CONTROL_FOLDER}/staging/{fresh_name('run')}"
+        run = fresh_name("run")
+        self.staging = f"{self.lake}/{CONTROL_FOLDER}/staging/{run}"
+        self.replaced = f"{self.lake}/{CONTROL_FOLDER}/replaced/{run}"
 
     def write_part(self, table: dict, part_no: int, rows: pa.Table) -> dict:
         """Inside a task: write one part of the table with the `TABLE_COLUMNS` in `table`."""
@@ -59,7 +60,7 @@ class FileTableWriter:
         with create_file(path) as stream:
             pq.write_table(rows, stream)
             if file_info(path).type == fs.FileType.Directory:
-                self._set_aside(path)
+                self._set_aside(table["target"])
         if is_whole:
             write_text(_receipt_path(self.lake, table["target"]), table["receipt"])
         return {"is_staged": not is_whole}
@@ -73,17 +74,17 @@ class FileTableWriter:
     def _assemble(self, tables: Iterator[dict]) -> Iterator[dict]:
         for table in tables:
             staged, location = (inside(root, table["target"]) for root in (self.staging, self.lake))
-            if len(_parts_at(staged)) == table["n_parts"] and exists(location):
-                self._set_aside(location)
+            if exists(location) and len(_parts_at(staged)) == table["n_parts"]:
+                self._set_aside(table["target"])
             # A retried task can find some or all of the parts moved already.
             if len(_parts_at(location)) < table["n_parts"]:
                 move(staged, location)
             write_text(_receipt_path(self.lake, table["target"]), table["receipt"])
             yield table
 
-    def _set_aside(self, location: str) -> None:
+    def _set_aside(self, target: str) -> None:
         """Keep an earlier table that a rename cannot replace, out of readers' way."""
-        move(location, f"{self.lake}/{CONTROL_FOLDER}/replaced/{uuid.uuid4().hex}")
+        move(inside(self.lake, target), inside(self.replaced, target))
 
 
 def has_receipts(spark: SparkSession, lake: str) -> bool:

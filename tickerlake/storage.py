@@ -129,4 +129,4 @@ def move(source: str, target: str) -> None:
         return
     for name, entry in list_folder(source, recursive=True):
         if entry.is_file:
-            system.move(entry.path, f"{inner_target}/{name}")
+            move(f"{source}/{name}", f"{target}/{name}")

@@ -7,9 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickerlake.workspace import qualify
+from tickerlake.workspace import qualify, task_count
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -53,7 +52,12 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._on_batch)
         )
-        with _default_setting(stream.sparkSession, _STATE_STORE_SETTING, _ROCKSDB):
+        state = {
+            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+            "spark.sql.shuffle.partitions": str(task_count(self.spark)),
+        }
+        with _default_settings(stream.sparkSession, state):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -72,13 +76,13 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Set what the session has left unset, only while a starting stream copies the settings."""
-    is_unset = spark.conf.get(key, None) is None
-    if is_unset:
-        spark.conf.set(key, value)
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     try:
+        for key in unset:
+            spark.conf.set(key, settings[key])
         yield
     finally:
-        if is_unset:
+        for key in unset:
             spark.conf.unset(key)

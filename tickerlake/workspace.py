@@ -6,6 +6,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# On one machine, tasks beyond this many or the number of cores only add their cost of starting.
+_LOCAL_TASKS = 16
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -24,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError(f"Set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tickerlake-"))
         folder = context.getCheckpointDir()
@@ -65,4 +71,5 @@ def materialize(df: DataFrame) -> DataFrame:
 def task_count(spark: SparkSession) -> int:
     """Into how many tasks to cut work whose size Spark cannot see from the rows describing it."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    wanted = min(shuffle_partitions, _LOCAL_TASKS) if _is_local(spark) else shuffle_partitions
+    return max(spark.sparkContext.defaultParallelism, wanted)
