@@ -105,7 +105,8 @@ def _spoil(chance: random.Random, row: dict) -> dict:
 def _prices(chance: random.Random) -> list[dict]:
     calendar = (FIRST_DAY + dt.timedelta(n) for n in range((LAST_DAY - FIRST_DAY).days + 1))
     days = [date for date in calendar if date.weekday() < 5 or chance.random() < 0.03]
-    market = [chance.gauss(0, 0.015) for _ in days]
+    fever = (day("2020-03-01") <= date <= day("2020-04-30") for date in days)
+    market = [chance.gauss(0, 0.04 if in_crisis else 0.015) for in_crisis in fever]
     rows = []
     # Each symbol with its pull to the market and its series. HOT holds over a third of all rows.
     walks = [("HOT", 1.0, ["EQ", "BE", "N1", "N2", "N3", "N4", "N5", "N6", "N7", ""])]

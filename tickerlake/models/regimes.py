@@ -14,7 +14,8 @@ from tickerlake.operators.rolling import with_rolling_moments
 # The regimes, and how common each is taken to be before the data is seen.
 REGIME_SHARES = {"calm": 0.6, "trending": 0.3, "crisis": 0.1}
 
-_CRISIS = list(REGIME_SHARES).index("crisis")
+# Where the search for each regime starts, in deviations of stress and of directedness.
+_FIRST_CENTRES = ((-0.5, -0.5), (-0.5, 1.5), (2.0, 0.0))
 _LEAST_VOLATILITY = 0.01
 _MAX_STEPS = 30
 
@@ -27,8 +28,8 @@ def market_regimes(prices: DataFrame, span: int = 20, switch_cost: float = 4.0)
     `volume_surge` (stocks' log volume against their own last quarter).
 
     The regimes are learned as a jump model (Nystrup, Lindström and Madsen, 2020): a clustering of
-    the days in which every change of regime costs `switch_cost`, so that phases last. It sees the
-    whole history, and so describes the past rather than forecasts it.
+    the days in which every change of regime costs `switch_cost`, so that phases last and a regime
+    that never occurs stays unused. It sees the whole history, so it is no forecast.
     """
     days = _market_days(prices)
     # From here on there is one row per calendar day, however many stocks there are.
@@ -81,24 +82,24 @@ def _market_days(prices: DataFrame) -> DataFrame:
 
 
 def _stress_and_direction(history: pd.DataFrame) -> np.ndarray:
-    """Each day as a point. Stress is mostly volatility, and in part heavy trading."""
+    """Each day as a point. Stress is mostly volatility, and in part heavy trading.
+
+    The trailing volatility notices a crisis late, so that of the surrounding week counts too.
+    """
 
     def standardised(values: pd.Series) -> pd.Series:
         return (values - values.mean()) / max(values.std(ddof=0), 1e-9)
 
-    log_volatility = np.log(history["volatility"] + _LEAST_VOLATILITY)
-    stress = standardised(log_volatility) + standardised(history["volume_surge"]) / 3
+    week = (history["market_ret"] ** 2).rolling(5, min_periods=1, center=True).mean()
+    volatilities = (history["volatility"], np.sqrt(week * SESSIONS_PER_YEAR))
+    unrest = sum(standardised(np.log(level + _LEAST_VOLATILITY)) for level in volatilities) / 2
+    stress = unrest + standardised(history["volume_surge"]) / 3
     return np.column_stack([standardised(stress), standardised(history["trend"].abs())])
 
 
 def _fit_jump_model(points: np.ndarray, switch_cost: float) -> np.ndarray:
-    """Alternately find the cheapest sequence of regimes, and move each regime to its days' mean.
-
-    Calm and trending share one level of stress, and a crisis may have any direction. Otherwise a
-    violent fall could be learned as a mere trend.
-    """
-    centres = np.array([[-0.5, -0.5], [-0.5, 1.5], [2.0, 0.0]])
-    stress, direction = points.T
+    """Alternately find the cheapest sequence of regimes, and move each regime to its days' mean."""
+    centres = np.array(_FIRST_CENTRES)
     rarity = -np.log(list(REGIME_SHARES.values()))
     regimes = None
     for _ in range(_MAX_STEPS):
@@ -106,12 +107,8 @@ def _fit_jump_model(points: np.ndarray, switch_cost: float) -> np.ndarray:
         before, regimes = regimes, _cheapest_path(costs, switch_cost)
         if np.array_equal(before, regimes):
             break
-        is_crisis = regimes == _CRISIS
         for regime in np.unique(regimes):
-            if regime == _CRISIS:
-                centres[regime, 0] = stress[is_crisis].mean()
-            else:
-                centres[regime] = stress[~is_crisis].mean(), direction[regimes == regime].mean()
+            centres[regime] = points[regimes == regime].mean(axis=0)
     return regimes
 
 

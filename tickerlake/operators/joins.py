@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from tickerlake.operators.skew import hot_groups
 from tickerlake.operators.versions import latest_companies
 
-# The most lookup rows of hot keys that are broadcast.
-_HOT_LOOKUP_ROWS = 100_000
+_FEW_ROWS = 100_000
+
+
+def broadcast_if_few(df: DataFrame) -> DataFrame:
+    """Count a narrow frame's rows, and mark it for broadcast if they are few."""
+    return F.broadcast(df) if df.count() <= _FEW_ROWS else df
 
 
 def join_lookup(
@@ -27,9 +31,7 @@ def join_lookup(
     is_hot = None if _is_broadcast_size(lookup) else hot_groups(facts, on)
     if is_hot is None:
         return facts.join(lookup, on, how)
-    partners = lookup.where(is_hot)
-    if partners.count() <= _HOT_LOOKUP_ROWS:
-        partners = F.broadcast(partners)
+    partners = broadcast_if_few(lookup.where(is_hot))
     others = facts.where(~is_hot).join(lookup, on, how)
     return others.unionByName(facts.where(is_hot).join(partners, on, how))
 

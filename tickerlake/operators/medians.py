@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlake.operators.joins import join_null_safe
+from tickerlake.operators.joins import broadcast_if_few, join_null_safe
 from tickerlake.workspace import materialize
 
 
@@ -26,7 +26,7 @@ def exact_medians(df: DataFrame, by: Sequence[str], value: str, accuracy: int =
     is_below = is_large & (F.col("value") < F.col("bounds")[0])
     is_above = is_large & (F.col("value") > F.col("bounds")[1])
     tallies = (
-        join_null_safe(values, brackets, by)
+        join_null_safe(values, broadcast_if_few(brackets), by)
         .where(~is_above)
         .groupBy(*by, "n", F.when(~is_below, F.col("value")).alias("value"))
         .agg(F.count("*").alias("copies"))

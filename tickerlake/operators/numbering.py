@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from tickerlake.operators.joins import join_null_safe
+from tickerlake.operators.joins import broadcast_if_few, join_null_safe
 from tickerlake.operators.skew import hot_groups
 from tickerlake.workspace import materialize, task_count
 
@@ -44,8 +44,9 @@ def _number_by_day(
     days = cut.where(is_hot).groupBy(piece).agg(F.count("*").alias("_rows"))
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_day"))
     shifts = materialize(days.select(*piece, (rows_so_far - F.col("_rows")).alias("_before")))
+    numbered = number_rows(cut, piece, order, name)
     return (
-        join_null_safe(number_rows(cut, piece, order, name), shifts, piece, "left")
+        join_null_safe(numbered, broadcast_if_few(shifts), piece, "left")
         .withColumn(name, F.col(name) + F.coalesce("_before", F.lit(0)))
         .drop("_day", "_before")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.aggregates import bit_of
 from tickerlake.operators.columns import add_year
-from tickerlake.operators.joins import join_null_safe, prices_with_industry
+from tickerlake.operators.joins import broadcast_if_few, join_null_safe, prices_with_industry
 from tickerlake.operators.numbering import number_rows
 from tickerlake.workspace import materialize
 
@@ -85,7 +85,8 @@ def stratified_sample(
     sizes = materialize(words.groupBy(stratum).agg(F.sum("n_ids").alias("stratum_rows")))
 
     quota = F.ceil(F.col("stratum_rows") / one_in)
-    lots = join_null_safe(rows, sizes, stratum).withColumn("lot", F.xxhash64("row_id", F.lit(seed)))
+    sized = join_null_safe(rows, broadcast_if_few(sizes), stratum)
+    lots = sized.withColumn("lot", F.xxhash64("row_id", F.lit(seed)))
     while True:
         reach = (quota + margin * F.sqrt(quota) + margin**2) / F.col("stratum_rows")
         near = materialize(lots.where(F.col("lot") / 2.0**64 + 0.5 <= reach).distinct())
