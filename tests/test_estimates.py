@@ -55,6 +55,22 @@ def test_correlations_do_not_depend_on_how_symbols_are_tiled(spark, data_dir):
     assert_matches_sql(groups, analytics.correlation_groups, data_dir)
 
 
+def test_peers_are_exact_among_many_stocks_of_different_ages(spark):
+    random = np.random.default_rng(7)
+    matrix = random.normal(0, 0.01, (130, 600))
+    matrix[np.arange(130)[:, None] < random.integers(0, 80, 600)] = np.nan
+    symbols = [f"S{n:03d}" for n in range(600)]
+    listed = pd.DataFrame({"meta_id": range(600), "symbol": symbols, "industry": "ONE"})
+    peers = correlations.correlated_peers(as_returns(spark, matrix), spark.createDataFrame(listed))
+    exact = pd.DataFrame(matrix, columns=symbols).corr(min_periods=60)
+    expected = [
+        (symbol, peer, value)
+        for symbol in symbols
+        for peer, value in exact[symbol].drop(symbol).dropna().nlargest(3).items()
+    ]
+    assert_same_rows(peers.select("symbol", "peer", "correlation"), expected)
+
+
 def assert_is_first_principal_direction(found: pd.DataFrame, matrix: np.ndarray):
     loadings = found.sort_values("symbol").loading.to_numpy()
     reached = np.sum((matrix @ loadings) ** 2)

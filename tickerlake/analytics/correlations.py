@@ -9,6 +9,7 @@ few matrix products, and a tile emits only a few rows per symbol.
 import math
 from collections.abc import Callable
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ MIN_COMMON_DAYS = 60
 BLOCK_SYMBOLS = 1024
 
 _SMALLEST_USEFUL_BLOCK = 64
+_STRIP_SYMBOLS = 128
 # Below this share of the sum of squares, a variance found by subtraction has lost too many digits.
 _CANCELLATION = 1e-4
 
@@ -120,20 +122,36 @@ def _score_tiles(
 def _tile_correlations(rows: pa.Table, min_days: int) -> tuple[np.ndarray, np.ndarray]:
     """Symmetric matrices of correlations and common days; -inf where this tile has no pair."""
     returns = ReturnRows(rows).dense(missing=np.nan)
-    blocks = rows["block"].to_numpy()
-    low, high = (np.flatnonzero(blocks == rows[n][0].as_py()) for n in ("low_block", "high_block"))
+    has_return, blocks = ~np.isnan(returns), rows["block"].to_numpy()
+    low, high = (
+        _strips(np.flatnonzero(blocks == rows[side][0].as_py()), has_return)
+        for side in ("low_block", "high_block")
+    )
     correlation = np.full((rows.num_rows, rows.num_rows), -np.inf)
     n_days = np.zeros(correlation.shape, np.int32)
-    pairs = np.ix_(low, high)
-    correlation[pairs], n_days[pairs] = _correlate(returns[low], returns[high], min_days)
+    for (left, left_days), (right, right_days) in product(low, high):
+        shared, pairs = np.flatnonzero(left_days & right_days), np.ix_(left, right)
+        if len(shared) >= min_days:
+            sides = returns[np.ix_(left, shared)], returns[np.ix_(right, shared)]
+            correlation[pairs], n_days[pairs] = _correlate(*sides, min_days)
     np.fill_diagonal(correlation, -np.inf)
     return np.maximum(correlation, correlation.T), np.maximum(n_days, n_days.T)
 
 
+def _strips(block: np.ndarray, has_return: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """A block's rows in strips of like age, each with the days on which any of them has a return.
+
+    Most histories are short, so most products then run over a small part of the calendar.
+    """
+    by_age = block[np.argsort(has_return[block].argmax(axis=1))]
+    strips = (by_age[at : at + _STRIP_SYMBOLS] for at in range(0, len(block), _STRIP_SYMBOLS))
+    return [(strip, has_return[strip].any(axis=0)) for strip in strips]
+
+
 def _correlate(left: np.ndarray, right: np.ndarray, min_days: int) -> tuple[np.ndarray, np.ndarray]:
     """Pearson correlation of each left row with each right row, on the days that both have."""
     has_x, has_y = 1.0 - np.isnan(left), (1.0 - np.isnan(right)).T
-    x, y = np.nan_to_num(left), np.nan_to_num(right).T
+    x, y = np.where(has_x, left, 0.0), np.where(has_y, right.T, 0.0)
     n = has_x @ has_y
     sum_x, sum_y = x @ has_y, has_x @ y
     squares_x, squares_y = (x * x) @ has_y, has_x @ (y * y)

@@ -1,6 +1,5 @@
 """A session with the settings that suit these jobs. The library works with any other too."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 SUGGESTED_SETTINGS = {
@@ -16,5 +15,4 @@ SUGGESTED_SETTINGS = {
 
 def session_builder(app_name: str = "tickerlake") -> SparkSession.Builder:
     """A builder with `SUGGESTED_SETTINGS`. The master and resources are left to the launcher."""
-    conf = SparkConf().setAll(list(SUGGESTED_SETTINGS.items()))
-    return SparkSession.builder.config(conf=conf).appName(app_name)
+    return SparkSession.builder.config(map=SUGGESTED_SETTINGS).appName(app_name)
