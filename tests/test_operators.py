@@ -91,14 +91,17 @@ def test_top_rows_are_cut_before_the_shuffle(spark, capsys):
     assert "Partial" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("accuracy", [20, 2000])
-def test_medians_are_exact(spark, accuracy):
+@pytest.mark.parametrize("accuracy, small_group_rows", [(20, 2), (2000, 1_000_000)])
+def test_medians_are_exact(spark, configure, accuracy, small_group_rows):
+    configure({SMALL_GROUP_SETTING: small_group_rows})
     chance = random.Random(2)
     groups = {
         "even": [chance.gauss(0, 1) for _ in range(6000)],
         None: [chance.expovariate(1) for _ in range(4001)],
         "tied": [chance.choice([0.0, 0.0, -1.0, 1.0]) for _ in range(3000)],
         "halves": [1.0, 5.0] * 1500,
+        "far apart": [sign * (1e9 + chance.random()) for sign in [-1, 1] * 500],
+        "all scales": [10 ** chance.uniform(-20, 20) for _ in range(1000)],
         "one": [7.0],
         "two": [1.0, 2.0],
     }

@@ -70,6 +70,17 @@ def test_merges_add_replace_and_remove_rows(spark, tmp_path, merges_per_snapshot
     assert_same_rows(at_start, [("a", 1), ("b", 1), (None, 1), ("kept", 1)])
 
 
+def test_a_changing_table_can_be_published_to_the_catalog_again_and_again(spark, tmp_path):
+    table, name = KeyedTable(spark, str(tmp_path), ["id"]), fresh_name("keyed")
+    table.start(spark.range(2))
+    table.publish(name)
+    table.merge(spark.range(1, 4))
+    assert spark.table(name).count() == 2
+    table.publish(name)
+    table.merge(spark.range(5))
+    assert (spark.table(name).count(), table.read().count()) == (4, 5)
+
+
 def test_a_merge_that_fails_midway_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.start(spark.range(8).withColumn("value", F.lit(0)))

@@ -106,6 +106,21 @@ def test_a_late_day_withdraws_the_alert_that_it_explains(spark, tmp_path):
     assert deliver({4: 104.0}) == []
 
 
+def test_a_running_stream_takes_up_deliveries_and_changes_no_setting(spark, tmp_path, odd_dir):
+    feed, inbox, settings = read_feed(spark, odd_dir), str(tmp_path / "inbox"), spark.conf.getAll
+    feed.where("message_id < 100").write.parquet(inbox)
+    job = ArrivalMonitor(spark, str(tmp_path))
+    running = job.start(watch_feed(spark, inbox), every="1 second")
+    try:
+        running.processAllAvailable()
+        feed.where("message_id >= 100").write.mode("append").parquet(inbox)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_matches_sql(job.read(), queries.stream_late_arrivals, odd_dir)
+    assert spark.conf.getAll == settings
+
+
 def test_files_are_loaded_once_and_malformed_records_are_kept_aside(spark, tmp_path):
     job = PriceFileLoader(spark, str(tmp_path / "job"))
     inbox = write_files(tmp_path / "in", {"set/a.csv": "Volume\n1\n1\n2,3\n"})

@@ -2,40 +2,79 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.operators.joins import broadcast_if_few, join_null_safe
+from tickerlake.operators.skew import small_group_rows
 from tickerlake.workspace import materialize
 
+_BINS = 1024
+
 
 def exact_medians(df: DataFrame, by: Sequence[str], value: str, accuracy: int = 2000) -> DataFrame:
     """Each group's `median` of the non-null values: the mean of the two middle ones if even.
 
     Spark's own `median` keeps a whole group in one task's memory. Here a sketch, whose rank error
     is at most 1/`accuracy`, first brackets the middle with a wide margin. Values below the bracket
-    are only counted, and the few inside it are ranked. `df` is read twice.
+    are only counted. Histograms of those inside narrow it until one task can rank what is left.
+    `df` is read twice.
     """
-    values = df.select(*by, F.col(value).alias("value")).dropna(subset=["value"])
+    values = df.where(F.col(value).isNotNull()).select(*by, F.col(value).alias("value"))
     margin = min(0.5, 4 / accuracy)
-    bounds = F.percentile_approx("value", [0.5 - margin, 0.5 + margin], accuracy)
-    brackets = materialize(values.groupBy(*by).agg(bounds.alias("bounds"), F.count("*").alias("n")))
-
+    sketched = F.percentile_approx("value", [0.5 - margin, 0.5 + margin], accuracy)
     # In a small group the margin is less than a row, so all its values stay inside.
-    is_large = F.col("n") > accuracy
-    is_below = is_large & (F.col("value") < F.col("bounds")[0])
-    is_above = is_large & (F.col("value") > F.col("bounds")[1])
-    tallies = (
-        join_null_safe(values, broadcast_if_few(brackets), by)
-        .where(~is_above)
-        .groupBy(*by, "n", F.when(~is_below, F.col("value")).alias("value"))
-        .agg(F.count("*").alias("copies"))
+    is_large = F.count("*") > accuracy
+    brackets = values.groupBy(*by).agg(
+        F.count("*").alias("n"),
+        F.when(is_large, sketched[0]).otherwise(F.min("value")).alias("low"),
+        F.when(is_large, sketched[1]).otherwise(F.max("value")).alias("high"),
+    )
+    tallies = _tally(values.withColumn("copies", F.lit(1)), brackets, by)
+
+    is_crowded = F.col("n_values") > max(2, small_group_rows(df.sparkSession))
+    while not _spans(tallies, by).where(is_crowded).isEmpty():
+        spanned = join_null_safe(tallies, broadcast_if_few(_spans(tallies, by)), by)
+        # The largest value has a bin of its own even if it is infinite, so each pass drops some.
+        bucket = F.width_bucket("value", "smallest", "largest", _BINS)
+        bin_no = F.when(F.col("value") == F.col("largest"), _BINS + 1).otherwise(bucket)
+        tallies = _tally(tallies.drop("n"), _middle_brackets(spanned, by, bin_no), by)
+
+    middles = _middle_brackets(tallies, by, F.col("value"))
+    return middles.select(*by, ((F.col("low") + F.col("high")) / 2).alias("median"))
+
+
+def _tally(values: DataFrame, brackets: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The `copies` of each value in its group's bracket, and under null those of all below it."""
+    value = F.col("value")
+    return materialize(
+        join_null_safe(values, broadcast_if_few(materialize(brackets)), by)
+        .where(value.isNull() | (value <= F.col("high")))
+        .groupBy(*by, "n", F.when(value >= F.col("low"), value).alias("value"))
+        .agg(F.sum("copies").alias("copies"))
+    )
+
+
+def _spans(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
+    return tallies.groupBy(*by).agg(
+        F.count("value").alias("n_values"),
+        F.min("value").alias("smallest"),
+        F.max("value").alias("largest"),
+    )
+
+
+def _middle_brackets(tallies: DataFrame, by: Sequence[str], bin_no: Column) -> DataFrame:
+    """Each group's `low` and `high` around its middle, as tightly as the bins can tell."""
+    bins = tallies.groupBy(*by, "n", F.col("value").isNull(), bin_no).agg(
+        F.sum("copies").alias("copies"), F.min("value").alias("first"), F.max("value").alias("last")
     )
-    ranked = tallies.withColumn(
-        "last_rank", F.sum("copies").over(Window.partitionBy(*by).orderBy("value"))
+    ranked = bins.withColumn("rank", F.sum("copies").over(Window.partitionBy(*by).orderBy("first")))
+    rank, middle, first, last = F.col("rank"), F.col("n") / 2, F.col("first"), F.col("last")
+    # A middle that falls between two bins lies between the one's last value and the other's first.
+    low = F.min_by(F.when(rank == middle, last).otherwise(first), F.when(rank >= middle, rank))
+    begins_at_middle = rank - F.col("copies") == middle
+    high = F.min_by(F.when(begins_at_middle, first).otherwise(last), F.when(rank > middle, rank))
+    missed = F.raise_error("The sketch missed a group's middle")
+    return ranked.groupBy(*by, "n").agg(
+        F.coalesce(low, missed).alias("low"), F.coalesce(high, missed).alias("high")
     )
-    rank, middle = F.col("last_rank"), F.col("n") / 2
-    lower = F.min_by("value", F.when(rank >= middle, rank))
-    upper = F.min_by("value", F.when(rank > middle, rank))
-    median = F.coalesce((lower + upper) / 2, F.raise_error("The sketch missed a group's middle"))
-    return ranked.groupBy(*by).agg(median.alias("median"))

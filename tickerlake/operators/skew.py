@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.workspace import task_count
@@ -12,6 +12,11 @@ SMALL_GROUP_SETTING = "spark.tickerlake.smallGroupRows"
 _SMALL_GROUP_ROWS = 65_536
 
 
+def small_group_rows(spark: SparkSession) -> int:
+    """The session's value of `SMALL_GROUP_SETTING`."""
+    return int(spark.conf.get(SMALL_GROUP_SETTING, str(_SMALL_GROUP_ROWS)))
+
+
 def hot_groups(df: DataFrame, by: Sequence[str]) -> Column | None:
     """A test for the rows of the groups above a task's share of `df`; None if there is none.
 
@@ -19,7 +24,7 @@ def hot_groups(df: DataFrame, by: Sequence[str]) -> Column | None:
     over the `by` columns. There are fewer of them than tasks, so their keys can be collected.
     """
     spark = df.sparkSession
-    small = int(spark.conf.get(SMALL_GROUP_SETTING, str(_SMALL_GROUP_ROWS)))
+    small = small_group_rows(spark)
     if not by:
         return F.lit(True) if df.count() > small else None
     tasks = task_count(spark)

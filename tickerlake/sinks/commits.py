@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from tickerlake.operators.joins import join_null_safe
 from tickerlake.operators.versions import newest_values
+from tickerlake.sinks.catalog import register_external_table
 from tickerlake.storage import exists, list_folder, read_text, write_text
 from tickerlake.workspace import fresh_name, qualify
 
@@ -54,10 +55,15 @@ class CommitLog:
         entries = self.entries() if entries is None else entries
         if not entries:
             raise FileNotFoundError(f"Nothing has been written to {self.root} yet")
-        changes = [json.loads(read_text(self._entry_path(entry))) for entry in entries]
-        paths = [f"{self.root}/{change['folder']}/{frame}" for change in changes]
-        schema = StructType.fromJson(changes[-1]["schemas"][frame])
-        return self.spark.read.schema(schema).parquet(*paths)
+        schema = StructType.fromJson(self._entry(entries[-1])["schemas"][frame])
+        return self.spark.read.schema(schema).parquet(*(self.folder(e, frame) for e in entries))
+
+    def folder(self, entry: str, frame: str) -> str:
+        """Where one frame of a finished change lies."""
+        return f"{self.root}/{self._entry(entry)['folder']}/{frame}"
+
+    def _entry(self, entry: str) -> dict:
+        return json.loads(read_text(self._entry_path(entry)))
 
     def _entry_path(self, entry: str) -> str:
         return f"{self.root}/log/{entry}.json"
@@ -131,6 +137,15 @@ class KeyedTable:
         untouched = join_null_safe(snapshot, changes.select(self.key), self.key, "left_anti")
         return untouched.unionByName(standing)
 
+    def publish(self, name: str) -> None:
+        """Point the catalog table `name` at a snapshot of the current rows, for plain SQL users."""
+        snapshots, merges = self._live_entries()
+        if merges:
+            number = self.log.next_number() - 1
+            snapshots = [self.log.commit(number, _SNAPSHOT, rows=self._sorted(self.read()))]
+        folder = self.log.folder(snapshots[0], "rows")
+        register_external_table(self.log.spark, name, folder, if_exists="replace")
+
     def _live_entries(self) -> tuple[list[str], list[str]]:
         """The last snapshot, if any, and the merges after it."""
         entries = self.log.entries()

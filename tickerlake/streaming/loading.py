@@ -10,6 +10,7 @@ from tickerlake.sinks.commits import CommitLog
 from tickerlake.sources.csv_blocks import file_blocks
 from tickerlake.sources.csv_records import field_texts, is_well_formed, typed_fields
 from tickerlake.streaming.job import StreamJob
+from tickerlake.streaming.redeliveries import first_deliveries
 
 
 class PriceFileLoader(StreamJob):
@@ -69,7 +70,7 @@ class PriceEnricher(StreamJob):
         self.log = CommitLog(spark, f"{self.root}/enriched")
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["message_id"])
+        return first_deliveries(stream)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         rows = history_rows(batch, self.companies, ["message_id", "meta_id"])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickerlake.operators.versions import has_price_key
 from tickerlake.sinks.commits import KeyedTable
 from tickerlake.streaming.job import StreamJob
+from tickerlake.streaming.redeliveries import first_deliveries
 
 # A day's prices are due by the day after.
 ON_TIME_DAYS = 1
@@ -20,7 +21,7 @@ class ArrivalMonitor(StreamJob):
 
     def changes(self, stream: DataFrame) -> DataFrame:
         rows = stream.select("received_at", F.lit(False).alias("is_message"))
-        messages = stream.dropDuplicates(["message_id"]).select(
+        messages = first_deliveries(stream).select(
             "received_at",
             F.lit(True).alias("is_message"),
             (~has_price_key()).alias("is_keyless"),

@@ -18,6 +18,7 @@ from tickerlake.reports.yearly import YEAR_FIGURES, stock_years
 from tickerlake.schemas import NUMBER_COLUMNS, PRICE_COLUMNS, PRICE_KEY
 from tickerlake.sinks.commits import KeyedTable
 from tickerlake.streaming.job import StreamJob
+from tickerlake.streaming.redeliveries import first_deliveries
 
 
 def _newest_message() -> list[Column]:
@@ -46,7 +47,7 @@ class PriceUpserter(StandingJob):
         # A message without a full key is a group of its own, and so passes through whole.
         keyless_id = F.when(~has_price_key(), F.col("message_id")).alias("keyless_id")
         return (
-            stream.dropDuplicates(["message_id"])
+            first_deliveries(stream)
             .groupBy(*PRICE_KEY, keyless_id)
             .agg(*_newest_message(), F.count("*").alias("n_versions"))
             .select(*PRICE_COLUMNS, "message_id", "n_versions")
