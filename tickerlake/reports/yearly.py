@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.aggregates import distinct_days_of_year, first_known, last_known
@@ -14,11 +14,10 @@ from tickerlake.operators.versions import latest_companies
 from tickerlake.workspace import materialize
 
 YEAR_FIGURES = ("n_days", "first_open", "last_close", "highest", "lowest", "total_volume", "ret")
-_INDICATORS = ("close", "vwap", "volume")
 
 
-def stock_years(prices: DataFrame, tiebreak: str = "row_id") -> DataFrame:
-    """Per symbol and `trade_year`, over all series: the `YEAR_FIGURES` and mean indicators.
+def stock_years(prices: DataFrame, tiebreak: str = "row_id", **more: Column) -> DataFrame:
+    """Per symbol and `trade_year`, over all series: the `YEAR_FIGURES` and any `more` aggregates.
 
     Prices that are not positive count as unknown. Within a day, rows are ordered by `tiebreak`.
     Spark computes only the figures that the caller goes on to use.
@@ -31,9 +30,7 @@ def stock_years(prices: DataFrame, tiebreak: str = "row_id") -> DataFrame:
         F.max(positive("high_price")).alias("highest"),
         F.min(positive("low_price")).alias("lowest"),
         F.sum("volume").alias("total_volume"),
-        F.avg(positive("close_price")).alias("avg_close"),
-        F.avg(positive("vwap")).alias("avg_vwap"),
-        F.avg("volume").alias("avg_volume"),
+        *(aggregate.alias(name) for name, aggregate in more.items()),
     )
     return years.withColumn("ret", F.col("last_close") / F.col("first_open") - 1)
 
@@ -50,13 +47,14 @@ def yearly_progress(prices: DataFrame, companies: DataFrame) -> DataFrame:
     """Each stock's year in the history, with the change of its means since the year before."""
     in_order = Window.partitionBy("symbol").orderBy("trade_year")
     follows = F.lag("trade_year").over(in_order) == F.col("trade_year") - 1
-    means = [f"avg_{name}" for name in _INDICATORS]
+    indicators = {"close": positive("close_price"), "vwap": positive("vwap"), "volume": "volume"}
+    means = {f"avg_{name}": F.avg(value) for name, value in indicators.items()}
     changes = {
         f"change_{name}": F.when(follows, F.col(mean) - F.lag(mean).over(in_order))
-        for name, mean in zip(_INDICATORS, means)
+        for name, mean in zip(indicators, means)
     }
     return (
-        stock_years(prices)
+        stock_years(prices, **means)
         .withColumns(changes)
         .join(listings(companies), "symbol")
         .withColumn("total_volume", F.col("total_volume") * F.col("copies"))

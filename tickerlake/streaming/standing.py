@@ -6,7 +6,7 @@ which no running aggregate can undo. So the tables derived from the standing row
 groups that a batch touched, and only those.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.values import positive
@@ -21,19 +21,17 @@ from tickerlake.streaming.job import StreamJob
 from tickerlake.streaming.redeliveries import first_deliveries
 
 
-def _newest_message() -> list[Column]:
-    return [*newest_values(NUMBER_COLUMNS, "message_id"), F.max("message_id").alias("message_id")]
-
-
 class StandingJob(StreamJob):
-    """A job that keeps the table `standing`, with the newest message of each key."""
+    """A job that keeps the table `standing`, with the `numbers` of each key's newest message."""
+
+    numbers = NUMBER_COLUMNS
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.standing = KeyedTable(spark, f"{self.root}/standing", PRICE_KEY, ["trade_date"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return standing_prices(stream, "message_id")
+        return standing_prices(stream, "message_id").select(*PRICE_KEY, "message_id", *self.numbers)
 
 
 class PriceUpserter(StandingJob):
@@ -49,7 +47,11 @@ class PriceUpserter(StandingJob):
         return (
             first_deliveries(stream)
             .groupBy(*PRICE_KEY, keyless_id)
-            .agg(*_newest_message(), F.count("*").alias("n_versions"))
+            .agg(
+                *newest_values(self.numbers, "message_id"),
+                F.max("message_id").alias("message_id"),
+                F.count("*").alias("n_versions"),
+            )
             .select(*PRICE_COLUMNS, "message_id", "n_versions")
         )
 
@@ -64,14 +66,16 @@ class PriceUpserter(StandingJob):
 class YearlyProgress(StandingJob):
     """Keeps each stock-year's figures current, on top of the stored history."""
 
+    numbers = ("open_price", "high_price", "low_price", "close_price", "volume")
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.years = KeyedTable(spark, f"{self.root}/years", ["symbol", "trade_year"])
 
     def start_from(self, prices: DataFrame) -> None:
         """Publish the figures of the loaded prices, unless that is done. Call before streaming."""
-        stored = standing_prices(prices).drop("row_id")
-        self.standing.start(stored.withColumn("message_id", F.lit(None).cast("bigint")))
+        no_message = F.lit(None).cast("bigint").alias("message_id")
+        self.standing.start(standing_prices(prices).select(*PRICE_KEY, no_message, *self.numbers))
         self.years.start(self._figures(self.standing.read()))
 
     def apply(self, batch: DataFrame, number: int) -> None:
@@ -91,6 +95,8 @@ class YearlyProgress(StandingJob):
 class IndustryTotals(StandingJob):
     """Keeps each trading day's turnover and rising and falling quotes per industry."""
 
+    numbers = ("prev_close", "close_price", "volume", "turnover")
+
     def __init__(self, spark: SparkSession, root: str, companies: DataFrame):
         super().__init__(spark, root)
         self.companies = companies
@@ -126,6 +132,8 @@ class PriceJumpAlerts(StandingJob):
     The move is measured from the series' previous close, if that is at most `max_gap_days` old.
     """
 
+    numbers = ("close_price",)
+
     def __init__(
         self, spark: SparkSession, root: str, threshold: float = 0.05, max_gap_days: int = 7
     ):
@@ -135,8 +143,7 @@ class PriceJumpAlerts(StandingJob):
         self.alerts = KeyedTable(spark, f"{self.root}/alerts", PRICE_KEY)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        closes = super().changes(stream.where(F.col("close_price") > 0))
-        return closes.select(*PRICE_KEY, "message_id", "close_price")
+        return super().changes(stream.where(F.col("close_price") > 0))
 
     def apply(self, batch: DataFrame, number: int) -> None:
         key, reach = list(PRICE_KEY), self.max_gap_days
