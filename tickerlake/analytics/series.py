@@ -120,6 +120,7 @@ def currency_returns(bars: DataFrame, fx_rates: DataFrame) -> DataFrame:
     spans = quotes.groupBy("currency").agg(
         F.min("rate_date").alias("first_quote"), F.max("rate_date").alias("last_quote")
     )
+    # The currencies do not grow with the market, so every task can have the whole list.
     currencies = spans.agg(F.collect_list(F.struct(*spans.columns))).scalar()
 
     def is_quoted(bar: Column) -> Column:

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.values import is_missing, read_value
+from tickerlake.operators.joins import join_lookup
+from tickerlake.operators.numbering import number_rows
 from tickerlake.operators.versions import has_price_key
 from tickerlake.schemas import NUMBER_COLUMNS, PRICE_COLUMNS, PRICE_FIELDS, PRICE_KEY, STOCK_TOPIC
 from tickerlake.sources.archives import member_blocks
@@ -17,6 +19,7 @@ from tickerlake.sources.csv_records import (
     is_well_formed,
     read_csv_fields,
 )
+from tickerlake.workspace import materialize
 
 _EXPECTED_KINDS = {"date": "date", "string": "text", "bigint": "integer", "double": "float"}
 
@@ -123,14 +126,7 @@ def archive_changes(members: DataFrame) -> DataFrame:
     read once: its rows go to the comparisons with both of its neighbours in a single shuffle.
     """
     intact = members.where((F.col("status") != "damaged") & (F.col("topic") == STOCK_TOPIC))
-    in_order = Window.partitionBy("dataset").orderBy("archive_id")
-    downloads = intact.select("dataset", "archive_id").distinct()
-    neighbours = downloads.select(
-        "archive_id",
-        F.lag("archive_id").over(in_order).alias("previous_id"),
-        F.lead("archive_id").over(in_order).alias("next_id"),
-    ).dropna(how="all", subset=["previous_id", "next_id"])
-    compared = intact.where(is_price_csv("member")).join(neighbours, "archive_id")
+    compared = join_lookup(intact.where(is_price_csv("member")), _neighbours(intact), "archive_id")
     blocks = member_blocks(compared, ["dataset", "member", "previous_id", "archive_id", "next_id"])
 
     def side(earlier: str, later: str) -> Column:
@@ -167,6 +163,18 @@ def archive_changes(members: DataFrame) -> DataFrame:
     )
 
 
+def _neighbours(members: DataFrame) -> DataFrame:
+    """Each download that is not its dataset's only one, with the `previous_id` and `next_id`."""
+    downloads = members.select("dataset", "archive_id").distinct()
+    numbered = linked = number_rows(downloads, ["dataset"], ["archive_id"])
+    for name, step in (("previous_id", 1), ("next_id", -1)):
+        shifted = numbered.select(
+            "dataset", (F.col("row_no") + step).alias("row_no"), F.col("archive_id").alias(name)
+        )
+        linked = linked.join(shifted, ["dataset", "row_no"], "left")
+    return materialize(linked.select("archive_id", "previous_id", "next_id").dropna(thresh=2))
+
+
 def dataset_freshness(members: DataFrame) -> DataFrame:
     """Per dataset of `check_archives`: whether its newest download brought anything new.
 
