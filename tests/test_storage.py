@@ -6,7 +6,7 @@ import pytest
 from pyarrow import fs
 
 from tests.support.folders import file_stamps, write_files
-from tickerlake import storage
+from tickerlake import storage, stores
 
 
 @pytest.mark.parametrize("path", ["/a b/c:d%20", "file:/a b/c:d%20", "file:///a b/c:d%20"])
@@ -31,3 +31,12 @@ def test_a_store_that_cannot_rename_folders_moves_their_files(tmp_path, monkeypa
     write_files(tmp_path / "made-up", {"staged/1": "a", "staged/deep/2": "b"})
     storage.move("s3a://made-up/staged", "s3a://made-up/set/table")
     assert set(file_stamps(tmp_path / "made-up")) == {"set/table/1", "set/table/deep/2"}
+
+
+def test_a_bucket_is_opened_with_the_keys_that_the_session_has_for_it(monkeypatch):
+    # These keys are made up for the test.
+    settings = {"fs.s3a.access.key": "common", "fs.s3a.bucket.b.access.key": "own"}
+    settings["fs.s3a.secret.key"] = "secret"
+    monkeypatch.setattr(stores.fs, "S3FileSystem", dict)
+    opened = stores.connect("s3", "b", settings)
+    assert opened == ({"access_key": "own", "secret_key": "secret"}, "b")

@@ -3,6 +3,7 @@
 import hashlib
 import re
 import string
+from urllib import parse
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +14,17 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal_path(path: str) -> str:
+    """A path escaped so that Spark, which reads paths as glob patterns, takes it as it is."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def scanned_path(path: str) -> str:
+    """A qualified path in the percent-encoded form of a scan's `_metadata.file_path`."""
+    illegal = r'[\x00-\x20"#%<>?\[\\\]^`{|}\x7f-\x9f]|\s'
+    return re.sub(illegal, lambda found: parse.quote(found[0]), path)
+
+
 def without_suffix(name: Column, suffix: str) -> Column:
     """The name without one final `suffix`."""
     return F.regexp_replace(name, re.escape(suffix) + r"\z", "")

@@ -1,8 +1,7 @@
 """Running a small piece of file work for every row of a manifest, on the executors.
 
 A manifest is a DataFrame with one row per file, holding at least its `path` and `size_bytes`.
-It grows with the lake, so it is joined, filtered and spread like any other table and is never
-collected.
+It grows with the lake, so it is joined, filtered and spread like any other table.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -15,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickerlake.storage import open_native
-from tickerlake.workspace import task_count
+from tickerlake.workspace import adopt_store_settings, task_count
 
 Result = TypeVar("Result")
 
@@ -66,9 +65,21 @@ def map_files(
         if results:
             yield pa.RecordBatch.from_pylist(results, arrow_schema)
 
+    adopt_store_settings(manifest.sparkSession)
     return manifest.mapInArrow(run, schema)
 
 
+def for_each_file(manifest: DataFrame, action: Callable[[dict], None]) -> None:
+    """Run `action` on every row of a manifest now. A retried task repeats it."""
+
+    def work(rows: Iterator[dict]) -> Iterable[dict]:
+        for row in rows:
+            action(row)
+        return ()
+
+    map_files(manifest, work, [], "done boolean").collect()
+
+
 def map_file_columns(
     manifest: DataFrame,
     work: Callable[[Iterator[dict]], Iterable[tuple[dict, dict]]],
@@ -100,6 +111,7 @@ def map_file_columns(
         if pending:
             yield pa.concat_batches(pending)
 
+    adopt_store_settings(manifest.sparkSession)
     return manifest.mapInArrow(run, schema)
 
 

@@ -1,34 +1,57 @@
 """File access that works the same inside and outside tasks, on any store that Arrow can reach.
 
-Paths are written as Spark writes them: an optional scheme, and no percent-encoding.
+Paths are written as Spark writes them: an optional scheme, and no percent-encoding. Stores are
+reached with the session's settings, which travel to the tasks together with these functions.
 """
 
 import io
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
 
+from tickerlake.stores import connect, follow_mounts
+
 _URI = re.compile(r"(?P<scheme>[A-Za-z][\w+.-]*):(?://(?P<host>[^/]*))?(?P<inner>/.*)?", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _RENAMING_STORES = ("local", "hdfs")
-_connections: dict[str, tuple[fs.FileSystem, str]] = {}
+
+
+class _Connections(dict):
+    def __reduce__(self):
+        """A task starts without connections, and opens its own."""
+        return dict, ()
+
+
+_connections: dict[str, tuple[fs.FileSystem, str]] = _Connections()
+_settings: dict[str, str] = {}
+
+
+def use_settings(settings: Mapping[str, str]) -> None:
+    """Reach stores with these Hadoop settings, here and in all tasks that are defined later."""
+    if settings != _settings:
+        _settings.update(settings)
+        for key in _settings.keys() - settings.keys():
+            del _settings[key]
+        _connections.clear()
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
     """The file system that holds `path`, and the path's form within it."""
+    path = follow_mounts(path, _settings)
     uri = _URI.fullmatch(path)
     if uri is None:
         return fs.LocalFileSystem(), path
     if uri["scheme"] == "file":
         return fs.LocalFileSystem(), uri["inner"]
-    store = f"{_ARROW_SCHEMES.get(uri['scheme'], uri['scheme'])}://{uri['host'] or ''}/"
+    scheme, host = _ARROW_SCHEMES.get(uri["scheme"], uri["scheme"]), uri["host"] or ""
+    store = f"{scheme}://{host}/"
     if store not in _connections:
-        _connections[store] = fs.FileSystem.from_uri(store)
+        _connections[store] = connect(scheme, host, _settings)
     system, base = _connections[store]
     return system, base.rstrip("/") + (uri["inner"] or "")
 
@@ -65,6 +88,15 @@ def list_folder(path: str, recursive: bool = False) -> Iterator[tuple[str, fs.Fi
         yield entry.path[len(inner) :].lstrip("/"), entry
 
 
+def parquet_parts(location: str) -> list[tuple[str, int]]:
+    """The path and size of each file of a Parquet table, which is one file or a folder."""
+    info = file_info(location)
+    if info.is_file:
+        return [(location, info.size)]
+    entries = list_folder(location)
+    return [(f"{location}/{name}", e.size) for name, e in entries if name.endswith(".parquet")]
+
+
 def open_native(path: str) -> pa.NativeFile:
     """A seekable handle for Arrow's own readers."""
     system, inner = locate(path)

@@ -2,8 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tickerlake.functions.names import literal_path
+from tickerlake.storage import use_settings
+from tickerlake.stores import STORE_SETTINGS
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # On one machine, tasks beyond this many or the number of cores only add their cost of starting.
@@ -14,9 +21,17 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def adopt_store_settings(spark: SparkSession):
+    """Let `storage` reach stores as the session does. Returns the session's Hadoop settings."""
+    hadoop = spark._jsparkSession.sessionState().newHadoopConf()
+    found = hadoop.getValByRegex(STORE_SETTINGS)
+    use_settings({key: found[key] for key in found.keySet().toArray()})
+    return hadoop
+
+
 def _hadoop_path(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(adopt_store_settings(spark)), location
 
 
 def qualify(spark: SparkSession, path: str) -> str:
@@ -56,6 +71,17 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new `scratch_folder`, which is removed again as soon as the block ends."""
+    folder = scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        system, location = _hadoop_path(spark, folder)
+        system.delete(location, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into shared storage and read it from there.
 
@@ -68,6 +94,27 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def scan_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
+    """Scan any number of files or folders, whose paths are not patterns, under a known schema."""
+    # Left alone, Spark starts a task for every single path that it has to look up.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))}
+    with default_settings(spark, listing):
+        return spark.read.schema(schema).parquet(*map(literal_path, paths))
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Set what the session has left unset, only for the length of the block."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def task_count(spark: SparkSession) -> int:
     """Into how many tasks to cut work whose size Spark cannot see from the rows describing it."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
