@@ -4,7 +4,9 @@ import csv
 import datetime as dt
 import io
 import random
+import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,11 +17,13 @@ from tests.support.odd_market import parquet_bytes, price_columns, stock_csvs, z
 from tickerlake.operators.file_tasks import unless_damaged
 from tickerlake.quality.files import csv_rejects
 from tickerlake.schemas import PRICE_FIELDS
+from tickerlake.sources import parquet_union
 from tickerlake.sources.archives import check_archives, list_archives, member_blocks
 from tickerlake.sources.csv_blocks import file_blocks
 from tickerlake.sources.csv_records import field_texts, raw_records
 from tickerlake.sources.listing import list_files
-from tickerlake.sources.parquet_files import inspect_parquet, union_files
+from tickerlake.sources.parquet_files import inspect_parquet
+from tickerlake.sources.parquet_union import union_files
 from tickerlake.sources.readers import read_csv, read_parquet, read_parquet_as, read_zipped_csv
 
 
@@ -94,17 +98,49 @@ def test_one_bad_member_damages_an_archive_that_many_tasks_check(spark, tmp_path
     assert_same_rows(counts, [("a", "current", 20, 20), ("b", "damaged", 1, 0)])
 
 
-def test_a_parquet_file_that_many_tasks_read_keeps_all_rows_and_positions(spark, tmp_path):
+@pytest.mark.parametrize("name", ["a.parquet", "_a.parquet"])
+def test_a_file_that_many_tasks_read_keeps_all_rows_and_positions(spark, tmp_path, configure, name):
     sound = parquet_bytes({"volume": list(range(1000))}, row_group_size=30)
     rotten = sound[:4000] + bytes(600) + sound[4600:]
-    files = list_files(spark, write_files(tmp_path, {"a.parquet": sound, "b.parquet": rotten}))
+    files = list_files(spark, write_files(tmp_path, {name: sound, "b.parquet": rotten}))
     inspected = inspect_parquet(files, split_bytes=1000)
     counts = inspected.select("file_path", "n_rows")
-    assert_same_rows(counts, [("a.parquet", 1000), ("b.parquet", None)])
+    assert_same_rows(counts, [(name, 1000), ("b.parquet", None)])
+    configure({"spark.sql.files.maxPartitionBytes": 1000})
     rows = union_files(inspected.where("error IS NULL"), split_bytes=1000)
     assert_same_rows(rows.select("position", "volume"), [(n, n) for n in range(1000)])
 
 
+def test_ordinary_files_get_one_pruned_native_scan_per_layout(spark, tmp_path, capsys):
+    names = ["a.parquet", "sub/k=v/é 100%+&#?[1]{x}\u00a0😀.parquet", "_in/b.parquet"]
+    files = dict.fromkeys(names, parquet_bytes(price_columns(Trades=[None] * 3)))
+    files["few.parquet"] = parquet_bytes({"prev_close": [1.5], "SYMBOL": ["AAA"], "x": [[1]]})
+    files["text.parquet"] = parquet_bytes(price_columns(Date=["2020-01-02"] * 3))
+    inspected = inspect_parquet(list_files(spark, write_files(tmp_path, files)))
+    rows = union_files(inspected, ["file_path"]).where("symbol = 'AAA'").select("file_path")
+    rows.explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.count("ReadSchema: struct<Symbol:string") == 2
+    assert not re.search("Arrow|Python|hashpartitioning", plan)
+    expected = [(name, 1 if name == "few.parquet" else 3) for name in files]
+    assert_same_rows(rows.groupBy("file_path").count(), expected)
+
+
+@pytest.mark.parametrize("rare_share, files_per_batch", [(0, 1000), (0, 2), (2, 2)])
+def test_scans_and_arrow_read_the_same(spark, tmp_path, monkeypatch, rare_share, files_per_batch):
+    monkeypatch.setattr(parquet_union, "RARE_LAYOUT_SHARE", rare_share)
+    monkeypatch.setattr(parquet_union, "FILES_PER_BATCH", files_per_batch)
+    tables = [
+        price_columns(Date=[20200102, 20210230, None], Symbol=[7, 8, None], Open=[1, 2**53, 3]),
+        price_columns(Volume=[12.0, 1.5, 3e9], Close=["1e2", "1,204.50", "null"], Date=[None] * 3),
+        price_columns(Volume=pa.array([0.1, 2**24, 3], "float32"), Low=pa.array([1, 2, 3], "int8")),
+    ]
+    files = {f"{n}.parquet": parquet_bytes(columns) for n, columns in enumerate(tables)}
+    rows = union_files(inspect_parquet(list_files(spark, write_files(tmp_path, files))))
+    expected = [row for t in tables for row in plain_files.typed(list(t), rows_of(pa.table(t)))]
+    assert_same_rows(rows.drop("position"), expected)
+
+
 def test_an_outage_is_not_taken_for_damage(tmp_path):
     def read():
         if failures:
@@ -123,11 +159,29 @@ def test_an_outage_is_not_taken_for_damage(tmp_path):
 
 def test_one_csv_table_is_read_with_wide_integers(spark, tmp_path):
     root = write_files(tmp_path, {"a.csv": 'n.o,x,note\n1,NA,"a ""b""\nc"\n2,2.5, \\\n'})
-    df = read_csv(spark, root, nullValue="NA")
+    df = read_csv(spark, root)
     assert df.dtypes == [("n.o", "bigint"), ("x", "double"), ("note", "string")]
     assert_same_rows(df, [(1, None, 'a "b"\nc'), (2, 2.5, " \\")])
 
 
+def test_several_tasks_read_one_csv_and_a_ragged_record_is_never_cut(spark, tmp_path):
+    text = "a,A,\n" + '1,"x\ny",z\n' * 300 + "3,4,5,6\n"
+    path = write_files(tmp_path, {"a.csv": text}) + "/a.csv"
+    with pytest.raises(ValueError, match="4 fields instead of 3"):
+        read_csv(spark, path)
+    df = read_csv(spark, path, problems_dir=f"{tmp_path}/problems", block_bytes=500)
+    assert df.columns == ["a", "A_2", "_3"]
+    assert_same_rows(df, [(1, "x\ny", "z")] * 300)
+    assert df.select(F.spark_partition_id()).distinct().count() > 3
+
+
+def test_zipped_members_with_different_headers_keep_all_their_columns(spark, tmp_path):
+    archive = zipped({"A.csv": "Date,Close\nd1,1\n", "B.csv": "Date,Close,Volume\nd2,2,30\n"})
+    df = read_zipped_csv(list_archives(spark, write_files(tmp_path, {"a.zip": archive})))
+    assert df.columns == ["archive_id", "member", "Date", "Close", "Volume"]
+    assert_same_rows(df, [(1, "A.csv", "d1", "1", None), (1, "B.csv", "d2", "2", "30")])
+
+
 def test_parquet_is_read_into_a_declared_schema(spark, tmp_path):
     content = parquet_bytes(price_columns(Date=[20200102, 20210230, None]))
     root = write_files(tmp_path, {"AAA.parquet": content})

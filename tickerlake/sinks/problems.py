@@ -1,11 +1,14 @@
 """Telling the operator of a job about the inputs that it had to leave out."""
 
+import hashlib
 import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.workspace import fresh_folder
+from tickerlake.sources.listing import CONTROL_FOLDER
+from tickerlake.storage import exists
+from tickerlake.workspace import qualify
 
 _LOG = logging.getLogger("tickerlake")
 _LOGGED_BY_NAME = 50
@@ -16,12 +19,32 @@ def problems(inputs: DataFrame, subject: Column | str, problem: Column | str) ->
     return inputs.select(F.concat_ws("", subject).alias("subject"), F.lit(problem).alias("problem"))
 
 
-def report(found: DataFrame) -> None:
-    """Log each problem. A list too long for a log is also written whole to the shared folder."""
-    first = found.orderBy("subject", "problem").take(_LOGGED_BY_NAME + 1)
-    for subject, problem in first[:_LOGGED_BY_NAME]:
+def problems_in(lake: str) -> str:
+    """Where the jobs that write to a lake keep their problems."""
+    return f"{lake}/{CONTROL_FOLDER}/problems"
+
+
+def problems_beside(table_folder: str) -> str:
+    """Where a job that writes one table keeps its problems."""
+    return f"{table_folder.rstrip('/')}_problems"
+
+
+def report(found: DataFrame, folder: str | None) -> None:
+    """Store all problems as JSON under `folder` and log the first ones. Without a folder, raise.
+
+    A list is named after its content, so a rerun that meets the same problems adds nothing.
+    """
+    first = found.orderBy("subject", "problem").take(_LOGGED_BY_NAME)
+    if not first:
+        return
+    if folder is None:
+        raise ValueError(f"{first[0].subject}: {first[0].problem}")
+    for subject, problem in first:
         _LOG.warning("%s: %s", subject, problem)
-    if len(first) > _LOGGED_BY_NAME:
-        folder = fresh_folder(found.sparkSession, "problems")
-        found.write.json(folder)
-        _LOG.warning("There are more problems; the whole list is in %s", folder)
+    if len(first) == _LOGGED_BY_NAME:
+        first += found.agg(F.count("*"), F.bit_xor(F.xxhash64("subject", "problem"))).collect()
+    name = hashlib.sha256(repr(first).encode()).hexdigest()[:16]
+    path = f"{qualify(found.sparkSession, folder)}/{name}"
+    if not exists(f"{path}/_SUCCESS"):
+        found.write.mode("append").json(path)
+    _LOG.warning("The whole list of these problems is in %s", path)

@@ -12,11 +12,10 @@ from functools import partial
 from itertools import count, groupby
 from typing import BinaryIO
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerlake.operators.file_tasks import map_files, split_by_size, spread, unless_damaged
-from tickerlake.operators.joins import join_lookup
 from tickerlake.operators.numbering import number_rows
 from tickerlake.schemas import STOCK_TOPIC
 from tickerlake.sinks.problems import problems
@@ -36,6 +35,7 @@ SPLIT_BYTES = 32 << 20
 
 _ARCHIVE_COLUMNS = ("archive_id", "dataset", "topic", "path")
 _MEMBER_COLUMNS = ("member", "size_bytes", "sha256")
+_MEMBER = "struct<member: string, size_bytes: bigint, sha256: string>"
 
 
 def list_archives(spark: SparkSession, root: str, topic: str = STOCK_TOPIC) -> DataFrame:
@@ -64,32 +64,26 @@ def check_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataF
     An archive that is damaged or holds no file has one row without a member.
     """
     splits = split_by_size(archives.select(*_ARCHIVE_COLUMNS, "size_bytes"), split_bytes)
-    checked = materialize(
-        map_files(
-            spread(splits, "path", piece="split_no"),
-            _check_splits,
-            _ARCHIVE_COLUMNS,
-            "member string, size_bytes bigint, sha256 string, error string",
-        )
-    )
-    findings = checked.groupBy(*_ARCHIVE_COLUMNS).agg(
-        F.max("error").alias("error"), F.count("member").alias("n_members")
-    )
+    found = f"members array<{_MEMBER}>, error string"
+    splits = spread(splits, "path", piece="split_no")
+    checked = materialize(map_files(splits, _check_splits, [*_ARCHIVE_COLUMNS, "split_no"], found))
     is_intact = F.col("error").isNull()
-    newest = findings.groupBy("dataset").agg(
-        F.max(F.when(is_intact, F.col("archive_id"))).alias("newest_id")
-    )
+    # This window sees one short row for each download, whatever its size and number of members.
+    newest = F.max(F.when(is_intact, F.col("archive_id"))).over(Window.partitionBy("dataset"))
     status = (
         F.when(~is_intact, "damaged")
-        .when(F.col("archive_id") == F.col("newest_id"), "current")
+        .when(F.col("archive_id") == newest, "current")
         .otherwise("superseded")
     )
-    rated = join_lookup(findings, newest, "dataset").withColumn("status", status)
+    rated = checked.groupBy("dataset", "archive_id").agg(
+        F.max("error").alias("error"), F.sum(F.size("members")).alias("n_members")
+    )
+    rated = rated.withColumn("status", status)
     is_listed = is_intact & (F.col("n_members") > 0)
-    statuses = rated.where(is_listed).select("archive_id", "status")
-    members = join_lookup(checked.dropna(subset=["member"]), statuses, "archive_id")
-    unlisted = rated.where(~is_listed).select(*_ARCHIVE_COLUMNS, "status", "error")
-    return materialize(members.unionByName(unlisted, allowMissingColumns=True))
+    has_row = F.when(is_listed, F.size("members") > 0).otherwise(F.col("split_no") == 0)
+    splits = checked.drop("error").join(rated, ["dataset", "archive_id"]).where(has_row)
+    members = F.inline_outer(F.when(is_listed, F.col("members")))
+    return materialize(splits.select(*_ARCHIVE_COLUMNS, members, "error", "status"))
 
 
 def damaged_archives(members: DataFrame) -> DataFrame:
@@ -159,9 +153,7 @@ def _fetch_blocks(block_bytes: int, places: Iterator[dict]) -> Iterator[Block]:
 def _check_splits(splits: Iterator[dict]) -> Iterator[dict]:
     for split in splits:
         digests, error = unless_damaged(split["path"], partial(_digest_members, split))
-        archive = {name: split[name] for name in _ARCHIVE_COLUMNS}
-        for digest in digests or [{}]:
-            yield {**archive, **digest, "error": error}
+        yield {**split, "members": digests or [], "error": error}
 
 
 def _digest_members(split: dict) -> list[dict]:

@@ -1,10 +1,11 @@
 """Inferring each CSV file's own column types, and casting its blocks to them."""
 
 import re
+from collections.abc import Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.functions.values import INTEGER_SHAPE, MISSING_MARKS, NUMBER_SHAPE
@@ -36,20 +37,24 @@ def infer_column_types(blocks: CsvBlocks) -> DataFrame:
     )
 
     def merged(_, at):
-        by_block = F.transform("findings", lambda types: types[at])
-        found = F.array_except(by_block, F.lit([_NO_VALUES]))
-        is_numeric = F.forall(found, lambda name: name.isin("bigint", "double"))
-        return (
-            F.when(F.size(found) == 0, _NO_VALUES)
-            .when(F.size(found) == 1, found[0])
-            .when(is_numeric, "double")
-            .otherwise("string")
-        )
+        return merged_type(F.transform("findings", lambda types: types[at]))
 
     column_types = F.transform(F.col("findings")[0], merged)
     return files.withColumn("column_types", column_types).drop("findings")
 
 
+def merged_type(block_types: Column, if_no_values: str = _NO_VALUES) -> Column:
+    """The one type that holds a column, from the array of its types in several blocks."""
+    found = F.array_except(block_types, F.lit([_NO_VALUES]))
+    is_numeric = F.forall(found, lambda name: name.isin("bigint", "double"))
+    return (
+        F.when(F.size(found) == 0, if_no_values)
+        .when(F.size(found) == 1, found[0])
+        .when(is_numeric, "double")
+        .otherwise("string")
+    )
+
+
 def typed_table(block: Block, column_types: list[str]) -> pa.Table:
     """A block in its file's inferred types. In a text column, marks such as `NA` are just text."""
     columns = []
@@ -61,12 +66,13 @@ def typed_table(block: Block, column_types: list[str]) -> pa.Table:
 
 
 def _block_types(block: Block) -> dict:
-    types = [_narrowest_type(texts) for texts in block.texts.columns]
+    types = [narrowest_type(texts) for texts in block.texts.columns]
     return {"types": types, "n_malformed": len(block.malformed)}
 
 
-def _narrowest_type(texts: pa.ChunkedArray) -> str:
-    values = texts.filter(pc.invert(pc.is_in(texts, pa.array(MISSING_MARKS))))
+def narrowest_type(texts: pa.ChunkedArray, missing_marks: Sequence[str] = MISSING_MARKS) -> str:
+    """The first type that fits all of a block's texts in one column, apart from missing ones."""
+    values = texts.filter(pc.invert(pc.is_in(texts, pa.array(missing_marks))))
     if len(values) == 0:
         return _NO_VALUES
     first = values[0].as_py()

@@ -1,30 +1,19 @@
-"""Reading many Parquet files whose column names, order and types differ from file to file.
+"""Inspecting Parquet files, so that damaged ones are found before any of their rows is used.
 
-Spark's Parquet source needs one schema per scan and fails on the first file that disagrees or is
-cut short. Here tasks open the files of a manifest with Arrow, each under its own stored schema,
-so the plan stays the same size however many files and schemas there are. A large file is shared
-among several tasks by row groups.
+Spark's Parquet source fails on the first file that is cut short. Here tasks open the files of a
+manifest with Arrow, and a large file is shared among several tasks by row groups.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tickerlake.functions.values import DATE_FORMATS, read_value
-from tickerlake.operators.file_tasks import (
-    map_file_columns,
-    map_files,
-    split_by_size,
-    spread,
-    unless_damaged,
-)
-from tickerlake.schemas import ARROW_TYPES, PRICE_FIELDS, Field
+from tickerlake.operators.file_tasks import map_files, split_by_size, spread, unless_damaged
 from tickerlake.sinks.problems import problems
 from tickerlake.storage import open_native
 from tickerlake.workspace import materialize
@@ -74,44 +63,6 @@ def unreadable_files(inspected: DataFrame) -> DataFrame:
     return problems(inspected.where(~is_readable()), "path", problem)
 
 
-def union_files(
-    files: DataFrame,
-    keep: Sequence[str] = (),
-    fields: Sequence[Field] = PRICE_FIELDS,
-    by: str = "name",
-    date_formats: Sequence[str] = DATE_FORMATS,
-    tasks: int | None = None,
-    split_bytes: int = SPLIT_BYTES,
-) -> DataFrame:
-    """All rows of the readable files in a manifest: its `keep` columns, `position` and `fields`.
-
-    `by="name"` finds a field under any of its spellings and in any case. `by="position"` takes a
-    file's columns in the order of `fields`, whatever they are called. Numbers widen without
-    rounding; values stored in another type are read from their text. Absent columns and missing
-    or unreadable values are null. Nothing is dropped or deduplicated.
-
-    `tasks` fixes the number of partitions, each of which then holds a range of paths.
-    """
-    if by not in ("name", "position"):
-        raise ValueError(f"by must be 'name' or 'position', not {by!r}")
-    splits = split_by_size(files.select(*dict.fromkeys([*keep, "path", "size_bytes"])), split_bytes)
-    if tasks is None:
-        splits = spread(splits, "path", piece="split_no")
-    else:
-        splits = splits.repartitionByRange(tasks, "path", "split_no")
-
-    pairs = ", ".join(f"{field.name} {field.type}, {field.name}_text string" for field in fields)
-    decode = partial(_decode_splits, fields, by)
-    in_order = splits.sortWithinPartitions("path", "split_no")
-    stored = map_file_columns(in_order, decode, keep, f"position bigint, {pairs}")
-    values = (
-        F.coalesce(field.name, read_value(F.col(f"{field.name}_text"), field.type, date_formats))
-        for field in fields
-    )
-    named = (value.alias(field.name) for value, field in zip(values, fields))
-    return stored.select(*keep, "position", *named)
-
-
 def stored_columns(schema: pa.Schema) -> list[dict]:
     """A file's columns in the form of `STORED_COLUMNS`."""
     described = []
@@ -131,13 +82,15 @@ def _spark_type(stored: pa.DataType) -> str | None:
         return None
 
 
-def _row_groups(file: pq.ParquetFile, split: dict) -> range:
+def split_row_groups(file: pq.ParquetFile, split: dict) -> range:
+    """The row groups that fall to one row of `split_by_size`."""
     groups, split_no, n_splits = file.num_row_groups, split["split_no"], split["n_splits"]
     return range(groups * split_no // n_splits, groups * (split_no + 1) // n_splits)
 
 
-def _batches(file: pq.ParquetFile, split: dict, columns: list[str] | None) -> Iterator:
-    groups = [no for no in _row_groups(file, split) if file.metadata.row_group(no).num_rows]
+def split_batches(file: pq.ParquetFile, split: dict, columns: list[str] | None) -> Iterator:
+    """The rows of a split's row groups, in Arrow batches."""
+    groups = [no for no in split_row_groups(file, split) if file.metadata.row_group(no).num_rows]
     if groups:
         yield from file.iter_batches(_BATCH_ROWS, groups, columns, use_threads=False)
 
@@ -152,51 +105,6 @@ def _inspect(split: dict, verify_pages: bool) -> dict:
     with open_native(split["path"]) as stream:
         file = pq.ParquetFile(stream)
         if verify_pages:
-            for batch in _batches(file, split, None):
+            for batch in split_batches(file, split, None):
                 batch.validate()
         return {"n_rows": file.metadata.num_rows, "columns": stored_columns(file.schema_arrow)}
-
-
-def _decode_splits(
-    fields: Sequence[Field], by: str, splits: Iterator[dict]
-) -> Iterator[tuple[dict, dict]]:
-    for split in splits:
-        with open_native(split["path"]) as stream:
-            file = pq.ParquetFile(stream)
-            sources = _source_columns(file.schema_arrow.names, fields, by)
-            groups_before = range(_row_groups(file, split).start)
-            position = sum(file.metadata.row_group(no).num_rows for no in groups_before)
-            for stored in _batches(file, split, list(sources.values())):
-                columns = {"position": position + np.arange(stored.num_rows, dtype=np.int64)}
-                for field, name in sources.items():
-                    columns.update(_typed_or_text(stored[name], field))
-                yield split, columns
-                position += stored.num_rows
-
-
-def _source_columns(names: list[str], fields: Sequence[Field], by: str) -> dict[Field, str]:
-    if by == "position":
-        return dict(zip(fields, names))
-    places = {field: field.place_in(names) for field in fields}
-    return {field: names[at] for field, at in places.items() if at is not None}
-
-
-def _typed_or_text(values: pa.Array, field: Field) -> dict[str, pa.Array]:
-    """The values in the field's type if they widen to it, or else as text for Spark to read."""
-    if pa.types.is_dictionary(values.type):
-        values = values.dictionary_decode()
-    if pa.types.is_floating(values.type) and values.type != pa.float64():
-        values = values.cast(pa.float64())
-    stored, wanted = values.type, ARROW_TYPES[field.type]
-    if stored == wanted:
-        return {f"{field.name}_text" if field.type == "string" else field.name: values}
-    if (
-        (field.type == "double" and pa.types.is_integer(stored))
-        or (field.type == "bigint" and pa.types.is_signed_integer(stored))
-        or (field.type == "date" and pa.types.is_date(stored))
-    ):
-        return {field.name: values.cast(wanted, safe=False)}
-    try:
-        return {f"{field.name}_text": values.cast(pa.string())}
-    except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
-        return {}

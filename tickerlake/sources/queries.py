@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.functions.names import quote
 from tickerlake.operators.columns import as_struct
-from tickerlake.schemas import COMPANY_FIELDS, METADATA_CSV, PRICE_COLUMNS, REPAIRED_SCHEMA
+from tickerlake.schemas import PRICE_COLUMNS, REPAIRED_SCHEMA
 from tickerlake.sinks.problems import report
-from tickerlake.sources import parquet_files, readers
+from tickerlake.sources import parquet_files, parquet_union, readers
 from tickerlake.sources.listing import discover_files
 from tickerlake.sources.stored_files import lay_out_archives, lay_out_lake
+from tickerlake.workspace import fresh_folder
 
 
 def read_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,18 +25,16 @@ def read_parquet_as(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_zipped_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the company metadata of every intact download straight from its archive."""
-    schema = ", ".join(f"{quote(field.headers[0])} string" for field in COMPANY_FIELDS)
+    """Read every CSV of every intact download straight from its archive, with all their columns."""
     archives = lay_out_archives(spark, data_dir)
-    return readers.read_zipped_csv(archives, METADATA_CSV, schema, skip_damaged=True)
+    return readers.read_zipped_csv(archives, problems_dir=fresh_folder(spark, "problems"))
 
 
 def union_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all of the lake's metadata files by column name, with the file of each row."""
+    """Merge all of the lake's price files by column name, with each row's file and position."""
     root, _ = lay_out_lake(spark, data_dir)
-    found = discover_files(spark, root).where(F.col("file_role") == "metadata")
+    found = discover_files(spark, root).where(F.col("file_role") == "prices")
     files = parquet_files.inspect_parquet(found)
-    report(parquet_files.unreadable_files(files))
+    report(parquet_files.unreadable_files(files), fresh_folder(spark, "problems"))
     readable = files.where(parquet_files.is_readable())
-    rows = parquet_files.union_files(readable, ["dataset", "object_name"], COMPANY_FIELDS)
-    return rows.drop("position")
+    return parquet_union.union_files(readable, ["dataset", "object_name"])

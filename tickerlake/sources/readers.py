@@ -1,4 +1,4 @@
-"""Readers of a single table, on Spark's own file sources wherever those suffice."""
+"""Readers of a single table."""
 
 import re
 from collections.abc import Mapping, Sequence
@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerlake.functions.names import quote
-from tickerlake.functions.values import DATE_FORMATS
+from tickerlake.functions.values import DATE_FORMATS, MISSING_MARKS
 from tickerlake.operators.columns import as_struct, conform, normalize_columns
-from tickerlake.schemas import Field
 from tickerlake.sinks.problems import report
 from tickerlake.sources.archives import (
     check_archives,
@@ -18,26 +17,29 @@ from tickerlake.sources.archives import (
     member_blocks,
     require_intact,
 )
-from tickerlake.sources.csv_blocks import CSV_OPTIONS
-from tickerlake.sources.csv_records import read_csv_fields
+from tickerlake.sources.csv_blocks import BLOCK_BYTES, CsvBlocks, file_blocks
+from tickerlake.sources.csv_tables import check_table, csv_files, table_texts
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, **options: str
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    null_value: str = "",
+    problems_dir: str | None = None,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Read CSV files that share one header.
+    """Read a CSV file, or all those of a folder, as one table. Many tasks share a large file.
 
-    Without a `schema` the types are inferred, which costs a second pass; whole numbers are then
-    always bigint, so that files of small and large numbers agree. `options` go to Spark's reader:
-    `nullValue="NA"` keeps a column with such marks numeric, and `multiLine="false"` lets Spark
-    split large files that have no line breaks inside quotes.
+    Without a `schema` the table has the columns of all headers, each with the first of bigint,
+    double, boolean, date and string that fits its values, ignoring marks such as `NA`. In text
+    only `null_value` is null. A record with another number of fields than its header is never cut
+    or padded: it raises, or with `problems_dir` is reported there and left out.
     """
-    reader = spark.read.options(**{**CSV_OPTIONS, **options})
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    df = reader.csv(path, inferSchema=True)
-    narrow = [name for name, type_name in df.dtypes if type_name == "int"]
-    return df.withColumns({name: F.col(quote(name)).cast("bigint") for name in narrow})
+    blocks = file_blocks(csv_files(spark, path), ["path"], block_bytes)
+    marks = (*MISSING_MARKS, null_value) if schema is None else None
+    found = check_table(blocks, F.col("path"), problems_dir, marks)
+    return _typed_table(blocks._replace(keep=[]), schema or _as_schema(found), null_value)
 
 
 def read_parquet(spark: SparkSession, *paths: str, file_column: str | None = None) -> DataFrame:
@@ -66,32 +68,35 @@ def read_zipped_csv(
     archives: DataFrame,
     member_glob: str = "*.csv",
     schema: StructType | str | None = None,
-    skip_damaged: bool = False,
+    problems_dir: str | None = None,
 ) -> DataFrame:
     """The records of the archives' members that match `member_glob`, with `archive_id`, `member`.
 
     Each member's own header says which field is which, in any case and order. Without a `schema`
-    the columns are those of the first member, as text. A damaged archive raises, or with
-    `skip_damaged` is reported and left out.
+    the columns are those of all these members, as text. Damaged archives and malformed records
+    raise, or with `problems_dir` are reported there and left out.
     """
     members = check_archives(archives)
-    if skip_damaged:
-        report(damaged_archives(members))
-    else:
+    if problems_dir is None:
         require_intact(members)
+    else:
+        report(damaged_archives(members), problems_dir)
     pattern = re.escape(member_glob).replace(r"\*", ".*").replace(r"\?", ".")
     chosen = members.where(F.col("member").rlike(rf"(?s)\A{pattern}\z"))
-    declared = _first_header(chosen) if schema is None else as_struct(schema)
-    fields = [Field(f"c{at}", "string", name, (name,)) for at, name in enumerate(declared.names)]
-    texts = read_csv_fields(member_blocks(chosen, ["archive_id", "member"]), fields)
-    named = texts.drop("position").toDF("archive_id", "member", *declared.names)
-    return conform(named, StructType(named.schema.fields[:2] + declared.fields))
-
-
-def _first_header(members: DataFrame) -> StructType:
-    first = members.where(F.col("size_bytes") > 0).orderBy("archive_id", "member").limit(1)
-    blocks = member_blocks(first, [])
-    header = blocks.summarise(lambda b: {"names": b.column_names}, "names array<string>").first()
-    if header is None:
-        raise ValueError("No member with a header matches; pass a schema to get an empty table")
-    return as_struct(", ".join(f"{quote(name)} string" for name in header.names))
+    blocks = member_blocks(chosen, ["archive_id", "member"])
+    name = F.format_string("%s in archive %d", "member", "archive_id")
+    found = check_table(blocks, name, problems_dir)
+    return _typed_table(blocks, schema or _as_schema(found), "")
+
+
+def _as_schema(columns: dict[str, str]) -> str:
+    fields = ", ".join(f"{quote(name)}: {type_name}" for name, type_name in columns.items())
+    return f"struct<{fields}>"
+
+
+def _typed_table(blocks: CsvBlocks, schema: StructType | str, null_value: str) -> DataFrame:
+    declared = as_struct(schema)
+    texts = table_texts(blocks, declared.names)
+    known = {name: F.nullif(F.col(quote(name)), F.lit(null_value)) for name in declared.names}
+    kept = texts.schema.fields[: len(blocks.keep)]
+    return conform(texts.withColumns(known), StructType(kept + declared.fields))

@@ -23,7 +23,7 @@ def lay_out_landing_files(spark: SparkSession, data_dir: str) -> tuple[str, Data
     root = scratch_folder(spark)
     files = read_table(spark, data_dir, "landing_files")
     file_path = F.concat_ws("/", "dataset", "file_name")
-    keep = ["file_id", "topic", "file_name", "modified_at"]
+    keep = ["file_id", "dataset", "topic", "file_name", "modified_at"]
     return root, export_files(files, root, file_path, "file_text", keep)
 
 
