@@ -1,14 +1,18 @@
 """Save modes, external tables, and tables that stay whole when a change fails."""
 
+import json
+from pathlib import Path
+
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from tests.support.compare import assert_same_rows
 from tests.support.folders import write_files
 from tests.support.odd_market import parquet_bytes
 from tickerlake.sinks.catalog import register_external_table
-from tickerlake.sinks.commits import KeyedTable
+from tickerlake.sinks.commits import AppendedTables, KeyedTable
 from tickerlake.sinks.files import export_files
 from tickerlake.sinks.problems import problems, report
 from tickerlake.sinks.writers import write_parquet, write_table
@@ -54,19 +58,22 @@ def test_a_managed_table_is_never_replaced(spark, tmp_path):
         register_external_table(spark, name, str(tmp_path), if_exists="replace")
 
 
-@pytest.mark.parametrize("merges_per_snapshot", [2, 100])
-def test_merges_add_replace_and_remove_rows(spark, tmp_path, merges_per_snapshot):
+@pytest.mark.parametrize("max_merges", [1, 2, 100])
+def test_merges_add_replace_and_remove_rows(spark, tmp_path, max_merges):
     def frame(*rows):
         return spark.createDataFrame(list(rows), ROWS)
 
-    table = KeyedTable(spark, str(tmp_path), ["key"], merges_per_snapshot=merges_per_snapshot)
+    part, name = "coalesce(ascii(key), 0)", fresh_name("keyed")
+    table = KeyedTable(spark, f"{tmp_path}/[t]", ["key"], [], part, name, max_merges)
     table.start(frame(("a", 1), ("b", 1), (None, 1), ("kept", 1)))
     at_start = table.read()
     table.merge(frame(("a", 2), (None, 2), ("c", 2)), 1, removed=frame(("b", 0)))
     table.merge(frame(("a", None)), 2, removed=frame(("c", 0)))
     table.merge(frame(("a", 99)), 2)
     table.merge(frame(("b", 4)))
-    assert_same_rows(table.read(), [("a", None), ("b", 4), (None, 2), ("kept", 1)])
+    for current in (table.read(), spark.table(name)):
+        assert_same_rows(current, [("a", None), ("b", 4), (None, 2), ("kept", 1)])
+    assert set(table.read([ord("k")]).inputFiles()) < set(at_start.inputFiles())
     assert_same_rows(at_start, [("a", 1), ("b", 1), (None, 1), ("kept", 1)])
 
 
@@ -99,8 +106,43 @@ def test_a_file_name_cannot_lead_outside_its_folder(spark, tmp_path):
     assert not (tmp_path / "escaped").exists()
 
 
-def test_a_long_list_of_problems_is_stored_whole(spark, caplog):
-    report(problems(spark.range(200), "id", "made up"))
-    folder = caplog.messages[-1].split()[-1]
-    assert len(caplog.messages) < 60
-    assert spark.read.json(folder).count() == 200
+@pytest.mark.parametrize("n_problems", [1, 200])
+def test_problems_are_stored_whole_and_once(spark, tmp_path, caplog, n_problems):
+    for _ in range(2):
+        report(problems(spark.range(n_problems), "id", "made up"), str(tmp_path))
+    assert len(caplog.messages) < 120
+    assert spark.read.json(f"{tmp_path}/*").count() == n_problems
+
+
+def test_appended_tables_keep_few_folders_and_skip_repeated_numbers(spark, tmp_path):
+    name = fresh_name("appended")
+    tables = AppendedTables(spark, str(tmp_path), {"ids": name}, fan_in=2)
+    for number in (0, 1, 1, 2, 3, 4):
+        tables.append(number, ids=spark.range(number, number + 1, numPartitions=1))
+    assert_same_rows(spark.table(name), [(n,) for n in range(5)])
+    assert len(tables.read("ids").inputFiles()) == 2
+
+
+def test_a_connector_gets_the_table_its_options_and_all_rows(spark, tmp_path):
+    class Delivery(DataSourceWriter):
+        def __init__(self, options, overwrite):
+            self.file = Path(options["folder"], f"{options['table']}.json")
+            self.overwrite = overwrite
+
+        def write(self, rows):
+            message = WriterCommitMessage()
+            message.ids = [row.id for row in rows]
+            return message
+
+        def commit(self, messages):
+            ids = sorted(n for message in messages for n in message.ids)
+            self.file.write_text(json.dumps([self.overwrite, ids]))
+
+    class MadeUpWarehouse(DataSource):
+        def writer(self, schema, overwrite):
+            return Delivery(self.options, overwrite)
+
+    spark.dataSource.register(MadeUpWarehouse)
+    options = {"connector": "MadeUpWarehouse", "folder": str(tmp_path)}
+    write_table(spark.range(3), "market.history", "overwrite", **options)
+    assert json.loads((tmp_path / "market.history.json").read_text()) == [True, [0, 1, 2]]

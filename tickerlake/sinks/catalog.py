@@ -8,14 +8,28 @@ import json
 import logging
 import re
 from concurrent.futures import ThreadPoolExecutor
-from itertools import islice
+from functools import partial
+from itertools import groupby, islice
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickerlake.functions.names import namespace_name, quote, table_name, without_suffix
+from tickerlake.functions.names import (
+    literal_path,
+    namespace_name,
+    quote,
+    table_name,
+    without_suffix,
+)
+from tickerlake.sources.hidden_files import (
+    HIDDEN_PARQUET,
+    enable_hidden_files,
+    located_schema,
+    spark_can_open,
+)
 from tickerlake.sources.listing import CONTROL_FOLDER
+from tickerlake.storage import file_info
 from tickerlake.workspace import qualify
 
 _LOG = logging.getLogger("tickerlake")
@@ -30,18 +44,40 @@ def register_external_table(
     format: str = "parquet",
     if_exists: str = "error",
     schema: StructType | None = None,
+    comment: str = "External table",
     **options: str,
 ) -> None:
     """Name the files at `path` as a table. Giving the `schema` saves Spark a job to infer it.
 
     An existing table is an `error`, or is left alone with `ignore`. `replace` points it at the
     files as they are now, but never drops a managed table, whose data would go with it.
+
+    Spark's file sources cannot read some legal names, such as `_A.parquet` or `A:B.parquet`. Such
+    a table uses the source of `enable_hidden_files` if it is Parquet, and is otherwise refused.
     """
     if if_exists not in ("error", "ignore", "replace"):
         raise ValueError(f"if_exists must be 'error', 'ignore' or 'replace', not {if_exists!r}")
-    path = qualify(spark, path)
+    _register(spark, name, qualify(spark, path), format, if_exists, schema, comment, options)
+
+
+def _register(
+    spark: SparkSession,
+    name: str,
+    path: str,
+    format: str,
+    if_exists: str,
+    schema: StructType | None,
+    comment: str,
+    options: dict[str, str],
+) -> None:
+    if not spark_can_open(path if file_info(path).is_file else f"{path}/part"):
+        if format != "parquet":
+            raise ValueError(f"Spark cannot read {path} under that name")
+        enable_hidden_files(spark)
+        _LOG.warning("%s: other sessions must call enable_hidden_files to read %s", path, name)
+        format, schema = HIDDEN_PARQUET, located_schema(path, schema)
     definition = repr((path, format, schema and schema.json(), sorted(options.items())))
-    comment = f"External table {hashlib.sha256(definition.encode()).hexdigest()[:16]}"
+    comment = f"{comment} ({hashlib.sha256(definition.encode()).hexdigest()[:16]})"
     if if_exists != "error" and spark.catalog.tableExists(name):
         if if_exists == "ignore":
             return
@@ -52,11 +88,7 @@ def register_external_table(
             spark.catalog.refreshTable(name)
             return
         spark.sql("DROP TABLE IDENTIFIER(?)", args=[name])
-    if path.rpartition("/")[2].startswith(("_", ".")):
-        _LOG.warning("%s: Spark hides files so named, so %s will read as empty", path, name)
-    # Spark reads a table's location as a glob pattern.
-    literal_path = re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-    spark.catalog.createTable(name, literal_path, format, schema, comment, **options)
+    spark.catalog.createTable(name, literal_path(path), format, schema, comment, **options)
 
 
 def with_table_names(files: DataFrame, name: str, suffix: str) -> DataFrame:
@@ -71,7 +103,12 @@ def with_table_names(files: DataFrame, name: str, suffix: str) -> DataFrame:
 
 
 def register_external_tables(
-    tables: DataFrame, prefix: str, root: str, format: str = "parquet", **options: str
+    tables: DataFrame,
+    prefix: str,
+    root: str,
+    format: str = "parquet",
+    datasets: DataFrame | None = None,
+    **options: str,
 ) -> None:
     """Register each row's `location` as `table_name`, in a namespace of its `dataset`.
 
@@ -79,27 +116,48 @@ def register_external_tables(
     control folder of `root`, so that even dropping a namespace touches no data. The rows' `columns`
     give the schemas; where null, Spark infers one. A second run changes nothing.
 
+    The rows are all the tables of their datasets and of any further `datasets`. So the names that
+    an earlier call for this `root` gave to other tables of theirs are dropped.
+
     A catalog takes one call per table, and only from the application's main process. So the
     list of tables, and none of their data, streams through it a bounded batch at a time.
     """
     spark = tables.sparkSession
     root = qualify(spark, root)
-
-    def create_namespace(dataset: str) -> None:
-        namespace = namespace_name(prefix, dataset)
-        location = re.sub(r"([\\'])", r"\\\1", f"{root}/{CONTROL_FOLDER}/namespaces/{namespace}")
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote(namespace)} LOCATION '{location}'")
-
-    def register(table: Row) -> None:
-        name = f"{quote(namespace_name(prefix, table.dataset))}.{quote(table.table_name or '__')}"
-        schema = _declared_schema(table["columns"])
-        register_external_table(spark, name, table.location, format, "replace", schema, **options)
-
-    rows = tables.select("dataset", "table_name", "location", "columns").toLocalIterator(True)
+    comment = f"External table of {root}"
+
+    def register(namespace: str, if_exists: str, table: Row) -> str:
+        name, schema = table.table_name or "__", _declared_schema(table["columns"])
+        path = table.location if table.location.startswith(root) else qualify(spark, table.location)
+        full_name = f"{namespace}.{quote(name)}"
+        _register(spark, full_name, path, format, if_exists, schema, comment, options)
+        return name
+
+    listed = tables.select("dataset", "table_name", "location", "columns")
+    if datasets is not None:
+        listed = listed.unionByName(datasets.select("dataset"), allowMissingColumns=True)
+    rows = listed.repartition("dataset").sortWithinPartitions("dataset").toLocalIterator(True)
     with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
-        while batch := list(islice(rows, _CALLS_IN_FLIGHT)):
-            list(pool.map(create_namespace, {table.dataset for table in batch}))
-            list(pool.map(register, batch))
+        for dataset, own in groupby(rows, key=lambda table: table.dataset):
+            namespace = namespace_name(prefix, dataset)
+            stale = _open_namespace(spark, namespace, root)
+            call = partial(register, quote(namespace), "replace" if stale else "error")
+            own = (table for table in own if table.location is not None)
+            while batch := list(islice(own, _CALLS_IN_FLIGHT)):
+                stale.difference_update(pool.map(call, batch))
+            for name in (f"{quote(namespace)}.{quote(name)}" for name in stale):
+                if (spark.catalog.getTable(name).description or "").startswith(f"{comment} ("):
+                    spark.sql("DROP TABLE IDENTIFIER(?)", args=[name])
+
+
+def _open_namespace(spark: SparkSession, namespace: str, root: str) -> set[str]:
+    """Create a namespace if it is missing, and return the names of the tables that it has."""
+    if spark.catalog.databaseExists(quote(namespace)):
+        tables = spark.sql(f"SHOW TABLES IN {quote(namespace)}").collect()
+        return {table.tableName for table in tables if not table.isTemporary}
+    location = re.sub(r"([\\'])", r"\\\1", f"{root}/{CONTROL_FOLDER}/namespaces/{namespace}")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote(namespace)} LOCATION '{location}'")
+    return set()
 
 
 def _declared_schema(columns: list[Row] | None) -> StructType | None:

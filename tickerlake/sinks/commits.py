@@ -1,81 +1,131 @@
 """Parquet tables that change over time and stay whole if a change stops midway.
 
-Plain Parquet has no transactions. So each change goes to a new folder, and counts only once a
-small entry in the table's log names it. Entries are numbered by the caller, for instance after a
-stream's batches, and a number that is already in the log is skipped: that makes retries harmless.
-A table has one writer at a time and any number of readers. Nothing is ever deleted; expiring
-folders that the log no longer needs is left to the store's retention rules.
+Plain Parquet has no transactions. So each change goes to a new folder, and counts only once the
+table's one small state file, which is replaced as a whole, names it. Changes are numbered by the
+caller, for instance after a stream's batches, and a number that the table has reached is skipped:
+that makes retries harmless. A table has one writer at a time and any number of readers. Nothing is
+ever deleted; folders that the state no longer names are left to the store's retention rules.
+
+A table can be shown in the catalog, as a view that each change replaces. The view is plain SQL over
+the Parquet folders, so any session can read it without this library.
 """
 
 import json
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickerlake.operators.joins import join_null_safe
-from tickerlake.operators.versions import newest_values
-from tickerlake.sinks.catalog import register_external_table
+from tickerlake.functions.names import literal_path, quote
 from tickerlake.storage import exists, list_folder, read_text, write_text
-from tickerlake.workspace import fresh_name, qualify
-
-_ADDED, _MERGED, _SNAPSHOT = "added", "merged", "snapshot"
+from tickerlake.workspace import fresh_name, qualify, scan_parquet
 
 
-class CommitLog:
-    """The finished changes under one root folder. A change holds one or more named frames."""
-
+class _Committed:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = qualify(spark, root)
 
-    def entries(self) -> list[str]:
-        """The names of the finished changes, oldest first."""
-        names = (name for name, _ in list_folder(f"{self.root}/log"))
-        return sorted(name.removesuffix(".json") for name in names if name.endswith(".json"))
+    def exists(self) -> bool:
+        """Whether anything has been written yet."""
+        return exists(f"{self.root}/state.json")
 
     def next_number(self) -> int:
         """The number after the newest change's."""
-        return max((int(entry.split("-")[0]) + 1 for entry in self.entries()), default=0)
-
-    def commit(self, number: int, kind: str = _ADDED, **frames: DataFrame) -> str:
-        """Write the frames and then their entry, unless it exists. Returns the entry's name."""
-        entry = f"{number:012d}-{kind}"
-        if not exists(self._entry_path(entry)):
-            folder = f"data/{fresh_name(entry)}"
-            for name, frame in frames.items():
-                frame.write.parquet(f"{self.root}/{folder}/{name}")
-            schemas = {name: frame.schema.jsonValue() for name, frame in frames.items()}
-            write_text(self._entry_path(entry), json.dumps({"folder": folder, "schemas": schemas}))
-        return entry
-
-    def read(self, frame: str, entries: Sequence[str] | None = None) -> DataFrame:
-        """The rows that the given changes, by default all, hold under the name `frame`."""
-        entries = self.entries() if entries is None else entries
-        if not entries:
+        return self._state()["number"] + 1 if self.exists() else 0
+
+    def _state(self) -> dict:
+        if not self.exists():
             raise FileNotFoundError(f"Nothing has been written to {self.root} yet")
-        schema = StructType.fromJson(self._entry(entries[-1])["schemas"][frame])
-        return self.spark.read.schema(schema).parquet(*(self.folder(e, frame) for e in entries))
+        return json.loads(read_text(f"{self.root}/state.json"))
+
+    def _commit(self, state: dict) -> None:
+        write_text(f"{self.root}/state.json", json.dumps(state))
+
+    def _path(self, folder: str) -> str:
+        return f"{self.root}/data/{folder}"
+
+    def _union_sql(self, schema: StructType, conditions: dict[str, str]) -> str:
+        """SQL for those rows of each folder that meet its condition."""
+        typed = (f"CAST(NULL AS {f.dataType.simpleString()}) {quote(f.name)}" for f in schema)
+        columns = ", ".join(map(quote, schema.names))
+        scans = "".join(
+            f" UNION ALL SELECT {columns} "
+            f"FROM parquet.{quote(literal_path(self._path(folder)))} WHERE {condition}"
+            for folder, condition in conditions.items()
+        )
+        return f"(SELECT {', '.join(typed)} WHERE false{scans})"
+
+    def _show(self, name: str, statement: str) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {statement}")
+
+
+class AppendedTables(_Committed):
+    """Named tables that only grow, and to which a change adds rows all together or not at all.
+
+    Whenever `fan_in` folders hold equally many changes, they are rewritten as one. So the number of
+    folders, like the number of times a row is rewritten, is logarithmic in the changes. `views`
+    has the catalog names under which to show any of the tables.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        views: Mapping[str, str | None] | None = None,
+        fan_in: int = 32,
+    ):
+        super().__init__(spark, root)
+        self.views = {table: name for table, name in (views or {}).items() if name is not None}
+        self.fan_in = fan_in
 
-    def folder(self, entry: str, frame: str) -> str:
-        """Where one frame of a finished change lies."""
-        return f"{self.root}/{self._entry(entry)['folder']}/{frame}"
+    def append(self, number: int | None = None, **tables: DataFrame) -> None:
+        """Add rows to each of the tables, as the change `number` or else as the next one."""
+        number = self.next_number() if number is None else number
+        if number >= self.next_number():
+            self._append(number, tables)
+        for table, name in self.views.items():
+            folders = {f"{folder}/{table}": "true" for folder, _ in self._state()["runs"]}
+            self._show(name, self._union_sql(tables[table].schema, folders))
 
-    def _entry(self, entry: str) -> dict:
-        return json.loads(read_text(self._entry_path(entry)))
+    def _append(self, number: int, tables: dict[str, DataFrame]) -> None:
+        runs = [*(self._state()["runs"] if self.exists() else []), (self._write(tables), 1)]
+        while len(runs) >= self.fan_in and runs[-self.fan_in][1] == runs[-1][1]:
+            runs, alike = runs[: -self.fan_in], runs[-self.fan_in :]
+            merged = {
+                name: self._scan(name, rows.schema, alike).hint("rebalance")
+                for name, rows in tables.items()
+            }
+            runs.append((self._write(merged), sum(n_changes for _, n_changes in alike)))
+        schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
+        self._commit({"number": number, "schemas": schemas, "runs": runs})
 
-    def _entry_path(self, entry: str) -> str:
-        return f"{self.root}/log/{entry}.json"
+    def read(self, table: str) -> DataFrame:
+        """All rows of one table; later changes do not alter the returned frame."""
+        state = self._state()
+        return self._scan(table, StructType.fromJson(state["schemas"][table]), state["runs"])
 
+    def _scan(self, table: str, schema: StructType, runs: list) -> DataFrame:
+        paths = [self._path(f"{folder}/{table}") for folder, _ in runs]
+        return scan_parquet(self.spark, paths, schema)
 
-class KeyedTable:
+    def _write(self, tables: dict[str, DataFrame]) -> str:
+        folder = fresh_name("added")
+        for name, rows in tables.items():
+            rows.write.parquet(self._path(f"{folder}/{name}"))
+        return folder
+
+
+class KeyedTable(_Committed):
     """A table with one row per key, into which rows are merged. Null is a key like any other.
 
-    Corrections reach back over all years, so rewriting the partitions that a merge touches would
-    rewrite the whole table every day. A merge therefore writes only its own rows, and readers lay
-    the merges over the last snapshot. After `merges_per_snapshot` merges a new snapshot is
-    written. `sort_by` orders the rows within files, so that filters on it skip most pages.
+    `part` is SQL that turns the key into the number of the part in which the row lies. A merge
+    writes only its own rows, and readers lay it over the parts that it touched; all other parts
+    are plain scans. Once `max_merges` merges are waiting, the parts that the oldest one touched
+    are rewritten, and no others. `sort_by` orders the rows within a part's files, and `name` is
+    the catalog name under which to show the table.
     """
 
     def __init__(
@@ -84,73 +134,165 @@ class KeyedTable:
         root: str,
         key: Sequence[str],
         sort_by: Sequence[str] = (),
-        merges_per_snapshot: int = 32,
+        part: str = "0",
+        name: str | None = None,
+        max_merges: int = 32,
     ):
-        self.log = CommitLog(spark, root)
-        self.key = list(key)
-        self.sort_by = list(sort_by)
-        self.merges_per_snapshot = merges_per_snapshot
-
-    def exists(self) -> bool:
-        """Whether anything has been written yet."""
-        return bool(self.log.entries())
+        super().__init__(spark, root)
+        self.key, self.sort_by, self.part = list(key), list(sort_by), part
+        self.name, self.max_merges = name, max_merges
+        if self.exists() and self._state()["part"] != part:
+            raise ValueError(f"{self.root} is laid out by {self._state()['part']}, not by {part}")
 
     def start(self, rows: DataFrame) -> None:
         """Write the starting rows as change 0, unless the table exists."""
         if not self.exists():
-            self.log.commit(0, _SNAPSHOT, rows=self._sorted(rows))
+            self._commit({**self._first_state(rows), "bases": self._write_parts(rows)})
+        self._refresh_view()
 
     def merge(
         self, rows: DataFrame, number: int | None = None, removed: DataFrame | None = None
-    ) -> DataFrame:
-        """Add or replace `rows` and take out the `removed` keys; a key may appear only once.
+    ) -> None:
+        """Add or replace `rows` and take out the `removed` keys; a key may appear only once."""
+        number = self.next_number() if number is None else number
+        if number >= self.next_number():
+            state = self._state() if self.exists() else self._first_state(rows)
+            if len(state["merges"]) >= self.max_merges:
+                state = self._with_rewritten(state, set(state["merges"][0]["parts"]))
+            merges = [*state["merges"], self._write_merge(rows, removed, number)]
+            self._commit({**state, "number": number, "merges": merges})
+        self._refresh_view()
+
+    def parts(self) -> set[int]:
+        """The parts that the table has."""
+        return _parts_in(self._state())
+
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts in which the keys of `rows` lie."""
+        if self.part.isdigit():
+            return {int(self.part)}
+        return set(rows.agg(F.collect_set(F.expr(self.part))).first()[0])
 
-        Returns the merged rows as they were stored.
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The table, or only some parts, as it stands; later merges do not change the frame."""
+        state = self._state()
+        schema = StructType.fromJson(state["schema"])
+        merges, clean, touched = _plan_reading(state, parts)
+
+        def scan(chosen: dict[int, str]) -> DataFrame:
+            paths = [self._path(f"{folder}/_part={part}") for part, folder in chosen.items()]
+            return scan_parquet(self.spark, paths, schema)
+
+        if not merges:
+            return scan(clean)
+        changes = self._scan_merges(schema, merges).where(" OR ".join(map(_is_waiting, merges)))
+        statement = self._statement(schema, "{clean}", "{touched}", "{changes}")
+        return self.spark.sql(statement, clean=scan(clean), touched=scan(touched), changes=changes)
+
+    def last_change(self) -> DataFrame:
+        """The rows that the newest change wrote, as they were stored."""
+        state = self._state()
+        if not state["merges"]:
+            return self.read()
+        schema = StructType.fromJson(state["schema"])
+        changes = self._scan_merges(schema, state["merges"][-1:])
+        return changes.where(~F.col("_removed")).select(schema.names)
+
+    def publish(self, name: str) -> None:
+        """Point the catalog view `name` at the table as it stands. No row is copied."""
+        state = self._state()
+        schema = StructType.fromJson(state["schema"])
+        merges, clean, touched = _plan_reading(state, None)
+
+        def scan(chosen: dict[int, str]) -> str:
+            by_folder = defaultdict(list)
+            for part, folder in chosen.items():
+                by_folder[folder].append(part)
+            return self._union_sql(schema, {f: _is_in(parts) for f, parts in by_folder.items()})
+
+        waiting = {merge["folder"]: _is_waiting(merge) for merge in merges}
+        changes = self._union_sql(_merge_schema(schema), waiting)
+        self._show(name, self._statement(schema, scan(clean), scan(touched), changes))
+
+    def _statement(self, schema: StructType, clean: str, touched: str, changes: str) -> str:
+        """The standing rows, from the parts without and with waiting merges and those merges."""
+        key, columns = [*map(quote, self.key)], [*map(quote, schema.names)]
+        same_key = " AND ".join(f"stored.{name} <=> changed.{name}" for name in key)
+        newest = ", ".join(name if name in key else f"max_by({name}, _change)" for name in columns)
+        return f"""
+            SELECT * FROM {clean}
+            UNION ALL
+            SELECT * FROM {touched} stored ANTI JOIN {changes} changed ON {same_key}
+            UNION ALL
+            SELECT {newest} FROM {changes}
+            GROUP BY {", ".join(key)} HAVING NOT max_by(_removed, _change)
         """
-        number = self.log.next_number() if number is None else number
+
+    def _refresh_view(self) -> None:
+        if self.name is not None:
+            self.publish(self.name)
+
+    def _first_state(self, rows: DataFrame) -> dict:
+        schema = rows.schema.jsonValue()
+        return {"number": 0, "part": self.part, "schema": schema, "bases": {}, "merges": []}
+
+    def _scan_merges(self, schema: StructType, merges: list[dict]) -> DataFrame:
+        paths = [self._path(merge["folder"]) for merge in merges]
+        return scan_parquet(self.spark, paths, _merge_schema(schema))
+
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_part", F.expr(self.part).cast("int"))
+
+    def _write_parts(self, rows: DataFrame) -> dict[str, str]:
+        """Write a subfolder for each part, and return the folder under each part's number."""
+        folder, gathered = fresh_name("parts"), self._with_part(rows).hint("rebalance", "_part")
+        in_order = gathered.sortWithinPartitions("_part", *self.sort_by)
+        in_order.write.partitionBy("_part").parquet(self._path(folder))
+        names = (name for name, _ in list_folder(self._path(folder)))
+        return {name.removeprefix("_part="): folder for name in names if name.startswith("_part=")}
+
+    def _write_merge(self, rows: DataFrame, removed: DataFrame | None, number: int) -> dict:
         changes = rows.withColumn("_removed", F.lit(False))
         if removed is not None:
             gone = removed.select(*self.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        changes = changes.withColumn("_change", F.lit(number).cast("bigint"))
-        entry = self.log.commit(number, _MERGED, rows=self._sorted(changes))
-        _, merges = self._live_entries()
-        if len(merges) >= self.merges_per_snapshot and merges[-1] == entry:
-            self.log.commit(number, _SNAPSHOT, rows=self._sorted(self.read()))
-        return self.log.read("rows", [entry]).where(~F.col("_removed")).select(rows.columns)
-
-    def read(self) -> DataFrame:
-        """The table as it stands now; later merges do not change the returned frame."""
-        snapshots, merges = self._live_entries()
-        if not merges:
-            return self.log.read("rows", snapshots)
-        changes = self.log.read("rows", merges)
-        columns = changes.drop("_removed", "_change").columns
-        newest = changes
-        if len(merges) > 1:
-            values = [name for name in [*columns, "_removed"] if name not in self.key]
-            newest = changes.groupBy(self.key).agg(*newest_values(values, "_change"))
-        standing = newest.where(~F.col("_removed")).select(columns)
-        if not snapshots:
-            return standing
-        snapshot = self.log.read("rows", snapshots)
-        untouched = join_null_safe(snapshot, changes.select(self.key), self.key, "left_anti")
-        return untouched.unionByName(standing)
+        changes = self._with_part(changes).withColumn("_change", F.lit(number).cast("bigint"))
+        merge = {"number": number, "folder": fresh_name("merged")}
+        in_order = changes.sortWithinPartitions("_part", *self.sort_by)
+        in_order.write.parquet(self._path(merge["folder"]))
+        return {**merge, "parts": sorted(self.parts_of(self._scan_merges(rows.schema, [merge])))}
 
-    def publish(self, name: str) -> None:
-        """Point the catalog table `name` at a snapshot of the current rows, for plain SQL users."""
-        snapshots, merges = self._live_entries()
-        if merges:
-            number = self.log.next_number() - 1
-            snapshots = [self.log.commit(number, _SNAPSHOT, rows=self._sorted(self.read()))]
-        folder = self.log.folder(snapshots[0], "rows")
-        register_external_table(self.log.spark, name, folder, if_exists="replace")
-
-    def _live_entries(self) -> tuple[list[str], list[str]]:
-        """The last snapshot, if any, and the merges after it."""
-        entries = self.log.entries()
-        snapshots = [entry for entry in entries if entry.endswith(_SNAPSHOT)][-1:]
-        return snapshots, [entry for entry in entries if not snapshots or entry > snapshots[0]]
-
-    def _sorted(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows
+    def _with_rewritten(self, state: dict, parts: set[int]) -> dict:
+        """The state after all waiting merges have been worked into the given parts."""
+        others = {part: folder for part, folder in state["bases"].items() if int(part) not in parts}
+        merges, _, _ = _plan_reading(state, _parts_in(state) - parts)
+        return {**state, "bases": others | self._write_parts(self.read(parts)), "merges": merges}
+
+
+def _parts_in(state: dict) -> set[int]:
+    return set(map(int, state["bases"])).union(*(merge["parts"] for merge in state["merges"]))
+
+
+def _plan_reading(state: dict, parts: Collection[int] | None) -> tuple[list[dict], dict, dict]:
+    """The merges that wait on the parts, and the folders of the parts without and with any."""
+    parts = _parts_in(state) if parts is None else set(parts)
+    merges = [{**m, "parts": sorted(parts.intersection(m["parts"]))} for m in state["merges"]]
+    waiting = set().union(*(merge["parts"] for merge in merges))
+    clean, touched = (
+        {int(part): folder for part, folder in state["bases"].items() if int(part) in chosen}
+        for chosen in (parts - waiting, waiting)
+    )
+    return [merge for merge in merges if merge["parts"]], clean, touched
+
+
+def _merge_schema(schema: StructType) -> StructType:
+    marks = StructType.fromDDL("_removed boolean, _part int, _change bigint")
+    return StructType(schema.fields + marks.fields)
+
+
+def _is_in(parts: list[int]) -> str:
+    return f"_part IN ({', '.join(map(str, parts))})"
+
+
+def _is_waiting(merge: dict) -> str:
+    return f"_change = {merge['number']} AND {_is_in(merge['parts'])}"

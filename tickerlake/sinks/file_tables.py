@@ -1,44 +1,44 @@
 """Writing very many Parquet tables, each with a schema of its own, in one Spark job.
 
-Spark's writer needs a job per schema, so here the tasks write the tables with Arrow. A table of
-one part is a single file, which appears by an atomic rename. A larger one is a folder of parts
-from several tasks, staged in the lake's control folder and moved into place when all are there.
+Spark's writer needs a job per schema, so here the tasks write the tables with Arrow. Every table
+is a folder of parts, which is staged in the lake's control folder and moved into place when all
+its parts are there.
 
 Each finished table leaves a receipt in the control folder. That is the lasting record from which
 a later run knows what is done, so a stop loses only the tables that were being written.
 """
 
 import hashlib
+import json
 from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.operators.file_tasks import map_files, spread
+from tickerlake.operators.file_tasks import for_each_file, map_files, spread
 from tickerlake.schemas import ARROW_TYPES
 from tickerlake.sources.listing import CONTROL_FOLDER
 from tickerlake.sources.parquet_files import STORED_COLUMNS, stored_columns
 from tickerlake.storage import (
     create_file,
     exists,
-    file_info,
     inside,
     list_folder,
     move,
     open_native,
+    parquet_parts,
     read_text,
     write_text,
 )
 from tickerlake.workspace import fresh_name, qualify
 
-# What a task must know of a table: its path within the lake, its number of parts, and the text of
-# the receipt to leave. And what the task returns for each part that it has written.
-TABLE_COLUMNS = ("target", "n_parts", "receipt")
+# What a task must know of a table: its path within the lake and the text of the receipt to leave.
+# And what the task returns for each part that it has written.
+TABLE_COLUMNS = ("target", "receipt")
 WRITTEN = "is_staged boolean"
 
 
@@ -47,44 +47,43 @@ class FileTableWriter:
 
     def __init__(self, spark: SparkSession, lake: str):
         self.lake = qualify(spark, lake)
-        run = fresh_name("run")
-        self.staging = f"{self.lake}/{CONTROL_FOLDER}/staging/{run}"
-        self.replaced = f"{self.lake}/{CONTROL_FOLDER}/replaced/{run}"
-
-    def write_part(self, table: dict, part_no: int, rows: pa.Table) -> dict:
-        """Inside a task: write one part of the table with the `TABLE_COLUMNS` in `table`."""
-        is_whole = table["n_parts"] == 1
-        path = inside(self.lake if is_whole else self.staging, table["target"])
-        if not is_whole:
-            path += f"/part-{part_no:06d}.parquet"
+        self.staging = f"{self.lake}/{CONTROL_FOLDER}/staging/{fresh_name('run')}"
+
+    def write_part(self, table: dict, part_no: int, rows: pa.Table, is_only_part: bool) -> dict:
+        """Inside a task: write one part of the table with the `TABLE_COLUMNS` in `table`.
+
+        A task that has written a table's only part need not wait for others to move it into place.
+        """
+        path = f"{inside(self.staging, table['target'])}/part-{part_no:012d}.parquet"
         with create_file(path) as stream:
             pq.write_table(rows, stream)
-            if file_info(path).type == fs.FileType.Directory:
-                self._set_aside(table["target"])
-        if is_whole:
-            write_text(_receipt_path(self.lake, table["target"]), table["receipt"])
-        return {"is_staged": not is_whole}
+        if is_only_part:
+            self._assemble({**table, "n_parts": 1})
+        return {"is_staged": not is_only_part}
 
     def finish(self, written: DataFrame) -> None:
         """Run the job that writes the parts, whose rows are `TABLE_COLUMNS` and `WRITTEN`."""
-        staged = written.where("is_staged").select(*TABLE_COLUMNS).distinct()
-        assembled = map_files(staged, self._assemble, [], "target string")
-        assembled.write.format("noop").mode("append").save()
-
-    def _assemble(self, tables: Iterator[dict]) -> Iterator[dict]:
-        for table in tables:
-            staged, location = (inside(root, table["target"]) for root in (self.staging, self.lake))
-            if exists(location) and len(_parts_at(staged)) == table["n_parts"]:
-                self._set_aside(table["target"])
-            # A retried task can find some or all of the parts moved already.
-            if len(_parts_at(location)) < table["n_parts"]:
-                move(staged, location)
-            write_text(_receipt_path(self.lake, table["target"]), table["receipt"])
-            yield table
-
-    def _set_aside(self, target: str) -> None:
-        """Keep an earlier table that a rename cannot replace, out of readers' way."""
-        move(inside(self.lake, target), inside(self.replaced, target))
+        staged = written.where("is_staged").groupBy(*TABLE_COLUMNS)
+        for_each_file(staged.agg(F.count("*").alias("n_parts")), self._assemble)
+
+    def _assemble(self, table: dict) -> None:
+        staged, location = (inside(root, table["target"]) for root in (self.staging, self.lake))
+        if exists(location) and len(parquet_parts(staged)) == table["n_parts"]:
+            _set_aside(self.lake, table)
+        # A retried task can find some or all of the parts moved already.
+        if len(parquet_parts(location)) < table["n_parts"]:
+            move(staged, location)
+        write_text(_receipt_path(self.lake, table["target"]), table["receipt"])
+
+
+def retire_other_tables(datasets: DataFrame, current: DataFrame, lake: str) -> None:
+    """Set aside each `dataset`'s finished tables that are no `target` of `current`.
+
+    Only tables with a receipt are touched, so never a file that someone else put into the lake.
+    """
+    lake = qualify(datasets.sparkSession, lake)
+    finished = map_files(spread(datasets, "dataset"), partial(_finished, lake), [], "target string")
+    for_each_file(finished.join(current, "target", "left_anti"), partial(_set_aside, lake))
 
 
 def has_receipts(spark: SparkSession, lake: str) -> bool:
@@ -103,9 +102,9 @@ def describe_tables(tables: DataFrame, lake: str) -> DataFrame:
 
 
 def table_files(tables: DataFrame, lake: str) -> DataFrame:
-    """A manifest of the files at each `target`, if any: the given columns, `path`, `size_bytes`."""
+    """A manifest of the files at each `target`, if any, with their stored `columns`."""
     work = partial(_list_parts, qualify(tables.sparkSession, lake))
-    adds = "path string, size_bytes bigint"
+    adds = f"path string, size_bytes bigint, {STORED_COLUMNS}"
     return map_files(spread(tables, "target"), work, tables.columns, adds)
 
 
@@ -129,23 +128,35 @@ def profile_tables(tables: DataFrame, lake: str) -> DataFrame:
 
 
 def _receipt_path(lake: str, target: str) -> str:
-    digest = hashlib.sha256(target.encode()).hexdigest()
-    return f"{lake}/{CONTROL_FOLDER}/receipts/{digest[:2]}/{digest}.json"
+    folder = _receipt_folder(lake, target.partition("/")[0])
+    return f"{folder}/{hashlib.sha256(target.encode()).hexdigest()}.json"
+
+
+def _receipt_folder(lake: str, dataset: str) -> str:
+    return f"{lake}/{CONTROL_FOLDER}/receipts/of_{dataset}"
 
 
-def _parts_at(location: str) -> list[tuple[str, int]]:
-    info = file_info(location)
-    if info.is_file:
-        return [(location, info.size)]
-    entries = list_folder(location)
-    return [(f"{location}/{name}", e.size) for name, e in entries if name.endswith(".parquet")]
+def _finished(lake: str, datasets: Iterator[dict]) -> Iterator[dict]:
+    for row in datasets:
+        folder = _receipt_folder(lake, row["dataset"])
+        for name, _ in list_folder(folder):
+            if name.endswith(".json"):
+                yield json.loads(read_text(f"{folder}/{name}"))
+
+
+def _set_aside(lake: str, table: dict) -> None:
+    """Keep a table and then its receipt out of readers' way. Either may have gone already."""
+    target, aside = table["target"], f"{lake}/{CONTROL_FOLDER}/replaced/{fresh_name('table')}"
+    for path, name in (inside(lake, target), target), (_receipt_path(lake, target), "receipt.json"):
+        if exists(path):
+            move(path, inside(aside, name))
 
 
 def _describe(lake: str, tables: Iterator[dict]) -> Iterator[dict]:
     for table in tables:
         location, receipt = inside(lake, table["target"]), _receipt_path(lake, table["target"])
         facts = {}
-        for path, _ in _parts_at(location) if exists(receipt) else []:
+        for path, _ in parquet_parts(location) if exists(receipt) else []:
             with open_native(path) as stream:
                 file = pq.ParquetFile(stream)
                 facts["n_rows"] = facts.get("n_rows", 0) + file.metadata.num_rows
@@ -157,8 +168,10 @@ def _describe(lake: str, tables: Iterator[dict]) -> Iterator[dict]:
 
 def _list_parts(lake: str, tables: Iterator[dict]) -> Iterator[dict]:
     for table in tables:
-        for path, size in _parts_at(inside(lake, table["target"])):
-            yield {**table, "path": path, "size_bytes": size}
+        for path, size in parquet_parts(inside(lake, table["target"])):
+            with open_native(path) as stream:
+                columns = stored_columns(pq.read_schema(stream))
+            yield {**table, "path": path, "size_bytes": size, "columns": columns}
 
 
 def _profile_parts(parts: Iterator[dict]) -> Iterator[dict]:

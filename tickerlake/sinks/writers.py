@@ -6,22 +6,24 @@ Every writer refuses an existing destination unless its `mode` is `overwrite`, `
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tickerlake.workspace import fresh_name, shared_folder
 
 REFUSE_EXISTING = "errorifexists"
 SAVE_MODES = (REFUSE_EXISTING, "overwrite", "append", "ignore")
 
+# Formats that need no server. As a connector, each keeps a warehouse as a folder of tables.
+_FILE_FORMATS = ("parquet", "orc", "csv", "json", "avro")
 # Formats whose tables live in Spark's catalog. Any other format is a warehouse connector.
-_CATALOG_FORMATS = ("parquet", "orc", "csv", "json", "avro", "hive", "delta", "iceberg")
+_CATALOG_FORMATS = (*_FILE_FORMATS, "hive", "delta", "iceberg")
 
 
 def write_parquet(
-    df: DataFrame, dest: str, mode: str = REFUSE_EXISTING, partition_by: Sequence[str] = ()
+    df: DataFrame, dest: str, mode: str = REFUSE_EXISTING, partition_by: str | Sequence[str] = ()
 ) -> DataFrame:
     """Write a Parquet folder, with a subfolder per value of `partition_by`, and read it back."""
-    df.write.mode(mode).partitionBy(*partition_by).parquet(dest)
+    _writer(df, mode, partition_by).parquet(dest)
     return df.sparkSession.read.schema(df.schema).parquet(dest).to(df.schema.toNullable())
 
 
@@ -30,20 +32,30 @@ def write_table(
     table: str,
     mode: str = REFUSE_EXISTING,
     format: str = "parquet",
-    partition_by: Sequence[str] = (),
+    partition_by: str | Sequence[str] = (),
+    connector: str | None = None,
     **options: str,
 ) -> None:
-    """Publish a frame as `table`, in the catalog or through a warehouse connector.
+    """Publish a frame as `table`, in the catalog or through the `connector` of a warehouse.
 
     `options` go to the writer; `path` keeps a catalog table's files outside the warehouse folder.
+    A file format can stand in for a connector, with `path` as the folder of its tables.
     """
-    writer = df.write.format(format).mode(mode).options(**options)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if format in _CATALOG_FORMATS:
+    writer = _writer(df, mode, partition_by).format(connector or format).options(**options)
+    if connector is None and format in _CATALOG_FORMATS:
         writer.saveAsTable(table)
+    elif connector in _FILE_FORMATS:
+        if "path" not in options:
+            raise ValueError(f"The connector {connector} needs the option path")
+        writer.option("path", f"{options['path']}/{table}").save()
     else:
-        writer.option("dbtable" if format == "jdbc" else "table", table).save()
+        writer.option("dbtable" if (connector or format) == "jdbc" else "table", table).save()
+
+
+def _writer(df: DataFrame, mode: str, partition_by: str | Sequence[str]) -> DataFrameWriter:
+    """`partition_by` can also be one text of names with commas between them."""
+    names = partition_by.split(",") if isinstance(partition_by, str) else partition_by
+    return df.write.mode(mode).partitionBy(*names) if partition_by else df.write.mode(mode)
 
 
 def publish_fresh(df: DataFrame, label: str) -> DataFrame:
