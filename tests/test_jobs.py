@@ -12,17 +12,27 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.folders import file_stamps, write_files
-from tests.support.odd_market import HEADER, parquet_bytes, price_columns, stock_csvs, zipped
+from tests.support.odd_market import HEADER, bar, parquet_bytes, price_columns, stock_csvs, zipped
 from tickerlake.cli import main
 from tickerlake.functions.names import namespace_name
 from tickerlake.operators.columns import as_struct
 from tickerlake.operators.versions import has_price_key
-from tickerlake.plans import archive_history, conversion, history, ingest, lake, queries, updates
+from tickerlake.plans import (
+    archive_history,
+    conversion,
+    daily_loads,
+    history,
+    ingest,
+    lake,
+    queries,
+    updates,
+)
 from tickerlake.quality.prices import validate_prices
 from tickerlake.reports.trading import refresh_dashboard
-from tickerlake.schemas import REPAIRED_SCHEMA
+from tickerlake.schemas import REPAIRED_SCHEMA, TABLE_SCHEMAS
 from tickerlake.sinks import file_tables
-from tickerlake.sources.archives import list_archives
+from tickerlake.sinks.catalog import register_external_table
+from tickerlake.sources.archives import check_archives, list_archives
 from tickerlake.sources.csv_blocks import file_blocks
 from tickerlake.sources.listing import list_datasets
 from tickerlake.sources.tables import read_companies, read_feed, read_prices
@@ -133,6 +143,7 @@ def test_a_conversion_redoes_only_unfinished_and_changed_files(spark, tmp_path):
     stopped = conversion.csv_dir_to_parquet(spark, src, str(root), stop_after=2)
     assert_same_rows(stopped.groupBy("status").count(), [("converted", 2), ("unfinished", 4)])
     (kept, kept_stamp), (changed, _) = file_stamps(root / "set").items()
+    changed = os.path.dirname(changed)
 
     write_files(tmp_path / "in/set", {changed.replace("parquet", "csv"): "y\nnew text\n"})
     main(["convert", f"--source_dir={src}", f"--dest={root}"])
@@ -156,6 +167,10 @@ def test_a_large_csv_becomes_one_table_of_many_parts_with_one_schema(spark, tmp_
     large = convert([*map(str, range(500)), "0.5"])
     assert len(large.inputFiles()) > 5
     assert_same_rows(large, [(float(n),) for n in [*range(500), 0.5]])
+    prefix = fresh_name("lake")
+    registered = lake.register_lake(spark, f"{tmp_path}/lake", prefix)
+    assert_same_rows(registered.select("table_name", "n_rows"), [("a", 501)])
+    assert spark.table(f"{prefix}_set.a").count() == 501
     assert_same_rows(convert(["small again"]), [("small again",)])
 
 
@@ -210,6 +225,105 @@ def test_one_csv_table_can_be_converted_or_landed(spark, tmp_path):
     assert_same_rows(ingest.land_raw_csv(spark, f"{root}/a.csv", f"{root}/r"), [("007", ' a "b" ')])
 
 
+def test_a_ragged_file_lands_byte_for_byte_and_its_conversion_reports_it(spark, tmp_path):
+    text = "a,b\r\n1,2\n3,4,5\n6"
+    src = write_files(tmp_path, {"a.csv": text}) + "/a.csv"
+    assert_same_rows(ingest.land_raw_csv(spark, src, f"{tmp_path}/raw"), [("1", "2")])
+    assert [path.read_bytes() for path in (tmp_path / "raw").iterdir()] == [text.encode()]
+    with pytest.raises(FileExistsError):
+        ingest.land_raw_csv(spark, src, f"{tmp_path}/raw")
+    land = partial(ingest.land_raw_csv, spark, src, f"{tmp_path}/raw")
+    assert [land(mode).count() for mode in ("ignore", "append", "overwrite")] == [1, 2, 1]
+
+    assert_same_rows(conversion.csv_to_parquet(spark, src, f"{tmp_path}/table"), [(1, 2)])
+    reported = spark.read.json(f"{tmp_path}/table_problems/*").select("problem")
+    expected = ["3 fields instead of 2 in '3,4,5'", "1 fields instead of 2 in '6'"]
+    assert_same_rows(reported, zip(expected))
+
+
+def catalog_rows(spark, namespace: str) -> dict[str, list]:
+    names = [table.name for table in spark.catalog.listTables(namespace) if not table.isTemporary]
+    return {name: rows_of(spark.table(f"{namespace}.{name}")) for name in names}
+
+
+def test_a_second_download_leaves_what_a_fresh_load_of_it_would(spark, tmp_path):
+    second = {name: text for name, text in SMALL_DATASET.items() if name != "ORPHAN.csv"}
+    second |= {"A2.csv": second.pop("AAA.csv"), "B_B.csv": HEADER, "EMPTY.csv": ""}
+
+    def load(root, *downloads):
+        prefix, output = fresh_name("lake"), fresh_name("history")
+        for members in downloads:
+            write_files(tmp_path, {"small.zip": zipped(members)})
+            ingest.ingest_dataset(spark, f"{tmp_path}/small.zip", str(root), prefix)
+        lake.publish_history(spark, f"{root}/small", output)
+        assert_same_rows(spark.table(output).select(SHOWN), SMALL_HISTORY)
+        return set(file_stamps(root / "small")), catalog_rows(spark, f"{prefix}_small")
+
+    files, tables = load(tmp_path / "daily", SMALL_DATASET, second)
+    assert set(tables) == {"a2", "stock_metadata"}
+    assert (files, tables) == load(tmp_path / "fresh", second)
+
+
+def test_a_replay_that_stopped_goes_on_and_retires_only_its_own_tables(spark, tmp_path):
+    downloads = {"set/1.zip": zipped({"a.csv": "x\n1"}), "set/2.zip": zipped({"a.csv": "x\n2\n3"})}
+    src, prefix = write_files(tmp_path / "in", downloads), fresh_name("lake")
+    root = write_files(tmp_path / "lake", {"set/mine.parquet": parquet_bytes({"y": [9]})})
+
+    def replay():
+        members = check_archives(list_archives(spark, src))
+        return daily_loads.replay_daily_loads(members, root, prefix)
+
+    def load_and_stop(members, *where):
+        tables = ingest.ingest_members(members, *where)
+        if tables.first().archive_id == 2:
+            raise ConnectionError("made-up stop")
+        return tables
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(daily_loads, "ingest_members", load_and_stop)
+        replay()
+    register_external_table(spark, f"{prefix}_set.mine", f"{root}/set/mine.parquet")
+    write_files(tmp_path / "in", {"set/3.zip": zipped({})})
+    expected = [(1, "created", None, 1), (2, "replaced", 1, 2), (3, "retired", 2, None)]
+    assert_same_rows(replay().select("archive_id", "action", "rows_before", "rows_after"), expected)
+    assert os.listdir(f"{root}/set") == ["mine.parquet"]
+    assert catalog_rows(spark, f"{prefix}_set") == {"mine": [(9,)]}
+
+
+def test_every_registered_table_has_its_rows_whatever_its_name(spark, tmp_path):
+    stems, ingested, in_place = ["_A", ".B", "C:D", "E:[1]"], fresh_name("lake"), fresh_name("lake")
+    write_files(tmp_path, {"set.zip": zipped({f"{stem}.csv": "x\n1\n2" for stem in stems})})
+    content = parquet_bytes({"x": [1, 2]}, row_group_size=1)
+    root = write_files(tmp_path / "given", {f"set/{stem}.parquet": content for stem in stems})
+    reports = {
+        ingested: ingest.ingest_dataset(spark, f"{tmp_path}/set.zip", f"{tmp_path}/new", ingested),
+        in_place: lake.register_lake(spark, root, in_place),
+    }
+    for prefix, tables in reports.items():
+        counts = dict(rows_of(tables.select("table_name", "n_rows")))
+        assert list(counts.values()) == [2] * len(stems)
+        assert catalog_rows(spark, f"{prefix}_set") == dict.fromkeys(counts, [(1,), (2,)])
+
+
+def test_one_command_delivers_by_year_from_a_store_that_only_the_session_knows(
+    spark, tmp_path, configure
+):
+    store = fresh_name("store").replace("_", "-")
+    configure({f"fs.viewfs.mounttable.{store}.link./market": tmp_path.as_uri()})
+    write_files(tmp_path, {"small.zip": zipped(SMALL_DATASET)})
+    market = f"viewfs://{store}/market"
+    ingest.ingest_dataset(spark, f"{market}/small.zip", f"{market}/lake")
+    deliver = ["publish-history", f"--source_dir={market}/lake/small", "--output=history"]
+    deliver += ["--connector=orc", f"--option=path={market}/warehouse", "--footers_only"]
+    deliver += ["--partition_by", "Year", "--keep_date", "--wide_types"]
+    main(deliver)
+    with pytest.raises(AnalysisException):
+        main(deliver)
+    year = spark.read.orc(f"{tmp_path}/warehouse/history/Year=2020").where("Symbol = 'AAA'")
+    expected = [(2, dt.date(2020, 1, 2), 2000), (3, dt.date(2020, 12, 31), 3_000_000_000)]
+    assert_same_rows(year.select("Row_number", "Date", "Volume"), expected)
+
+
 def test_repairs_go_elsewhere_and_are_not_overwritten_unasked(spark, tmp_path):
     files = {
         "set/text.parquet": parquet_bytes(price_columns(Date=["02/01/2020", "2020-01-02", None])),
@@ -288,6 +402,33 @@ def test_a_history_extended_in_overlapping_steps_equals_a_rebuild(spark, tmp_pat
     assert_matches_sql(growing.read(), queries.extend_history, odd_dir)
 
 
+def test_a_delivery_for_one_symbol_needs_only_its_own_parts(spark, tmp_path):
+    def rows(table, *bars):
+        ids = ({"row_id": n, "message_id": n, **bar} for n, bar in enumerate(bars))
+        return spark.createDataFrame(ids, TABLE_SCHEMAS[table])
+
+    dates = [dt.date(year, 6, 1) for year in (2018, 2019, 2020)]
+    prices = rows("daily_prices", *(bar(s, date, 5.0) for s in "ABCDEF" for date in dates))
+    feed = rows("price_feed", bar("A", dt.date(2019, 1, 2), 7.0))
+    described = [{"meta_id": n, "symbol": symbol} for n, symbol in enumerate("ABCDEF")]
+    companies = spark.createDataFrame(described, TABLE_SCHEMAS["stock_metadata"])
+    growing = updates.GrowingHistory(spark, f"{tmp_path}/history")
+    stored = updates.StoredPrices(spark, f"{tmp_path}/prices")
+    growing.start(prices, companies)
+    stored.start(prices)
+
+    own = stored.table.parts_of(prices.where("symbol = 'A' AND year(trade_date) >= 2019"))
+    others = [f for f in tmp_path.rglob("_part=*/*.parquet") if int(f.parent.name[6:]) not in own]
+    assert len(others) > 10
+    for file in others:
+        file.write_bytes(b"spoiled for this test, so that reading it fails")
+    growing.extend(feed, companies)
+    stored.merge(feed)
+    numbers = growing.table.read(own).where("Symbol = 'A'").select("Row_number", "Year", "Close")
+    assert_same_rows(numbers, [(2, 2019, 7.0), (3, 2019, 5.0), (4, 2020, 5.0)])
+    assert stored.table.read(own).where("symbol = 'A'").count() == 3
+
+
 def test_sound_and_quarantined_rows_together_are_the_input(spark, tmp_path, odd_dir):
     prices, folders = read_prices(spark, odd_dir), [f"{tmp_path}/clean", f"{tmp_path}/quarantine"]
     validate_prices(prices, *folders)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tickerlake.functions.values import DATE_FORMATS
-from tickerlake.plans import archive_history, conversion, ingest, lake
+from tickerlake.plans import archive_history, conversion, daily_loads, ingest, lake
 from tickerlake.registry import named_queries
 from tickerlake.session import session_builder
 from tickerlake.sinks.writers import REFUSE_EXISTING, SAVE_MODES, write_parquet
@@ -46,6 +46,13 @@ _ARGUMENTS = {
         metavar="KEY=VALUE",
         help="a writer option, such as path=... or format=...",
     ),
+    "--connector": dict(help="deliver to a warehouse through this Spark data source"),
+    "--partition_by": dict(nargs="+", default=(), metavar="COLUMN", help="columns to split by"),
+    "--keep_date": dict(action="store_true", help="keep each row's date"),
+    "--wide_types": dict(action="store_true", help="keep numbers at 64 bits"),
+    "--footers_only": dict(action="store_true", help="do not check the files' pages for damage"),
+    "--problems_dir": dict(help="folder for the list of inputs that were left out"),
+    "--view": dict(help="catalog name under which to show a stream's table"),
     "--namespace": dict(default="lake", help="prefix of each dataset's catalog namespace"),
     "--per_dataset": dict(action="store_true", help="treat each subfolder as a dataset"),
     "--no_register": dict(action="store_true", help="write the tables without naming them"),
@@ -59,17 +66,23 @@ _ARGUMENTS = {
 
 def _publish_history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a folder's Parquet price files, join its metadata file and publish the history."""
-    options = dict(args.option)
-    lake.publish_history(
-        spark, args.source_dir, args.output, args.mode, args.per_dataset, **options
-    )
+    passed_on = "mode per_dataset keep_date wide_types problems_dir partition_by connector".split()
+    options = {name: getattr(args, name) for name in passed_on} | dict(args.option)
+    verify_pages = not args.footers_only
+    lake.publish_history(spark, args.source_dir, args.output, verify_pages=verify_pages, **options)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store each CSV of each dataset's newest intact zip as Parquet, and register the tables."""
-    tables = ingest.ingest_members(check_archives(list_archives(spark, args.source_dir)), args.dest)
-    if not args.no_register:
-        ingest.register_ingested(tables, "member", args.namespace, args.dest)
+    members = check_archives(list_archives(spark, args.source_dir))
+    ingest.ingest_members(members, args.dest, None if args.no_register else args.namespace)
+
+
+def _replay_loads(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply all downloads that the lake has not seen, oldest first, and record what each did."""
+    members = check_archives(list_archives(spark, args.source_dir))
+    record = daily_loads.replay_daily_loads(members, args.dest, args.namespace)
+    record.groupBy("action").count().show()
 
 
 def _land_raw(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -112,11 +125,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the tables under a folder current from the files that arrive in another."""
-    kind = _STREAMS[args.stream]
+    kind, options = _STREAMS[args.stream], {}
     if kind in (loading.PriceEnricher, standing.IndustryTotals):
-        job = kind(spark, args.dest, read_companies(spark, args.data_dir))
-    else:
-        job = kind(spark, args.dest)
+        options["companies"] = read_companies(spark, args.data_dir)
+    job = kind(spark, args.dest, output=args.view, **options)
     if kind is standing.YearlyProgress:
         job.start_from(read_prices(spark, args.data_dir))
     watch = inboxes.watch_files if kind is loading.PriceFileLoader else inboxes.watch_feed
@@ -124,8 +136,13 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 _JOBS = {
-    "publish-history": (_publish_history, "--source_dir --output --mode --per_dataset --option"),
+    "publish-history": (
+        _publish_history,
+        "--source_dir --output --mode --per_dataset --connector --option --partition_by "
+        "--keep_date --wide_types --footers_only --problems_dir",
+    ),
     "ingest": (_ingest, "--source_dir --dest --namespace --no_register"),
+    "replay-loads": (_replay_loads, "--source_dir --dest --namespace"),
     "land-raw": (_land_raw, "--source_dir --dest --namespace"),
     "archives-to-history": (_archives_to_history, "--source_dir --dest --output --mode --option"),
     "convert": (_convert, "--source_dir --dest"),
@@ -133,7 +150,7 @@ _JOBS = {
     "register": (_register, "--source_dir --namespace"),
     "compact": (_compact, "--source_dir --dest"),
     "query": (_query, "query --data_dir --dest --mode"),
-    "stream": (_stream, "stream --source_dir --dest --data_dir --every"),
+    "stream": (_stream, "stream --source_dir --dest --data_dir --every --view"),
 }
 
 

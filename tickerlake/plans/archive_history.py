@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tickerlake.operators.joins import join_lookup
 from tickerlake.plans.history import stock_history
 from tickerlake.schemas import COMPANY_FIELDS, METADATA_CSV, PRICE_FIELDS, STOCK_TOPIC
-from tickerlake.sinks.commits import CommitLog
-from tickerlake.sinks.problems import problems, report
+from tickerlake.sinks.commits import AppendedTables
+from tickerlake.sinks.problems import problems, problems_in, report
 from tickerlake.sinks.writers import REFUSE_EXISTING, write_table
 from tickerlake.sources.archives import check_archives, damaged_archives, member_blocks
 from tickerlake.sources.csv_records import is_price_csv, read_csv_fields
@@ -45,19 +45,15 @@ def load_archives(archives: DataFrame, lake: str) -> DataFrame:
     is_metadata = F.col("member") == METADATA_CSV
     datasets = current.groupBy("dataset").agg(F.count_if(is_metadata).alias("n_metadata"))
     incomplete = datasets.where(F.col("n_metadata") == 0)
-    report(
-        damaged_archives(members).unionByName(
-            problems(incomplete, "dataset", f"has no {METADATA_CSV}, so it gets no history")
-        )
-    )
+    lacking = problems(incomplete, "dataset", f"has no {METADATA_CSV}, so it gets no history")
+    report(damaged_archives(members).unionByName(lacking), problems_in(lake))
 
-    log = CommitLog(archives.sparkSession, lake)
-    files = current.where(F.col("member").endswith(".csv"))
-    is_first_load = not log.entries()
-    new = files if is_first_load else materialize(files.join(log.read("files"), _FILE, "left_anti"))
-    if is_first_load or not new.isEmpty():
-        log.commit(
-            log.next_number(),
+    tables = AppendedTables(archives.sparkSession, lake)
+    new = files = current.where(F.col("member").endswith(".csv"))
+    if tables.exists():
+        new = materialize(files.join(tables.read("files"), _FILE, "left_anti"))
+    if not tables.exists() or not new.isEmpty():
+        tables.append(
             prices=read_csv_fields(member_blocks(new.where(~is_metadata), _FILE), PRICE_FIELDS),
             companies=read_csv_fields(member_blocks(new.where(is_metadata), _FILE), COMPANY_FIELDS),
             files=new.select(_FILE),
@@ -67,9 +63,9 @@ def load_archives(archives: DataFrame, lake: str) -> DataFrame:
 
 def history_of_loaded(files: DataFrame, lake: str) -> DataFrame:
     """The history of each dataset, from the lake's rows of the given files."""
-    log = CommitLog(files.sparkSession, lake)
-    prices = join_lookup(log.read("prices"), files, _FILE, "left_semi")
-    companies = join_lookup(log.read("companies"), files, _FILE, "left_semi")
+    tables = AppendedTables(files.sparkSession, lake)
+    prices = join_lookup(tables.read("prices"), files, _FILE, "left_semi")
+    companies = join_lookup(tables.read("companies"), files, _FILE, "left_semi")
     return stock_history(
         prices,
         companies.withColumnRenamed("position", "company_position"),

@@ -16,6 +16,7 @@ from tickerlake.sinks.file_tables import (
     describe_tables,
     has_receipts,
 )
+from tickerlake.sinks.problems import problems_beside
 from tickerlake.sinks.writers import REFUSE_EXISTING, write_parquet
 from tickerlake.sources.csv_blocks import Block, CsvBlocks, file_blocks
 from tickerlake.sources.csv_types import infer_column_types, typed_table
@@ -34,13 +35,17 @@ def csv_to_parquet(
     dest: str,
     schema: StructType | str | None = None,
     mode: str = REFUSE_EXISTING,
-    **options: str,
+    **options,
 ) -> DataFrame | None:
-    """Convert one CSV table and return it as read back. Any other suffix is logged and skipped."""
+    """Convert one CSV table and return it as read back. Any other suffix is logged and skipped.
+
+    Malformed records are left out and reported beside `dest`. `options` are `read_csv`'s.
+    """
     if not src.endswith(".csv"):
         _LOG.warning("%s: not a CSV file, so it is skipped", src)
         return None
-    return write_parquet(read_csv(spark, src, schema, **options), dest, mode)
+    rows = read_csv(spark, src, schema, **{"problems_dir": problems_beside(dest), **options})
+    return write_parquet(rows, dest, mode)
 
 
 def csv_dir_to_parquet(
@@ -100,19 +105,17 @@ def convert_to_tables(
         unfinished = unfinished.limit(stop_after)
     if unfinished is not sources:
         unfinished = materialize(unfinished)
-    planned = materialize(
-        infer_column_types(read_blocks(unfinished, sources.columns))
-        .withColumn("receipt", F.to_json(F.struct("target", "version", "n_malformed")))
-        .withColumnRenamed("n_blocks", "n_parts")
-    )
+    planned = materialize(infer_column_types(read_blocks(unfinished, sources.columns)))
+    planned = planned.withColumn("receipt", F.to_json(F.struct("target", "version", "n_malformed")))
 
     writer = FileTableWriter(spark, lake)
 
     def write(block: Block) -> dict:
         rows = typed_table(block, block.file["column_types"])
-        return writer.write_part(block.file, block.block_no, rows)
+        return writer.write_part(block.file, block.block_no, rows, block.file["n_blocks"] == 1)
 
-    writer.finish(read_blocks(planned, [*TABLE_COLUMNS, "column_types"]).summarise(write, WRITTEN))
+    blocks = read_blocks(planned, [*TABLE_COLUMNS, "column_types", "n_blocks"])
+    writer.finish(blocks.summarise(write, WRITTEN))
 
     tables = describe_tables(sources, lake).where(is_finished)
     counts = {"n_columns": F.size("columns"), "n_malformed": receipt["n_malformed"]}

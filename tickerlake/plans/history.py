@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tickerlake.operators.columns import add_year, cast_columns, normalize_columns
+from tickerlake.operators.columns import add_year, as_struct, cast_columns, normalize_columns
 from tickerlake.operators.joins import join_metadata
 from tickerlake.operators.numbering import number_rows
 from tickerlake.schemas import (
@@ -19,19 +20,24 @@ from tickerlake.schemas import (
 from tickerlake.sinks.writers import REFUSE_EXISTING, write_parquet, write_table
 
 
-def as_published(rows: DataFrame, leading: Sequence[str], wide_types: bool = False) -> DataFrame:
-    """Give joined price rows their published names and types, after the `leading` DDL columns.
-
-    Numbers become 32-bit unless `wide_types` is set; a volume that does not fit is then null.
-    """
+def published_schema(leading: Sequence[str], wide_types: bool = False) -> StructType:
+    """The published names and types of joined price rows, after the `leading` DDL columns."""
     texts = [f"{PUBLISHED_NAMES[name]} string" for name in ("symbol", *COMPANY_DETAILS, "series")]
     numbers = [
         f"{field.published} {field.type if wide_types else NARROW_TYPES[field.type]}"
         for field in PRICE_FIELDS
         if field.name in NUMBER_COLUMNS
     ]
+    return as_struct(", ".join([*leading, *texts, *numbers]))
+
+
+def as_published(rows: DataFrame, leading: Sequence[str], wide_types: bool = False) -> DataFrame:
+    """Bring joined price rows to their `published_schema`.
+
+    Numbers become 32-bit unless `wide_types` is set; a volume that does not fit is then null.
+    """
     renamed = normalize_columns(add_year(rows, name="Year"))
-    return cast_columns(renamed, ", ".join([*leading, *texts, *numbers]))
+    return cast_columns(renamed, published_schema(leading, wide_types))
 
 
 def history_rows(

@@ -6,18 +6,19 @@ a stop.
 
 import posixpath
 import shutil
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tickerlake.operators.file_tasks import map_files, spread
+from tickerlake.operators.file_tasks import for_each_file, map_files, spread
 from tickerlake.plans.conversion import convert_to_tables, csv_dir_to_parquet, with_targets
 from tickerlake.sinks.catalog import register_external_tables, with_table_names
-from tickerlake.sinks.problems import problems, report
-from tickerlake.sinks.writers import REFUSE_EXISTING
+from tickerlake.sinks.file_tables import has_receipts, retire_other_tables
+from tickerlake.sinks.problems import problems, problems_beside, problems_in, report
+from tickerlake.sinks.writers import REFUSE_EXISTING, SAVE_MODES
 from tickerlake.sources.archives import (
     check_archives,
     damaged_archives,
@@ -26,9 +27,11 @@ from tickerlake.sources.archives import (
     open_members,
     require_intact,
 )
-from tickerlake.sources.csv_blocks import CSV_OPTIONS, read_header
-from tickerlake.storage import create_file, inside, open_buffered
-from tickerlake.workspace import materialize, qualify
+from tickerlake.sources.csv_blocks import CSV_OPTIONS, file_blocks, read_header
+from tickerlake.sources.csv_tables import check_table, csv_files, table_texts
+from tickerlake.sources.listing import CONTROL_FOLDER
+from tickerlake.storage import create_file, exists, inside, make_folder, move, open_buffered
+from tickerlake.workspace import fresh_name, materialize, qualify
 
 # A dataset's file and table in the raw zone. The names stay the same from download to download,
 # so a new copy replaces the earlier one in a single rename.
@@ -36,27 +39,25 @@ RAW_TABLE = "raw"
 RAW_FILE = "raw.csv"
 
 
-def ingest_members(members: DataFrame, lake: str) -> DataFrame:
+def ingest_members(members: DataFrame, lake: str, prefix: str | None = None) -> DataFrame:
     """Store each CSV of each dataset's current archive as `<lake>/<dataset>/<stem>.parquet`.
 
     `members` comes from `check_archives`. A member whose content is already stored is not
-    converted again. Returns the tables, as `convert_to_tables` describes them.
+    converted again, and the tables of earlier downloads that this one lacks are retired, so the
+    lake ends up as after a first load. With a namespace `prefix`, so does the catalog.
+
+    Returns the tables as `convert_to_tables` describes them, with a `prefix` also their
+    `table_name` and whether they are `registered`.
     """
     current = members.where(F.col("status") == "current")
     is_csv = F.col("member").endswith(".csv")
     skipped = problems(
         current.where(~is_csv), F.concat_ws("/", "dataset", "member"), "not a CSV file, so skipped"
     )
-    report(damaged_archives(members).unionByName(skipped))
+    report(damaged_archives(members).unionByName(skipped), problems_in(lake))
     sources = with_targets(current.where(is_csv), "member").withColumn("version", F.col("sha256"))
-    return convert_to_tables(sources, member_blocks, lake)
-
-
-def register_ingested(tables: DataFrame, name: str, prefix: str, lake: str) -> DataFrame:
-    """Register ingested tables after their `name` column; adds `table_name` and `registered`."""
-    named = with_table_names(tables, name, ".csv")
-    register_external_tables(named.where(~F.col("collides")), prefix, lake)
-    return named.withColumn("registered", ~F.col("collides")).drop("collides")
+    convert = partial(convert_to_tables, sources, member_blocks, lake)
+    return _replace_datasets(current.select("dataset").distinct(), convert, "member", lake, prefix)
 
 
 def ingest_dataset(
@@ -64,19 +65,42 @@ def ingest_dataset(
 ) -> DataFrame:
     """Load one dataset, a zip archive or a folder of CSV files, into `<lake>/<its name>`.
 
-    With a namespace `prefix` its tables are registered too. A damaged archive raises. Returns one
-    row per table, with its `dataset`, `location`, `n_columns`, `n_rows` and `n_malformed`.
+    It replaces what an earlier load of the dataset left. With a namespace `prefix` its tables are
+    registered too. A damaged archive raises. Returns one row per table, with its `dataset`,
+    `location`, `n_columns`, `n_rows` and `n_malformed`.
     """
     if src.endswith(".zip"):
         members = require_intact(check_archives(list_archives(spark, src)))
-        tables, name = ingest_members(members, lake), "member"
+        tables = ingest_members(members, lake, prefix)
     else:
-        files = csv_dir_to_parquet(spark, src, lake, posixpath.basename(qualify(spark, src)))
-        tables, name = files.where(F.col("status") == "converted"), "object_name"
+        dataset = posixpath.basename(qualify(spark, src))
+
+        def convert() -> DataFrame:
+            return csv_dir_to_parquet(spark, src, lake, dataset).where("status = 'converted'")
+
+        only = spark.range(1).select(F.lit(dataset).alias("dataset"))
+        tables = _replace_datasets(only, convert, "object_name", lake, prefix)
     shown = ["dataset", "target", "location", "n_columns", "n_rows", "n_malformed"]
-    if prefix is None:
-        return tables.select(shown)
-    return register_ingested(tables, name, prefix, lake).select(*shown, "table_name", "registered")
+    return tables.select(shown if prefix is None else [*shown, "table_name", "registered"])
+
+
+def _replace_datasets(
+    datasets: DataFrame, convert: Callable[[], DataFrame], name: str, lake: str, prefix: str | None
+) -> DataFrame:
+    """Make the tables that `convert` stores the only ones of their datasets.
+
+    In the catalog, they are called after their `name` column.
+    """
+    is_first_load = not has_receipts(datasets.sparkSession, lake)
+    tables = convert()
+    if prefix is not None:
+        tables = with_table_names(tables, name, ".csv")
+        tables = tables.withColumn("registered", ~F.col("collides")).drop("collides")
+        emptied = None if is_first_load else datasets
+        register_external_tables(tables.where("registered"), prefix, lake, datasets=emptied)
+    if not is_first_load:
+        retire_other_tables(datasets, tables, lake)
+    return tables
 
 
 def land_raw_members(members: DataFrame, raw_zone: str, prefix: str) -> DataFrame:
@@ -96,7 +120,7 @@ def land_raw_members(members: DataFrame, raw_zone: str, prefix: str) -> DataFram
         F.format_string("archive %d of %s", "archive_id", "dataset"),
         F.format_string("holds %d CSV files instead of one, so it is not landed", "n_csv"),
     )
-    report(damaged_archives(members).unionByName(unsuited))
+    report(damaged_archives(members).unionByName(unsuited), problems_in(raw_zone))
 
     single = archives.where(F.col("n_csv") == 1).select("dataset", "archive_id", "path", "csv.*")
     copy, header = partial(_copy_members, raw_zone), "column_names array<string>"
@@ -118,12 +142,33 @@ def land_raw_members(members: DataFrame, raw_zone: str, prefix: str) -> DataFram
 def land_raw_csv(
     spark: SparkSession, src: str, dest: str, mode: str = REFUSE_EXISTING
 ) -> DataFrame:
-    """Put a CSV table in the raw zone with every value as it was written; returns it read back."""
-    # With a null mark that no text has, a quoted empty field stays apart from a bare one.
-    reading = {**CSV_OPTIONS, "nullValue": "\0"}
-    texts = spark.read.options(**reading).csv(src)
-    texts.write.mode(mode).options(**CSV_OPTIONS).csv(dest)
-    return spark.read.schema(texts.schema).options(**reading).csv(dest)
+    """Copy a CSV file, or all those of a folder, byte for byte into the folder `dest`.
+
+    An earlier copy that is overwritten moves to the control folder beside `dest`. Returns the
+    well-formed records there, as untouched text; the others are reported beside `dest`.
+    """
+    if mode not in SAVE_MODES:
+        raise ValueError(f"mode must be one of {SAVE_MODES}, not {mode!r}")
+    dest = qualify(spark, dest)
+    if exists(dest) and mode == REFUSE_EXISTING:
+        raise FileExistsError(f"{dest} exists")
+    if not exists(dest) or mode != "ignore":
+        control, landing = f"{posixpath.dirname(dest)}/{CONTROL_FOLDER}", fresh_name("landing")
+        staged = f"{control}/staging/{landing}"
+        make_folder(staged)
+        for_each_file(spread(csv_files(spark, src), "path"), partial(_copy_file, staged))
+        if exists(dest) and mode == "overwrite":
+            move(dest, f"{control}/replaced/{landing}")
+        move(staged, f"{dest}/{landing}" if exists(dest) and mode == "append" else dest)
+    blocks = file_blocks(csv_files(spark, dest), ["path"])
+    columns = check_table(blocks, F.col("path"), problems_beside(dest))
+    return table_texts(blocks._replace(keep=[]), list(columns))
+
+
+def _copy_file(folder: str, file: dict) -> None:
+    name = file["file_path"].removesuffix(".csv") + ".csv"
+    with open_buffered(file["path"]) as content, create_file(inside(folder, name)) as copy:
+        shutil.copyfileobj(content, copy)
 
 
 def _copy_members(raw_zone: str, members: Iterator[dict]) -> Iterator[dict]:

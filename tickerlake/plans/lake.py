@@ -1,16 +1,18 @@
 """Jobs over a lake of per-stock Parquet files: publishing, repairing, registering, compacting."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.functions.names import without_suffix
 from tickerlake.functions.values import DATE_FORMATS
 from tickerlake.operators.columns import add_year, as_struct
-from tickerlake.operators.joins import join_lookup
 from tickerlake.plans.history import stock_history
 from tickerlake.schemas import (
     COMPANY_FIELDS,
@@ -22,15 +24,11 @@ from tickerlake.schemas import (
 )
 from tickerlake.sinks.catalog import register_external_tables, with_table_names
 from tickerlake.sinks.file_tables import TABLE_COLUMNS, WRITTEN, FileTableWriter, table_files
-from tickerlake.sinks.problems import problems, report
+from tickerlake.sinks.problems import problems, problems_beside, problems_in, report
 from tickerlake.sinks.writers import REFUSE_EXISTING, write_parquet, write_table
 from tickerlake.sources.listing import discover_files
-from tickerlake.sources.parquet_files import (
-    inspect_parquet,
-    is_readable,
-    union_files,
-    unreadable_files,
-)
+from tickerlake.sources.parquet_files import inspect_parquet, is_readable, unreadable_files
+from tickerlake.sources.parquet_union import union_files
 from tickerlake.storage import exists, move
 from tickerlake.workspace import fresh_name, materialize, qualify
 
@@ -39,15 +37,27 @@ ROWS_PER_COMPACTED_FILE = 2_000_000
 
 
 def inspect_lake(
-    spark: SparkSession, root: str, dataset: str | None = None, verify_pages: bool = True
+    spark: SparkSession,
+    root: str,
+    problems_dir: str | None = None,
+    dataset: str | None = None,
+    verify_pages: bool = True,
 ) -> DataFrame:
-    """Find and inspect the Parquet files under `root`, and report those that cannot be read."""
+    """Find and inspect the Parquet files under `root`.
+
+    Those that cannot be read are reported under `problems_dir`, or else in the lake itself.
+    """
     found = discover_files(spark, root, dataset=dataset).where(F.col("file_role") != "ignored")
     files = inspect_parquet(found, verify_pages)
-    report(unreadable_files(files))
+    report(unreadable_files(files), problems_dir or problems_in(root))
     return files
 
 
+def _without_part(name: str) -> Column:
+    """A file's name or path, or that of the folder `<name>.parquet` of which it is a part."""
+    return F.regexp_replace(name, r"(?<=\.parquet)/part-[^/]*\z", "")
+
+
 def price_files(files: DataFrame) -> DataFrame:
     """The readable price files of an inspected lake."""
     return files.where(is_readable() & (F.col("file_role") == "prices"))
@@ -65,44 +75,56 @@ def publish_history(
     mode: str = REFUSE_EXISTING,
     per_dataset: bool = False,
     part_folders: bool = True,
-    **options: str,
+    keep_date: bool = False,
+    wide_types: bool = False,
+    verify_pages: bool = True,
+    problems_dir: str | None = None,
+    **options,
 ) -> None:
     """Merge the price files under `source_dir`, join its metadata file and publish the history.
 
     By default the folder is one dataset, and lacking prices or metadata is an error. With
     `per_dataset` each subfolder is a dataset with a history of its own, named in a leading column,
-    and incomplete ones are reported. `part_folders` is `lake_history`'s; `mode` and `options` are
-    `write_table`'s.
+    and incomplete ones are reported. Problems go to `problems_dir`, by default beside the output's
+    `path` or in the session's warehouse folder.
+
+    `verify_pages` is `inspect_parquet`'s, and the three flags before it are `lake_history`'s.
+    `mode` and `options`, such as `partition_by` and `connector`, are `write_table`'s.
     """
-    files = inspect_lake(spark, source_dir, None if per_dataset else source_dir)
+    home = options.get("path") or f"{spark.conf.get('spark.sql.warehouse.dir')}/_{output}"
+    problems_dir = problems_dir or problems_beside(home)
+    dataset = None if per_dataset else source_dir
+    files = inspect_lake(spark, source_dir, problems_dir, dataset, verify_pages)
     lacking = _incomplete_datasets(files)
     if per_dataset:
-        report(lacking)
+        report(lacking, problems_dir)
     elif (found := lacking.first()) is not None or files.isEmpty():
         raise ValueError(f"{source_dir} {found.problem if found else 'holds no files'}")
-    history = lake_history(files, part_folders)
+    history = lake_history(files, part_folders, keep_date, wide_types)
     write_table(history if per_dataset else history.drop("dataset"), output, mode, **options)
 
 
-def lake_history(files: DataFrame, part_folders: bool = True) -> DataFrame:
+def lake_history(
+    files: DataFrame, part_folders: bool = True, keep_date: bool = False, wide_types: bool = False
+) -> DataFrame:
     """The history of each dataset of an inspected lake. Ties on a date go by file and position.
 
     Of a dataset's metadata files the last by name counts. With `part_folders`, the parts in a
-    folder `<name>.parquet`, as Spark writes it, count together as that one file.
+    folder `<name>.parquet`, as Spark and the loading jobs write it, count together as that one
+    file. `keep_date` and `wide_types` are `stock_history`'s.
     """
-    table = F.col("object_name")
-    if part_folders:
-        table = F.regexp_replace(table, r"(?<=\.parquet)/part-[^/]*\z", "")
+    table = _without_part("object_name") if part_folders else F.col("object_name")
     metadata = files.where(is_readable() & (F.col("file_role") == "metadata"))
     last = metadata.groupBy("dataset").agg(F.max(table).alias("last_table"))
     chosen = metadata.join(last, "dataset").where(table == F.col("last_table"))
     companies = union_files(chosen, ["dataset", "object_name"], COMPANY_FIELDS).withColumnsRenamed(
         {"object_name": "company_file", "position": "company_position"}
     )
-    described = join_lookup(price_files(files), last, "dataset", "left_semi")
     return stock_history(
-        materialize(union_files(described, ["dataset", "object_name"])),
+        union_files(price_files(files), ["dataset", "object_name"]),
         materialize(companies),
+        keep_date,
+        wide_types,
         within=["dataset"],
         tiebreak=["object_name", "position", "company_file", "company_position"],
     )
@@ -117,7 +139,7 @@ def _incomplete_datasets(files: DataFrame) -> DataFrame:
     return problems(datasets.where(F.size("lacking") > 0), "dataset", problem)
 
 
-def union_by_position(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+def union_by_position(files: DataFrame, keep: Sequence[str], problems_dir: str) -> DataFrame:
     """Merge the price files of 15 columns by position, and report the others.
 
     `misplaced` marks the rows of files in which that puts some column under the wrong name.
@@ -125,7 +147,7 @@ def union_by_position(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     files = price_files(files)
     fits = F.size("columns") == len(PRICE_FIELDS)
     problem = F.format_string("has %d columns, so it is not merged by position", F.size("columns"))
-    report(problems(files.where(~fits), "path", problem))
+    report(problems(files.where(~fits), "path", problem), problems_dir)
     in_place = [spells(F.get("columns.name", at), field) for at, field in enumerate(PRICE_FIELDS)]
     marked = files.where(fits).withColumn("misplaced", ~F.least(*in_place))
     rows = union_files(marked, [*keep, "misplaced"], by="position")
@@ -152,12 +174,12 @@ def repair_schema(
         "columns", lambda column: spells(column["name"], DATE_FIELD) & (column["kind"] == "date")
     )
     target = F.concat(without_suffix(F.col("file_path"), ".parquet"), F.lit("_converted.parquet"))
-    n_parts = F.greatest(F.ceil(F.col("n_rows") / ROWS_PER_REPAIRED_PART), F.lit(1))
-    broken = price_files(inspect_lake(spark, src)).where(~has_real_date)
-    broken = broken.withColumns({"target": target, "n_parts": n_parts})
+    broken = price_files(inspect_lake(spark, src, problems_in(dest))).where(~has_real_date)
+    broken = broken.withColumn("target", target)
     copies = broken.select("file_path", "target")
-    if not overwrite and (existing := table_files(copies, dest).first()) is not None:
-        raise FileExistsError(f"{existing.path} exists; pass overwrite=True to replace it")
+    if not overwrite and exists(qualify(spark, dest)):
+        if (existing := table_files(copies, dest).first()) is not None:
+            raise FileExistsError(f"{existing.path} exists; pass overwrite=True to replace it")
     _write_repaired(broken, FileTableWriter(spark, dest), date_formats)
     return table_files(copies, dest)
 
@@ -165,26 +187,43 @@ def repair_schema(
 def _write_repaired(
     broken: DataFrame, writer: FileTableWriter, date_formats: Sequence[str]
 ) -> None:
+    """The task that reads a stretch of a file also casts and writes it, so no row is shuffled."""
     planned = broken.withColumn("receipt", F.to_json(F.struct("target", "path")))
-    rows = union_files(planned, TABLE_COLUMNS, date_formats=date_formats)
-    # A row without a position stands in for a file without rows, so that it too gets its copy.
-    placeholders = planned.where(F.col("n_rows") == 0).select(*TABLE_COLUMNS)
-    part_no = F.floor(F.coalesce("position", F.lit(0)) / ROWS_PER_REPAIRED_PART).alias("part_no")
-    parts = (
-        rows.unionByName(placeholders, allowMissingColumns=True)
-        .select(*TABLE_COLUMNS, part_no, "position", *repaired_columns())
-        .groupBy(*TABLE_COLUMNS, "part_no")
-    )
-    declared = as_struct(REPAIRED_SCHEMA).names
-
-    def write(part: pa.Table) -> pa.Table:
-        table = part.select(TABLE_COLUMNS).slice(0, 1).to_pylist()[0]
-        stored = part.filter(part["position"].is_valid()).sort_by("position").select(declared)
-        written = writer.write_part(table, part["part_no"][0].as_py(), stored)
-        return pa.Table.from_pylist([{**table, **written}])
-
-    returned = f"target string, n_parts bigint, receipt string, {WRITTEN}"
-    writer.finish(parts.applyInArrow(write, returned))
+    of_file, declared = [*TABLE_COLUMNS, "n_rows"], as_struct(REPAIRED_SCHEMA).names
+    # One row stands in for a file without rows, so that it too gets its copy.
+    placeholders = planned.where("n_rows = 0").select(*of_file, F.lit(0).alias("position"))
+    rows = union_files(planned, of_file, date_formats=date_formats)
+    rows = rows.unionByName(placeholders, allowMissingColumns=True)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _consecutive_rows(batches):
+            table = part.select([*of_file, "position"]).slice(0, 1).to_pylist()[0]
+            stored = part.select(declared).slice(0, table["n_rows"])
+            is_whole = stored.num_rows == table["n_rows"]
+            written = writer.write_part(table, table["position"], stored, is_whole)
+            yield pa.RecordBatch.from_pylist([{c: table[c] for c in TABLE_COLUMNS} | written])
+
+    repaired = rows.select(*of_file, "position", *repaired_columns())
+    writer.finish(repaired.mapInArrow(write, f"target string, receipt string, {WRITTEN}"))
+
+
+def _consecutive_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """A task's rows in stretches of bounded length, each from one place in one file."""
+    pending, expected = [], None
+    for batch in batches:
+        positions, targets = batch["position"].to_numpy(), batch["target"]
+        begins = positions % ROWS_PER_REPAIRED_PART == 0
+        begins[0] |= (targets[0].as_py(), positions[0]) != expected
+        begins[1:] |= np.diff(positions) != 1
+        begins[1:] |= pc.not_equal(targets[1:], targets[:-1]).to_numpy(zero_copy_only=False)
+        for start, stop in pairwise(sorted({0, *np.flatnonzero(begins).tolist(), len(batch)})):
+            if begins[start] and pending:
+                yield pa.Table.from_batches(pending)
+                pending = []
+            pending.append(batch[start:stop])
+        expected = targets[-1].as_py(), positions[-1] + 1
+    if pending:
+        yield pa.Table.from_batches(pending)
 
 
 def repaired_columns() -> list[Column]:
@@ -195,13 +234,24 @@ def repaired_columns() -> list[Column]:
     ]
 
 
-def register_lake(spark: SparkSession, root: str, prefix: str) -> DataFrame:
-    """Register each Parquet file under `root` in place, in its dataset's namespace.
+def register_lake(
+    spark: SparkSession, root: str, prefix: str, part_folders: bool = True
+) -> DataFrame:
+    """Register each Parquet table under `root` in place, in its dataset's namespace.
 
-    Returns the files with their `table_name` and a `status`: `registered`, `unreadable`, or
-    `collision` if another file of the dataset comes to the same name.
+    With `part_folders`, a folder `<name>.parquet` of parts is one table; otherwise every file is.
+    Returns the tables with their `table_name` and a `status`: `registered`, `unreadable`, or
+    `collision` if another table of the dataset comes to the same name.
     """
     files = inspect_lake(spark, root)
+    if part_folders:
+        names = (_without_part(name).alias(name) for name in ("object_name", "file_path", "path"))
+        error = F.max("error")
+        files = files.groupBy("dataset", *names).agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.when(error.isNull(), F.min_by("columns", "path")).alias("columns"),
+            error.alias("error"),
+        )
     status = (
         F.when(~is_readable(), "unreadable")
         .when(F.col("collides"), "collision")
@@ -209,9 +259,8 @@ def register_lake(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     )
     named = with_table_names(files, "object_name", ".parquet").withColumn("status", status)
     is_registered = F.col("status") == "registered"
-    register_external_tables(
-        named.where(is_registered).withColumnRenamed("path", "location"), prefix, root
-    )
+    tables = named.where(is_registered).withColumnRenamed("path", "location")
+    register_external_tables(tables, prefix, root, datasets=files.select("dataset").distinct())
     sizes = {"n_columns": F.size("columns"), "n_rows": F.col("n_rows")}
     return named.withColumns({name: F.when(is_registered, size) for name, size in sizes.items()})
 
@@ -221,7 +270,7 @@ def compact_lake(
 ) -> DataFrame:
     """Rewrite all price files under `src` as one table of large files at `dest`, and return it.
 
-    Each task reads a range of the small files and writes one large one, so no row is shuffled.
+    Each task reads many of the small files and writes one large one, so no row is shuffled.
     The table is written beside `dest` and moves there only if it has as many rows as the footers
     of the originals state.
     """
@@ -229,9 +278,9 @@ def compact_lake(
     _require_outside(spark, src, dest)
     if exists(dest):
         raise FileExistsError(f"{dest} exists")
-    files = price_files(inspect_lake(spark, src))
+    files = price_files(inspect_lake(spark, src, problems_beside(dest)))
     expected = files.agg(F.sum("n_rows")).first()[0] or 0
-    rows = union_files(files, ["dataset"], tasks=max(1, math.ceil(expected / rows_per_file)))
+    rows = union_files(files, ["dataset"]).coalesce(max(1, math.ceil(expected / rows_per_file)))
     draft = fresh_name(f"{dest}_draft")
     written = write_parquet(rows.drop("position"), draft)
     if (found := written.count()) != expected:

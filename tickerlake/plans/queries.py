@@ -7,16 +7,25 @@ it reads back from there. Call the jobs themselves to choose the destinations.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.plans import archive_history, conversion, history, ingest, lake, renames, updates
+from tickerlake.plans import (
+    archive_history,
+    conversion,
+    daily_loads,
+    history,
+    ingest,
+    lake,
+    renames,
+    updates,
+)
 from tickerlake.schemas import DATE_FIELD, METADATA_CSV, PRICE_COLUMNS, PRICE_FIELDS, STOCK_TOPIC
 from tickerlake.sinks.file_tables import profile_tables
-from tickerlake.sinks.problems import report
+from tickerlake.sinks.problems import problems_in, report
 from tickerlake.sinks.writers import publish_fresh
 from tickerlake.sources import listing
 from tickerlake.sources.archives import check_archives, damaged_archives
 from tickerlake.sources.csv_blocks import file_blocks
 from tickerlake.sources.csv_records import is_price_csv, raw_records, read_csv_fields
-from tickerlake.sources.parquet_files import union_files
+from tickerlake.sources.parquet_union import union_files
 from tickerlake.sources.stored_files import lay_out_archives, lay_out_lake, lay_out_landing_files
 from tickerlake.sources.tables import read_companies, read_feed, read_prices, read_table
 from tickerlake.workspace import fresh_folder, fresh_name
@@ -44,6 +53,32 @@ def publish_history_from_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(output)
 
 
+def lake_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the lake's histories to a warehouse, split by year, with dates and full precision.
+
+    A folder of ORC tables stands in for the warehouse.
+    """
+    root, _ = lay_out_lake(spark, data_dir)
+    warehouse, output = fresh_folder(spark, "warehouse"), "stock_history"
+    lake.publish_history(
+        spark,
+        root,
+        output,
+        per_dataset=True,
+        part_folders=False,
+        keep_date=True,
+        wide_types=True,
+        partition_by="Year",
+        connector="orc",
+        path=warehouse,
+    )
+    schema = history.published_schema(
+        ["dataset string", "Row_number bigint", "Year int", "Date date"], wide_types=True
+    )
+    delivered = spark.read.schema(schema).orc(f"{warehouse}/{output}").select(schema.names)
+    return delivered.withColumn("Row_number", F.col("Row_number").cast("int"))
+
+
 def archives_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the downloaded stock archives through the lake to the published history."""
     output = fresh_name("archive_history")
@@ -60,8 +95,7 @@ def ingest_stock_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every CSV of the current stock archives as Parquet and register it as a table."""
     root = fresh_folder(spark, "lake")
     members = check_archives(lay_out_archives(spark, data_dir, STOCK_TOPIC))
-    tables = ingest.ingest_members(members, root)
-    return ingest.register_ingested(tables, "member", fresh_name("lake"), root).select(
+    return ingest.ingest_members(members, root, fresh_name("lake")).select(
         "dataset",
         "member",
         "archive_id",
@@ -73,6 +107,12 @@ def ingest_stock_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def replay_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load download after download into one lake and catalog, and tell what each load did."""
+    members = check_archives(lay_out_archives(spark, data_dir))
+    return daily_loads.replay_daily_loads(members, fresh_folder(spark, "lake"), fresh_name("lake"))
+
+
 def ingest_archives_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every CSV of the current archives of any topic, and total each stored column."""
     root = fresh_folder(spark, "lake")
@@ -132,7 +172,7 @@ def read_price_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_zipped_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the price rows of every intact download straight from its archive."""
     members = check_archives(lay_out_archives(spark, data_dir, STOCK_TOPIC))
-    report(damaged_archives(members))
+    report(damaged_archives(members), fresh_folder(spark, "problems"))
     return archive_history.zipped_prices(members).drop("position")
 
 
@@ -147,7 +187,7 @@ def union_files_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the lake's price files by column position, and mark those that this garbles."""
     root, object_ids = lay_out_lake(spark, data_dir)
     files = lake.inspect_lake(spark, root).join(object_ids, "file_path")
-    return lake.union_by_position(files, ["object_id"])
+    return lake.union_by_position(files, ["object_id"], problems_in(root))
 
 
 def repair_price_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,16 +226,17 @@ def dedupe_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the standing prices and merge the daily deliveries into them."""
-    stored = updates.StoredPrices(spark, fresh_folder(spark, "stored_prices"))
+    output = fresh_name("standing_prices")
+    stored = updates.StoredPrices(spark, fresh_folder(spark, "stored_prices"), output)
     stored.start(read_prices(spark, data_dir))
     stored.merge(read_feed(spark, data_dir))
-    return stored.read()
+    return spark.table(output)
 
 
 def extend_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the history and extend it by the deliveries, renumbering after late rows."""
     companies = read_companies(spark, data_dir)
-    growing = updates.GrowingHistory(spark, fresh_folder(spark, "growing_history"))
+    growing = updates.GrowingHistory(spark, fresh_folder(spark, "history"), fresh_name("history"))
     growing.start(read_prices(spark, data_dir), companies)
     growing.extend(read_feed(spark, data_dir), companies)
     return growing.read()

@@ -1,10 +1,13 @@
 """Bringing stored prices, the published history and the company table up to date."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.operators.calendar import in_periods_of
-from tickerlake.operators.joins import join_lookup
+from tickerlake.operators.columns import add_year
+from tickerlake.operators.joins import join_lookup, join_null_safe
 from tickerlake.operators.numbering import number_rows
 from tickerlake.operators.versions import (
     has_price_key,
@@ -19,9 +22,17 @@ from tickerlake.sources.csv_blocks import file_blocks
 from tickerlake.sources.csv_records import read_csv_fields
 from tickerlake.workspace import materialize
 
+# Enough for a few gigabytes a year. Choose more for a larger market, once for a table's lifetime.
+SYMBOL_BUCKETS = 8
+
 _COMPANY_VALUES = ("company_name", "industry", "series", "isin_code")
 
 
+def year_and_bucket(year: str, symbol_buckets: int) -> str:
+    """SQL that numbers the parts of a price table by `year`, and within it by a symbol's bucket."""
+    return f"coalesce({year}, 0) * {symbol_buckets} + pmod(hash(symbol), {symbol_buckets})"
+
+
 def dedupe_prices(prices: DataFrame) -> DataFrame:
     """The standing row of each symbol, series and day, with its `n_versions` and `n_rows`.
 
@@ -42,10 +53,18 @@ class StoredPrices:
 
     Each row names the `message_id` that it came from, if any, and the `outcome` of the last merge
     that touched it. Messages without a symbol, series or date are kept in the table `keyless`.
+    `output` is the name under which the catalog shows the prices.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.table = KeyedTable(spark, f"{root}/prices", PRICE_KEY, sort_by=["trade_date"])
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        output: str | None = None,
+        symbol_buckets: int = SYMBOL_BUCKETS,
+    ):
+        part = year_and_bucket("year(trade_date)", symbol_buckets)
+        self.table = KeyedTable(spark, f"{root}/prices", PRICE_KEY, ["trade_date"], part, output)
         self.keyless = KeyedTable(spark, f"{root}/keyless", ["message_id"])
 
     def start(self, prices: DataFrame) -> None:
@@ -59,9 +78,9 @@ class StoredPrices:
         self.keyless.merge(feed.where(~has_price_key()).distinct())
         numbers = F.struct(*NUMBER_COLUMNS)
         newest = materialize(standing_prices(feed, "message_id"))
-        # Untouched months are not read, and other untouched rows go before the outer join.
+        # Untouched parts and months are not read, and other untouched rows go before the join.
         stored = (
-            self.table.read()
+            self.table.read(self.table.parts_of(newest))
             .where(in_periods_of(newest))
             .join(newest, list(PRICE_KEY), "left_semi")
             .select(*PRICE_KEY, numbers.alias("stored"), F.col("message_id").alias("stored_id"))
@@ -86,44 +105,81 @@ class GrowingHistory:
     """The published history with its dates, extended by deliveries instead of being rebuilt.
 
     Each stored row remembers the load or message that it came from. So the record of applied
-    messages commits together with the rows, and a retry adds none twice.
+    messages commits together with the rows, and a retry adds none twice. `output` is the name
+    under which the catalog shows the rows.
     """
 
     _ORIGIN = ("from_feed", "sequence_no", "meta_id")
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.table = KeyedTable(spark, root, ["Symbol", "Row_number"])
+    _KEY = ("Symbol", "Year", "Row_number")
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        output: str | None = None,
+        symbol_buckets: int = SYMBOL_BUCKETS,
+    ):
+        part = year_and_bucket("Year", symbol_buckets)
+        self.symbol_buckets = symbol_buckets
+        self.table = KeyedTable(spark, f"{root}/rows", self._KEY, ["Symbol"], part, output)
+        self.lengths = KeyedTable(spark, f"{root}/lengths", ["Symbol"])
 
     def start(self, prices: DataFrame, companies: DataFrame) -> None:
         """Publish the history of the loaded prices, unless the table exists."""
         if not self.table.exists():
             loaded = prices.withColumns({"from_feed": F.lit(False), "sequence_no": F.col("row_id")})
             self.table.start(self._numbered(history_rows(loaded, companies, self._ORIGIN)))
+        self._update_lengths()
 
     def extend(self, feed: DataFrame, companies: DataFrame) -> None:
         """Add the messages that are not in the history yet.
 
-        Only a symbol's rows from the day of its earliest new message on are renumbered and written.
+        Only a symbol's rows from the day of its earliest new message on are renumbered and written,
+        and only the parts that can hold such rows are read.
         """
-        stored = self.table.read()
+        self._update_lengths()
         delivered = feed.withColumns({"from_feed": F.lit(True), "sequence_no": F.col("message_id")})
-        unapplied = delivered.distinct().join(stored.where("from_feed"), "sequence_no", "left_anti")
+        applied = self.table.read(self.table.parts_of(add_year(feed, name="Year")))
+        unapplied = delivered.distinct().join(applied.where("from_feed"), "sequence_no", "anti")
         new = materialize(history_rows(unapplied, companies, self._ORIGIN))
 
         day = _day_in_order(F.col("Date"))
         first_new = materialize(new.groupBy("Symbol").agg(F.min(day).alias("first_new_day")))
-        touched = join_lookup(stored, first_new, "Symbol")
-        stays = day < F.col("first_new_day")
-        kept = touched.where(stays).groupBy("Symbol").agg(F.count("*").alias("rows_before"))
-        tails = touched.where(~stays).select(new.columns).unionByName(new)
-        continued = F.col("Row_number") + F.coalesce("rows_before", F.lit(0)).cast("int")
-        renumbered = join_lookup(self._numbered(tails), materialize(kept), "Symbol", "left")
-        self.table.merge(renumbered.select(continued.alias("Row_number"), *new.columns))
+        nearby = join_lookup(self.table.read(self._parts_from(new)), first_new, "Symbol")
+        moved = materialize(nearby.where(day >= F.col("first_new_day")))
+        n_moved = moved.groupBy("Symbol").agg((-F.count("*")).alias("n_rows"))
+        kept = self.lengths.read().unionByName(n_moved).groupBy("Symbol")
+        kept = materialize(kept.agg(F.sum("n_rows").cast("int").alias("rows_before")))
+
+        tails = self._numbered(moved.select(new.columns).unionByName(new))
+        continued = (F.col("Row_number") + F.coalesce("rows_before", F.lit(0))).alias("Row_number")
+        tails = join_lookup(tails, kept, "Symbol", "left")
+        tails = materialize(tails.select(continued, *new.columns))
+        # A number that has passed to a row of another year is no longer a key of its old year.
+        self.table.merge(tails, removed=join_null_safe(moved, tails, self._KEY, "left_anti"))
+        self._update_lengths()
 
     def read(self) -> DataFrame:
         """The history in its published columns."""
         return self.table.read().drop(*self._ORIGIN)
 
+    def _update_lengths(self) -> None:
+        """Bring each symbol's `n_rows` up to the table's last change, unless that is done."""
+        number = self.table.next_number() - 1
+        if number >= self.lengths.next_number():
+            last_number = F.max("Row_number").cast("bigint").alias("n_rows")
+            self.lengths.merge(self.table.last_change().groupBy("Symbol").agg(last_number), number)
+
+    def _parts_from(self, rows: DataFrame) -> set[int]:
+        """The parts of `rows`, and those of the same buckets in all later years."""
+        latest_first = sorted(self.table.parts_of(rows), reverse=True)
+        earliest = {part % self.symbol_buckets: part for part in latest_first}
+        return {
+            part
+            for part in self.table.parts()
+            if part >= earliest.get(part % self.symbol_buckets, math.inf)
+        }
+
     def _numbered(self, rows: DataFrame) -> DataFrame:
         numbered = number_rows(rows, ["Symbol"], ["Date", *self._ORIGIN], "Row_number")
         return numbered.select(F.col("Row_number").cast("int"), *rows.columns)
