@@ -1,5 +1,7 @@
 """Streams under shuffled arrival, late redelivery and a crash in the middle of a batch."""
 
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from tickerlake.streaming.standing import (
     PriceUpserter,
     YearlyProgress,
 )
+from tickerlake.workspace import fresh_name
 
 
 def crash_after_first_commit(job, stream):
@@ -52,6 +55,8 @@ def rough_ride(spark, tmp_path, odd_dir):
         crash_after_first_commit(job, watch_feed(spark, inbox))
         job.catch_up(watch_feed(spark, inbox))
         assert_matches_sql(job.read(), query, odd_dir)
+        steps = job.changes(watch_feed(spark, inbox))._jdf.queryExecution().analyzed().toString()
+        assert not re.search("Python|Arrow|Pandas", steps)
 
     return ride
 
@@ -72,9 +77,12 @@ def test_upserting(spark, tmp_path, odd_dir, rough_ride):
 
 
 def test_yearly_progress(spark, tmp_path, odd_dir, rough_ride):
-    job = YearlyProgress(spark, str(tmp_path))
+    output = fresh_name("years")
+    job = YearlyProgress(spark, str(tmp_path), output)
     job.start_from(read_prices(spark, odd_dir))
+    assert not spark.table(output).isEmpty()
     rough_ride(job, queries.stream_yearly_progress)
+    assert_same_rows(spark.table(output), rows_of(job.read()))
 
 
 def test_industry_totals(spark, tmp_path, odd_dir, rough_ride):
@@ -125,7 +133,9 @@ def test_files_are_loaded_once_and_malformed_records_are_kept_aside(spark, tmp_p
     job = PriceFileLoader(spark, str(tmp_path / "job"))
     inbox = write_files(tmp_path / "in", {"set/a.csv": "Volume\n1\n1\n2,3\n"})
     crash_after_first_commit(job, watch_files(spark, inbox))
-    write_files(tmp_path / "in", {"set/b.csv": "volume\n4\n", "set/c.txt": "Volume\n5\n"})
-    main(["stream", "price-files", "--source_dir", inbox, "--dest", job.root])
-    assert_same_rows(job.read().select("volume"), [(1,), (1,), (4,)])
+    write_files(tmp_path / "in", {"set/_X.csv": "volume\n4\n", "set/c.txt": "Volume\n5\n"})
+    view = fresh_name("loaded")
+    main(["stream", "price-files", "--source_dir", inbox, "--dest", job.root, "--view", view])
+    loaded = spark.table(view).select(F.substring_index("path", "/", -1), "volume")
+    assert_same_rows(loaded, [("a.csv", 1), ("a.csv", 1), ("_X.csv", 4)])
     assert_same_rows(job.malformed().select("malformed_record"), [("2,3",)])

@@ -12,14 +12,13 @@ def days_between(first: Column, last: Column) -> Column:
     return F.when(first <= last, F.sequence(first, last))
 
 
-def in_periods_of(rows: DataFrame, period: str = "month") -> Column:
-    """Whether a `trade_date` lies in a `month` or `year` in which `rows` has one.
+def in_periods_of(rows: DataFrame) -> Column:
+    """Whether a `trade_date` lies in a month in which `rows` has one.
 
-    The periods are collected and written as date ranges, so that a scan of files that are sorted
-    by date skips all other periods.
+    The months are collected and written as date ranges, so that a scan of files that are sorted
+    by date skips all other months.
     """
-    start = F.trunc("trade_date", period)
-    end = F.add_months(start, {"month": 1, "year": 12}[period]) - 1
+    start, end = F.trunc("trade_date", "month"), F.last_day("trade_date")
     periods = rows.select(start.alias("first"), end.alias("last"))
     ranges = []
     for first, last in sorted(periods.dropna().distinct().collect()):

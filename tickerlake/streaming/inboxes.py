@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.schemas import TABLE_SCHEMAS
@@ -22,19 +22,13 @@ def watch_feed(spark: SparkSession, inbox: str) -> DataFrame:
 
 
 def watch_files(spark: SparkSession, inbox: str) -> DataFrame:
-    """The stream of CSV files that appear at any depth under `inbox`, as manifest rows.
+    """A stream whose every batch is one row that says to look for new files under `inbox`.
 
-    As always in Spark, a name that starts with `_` or `.` marks an upload still in progress.
+    Spark's file streams would pass over names that start with `_` or `.` without a word, and would
+    keep the list of all files in one process. So the job lists the folder itself, in tasks.
     """
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(pathGlobFilter="*.csv", recursiveFileLookup=True, maxBytesPerTrigger=BATCH_BYTES)
-        # A file that is moved in keeps its old time, and Spark would by default pass over it.
-        .option("maxFileAge", "36500d")
-        .load(inbox)
-    )
-    return files.select("path", F.col("length").alias("size_bytes"))
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
+    return ticks.option("numPartitions", 1).load().select(F.lit(inbox).alias("inbox"))
 
 
 def replay_feed(feed: DataFrame, job: StreamJob, deliveries: int = DELIVERIES) -> None:
@@ -49,18 +43,13 @@ def replay_files(
     files: DataFrame, job: StreamJob, inbox: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Play stored landing files to a job in order of arrival; returns each one's `path` and id."""
-    file_path = F.concat_ws("/", _visible(F.col("dataset")), _visible(F.col("file_name")))
+    file_path = F.concat_ws("/", "dataset", "file_name")
     for delivery in _in_deliveries(files, "modified_at", deliveries):
         export_files(delivery, inbox, file_path, "file_text")
         job.catch_up(watch_files(job.spark, inbox))
     return files.select(F.concat(F.lit(f"{inbox}/"), file_path).alias("path"), "file_id")
 
 
-def _visible(name: Column) -> Column:
-    """A name as one path segment that Spark's listing neither hides nor trips over."""
-    return F.regexp_replace(F.url_encode(name), r"\A(?=[._])", "~")
-
-
 def _in_deliveries(rows: DataFrame, arrival: str, deliveries: int) -> Iterator[DataFrame]:
     """All rows, cut into consecutive spans of equal length by the `arrival` timestamp."""
     second = F.timestamp_diff("second", F.lit("1970-01-01").cast("timestamp_ntz"), arrival)

@@ -1,13 +1,11 @@
 """What all streaming jobs share: a folder, a checkpoint, and batches that take effect once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickerlake.workspace import qualify, task_count
+from tickerlake.workspace import default_settings, qualify, task_count
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -22,6 +20,8 @@ class StreamJob(ABC):
     No job sets a watermark, because corrections come years late and must still count. State
     therefore grows with the feed, and is kept in RocksDB, off the heap, unless the session has
     chosen a state store.
+
+    Each job shows its main table in the catalog under the name `output`, if it is given one.
     """
 
     output_mode = "update"
@@ -30,9 +30,9 @@ class StreamJob(ABC):
         self.spark = spark
         self.root = qualify(spark, root)
 
-    @abstractmethod
     def changes(self, stream: DataFrame) -> DataFrame:
-        """The streaming steps, whose output of each batch goes to `apply`."""
+        """The streaming steps, if any, whose output of each batch goes to `apply`."""
+        return stream
 
     @abstractmethod
     def apply(self, batch: DataFrame, number: int) -> None:
@@ -57,7 +57,7 @@ class StreamJob(ABC):
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             "spark.sql.shuffle.partitions": str(task_count(self.spark)),
         }
-        with _default_settings(stream.sparkSession, state):
+        with default_settings(stream.sparkSession, state):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -73,16 +73,3 @@ class StreamJob(ABC):
             self.apply(batch, batch_id + 1)
         finally:
             batch.unpersist()
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Set what the session has left unset, only while a starting stream copies the settings."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, settings[key])
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

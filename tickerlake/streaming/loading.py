@@ -1,47 +1,69 @@
 """Streams that append: loading price files, and publishing messages with company details."""
 
+import math
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.operators.joins import join_lookup
 from tickerlake.plans.history import history_rows
-from tickerlake.schemas import METADATA_CSV, PRICE_COLUMNS, PRICE_FIELDS, PRICE_SCHEMA
-from tickerlake.sinks.commits import CommitLog
+from tickerlake.schemas import METADATA_CSV, PRICE_COLUMNS, PRICE_FIELDS
+from tickerlake.sinks.commits import AppendedTables
 from tickerlake.sources.csv_blocks import file_blocks
 from tickerlake.sources.csv_records import field_texts, is_well_formed, typed_fields
+from tickerlake.sources.listing import list_datasets
+from tickerlake.streaming.inboxes import BATCH_BYTES
 from tickerlake.streaming.job import StreamJob
-from tickerlake.streaming.redeliveries import first_deliveries
+from tickerlake.streaming.redeliveries import count_deliveries
+from tickerlake.workspace import materialize
 
 
 class PriceFileLoader(StreamJob):
-    """Appends the typed rows of each price CSV from `watch_files` to one table, exactly once."""
+    """Appends the typed rows of each price CSV in the folder of `watch_files` to one table, once.
+
+    Whatever its name starts with, a file counts as soon as it ends in `.csv`, so it must get that
+    name only when it is complete. The paths that are loaded commit together with their rows.
+    """
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, output: str | None = None):
         super().__init__(spark, root)
-        self.log = CommitLog(spark, f"{self.root}/loaded")
-
-    def changes(self, stream: DataFrame) -> DataFrame:
-        return stream.where(~F.col("path").endswith(f"/{METADATA_CSV}"))
+        self.tables = AppendedTables(spark, f"{self.root}/loaded", {"prices": output})
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        records = field_texts(file_blocks(batch, ["path"]), PRICE_FIELDS)
+        name = F.col("object_name")
+        files = list_datasets(self.spark, batch.first().inbox)
+        files = files.where(name.endswith(".csv") & (name != METADATA_CSV))
+        if self.tables.exists():
+            files = files.join(self.tables.read("files"), "path", "left_anti")
+        files = materialize(files.select("path", "size_bytes"))
+        n_files, n_bytes = files.agg(F.count("*"), F.sum("size_bytes")).first()
+        if n_files or not self.tables.exists():
+            n_loads = math.ceil((n_bytes or 1) / BATCH_BYTES)
+            for load in range(n_loads):
+                self._load(files.where(F.pmod(F.hash("path"), n_loads) == load))
+
+    def _load(self, files: DataFrame) -> None:
+        records = field_texts(file_blocks(files, ["path"]), PRICE_FIELDS)
+        records.persist(StorageLevel.DISK_ONLY)
         malformed = records.where(~is_well_formed())
-        self.log.commit(
-            number,
-            prices=typed_fields(records, PRICE_FIELDS).select("path", *PRICE_COLUMNS),
-            malformed=malformed.select("path", "position", "malformed_record"),
-        )
+        try:
+            self.tables.append(
+                prices=typed_fields(records, PRICE_FIELDS).select("path", *PRICE_COLUMNS),
+                malformed=malformed.select("path", "position", "malformed_record"),
+                files=files,
+            )
+        finally:
+            records.unpersist()
 
     def read(self) -> DataFrame:
-        if not self.log.entries():
-            return self.spark.createDataFrame([], f"path string, {PRICE_SCHEMA}")
-        return self.log.read("prices")
+        return self.tables.read("prices")
 
     def malformed(self) -> DataFrame:
         """The records that were set aside for having another number of fields than their header."""
-        return self.log.read("malformed")
+        return self.tables.read("malformed")
 
     def file_totals(self) -> DataFrame:
         """What the table holds of each file, for comparing with the sender's figures."""
@@ -64,26 +86,28 @@ class PriceEnricher(StreamJob):
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, root: str, companies: DataFrame):
+    def __init__(
+        self, spark: SparkSession, root: str, companies: DataFrame, output: str | None = None
+    ):
         super().__init__(spark, root)
         self.companies = companies
-        self.log = CommitLog(spark, f"{self.root}/enriched")
-
-    def changes(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(stream)
+        self.tables = AppendedTables(spark, f"{self.root}/enriched", {"published": output})
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        rows = history_rows(batch, self.companies, ["message_id", "meta_id"])
+        messages = count_deliveries(batch, self.tables)
+        new = materialize(messages.where("is_new").select(batch.columns))
+        rows = history_rows(new, self.companies, ["message_id", "meta_id"])
         leading = ["message_id", "meta_id", "Date"]
-        self.log.commit(
+        self.tables.append(
             number,
             published=rows.select(*leading, *rows.drop(*leading).columns),
-            unknown=join_lookup(batch, self.companies.select("symbol"), "symbol", "left_anti"),
+            unknown=join_lookup(new, self.companies.select("symbol"), "symbol", "left_anti"),
+            applied=new.select("message_id"),
         )
 
     def read(self) -> DataFrame:
-        return self.log.read("published")
+        return self.tables.read("published")
 
     def unknown(self) -> DataFrame:
         """The messages that were set aside because no company has their symbol."""
-        return self.log.read("unknown")
+        return self.tables.read("unknown")

@@ -4,45 +4,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.operators.versions import has_price_key
-from tickerlake.sinks.commits import KeyedTable
+from tickerlake.sinks.commits import AppendedTables, KeyedTable
 from tickerlake.streaming.job import StreamJob
-from tickerlake.streaming.redeliveries import first_deliveries
+from tickerlake.streaming.redeliveries import count_deliveries
+from tickerlake.workspace import materialize
 
 # A day's prices are due by the day after.
 ON_TIME_DAYS = 1
+WINDOW_DAYS = 7
 
 
 class ArrivalMonitor(StreamJob):
     """Counts rows, messages, and keyless and late messages, in a seven-day window for each day."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    output_mode = "append"
+
+    def __init__(self, spark: SparkSession, root: str, output: str | None = None):
         super().__init__(spark, root)
-        self.windows = KeyedTable(spark, f"{self.root}/windows", ["window_start"])
+        self.windows = KeyedTable(spark, f"{self.root}/windows", ["window_start"], name=output)
+        self.counted = AppendedTables(spark, f"{self.root}/counted")
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        rows = stream.select("received_at", F.lit(False).alias("is_message"))
-        messages = first_deliveries(stream).select(
-            "received_at",
-            F.lit(True).alias("is_message"),
+        day = F.to_date("received_at")
+        return stream.select(
+            "message_id",
+            day.alias("day"),
             (~has_price_key()).alias("is_keyless"),
-            F.datediff(F.to_date("received_at"), "trade_date").alias("delay"),
-        )
-        windows = (
-            messages.unionByName(rows, allowMissingColumns=True)
-            .groupBy(F.window("received_at", "7 days", "1 day"))
-            .agg(
-                F.count_if(~F.col("is_message")).alias("n_rows"),
-                F.count_if("is_message").alias("n_messages"),
-                F.count_if("is_keyless").alias("n_keyless"),
-                F.count_if(F.col("delay") > ON_TIME_DAYS).alias("n_late"),
-                F.max("delay").alias("max_delay_days"),
-            )
+            F.datediff(day, "trade_date").alias("delay"),
         )
-        start = F.to_date("window.start").alias("window_start")
-        return windows.select(start, *windows.drop("window").columns)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self.windows.merge(batch, number)
+        messages, is_new = materialize(count_deliveries(batch, self.counted)), F.col("is_new")
+        counts = {
+            "n_rows": F.col("n_rows"),
+            "n_messages": is_new,
+            "n_keyless": is_new & F.col("is_keyless"),
+            "n_late": is_new & F.col("delay").isNotNull() & (F.col("delay") > ON_TIME_DAYS),
+        }
+        starts = F.sequence(F.date_sub("day", WINDOW_DAYS - 1), "day")
+        added = messages.select(
+            F.explode(starts).alias("window_start"),
+            *(count.cast("bigint").alias(name) for name, count in counts.items()),
+            F.col("delay").alias("max_delay_days"),
+        )
+        if self.windows.exists():
+            touched = added.select("window_start").distinct()
+            added = added.unionByName(self.windows.read().join(touched, "window_start"))
+        totals = added.groupBy("window_start").agg(
+            *(F.sum(name).alias(name) for name in counts),
+            F.max("max_delay_days").alias("max_delay_days"),
+        )
+        # The ids commit last, so a batch that is repeated for its counts still finds them new.
+        self.windows.merge(totals, number)
+        self.counted.append(number, applied=messages.where(is_new).select("message_id"))
 
     def read(self) -> DataFrame:
         return self.windows.read()

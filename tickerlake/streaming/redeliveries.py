@@ -1,23 +1,26 @@
-"""Letting each message of a stream through once."""
+"""Letting each message of a stream count once, however late its redelivery comes.
 
-from collections.abc import Iterator
+Spark's streaming deduplication sends every copy of a message to the one task that holds its state,
+which a sender that is stuck repeating itself would swamp. Here a batch's copies are combined before
+they are shuffled, and are then compared with a table of the ids that earlier batches applied.
+"""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tickerlake.sinks.commits import AppendedTables
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """The stream without redeliveries, however late they come.
-
-    Spark's streaming deduplication sends every copy of a message to the one task that holds its
-    state. A sender that is stuck repeating itself would swamp that task, so the copies within each
-    few thousand rows are dropped where they are read.
-    """
-    return stream.mapInArrow(_without_copies, stream.schema).dropDuplicates(["message_id"])
 
+def count_deliveries(batch: DataFrame, tables: AppendedTables) -> DataFrame:
+    """Each message once, with its `n_rows` in the batch and whether it `is_new`.
 
-def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _, firsts = np.unique(batch["message_id"].to_numpy(), return_index=True)
-        yield batch.take(firsts)
+    A message is new unless it is in the table `applied`, of which only the files whose ids reach
+    into the batch's range are read.
+    """
+    messages = batch.groupBy(batch.columns).agg(F.count("*").alias("n_rows"))
+    if not tables.exists():
+        return messages.withColumn("is_new", F.lit(True))
+    id_range = batch.agg(F.min("message_id"), F.max("message_id")).first()
+    applied = tables.read("applied").where(F.col("message_id").between(*id_range))
+    marked = messages.join(applied.withColumn("is_new", F.lit(False)), "message_id", "left")
+    return marked.fillna({"is_new": True})

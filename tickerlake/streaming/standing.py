@@ -14,11 +14,11 @@ from tickerlake.operators.calendar import in_periods_of
 from tickerlake.operators.columns import add_year
 from tickerlake.operators.joins import join_lookup, prices_with_industry
 from tickerlake.operators.versions import has_price_key, newest_values, standing_prices
+from tickerlake.plans.updates import SYMBOL_BUCKETS, year_and_bucket
 from tickerlake.reports.yearly import YEAR_FIGURES, stock_years
 from tickerlake.schemas import NUMBER_COLUMNS, PRICE_COLUMNS, PRICE_KEY
 from tickerlake.sinks.commits import KeyedTable
 from tickerlake.streaming.job import StreamJob
-from tickerlake.streaming.redeliveries import first_deliveries
 
 
 class StandingJob(StreamJob):
@@ -26,9 +26,17 @@ class StandingJob(StreamJob):
 
     numbers = NUMBER_COLUMNS
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(
+        self, spark: SparkSession, root: str, symbol_buckets: int, name: str | None = None
+    ):
         super().__init__(spark, root)
-        self.standing = KeyedTable(spark, f"{self.root}/standing", PRICE_KEY, ["trade_date"])
+        folder, part = f"{self.root}/standing", year_and_bucket("year(trade_date)", symbol_buckets)
+        self.standing = KeyedTable(spark, folder, PRICE_KEY, ["trade_date"], part, name)
+
+    def merge(self, batch: DataFrame, number: int) -> DataFrame:
+        """Merge a batch into the standing rows, and return it as it was stored."""
+        self.standing.merge(batch, number)
+        return self.standing.last_change()
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return standing_prices(stream, "message_id").select(*PRICE_KEY, "message_id", *self.numbers)
@@ -37,23 +45,25 @@ class StandingJob(StreamJob):
 class PriceUpserter(StandingJob):
     """Keeps the standing prices with their number of versions, and sets keyless messages aside."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        output: str | None = None,
+        symbol_buckets: int = SYMBOL_BUCKETS,
+    ):
+        super().__init__(spark, root, symbol_buckets, output)
         self.keyless = KeyedTable(spark, f"{self.root}/keyless", ["message_id"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
         # A message without a full key is a group of its own, and so passes through whole.
         keyless_id = F.when(~has_price_key(), F.col("message_id")).alias("keyless_id")
-        return (
-            first_deliveries(stream)
-            .groupBy(*PRICE_KEY, keyless_id)
-            .agg(
-                *newest_values(self.numbers, "message_id"),
-                F.max("message_id").alias("message_id"),
-                F.count("*").alias("n_versions"),
-            )
-            .select(*PRICE_COLUMNS, "message_id", "n_versions")
+        standing = stream.groupBy(*PRICE_KEY, keyless_id).agg(
+            *newest_values(self.numbers, "message_id"),
+            F.max("message_id").alias("message_id"),
+            F.size(F.collect_set("message_id")).cast("bigint").alias("n_versions"),
         )
+        return standing.select(*PRICE_COLUMNS, "message_id", "n_versions")
 
     def apply(self, batch: DataFrame, number: int) -> None:
         self.keyless.merge(batch.where(~has_price_key()).drop("n_versions"), number)
@@ -68,9 +78,15 @@ class YearlyProgress(StandingJob):
 
     numbers = ("open_price", "high_price", "low_price", "close_price", "volume")
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self.years = KeyedTable(spark, f"{self.root}/years", ["symbol", "trade_year"])
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        output: str | None = None,
+        symbol_buckets: int = SYMBOL_BUCKETS,
+    ):
+        super().__init__(spark, root, symbol_buckets)
+        self.years = KeyedTable(spark, f"{self.root}/years", ["symbol", "trade_year"], name=output)
 
     def start_from(self, prices: DataFrame) -> None:
         """Publish the figures of the loaded prices, unless that is done. Call before streaming."""
@@ -79,8 +95,8 @@ class YearlyProgress(StandingJob):
         self.years.start(self._figures(self.standing.read()))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        merged = self.standing.merge(batch, number)
-        years = add_year(self.standing.read().where(in_periods_of(merged, "year")))
+        merged = self.merge(batch, number)
+        years = add_year(self.standing.read(self.standing.parts_of(merged)))
         touched = add_year(merged).select(self.years.key).distinct()
         rows = join_lookup(years, touched, self.years.key, "left_semi")
         self.years.merge(self._figures(rows), number)
@@ -97,16 +113,20 @@ class IndustryTotals(StandingJob):
 
     numbers = ("prev_close", "close_price", "volume", "turnover")
 
-    def __init__(self, spark: SparkSession, root: str, companies: DataFrame):
-        super().__init__(spark, root)
-        self.companies = companies
-        self.totals = KeyedTable(spark, f"{self.root}/totals", ["industry", "trade_date"])
+    def __init__(
+        self, spark: SparkSession, root: str, companies: DataFrame, output: str | None = None
+    ):
+        # A day's totals need all its symbols, so there is nothing to gain from buckets.
+        super().__init__(spark, root, symbol_buckets=1)
+        self.companies, key = companies, ["industry", "trade_date"]
+        self.totals = KeyedTable(spark, f"{self.root}/totals", key, name=output)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        merged = self.standing.merge(batch, number)
+        merged = self.merge(batch, number)
         # At most one row per calendar day is broadcast.
         days = F.broadcast(merged.select("trade_date").distinct())
-        quotes = self.standing.read().where(in_periods_of(merged)).join(days, "trade_date", "semi")
+        quotes = self.standing.read(self.standing.parts_of(merged))
+        quotes = quotes.where(in_periods_of(merged)).join(days, "trade_date", "semi")
         close, previous = positive("close_price"), positive("prev_close")
         totals = (
             prices_with_industry(quotes, self.companies)
@@ -135,12 +155,18 @@ class PriceJumpAlerts(StandingJob):
     numbers = ("close_price",)
 
     def __init__(
-        self, spark: SparkSession, root: str, threshold: float = 0.05, max_gap_days: int = 7
+        self,
+        spark: SparkSession,
+        root: str,
+        threshold: float = 0.05,
+        max_gap_days: int = 7,
+        output: str | None = None,
+        symbol_buckets: int = SYMBOL_BUCKETS,
     ):
-        super().__init__(spark, root)
+        super().__init__(spark, root, symbol_buckets)
         self.threshold = threshold
         self.max_gap_days = max_gap_days
-        self.alerts = KeyedTable(spark, f"{self.root}/alerts", PRICE_KEY)
+        self.alerts = KeyedTable(spark, f"{self.root}/alerts", PRICE_KEY, name=output)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return super().changes(stream.where(F.col("close_price") > 0))
@@ -150,7 +176,7 @@ class PriceJumpAlerts(StandingJob):
         # A changed close can alter the alerts of its own day and the next few, which in turn need
         # the closes of the few days before.
         nearby = (
-            self.standing.merge(batch, number)
+            self.merge(batch, number)
             .withColumn("offset", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
             .withColumn("trade_date", F.date_add("trade_date", "offset"))
             .groupBy(key)
@@ -158,7 +184,7 @@ class PriceJumpAlerts(StandingJob):
         )
         in_order = Window.partitionBy("symbol", "series").orderBy("trade_date")
         moves = (
-            self.standing.read()
+            self.standing.read(self.standing.parts_of(nearby))
             .where(in_periods_of(nearby))
             .join(nearby, key)
             .withColumn("earlier_date", F.lag("trade_date").over(in_order))
