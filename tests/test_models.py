@@ -14,6 +14,7 @@ from tickerlake.models import forecasts, queries
 from tickerlake.models.anomalies import anomalous_bars
 from tickerlake.models.clustering import k_means
 from tickerlake.models.industries import predict_industry
+from tickerlake.models.linear import fit_linear, fit_probability
 from tickerlake.models.regimes import market_regimes
 from tickerlake.operators.bars import clipped_returns, daily_bars, daily_volumes
 from tickerlake.schemas import TABLE_SCHEMAS
@@ -224,6 +225,25 @@ def test_an_unusual_mix_is_found_although_each_measure_is_ordinary(spark):
     assert found[0].main_cause == "traded_volume"
 
 
+def test_unusual_bars_are_found_in_january_and_in_a_new_listing(spark):
+    random, days = np.random.default_rng(7), list(pd.bdate_range("2020-01-01", "2021-01-20").date)
+    planted = {("OLD", dt.date(2021, 1, 12)), ("NEW", days[-2]), ("DEBUT", days[-1])}
+    bars = []
+    for symbol, n_days in {"OLD": len(days), "OTHER": len(days), "NEW": 5, "DEBUT": 1}.items():
+        for day in days[-n_days:]:
+            volume = int(random.uniform(1e5, 3e5)) * (10_000 if (symbol, day) in planted else 1)
+            bars.append(bar(symbol, day, 100.0, volume=volume, deliverable_volume=volume / 2))
+    assert_same_rows(anomalous_bars(as_prices(spark, bars)).select("symbol", "trade_date"), planted)
+
+
+def test_a_few_examples_fit_a_model_and_labels_that_never_vary_are_logged(spark, caplog):
+    examples, x = spark.range(50).select(F.col("id").cast("double").alias("x")), F.col("x")
+    line, chance = fit_linear(examples, ["x"], 2 * x + 1), fit_probability(examples, ["x"], x > 24)
+    assert examples.where(x == 40).select(line, chance).first() == pytest.approx((81, 1), abs=0.01)
+    fit_linear(examples, ["x"], F.lit(1.0))
+    assert "the labels of its 50 examples do not vary" in caplog.text
+
+
 def test_regimes_and_anomalies_cope_with_dirty_prices(spark, data_dir):
     regimes = queries.market_regimes(spark, data_dir).toPandas()
     assert regimes.trade_date.is_unique and regimes.notna().all(axis=None)

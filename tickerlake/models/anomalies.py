@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.aggregates import add_up
 from tickerlake.functions.values import clip, positive
-from tickerlake.operators.bars import daily_bars, earlier
+from tickerlake.operators.bars import SESSIONS_PER_YEAR, daily_bars, earlier
 from tickerlake.operators.numbering import number_rows
 from tickerlake.quality.prices import breaks_a_rule
 from tickerlake.schemas import NUMBER_COLUMNS
@@ -17,6 +17,7 @@ from tickerlake.workspace import materialize
 # Six normally distributed measures lie this far out on fewer than one day in a hundred thousand.
 UNUSUAL_SCORE = 6.0
 
+_DECILES = [0.1, 0.5, 0.9]
 # The distance between a normal distribution's first and ninth deciles, in deviations.
 _DECILE_RANGE = 2.563
 _LEAST_DEVIATION = 1e-4
@@ -31,25 +32,18 @@ def anomalous_bars(
     """The bars whose `score` is above `threshold`, with their `place` from the strangest down.
 
     Bars that break a fixed rule are left to validation. For the others, six measures of price,
-    volume and delivery are expressed in robust deviations from the same stock's year, and their
-    covariance over the whole market is learned. The score is the Mahalanobis distance, so it is
-    also high when each measure is ordinary but their mix is not, such as a wide range on thin
-    volume. `main_cause` is the measure that adds most to it.
+    volume and delivery are expressed in robust deviations from about a year of the same stock's
+    bars, and their covariance over the whole market is learned. A stock with under `min_bars`
+    values of a measure borrows the market's deviation. The score is the Mahalanobis distance, so
+    it is also high when each measure is ordinary but their mix is not, such as a wide range on
+    thin volume. `main_cause` is the measure that adds most to it.
     """
     bars = daily_bars(prices, *(name for name in NUMBER_COLUMNS if name != "close_price"))
     measures = _measures()
     names = list(measures)
-    year = Window.partitionBy("symbol", F.year("trade_date"))
-
-    def in_deviations(name: str) -> Column:
-        deciles = F.percentile(name, [0.1, 0.5, 0.9]).over(year)
-        deviation = F.greatest((deciles[2] - deciles[0]) / _DECILE_RANGE, F.lit(_LEAST_DEVIATION))
-        has_baseline = F.count(name).over(year) >= min_bars
-        return F.when(has_baseline, (F.col(name) - deciles[1]) / deviation).alias(name)
-
     shown = ["symbol", "trade_date", "close_price", "volume"]
-    sound = bars.withColumns(measures).where(~breaks_a_rule())
-    scaled = materialize(sound.select(*shown, *map(in_deviations, names)).fillna(0.0, names))
+    sound = bars.withColumns(measures).where(~breaks_a_rule()).select(*shown, *names)
+    scaled = _in_deviations(sound, names, min_bars)
 
     shares = {
         f"{name}_share": F.col(name) * add_up(F.col(other) * w for other, w in zip(names, weights))
@@ -71,6 +65,39 @@ def anomalous_bars(
     return ranked.select("place", *unusual.columns)
 
 
+def _in_deviations(bars: DataFrame, names: list[str], min_bars: int) -> DataFrame:
+    """Each measure as its robust distance from normal; 0 where it is unknown.
+
+    A stock's bars are counted back from its latest into stretches of a trading year, whatever the
+    calendar says, and the oldest stretch takes the remainder. So new bars have a full baseline.
+    """
+    stock = Window.partitionBy("symbol")
+    age = F.row_number().over(stock.orderBy(F.desc("trade_date"))) - 1
+    oldest = F.floor(F.count("*").over(stock) / SESSIONS_PER_YEAR) - 1
+    cut = bars.withColumn("stretch", F.least(F.floor(age / SESSIONS_PER_YEAR), oldest))
+    stretch = Window.partitionBy("symbol", "stretch")
+    baselines = {f"{name}_deciles": F.percentile(name, _DECILES).over(stretch) for name in names}
+    counts = {f"{name}_count": F.count(name).over(stretch) for name in names}
+    compared = materialize(cut.withColumns(baselines | counts))
+
+    def offset(name: str) -> Column:
+        """Fewer than three values have no median that one of them could stand out from."""
+        return F.when(F.col(f"{name}_count") >= 3, F.col(name) - F.col(f"{name}_deciles")[1])
+
+    def deviation(deciles: Column) -> Column:
+        return F.greatest((deciles[2] - deciles[0]) / _DECILE_RANGE, F.lit(_LEAST_DEVIATION))
+
+    pooled = (F.percentile_approx(v, _DECILES) for name in names for v in (name, offset(name)))
+    market = [F.lit(deciles).cast("array<double>") for deciles in compared.agg(*pooled).first()]
+    scaled = {}
+    for name, levels, offsets in zip(names, market[0::2], market[1::2]):
+        own = F.when(F.col(f"{name}_count") >= min_bars, F.col(f"{name}_deciles"))
+        from_stock = offset(name) / deviation(own.otherwise(offsets))
+        from_market = (F.col(name) - levels[1]) / deviation(levels)
+        scaled[name] = F.coalesce(from_stock, from_market, F.lit(0.0))
+    return materialize(compared.withColumns(scaled).select(bars.columns))
+
+
 def _measures() -> dict[str, Column]:
     close, opening, volume = F.col("close_price"), positive("open_price"), positive("volume")
     return {

@@ -1,5 +1,6 @@
 """Linear models, fitted by Spark ML and handed back as plain column expressions."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.aggregates import add_up, varies
 
-MIN_EXAMPLES = 100
+_LOG = logging.getLogger("tickerlake")
 
 # A little ridge keeps the fit defined when features are constant or repeat one another.
 _RIDGE = 1e-4
@@ -20,12 +21,12 @@ _DECIMALS = 5
 
 
 def fit_linear(examples: DataFrame, features: Sequence[str], label: Column) -> Column:
-    """The least-squares prediction of `label`; 0 if there are too few examples to learn from."""
+    """The least-squares prediction of `label`; 0, with a warning, unless the labels vary."""
     return _fit(LinearRegression(solver="normal", regParam=_RIDGE), examples, features, label)
 
 
 def fit_probability(examples: DataFrame, features: Sequence[str], label: Column) -> Column:
-    """The logistic estimate that `label` is true; one half if there is too little to learn from."""
+    """The logistic estimate that `label` is true; one half, with a warning, unless it varies."""
     estimator = LogisticRegression(regParam=_RIDGE, tol=1e-5)
     return 1 / (1 + F.exp(-_fit(estimator, examples, features, label)))
 
@@ -34,7 +35,9 @@ def _fit(estimator, examples: DataFrame, features: Sequence[str], label: Column)
     labelled = examples.where(label.isNotNull()).select(
         array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label")
     )
-    if not labelled.agg((F.count("*") >= MIN_EXAMPLES) & varies("label")).first()[0]:
+    n_examples, has_variety = labelled.agg(F.count("*"), varies("label")).first()
+    if not has_variety:
+        _LOG.warning("No model is fitted: the labels of its %d examples do not vary", n_examples)
         return F.lit(0.0)
     model = estimator.fit(labelled)
     weights = model.coefficients.toArray().round(_DECIMALS).tolist()
