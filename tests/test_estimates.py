@@ -125,9 +125,7 @@ def test_an_industry_too_large_for_a_task_is_solved_on_the_cluster(spark):
         [(n, symbol, "BIG" if n else "ALONE") for n, symbol in enumerate(symbols)],
         ["meta_id", "symbol", "industry"],
     )
-    found = portfolio.minimum_variance_weights(
-        as_returns(spark, matrix), companies, returns_per_task=100
-    ).toPandas()
+    found = portfolio.minimum_variance_weights(as_returns(spark, matrix), companies).toPandas()
     assert len(found) == 40 and (found.weight == 0).any()
     for _, portfolio_rows in found.groupby("industry"):
         assert_has_least_variance(portfolio_rows, pd.DataFrame(matrix, columns=symbols))

@@ -2,26 +2,30 @@
 
 Two series are compared on the dates they share, which differ from pair to pair, so no index or
 bound can rule a pair out. The pairs are therefore evaluated but never produced as rows: symbols
-are hashed into blocks of bounded size, each two blocks form a tile that one task scores with a
-few matrix products, and a tile emits only a few rows per symbol.
+are hashed into blocks of bounded size, each of which is shuffled and stored once. Each two blocks
+form a tile, whose task reads them, scores them with a few matrix products and emits only a few
+rows per symbol.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import product
+from itertools import chain, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.analytics.return_matrix import ReturnRows
 from tickerlake.operators.bars import return_series
+from tickerlake.operators.file_tasks import spread
 from tickerlake.operators.graphs import connected_components
 from tickerlake.operators.joins import join_lookup, with_industry
 from tickerlake.operators.numbering import top_rows
-from tickerlake.workspace import materialize, task_count
+from tickerlake.storage import open_native, parquet_parts
+from tickerlake.workspace import materialize, scratch_folder, task_count
 
 MIN_COMMON_DAYS = 60
 BLOCK_SYMBOLS = 1024
@@ -103,30 +107,50 @@ def _score_tiles(
     )
     n_blocks = F.greatest(F.ceil(n_symbols / block_symbols), for_parallelism)
     pools = series.groupBy("pool").agg(n_blocks.alias("n_blocks"))
-    tile = ["pool", "low_block", "high_block"]
-    copies = (
-        join_lookup(series, pools, "pool")
-        .withColumn("block", F.pmod(F.xxhash64("symbol"), "n_blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .withColumn("low_block", F.least("block", "partner"))
-        .withColumn("high_block", F.greatest("block", "partner"))
+    block = _block_name(F.pmod(F.xxhash64("symbol"), "n_blocks")).alias("block")
+    blocks = join_lookup(series, pools, "pool").select("symbol", "days", "rets", block)
+    folder = f"{scratch_folder(series.sparkSession)}/blocks"
+    blocks.repartition("block").write.partitionBy("block").parquet(folder)
+
+    last = F.col("n_blocks") - 1
+    tiles = (
+        pools.withColumn("low", F.explode(F.sequence(F.lit(0), last)))
+        .withColumn("high", F.explode(F.sequence("low", last)))
+        .select(*(_block_name(F.col(side)).alias(side) for side in ("low", "high")))
     )
 
-    def score(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("symbol")
-        return scorer(rows["symbol"].combine_chunks(), *_tile_correlations(rows, min_days))
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in chain.from_iterable(batch.to_pylist() for batch in batches):
+            sides = [_read_block(folder, block) for block in dict.fromkeys(tile.values())]
+            if all(sides):
+                rows = pa.concat_tables(chain(*sides)).sort_by("symbol").combine_chunks()
+                matrices = _tile_correlations(rows, tile.values(), min_days)
+                yield from scorer(rows["symbol"].chunk(0), *matrices).to_batches()
 
-    return copies.repartition(tasks, *tile).groupBy(tile).applyInArrow(score, schema)
+    return spread(tiles, "low", "high").mapInArrow(score, schema)
 
 
-def _tile_correlations(rows: pa.Table, min_days: int) -> tuple[np.ndarray, np.ndarray]:
+def _block_name(number: Column) -> Column:
+    return F.concat_ws("-", F.md5("pool"), number)
+
+
+def _read_block(folder: str, block: str) -> list[pa.Table]:
+    """A stored block's files; none if no symbol fell into it."""
+    tables = []
+    for path, _ in parquet_parts(f"{folder}/block={block}"):
+        with open_native(path) as stream:
+            rows = pq.ParquetFile(stream).read(use_threads=False)
+        tables.append(rows.append_column("block", pa.repeat(block, rows.num_rows)))
+    return tables
+
+
+def _tile_correlations(
+    rows: pa.Table, sides: Iterable[str], min_days: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Symmetric matrices of correlations and common days; -inf where this tile has no pair."""
     returns = ReturnRows(rows).dense(missing=np.nan)
     has_return, blocks = ~np.isnan(returns), rows["block"].to_numpy()
-    low, high = (
-        _strips(np.flatnonzero(blocks == rows[side][0].as_py()), has_return)
-        for side in ("low_block", "high_block")
-    )
+    low, high = (_strips(np.flatnonzero(blocks == side), has_return) for side in sides)
     correlation = np.full((rows.num_rows, rows.num_rows), -np.inf)
     n_days = np.zeros(correlation.shape, np.int32)
     for (left, left_days), (right, right_days) in product(low, high):

@@ -23,13 +23,15 @@ def moving_average_crossovers(bars: DataFrame) -> DataFrame:
     return moments.select("symbol", "trade_date", *means).withColumn("crossing", crossing)
 
 
-def crossover_backtest(bars: DataFrame, cost: float = 0.001) -> DataFrame:
+def crossover_backtest(adjusted: DataFrame, cost: float = 0.001) -> DataFrame:
     """Per stock and year: holding it only while its 50-bar average is above its 200-bar one.
 
+    The bars are those of `adjusted_closes`, so that a split is neither a loss nor a signal.
     A position is taken at the close that gives the signal and earns the next bar's clipped return,
     so nothing looks ahead. Each purchase and sale loses the fraction `cost`. `holding_ret` is the
     return of simply holding the stock on the same bars, those after its first signal.
     """
+    bars = adjusted.select("symbol", "trade_date", F.col("adjusted_close").alias("close_price"))
     moments = with_rolling_moments(with_clipped_return(bars), close_price=(10, 50, 200))
     above = F.col("close_price_mean_50") - F.col("close_price_mean_200") > CROSSING_MARGIN
     is_held, growth = F.col("is_held"), 1 + F.col("ret")

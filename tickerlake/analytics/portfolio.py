@@ -12,11 +12,12 @@ never formed, and a step of the search only needs sums over the stocks.
 """
 
 from collections import deque
-from collections.abc import Callable, Iterator
-from functools import reduce
+from collections.abc import Container, Generator, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +26,6 @@ from tickerlake.operators.bars import return_series
 from tickerlake.operators.joins import with_industry
 from tickerlake.workspace import materialize
 
-# An industry with up to this many returns, some 24 MB, is solved within one task.
-RETURNS_PER_TASK = 2_000_000
-
 _SCHEMA = """
     symbol string, industry string, daily_risk double, weight double, portfolio_variance double
 """
@@ -38,32 +36,39 @@ _REMEMBERED_STEPS = 50
 
 
 def minimum_variance_weights(
-    returns: DataFrame,
-    companies: DataFrame,
-    min_returns: int = 60,
-    returns_per_task: int = RETURNS_PER_TASK,
+    returns: DataFrame, companies: DataFrame, min_returns: int = 60
 ) -> DataFrame:
     """Each stock's `weight` in its industry's least risky portfolio, and that portfolio's variance.
 
-    `daily_risk` is the root mean square of a stock's clipped returns. Small industries are solved
-    side by side, one per task. A large one stays spread out, with a Spark job per step.
+    `daily_risk` is the root mean square of a stock's clipped returns. The stocks stay spread over
+    the cluster, whatever their industry. Each pass over them takes one step for all industries
+    that are not solved yet, so the number of passes is that of the slowest one.
     """
     series = with_industry(return_series(returns, min_returns), companies)
     moves = F.exists("rets", lambda ret: ret != 0)
     series = materialize(series.where(F.col("industry").isNotNull() & moves))
-    sizes = series.groupBy("industry").agg(F.sum(F.size("days")).alias("n_returns"))
-    large = [row.industry for row in sizes.where(F.col("n_returns") > returns_per_task).collect()]
-    small = series.where(~F.col("industry").isin(large))
-    solved = [small.groupBy("industry").applyInArrow(_solve_in_task, _SCHEMA)]
-    for industry in large:
-        solved.append(_solve_on_cluster(materialize(series.where(F.col("industry") == industry))))
-    return reduce(DataFrame.unionByName, solved)
+    days = np.sort(series.select(F.explode("days")).distinct().toArrow()[0].to_numpy())
+    industries = series.select("industry").distinct().collect()
+    searches = {row.industry: _search_dual(len(days)) for row in industries}
+    trials, solutions = {industry: next(search) for industry, search in searches.items()}, {}
+    while trials:
+        sums = sum_over_rows(series, partial(_sums, days, trials), (len(trials), len(days) + 2))
+        steps = {name: searches[name].send(own) for name, own in zip(trials, sums)}
+        solutions |= {name: (trials[name], own) for name, own in zip(trials, sums)}
+        trials = {name: step for name, step in steps.items() if step is not None}
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for industry, stocks in _by_industry(batch, days, solutions):
+                yield stocks.weights(*solutions[industry])
+
+    return series.mapInArrow(weigh, _SCHEMA)
 
 
 class _Stocks:
     """Some stocks of one industry, as terms of the dual problem."""
 
-    def __init__(self, series: pa.Table | pa.RecordBatch, days: np.ndarray | None = None):
+    def __init__(self, series: pa.RecordBatch, days: np.ndarray):
         self.names = series.select(["symbol", "industry"])
         self.returns = rows = ReturnRows(series, days)
         self.length = np.sqrt(np.bincount(rows.row, rows.values**2, rows.n_rows))
@@ -77,7 +82,7 @@ class _Stocks:
         e = self.exposures(y)
         return np.r_[(e / self.risk).sum(), e @ e, self.returns.weighted_sum(e / self.length)]
 
-    def weights(self, y: np.ndarray, sums: np.ndarray) -> pa.Table | pa.RecordBatch:
+    def weights(self, y: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
         variance = (sums[1] + sums[2:] @ sums[2:]) / (2 * sums[0] ** 2)
         return (
             self.names.append_column("daily_risk", pa.array(self.risk))
@@ -86,37 +91,34 @@ class _Stocks:
         )
 
 
-def _solve_in_task(series: pa.Table) -> pa.Table:
-    stocks = _Stocks(series.sort_by("symbol"))
-    return stocks.weights(*_solve_dual(stocks.sums, len(stocks.returns.days)))
+def _by_industry(
+    series: pa.RecordBatch, days: np.ndarray, wanted: Container[str]
+) -> Iterator[tuple[str, _Stocks]]:
+    for industry in pc.unique(series["industry"]).to_pylist():
+        if industry in wanted:
+            yield industry, _Stocks(series.filter(pc.equal(series["industry"], industry)), days)
 
 
-def _solve_on_cluster(series: DataFrame) -> DataFrame:
-    days = np.sort(series.select(F.explode("days")).distinct().toArrow()[0].to_numpy())
+def _sums(days: np.ndarray, trials: dict[str, np.ndarray], series: pa.RecordBatch) -> np.ndarray:
+    """What some stocks add to the sums at their industries' trial points, a row per industry."""
+    found = {name: stocks.sums(trials[name]) for name, stocks in _by_industry(series, days, trials)}
+    return np.array([found.get(name, np.zeros(len(days) + 2)) for name in trials])
 
-    def sums_at(y: np.ndarray) -> np.ndarray:
-        return sum_over_rows(series, lambda rows: _Stocks(rows, days).sums(y), (len(days) + 2,))
 
-    solution = _solve_dual(sums_at, len(days))
+def _search_dual(n_days: int) -> Generator[np.ndarray | None, np.ndarray, None]:
+    """L-BFGS: yields trial points and is sent their sums; None once the last was the minimum.
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_Stocks(batch, days).weights(*solution) for batch in batches)
-
-    return series.mapInArrow(weigh, _SCHEMA)
-
-
-def _solve_dual(
-    sums_at: Callable[[np.ndarray], np.ndarray], n_days: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The dual's minimum and the sums there, by L-BFGS. Half the squared gradient is the gap."""
+    Half the squared gradient is the duality gap.
+    """
     y = trial = np.zeros(n_days)
     value, gradient = np.inf, np.zeros(n_days)
     memory: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
     for _ in range(_MAX_EVALUATIONS):
-        sums, step = sums_at(trial), trial - y
+        sums, step = (yield trial), trial - y
         new_value, new_gradient = (trial @ trial + sums[1]) / 2, trial - sums[2:]
         if new_gradient @ new_gradient / 2 <= _TOLERANCE * new_value:
-            return trial, sums
+            yield None
+            return
         if new_value > value + 1e-4 * (gradient @ step):
             trial = y + step / 4
             continue

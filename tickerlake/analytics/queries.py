@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.analytics import (
+    backtests,
     correlations,
+    epidemic,
     factor,
     indicators,
     market,
@@ -13,7 +15,11 @@ from tickerlake.analytics import (
     series,
 )
 from tickerlake.operators.bars import clipped_returns, daily_bars, daily_volumes
+from tickerlake.sinks.problems import report
+from tickerlake.sources.archives import check_archives, damaged_archives
+from tickerlake.sources.stored_files import lay_out_archives
 from tickerlake.sources.tables import read_companies, read_feed, read_prices, read_table
+from tickerlake.workspace import fresh_folder
 
 
 def _bars(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -58,7 +64,28 @@ def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test, per stock and year, whether trading on moving-average crossings beat simply holding."""
-    return indicators.crossover_backtest(_bars(spark, data_dir))
+    return indicators.crossover_backtest(adjusted_closes(spark, data_dir))
+
+
+def tune_trading_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year, pick every stock's best momentum rule on its past, and show what it earned."""
+    actions = read_table(spark, data_dir, "corporate_actions")
+    return backtests.tune_trading_rule(_bars(spark, data_dir), actions)
+
+
+def rebalanced_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest a fund of the fifty most traded stocks, chosen anew each quarter."""
+    bars, holdings = _bars(spark, data_dir, "turnover"), fresh_folder(spark, "holdings")
+    actions = read_table(spark, data_dir, "corporate_actions")
+    return backtests.rebalanced_portfolio(bars, actions, holdings)
+
+
+def epidemic_market_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the downloaded epidemic reports beside the market's moves, day by day."""
+    members = check_archives(lay_out_archives(spark, data_dir, epidemic.CASES_TOPIC))
+    report(damaged_archives(members), fresh_folder(spark, "problems"))
+    reports = epidemic.standing_reports(members)
+    return epidemic.epidemic_market_timeline(reports, _returns(spark, data_dir))
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
