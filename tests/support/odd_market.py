@@ -295,6 +295,9 @@ def _archives() -> list[tuple]:
     second = {**first, "zz.csv": "\n".join([HEADER, *restated, _line("2020-01-06", "AAA")])}
     del second["A_B.csv"]
     stored = zipped({"AAA.csv": first["AAA.csv"], "notes.txt": "sound text"}, zipfile.ZIP_STORED)
+    reports = "Report Date,District/Area,New cases\n"
+    north = ["2020-03-01,A,1", "2020-03-01,A,2", "2020-03-01,A,NA", "2020-03-02,B,3", "NA,A,1"]
+    north += ["2020-03-03,,4", "2020-03-04,A,1.5", "2020-03-30,A"]
     downloads = [
         ("a-b", "stocks", zipped(first)),
         ("a-b", "stocks", stored.replace(b"sound text", b"wrong text")),
@@ -310,6 +313,9 @@ def _archives() -> list[tuple]:
         ("pay marked", "pay", zipped({"marked.csv": first["A-B.csv"]})),
         ("cases", "cases", b"not a zip"),
         ("cases", "cases", b""),
+        ("north", "cases", zipped({"by day.csv": f"{reports}2019-01-01,Old,1\n"})),
+        ("north", "cases", zipped({"by day.csv": reports + "\n".join(north)})),
+        ("south", "cases", zipped({"by day.csv": f"{reports}20200302,B,7\n2020-03-14,b,-1"})),
     ]
     return _numbered([(dataset, topic, NOON, payload) for dataset, topic, payload in downloads])
 

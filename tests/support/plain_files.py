@@ -17,7 +17,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tickerlake.schemas import COMPANY_FIELDS, NUMBER_COLUMNS, PRICE_FIELDS
+from tests.support.frames import bars_frame
+from tickerlake.analytics.epidemic import REPORT_FIELDS
+from tickerlake.schemas import COMPANY_FIELDS, NUMBER_COLUMNS, PRICE_FIELDS, PRICE_KEY
 
 MISSING = ("", "NA", "null")
 NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
@@ -77,7 +79,7 @@ def narrowed(numbers):
     return [narrow(value) for value in numbers]
 
 
-def history(dataset, prices, companies):
+def history(dataset, prices, companies, in_full=False):
     """Both inputs come in their tie-breaking order, which a stable sort keeps."""
     pairs = [(p, c) for p in prices for c in companies if p[1] is not None and p[1] == c[2]]
     seen = Counter()
@@ -85,7 +87,8 @@ def history(dataset, prices, companies):
         date, symbol, series, *numbers = price
         seen[symbol] += 1
         details = (symbol, company[0], company[1], company[4], series)
-        yield dataset, seen[symbol], date and date.year, *details, *narrowed(numbers)
+        values = (date, *details, *numbers) if in_full else (*details, *narrowed(numbers))
+        yield dataset, seen[symbol], date and date.year, *values
 
 
 def legal_name(stem):
@@ -322,10 +325,16 @@ def ingest_dataset(data_dir):
 
 
 def read_zipped_csv(data_dir):
-    for archive in intact_archives(data_dir):
-        metadata = archive["csvs"].get("stock_metadata.csv", "")
-        for row in typed(*well_formed(metadata), COMPANY_FIELDS):
-            yield archive["archive_id"], "stock_metadata.csv", *row
+    files = [
+        (archive["archive_id"], member, *well_formed(text))
+        for archive in intact_archives(data_dir)
+        for member, text in archive["csvs"].items()
+    ]
+    names = dict.fromkeys(name.lower() for _, _, header, _ in files for name in header or [])
+    for number, member, header, records in files:
+        for record in records:
+            values = dict(zip(map(str.lower, header), record))
+            yield number, member, *(values.get(name) or None for name in names)
 
 
 def parse_date(data_dir):
@@ -382,13 +391,12 @@ def repair_schema(data_dir):
 
 
 def union_files(data_dir):
-    for stored in readable_objects(data_dir):
-        if stored["is_metadata"]:
-            for row in typed(stored["names"], stored["rows"], COMPANY_FIELDS):
-                yield stored["dataset"], stored["object_name"], *row
+    for stored in price_objects(data_dir):
+        for position, row in enumerate(typed(stored["names"], stored["rows"])):
+            yield stored["dataset"], stored["object_name"], position, *row
 
 
-def publish_history_from_lake(data_dir):
+def publish_history_from_lake(data_dir, in_full=False):
     prices, companies = defaultdict(list), {}
     for stored in readable_objects(data_dir):
         if stored["is_metadata"]:
@@ -396,7 +404,70 @@ def publish_history_from_lake(data_dir):
         else:
             prices[stored["dataset"]] += typed(stored["names"], stored["rows"])
     for dataset, described in companies.items():
-        yield from history(dataset, prices[dataset], described)
+        yield from history(dataset, prices[dataset], described, in_full)
+
+
+def lake_to_warehouse(data_dir):
+    return publish_history_from_lake(data_dir, in_full=True)
+
+
+def replay_daily_loads(data_dir):
+    intact, stored = {a["archive_id"]: a["csvs"] for a in intact_archives(data_dir)}, {}
+    for archive in table(data_dir, "dataset_archives"):
+        number, dataset = archive["archive_id"], archive["dataset"]
+        if number not in intact:
+            yield number, None, dataset, "rejected", None, None, None, None
+            continue
+        old = stored.get(dataset, {})
+        new = stored[dataset] = {m: t for m, t in intact[number].items() if parse_csv(t)[0]}
+        uses = Counter(legal_name(member[:-4]) for member in new)
+        for member in {*old, *new}:
+            name = legal_name(member[:-4])
+            action = "unchanged" if old.get(member) == new.get(member) else "replaced"
+            action = "created" if member not in old else action if member in new else "retired"
+            sizes = (shape_of(side[member])[1] if member in side else None for side in (old, new))
+            yield number, member, dataset, action, name, member in new and uses[name] == 1, *sizes
+
+
+def reconcile_sources(data_dir):
+    files = [("archive", a, [row for _, row in a["prices"]]) for a in intact_archives(data_dir)]
+    files += [("lake", o, typed(o["names"], o["rows"])) for o in price_objects(data_dir)]
+    for file in table(data_dir, "landing_files"):
+        if is_price_csv(file["topic"], file["file_name"]):
+            files.append(("landing", file, typed(*well_formed(file["file_text"]))))
+    numbered = [(next(iter(file.values())), source, file, rows) for source, file, rows in files]
+    delivered = {
+        (source, file["dataset"], symbol, series, date): (number, values)
+        for number, source, file, rows in sorted(numbered, key=lambda entry: entry[0])
+        for date, symbol, series, *values in rows
+        if None not in (date, symbol, series)
+    }
+    stored = {tuple(map(row.get, PRICE_KEY)): row for row in table(data_dir, "daily_prices")}
+
+    def differs(name, value, row):
+        if value is None or row[name] is None:
+            return value is not None
+        return abs(value - row[name]) > (0 if name == "volume" else 1e-6 * abs(row[name]))
+
+    for key, (number, values) in delivered.items():
+        if (row := stored.get(key[2:])) is None:
+            yield *key, number, None, "not_loaded", []
+        elif names := [n for n, value in zip(NUMBER_COLUMNS, values) if differs(n, value, row)]:
+            yield *key, number, row["row_id"], "different", names
+
+
+def epidemic_market_timeline(data_dir):
+    cases = defaultdict(dict)
+    for archive in sorted(current_archives(data_dir, "cases"), key=lambda a: a["archive_id"]):
+        for report in typed(*well_formed(archive["csvs"].get("by day.csv", "")), REPORT_FIELDS):
+            if None not in report:
+                cases[report[0]][report[1]] = report[2]
+    bars, first, last = bars_frame(data_dir).dropna(subset=["ret"]), min(cases), max(cases)
+    for date in (first + dt.timedelta(n) for n in range((last - first).days + 1)):
+        week = [sum(cases[date - dt.timedelta(back)].values()) for back in range(7)]
+        rets = bars.ret[bars.trade_date == date]
+        means = (float(rets.mean()), float(rets.abs().mean())) if len(rets) else (None, None)
+        yield date, len(cases[date]), week[0], sum(week), len(rets), *means
 
 
 def register_lake_tables(data_dir):

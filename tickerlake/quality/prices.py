@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.names import ascii_upper
 from tickerlake.functions.values import all_known
-from tickerlake.operators.bars import earlier, timeline
+from tickerlake.operators.bars import earlier, so_far, timeline
 from tickerlake.operators.calendar import session_calendar
 from tickerlake.operators.columns import add_year
 from tickerlake.operators.versions import standing_prices
@@ -216,5 +216,10 @@ def unexplained_jumps(adjusted: DataFrame, factor: float = 1.4) -> DataFrame:
         ratio.alias("adjusted_ratio"),
         F.when(is_jump(ratio), kind.otherwise("slip")).alias("kind"),
     )
-    marked = jumps.withColumn("undoes_slip", earlier("kind").eqNullSafe("slip"))
-    return marked.where(F.col("kind").isNotNull() & ~F.col("undoes_slip")).drop("undoes_slip")
+    # The bar that undoes a slip can look like one itself, so in a run only every other one is.
+    bar_no = F.col("bar_no")
+    last_steady = F.max(F.when(~F.col("kind").eqNullSafe("slip"), bar_no)).over(so_far())
+    marked = jumps.withColumn("bar_no", F.row_number().over(timeline()))
+    marked = marked.withColumn("is_slip", (bar_no - last_steady) % 2 == 1)
+    marked = marked.withColumn("undoes_slip", earlier("is_slip"))
+    return marked.where(F.col("kind").isNotNull() & ~F.col("undoes_slip")).select(jumps.columns)

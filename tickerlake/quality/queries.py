@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerlake.analytics.series import adjusted_closes
 from tickerlake.operators.bars import daily_bars
 from tickerlake.plans.lake import inspect_lake, price_files
-from tickerlake.quality import files, prices
+from tickerlake.quality import files, prices, reconciliation
 from tickerlake.schemas import STOCK_TOPIC
+from tickerlake.sinks.problems import report
 from tickerlake.sinks.writers import write_parquet
-from tickerlake.sources.archives import check_archives
+from tickerlake.sources.archives import check_archives, damaged_archives
 from tickerlake.sources.csv_records import is_price_csv
 from tickerlake.sources.stored_files import lay_out_archives, lay_out_lake, lay_out_landing_files
 from tickerlake.sources.tables import read_companies, read_prices, read_table
@@ -45,6 +46,22 @@ def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_parquet(rejects, fresh_folder(spark, "rejects"))
 
 
+def reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days in all delivered price files that were never loaded, or loaded differently."""
+    problems_dir = fresh_folder(spark, "problems")
+    _, landed = lay_out_landing_files(spark, data_dir)
+    members = check_archives(lay_out_archives(spark, data_dir, STOCK_TOPIC))
+    report(damaged_archives(members), problems_dir)
+    root, object_ids = lay_out_lake(spark, data_dir)
+    objects = inspect_lake(spark, root, problems_dir).join(object_ids, "file_path")
+    records = reconciliation.delivered_records(
+        landed.withColumnRenamed("file_id", "source_id"),
+        members.withColumnRenamed("archive_id", "source_id"),
+        objects.withColumnRenamed("object_id", "source_id"),
+    )
+    return reconciliation.reconcile(records, read_prices(spark, data_dir), problems_dir)
+
+
 def validate_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the sound price rows and quarantine the others with their reasons."""
     clean, quarantine = fresh_folder(spark, "clean_prices"), fresh_folder(spark, "quarantine")

@@ -26,8 +26,14 @@ WITH bars AS (
                 ELSE 'level_shift' END AS kind
     FROM adjusted
     WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
+), runs AS (
+    SELECT *,
+           count(*) FILTER (kind IS DISTINCT FROM 'slip') OVER (
+               PARTITION BY symbol ORDER BY trade_date
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS run
+    FROM jumps
 )
-SELECT * EXCLUDE (across)
-FROM jumps
+SELECT * EXCLUDE (across, run)
+FROM runs
 QUALIFY kind IS NOT NULL
-    AND lag(kind) OVER (PARTITION BY symbol ORDER BY trade_date) IS DISTINCT FROM 'slip'
+    AND row_number() OVER (PARTITION BY symbol, run ORDER BY trade_date) % 2 = 1
