@@ -6,7 +6,7 @@ import re
 from pyspark.sql import DataFrame
 
 from tests.support.compare import rows_of
-from tickerlake.llm.corpus import KEY, with_key
+from tickerlake.llm.corpus import with_key
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 # Names that the operators use inside or return, and one that needs quoting.

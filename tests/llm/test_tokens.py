@@ -1,5 +1,6 @@
 import itertools
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -40,6 +41,16 @@ def test_the_encoder_gives_the_tokenizers_ids_even_when_it_forgets(spark, monkey
         assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == encode(chunk, file)
 
 
+def test_word_by_word_encoding_is_exact_for_any_mix_of_characters():
+    tokenizer, draw = Tokenizer.from_file(queries.default_tokenizer()), random.Random(0)
+    rare = [*map(chr, range(0x400)), "<|endoftext|>", "'s", "'LL", "\u2003", "ᄀ", "ᅡ"]
+    by_word, common = tokenizing._text_encoder(tokenizer), [*"abIJßé  .,!'\u030c"] * 150
+    for _ in range(3000):
+        text = "".join(draw.choices(rare + common, k=draw.randrange(30)))
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(by_word(text.encode()), np.uintc).tolist() == ids
+
+
 def test_token_files_give_back_every_id_in_order(spark, corpus, texts):
     encoded = encode(texts)
     starts = itertools.accumulate(map(len, encoded), initial=0)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickerlake.llm.arrays import SCRAMBLER, bounds_of, owners_of, ranges
 from tickerlake.llm.corpus import KEY, doc_id, emit, keyed, store
 from tickerlake.llm.texts import Texts, xxhash64
-from tickerlake.llm.tokenizing import CHUNK_BYTES, Encoder, id_strings
+from tickerlake.llm.tokenizing import Encoder, id_strings
 from tickerlake.workspace import task_count
 
 _VECTOR_BITS = 9
@@ -49,7 +49,6 @@ def pack_documents(
         partial(_encode_and_locate, encoder, narrow, dimensions),
         "curve_key bigint, n_tokens bigint, ids binary",
         keep=[*KEY, "doc_id"],
-        chunk_bytes=CHUNK_BYTES,
     )
     # The row numbers are stored before they are used, so a repeated task cannot change them.
     encoded = store(encoded.withColumn("row", F.monotonically_increasing_id()))

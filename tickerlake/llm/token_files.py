@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tickerlake import storage
 from tickerlake.llm.arrays import bounds_of, portions
 from tickerlake.llm.corpus import chunks, doc_id, keyed
-from tickerlake.llm.tokenizing import CHUNK_BYTES, Encoder, id_strings
+from tickerlake.llm.tokenizing import Encoder, id_strings
 from tickerlake.workspace import qualify, task_count
 
 _MARK = b"TLTOKEN1"
@@ -149,7 +149,7 @@ def _write_file(stream: pa.NativeFile, batches, encoder: Encoder, block_ids: int
     block_sizes, block_bytes, doc_sizes, doc_ids = [], [], [], []
     for batch in batches:
         doc_ids.append(batch["id"].drop_null().to_numpy().copy())
-        for rows in chunks(batch["text"], CHUNK_BYTES):
+        for rows in chunks(batch["text"]):
             ids, bounds = encoder.encode(batch["text"][rows])
             doc_sizes.append(np.diff(bounds))
             for block in np.split(ids, range(block_ids, len(ids), block_ids)):

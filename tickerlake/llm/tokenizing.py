@@ -1,22 +1,23 @@
 """Turning texts into token ids with a vocabulary file of the `tokenizers` library."""
 
+import re
+from array import array
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tickerlake.llm.arrays import bounds_of, portions, ranges
-from tickerlake.llm.texts import Texts, Words
+from tickerlake.llm.arrays import bounds_of
 
-# Chunks are large here, because each one is matched against all the words remembered.
-CHUNK_BYTES = 6 << 20
-_REMEMBERED_WORDS = 1_500_000
-_BYTES_PER_CALL = 1 << 13
+_REMEMBERED_WORDS = 690_000
+_REMEMBERED_LENGTH = 48
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
+_MARKS = ".,:;!?#$%&*)"
 # Every kind of ASCII white space, between words that a tokenizer might otherwise join or mark.
-_SPACING_PROBE = " It's  a\tb\n\nc.\v(d)\f12\r\n3 \u0301e ' s "
+_SPACING_PROBE = " It's  a\tb\n\nc.\v(d)\f12\r\n3 ́e ' s ".encode()
 
 
 class Encoder:
@@ -30,25 +31,19 @@ class Encoder:
 
     def __init__(self, spark: SparkSession, tokenizer_file: str, end_id: int):
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        tokenizer = _load(definition)
-        whole, _ = _encode(tokenizer, pa.array([_SPACING_PROBE.encode()]))
-        by_word, _ = _encode(tokenizer, pa.array(_SPACING_PROBE.encode().split()))
         self.end_id = end_id
-        self.n_ids = max(end_id, *tokenizer.get_vocab().values()) + 1
-        self._drops_space = np.array_equal(whole, by_word)
+        self.n_ids = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
         self._worker_state = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a chunk of texts in one array, and the bounds of each text's ids."""
         state = self._worker_state.value
-        if "tokenizer" not in state:
-            state["tokenizer"] = _load(state["definition"])
-            state["known"] = pa.array([], pa.large_binary()), np.empty(0, np.uint32), bounds_of([])
-        if self._drops_space:
-            ids, bounds = _encode_by_word(state, text)
-        else:
-            ids, bounds = _encode(state["tokenizer"], text)
-        return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
+        if "encode" not in state:
+            state["encode"] = _text_encoder(Tokenizer.from_str(state["definition"]))
+        end = array("I", [self.end_id]).tobytes()
+        encoded = [state["encode"](value) + end for value in text.to_numpy(zero_copy_only=False)]
+        bounds = bounds_of([len(ids) // len(end) for ids in encoded])
+        return np.frombuffer(b"".join(encoded), np.uintc), bounds
 
 
 def id_strings(ids: np.ndarray, bounds: np.ndarray, dtype="<u4") -> pa.Array:
@@ -58,36 +53,68 @@ def id_strings(ids: np.ndarray, bounds: np.ndarray, dtype="<u4") -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
+def _text_encoder(tokenizer: Tokenizer):
+    """A function from a text to the bytes of its ids: word by word, where that gives the same."""
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return tokenizer
-
-
-def _encode(tokenizer: Tokenizer, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Encode each string by itself. Many short ones go into one call, as if pre-split."""
-    ids, sizes = [np.empty(0, np.uint32)], np.zeros(len(strings), np.int64)
-    values = strings.to_numpy(zero_copy_only=False)
-    for rows in portions(pc.binary_length(strings).to_numpy(), _BYTES_PER_CALL):
-        parts = [value.decode(errors="replace") for value in values[rows]]
-        encoding = tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.uint32))
-        sizes[rows] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(parts))
-    return np.concatenate(ids), bounds_of(sizes)
-
-
-def _encode_by_word(state: dict, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    (known, ids, bounds), words = state["known"], Words(Texts(text))
-    # Words are numbered as they first appear, so the known ones keep their numbers.
-    encoded = pa.concat_arrays([known, words.values()]).dictionary_encode()
-    new_ids, new_bounds = _encode(state["tokenizer"], encoded.dictionary[len(known) :])
-    ids, bounds = np.append(ids, new_ids), np.append(bounds, bounds[-1] + new_bounds[1:])
-    n_kept = len(encoded.dictionary)
-    if n_kept > _REMEMBERED_WORDS:
-        n_kept = _REMEMBERED_WORDS // 2
-    state["known"] = encoded.dictionary[:n_kept], ids[: bounds[n_kept]], bounds[: n_kept + 1]
-
-    places = encoded.indices.to_numpy()[len(known) :]
-    sizes = np.diff(bounds)[places]
-    return ids[ranges(bounds[places], sizes)], bounds_of(sizes)[words.bounds]
+    whole, words = partial(_encode, tokenizer), _WordIds(tokenizer)
+
+    def by_word(text: bytes) -> bytes:
+        return b"".join(map(words.__getitem__, text.split()))
+
+    return by_word if by_word(_SPACING_PROBE) == whole(_SPACING_PROBE) else whole
+
+
+def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
+    encoded = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
+    return array("I", encoded.ids).tobytes()
+
+
+class _WordIds(dict):
+    """The bytes of each word's ids, worked out when the word is first asked for.
+
+    Most new words are plain: Latin letters, perhaps followed by punctuation. For those, the
+    tokenizer's normalising and splitting, which take most of its time, come down to respelling
+    each letter, so they go straight to its model. A tokenizer for which that does not give the
+    same ids, or that has added tokens of these characters, is asked about every word in full.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._tokenize = tokenizer, tokenizer.model.tokenize
+        self._spellings = _letter_spellings(tokenizer)
+        letters = "".join(map(chr, self._spellings))
+        self._plain = letters and re.compile(f"([{letters}]+)([{re.escape(_MARKS)}]*)")
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        probes = (f"{letters}aBc{mark}".encode() for mark in [*_MARKS, _MARKS])
+        if any(set(token) <= set(letters + _MARKS) for token in added) or any(
+            self[probe] != _encode(tokenizer, probe) for probe in probes
+        ):
+            self._plain = None
+        self.clear()
+
+    def __missing__(self, word: bytes) -> bytes:
+        plain = self._plain and self._plain.fullmatch(word.decode(errors="replace"))
+        if not plain:
+            ids = _encode(self._tokenizer, word)
+        elif n_marks := len(plain[2]):
+            ids = self[word[:-n_marks]] + self[word[-n_marks:]]
+        else:
+            tokens = self._tokenize(plain[1].translate(self._spellings))
+            ids = array("I", [token.id for token in tokens]).tobytes()
+        if len(self) >= _REMEMBERED_WORDS:
+            # The words that were met first are mostly the frequent ones, so the newest go.
+            for _ in range(_REMEMBERED_WORDS // 4):
+                self.popitem()
+        if len(word) <= _REMEMBERED_LENGTH:
+            self[word] = ids
+        return ids
+
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the model gets to see of each Latin letter at which the tokenizer splits no word."""
+    spellings = {}
+    for letter in _LATIN_LETTERS if tokenizer.normalizer and tokenizer.pre_tokenizer else "":
+        word = tokenizer.normalizer.normalize_str(f"a{letter}a")
+        if len(pieces := tokenizer.pre_tokenizer.pre_tokenize_str(word)) == 1:
+            spellings[ord(letter)] = pieces[0][0][1:-1]
+    return spellings
