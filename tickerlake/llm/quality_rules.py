@@ -168,4 +168,4 @@ def _repeated_windows(words: Words, numbers: np.ndarray) -> np.ndarray:
     hashes = hash_windows(numbers.view(np.uint64), firsts, range(_REPEAT_WINDOW))
     order = np.argsort(hashes)
     twins = np.flatnonzero(np.diff(hashes[order]) == 0)
-    return firsts[order[np.union1d(twins, twins + 1)]]
+    return firsts[np.union1d(order[twins], order[twins + 1])]
