@@ -3,8 +3,12 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder with
 the `labels` and the `benchmark`. All but the last return the columns that they were given. A stage
 that changes a text brings its `n_chars` up to date, and leaves every other row exactly as it was.
+
+    spark-submit --py-files tickerlake.zip corpus_pipeline.py DATA_DIR DEST
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from tickerlake.llm.quality_classifier import classify_quality
 from tickerlake.llm.queries import END_ID, default_tokenizer, read_text_table, trusted_documents
 from tickerlake.llm.simhash import drop_near_duplicates
 from tickerlake.llm.substring_dedup import remove_repeated_passages
+from tickerlake.session import session_builder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,11 +61,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`; each result is written and read again."""
+    """Apply the stages to the folder's `documents`. Each reads what the one before it wrote."""
     docs = read_text_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *filters, (_, last) = STAGES
+    for _, stage in filters:
         docs = store(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
 
 
 def _wrap(docs: DataFrame, *also: str) -> DataFrame:
@@ -77,3 +83,11 @@ def _rewritten(results: DataFrame) -> DataFrame:
         n_chars = F.when(unchanged, F.col("document.n_chars")).otherwise(length)
         document = document.withField("n_chars", n_chars)
     return results.select(document.alias("document")).select("document.*")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack documents.")
+    parser.add_argument("data_dir", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("dest", help="new Parquet folder for the pieces of the sequences")
+    args = parser.parse_args()
+    run(session_builder("corpus pipeline").getOrCreate(), args.data_dir).write.parquet(args.dest)

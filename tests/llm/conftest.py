@@ -56,8 +56,13 @@ def typical_corpus(data_root) -> str:
 
 
 @pytest.fixture(params=["typical", "odd"])
-def corpus(request) -> str:
-    """A typical data folder, and then one with odd rows and clashing extra columns."""
+def corpus(request, monkeypatch, configure) -> str:
+    """A typical data folder, and then one with odd rows and clashing extra columns.
+
+    Batches and chunks are made so small that every task sees several, as it would on real data.
+    """
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
+    monkeypatch.setattr("tickerlake.llm.corpus._CHUNK_BYTES", 20_000)
     return request.getfixturevalue(f"{request.param}_corpus")
 
 

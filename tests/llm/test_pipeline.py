@@ -3,9 +3,10 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpora import documents, prose
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tickerlake.llm import queries
 from tickerlake.llm.corpus import store
+from tickerlake.statements import plain_sql
 
 QUERIES = [
     queries.benchmark_contamination,
@@ -27,6 +28,11 @@ def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
 
 
+@pytest.mark.parametrize("query", list(filter(plain_sql, QUERIES)))
+def test_query_matches_plain_sql(spark, typical_corpus, query):
+    assert_matches_sql(query(spark, typical_corpus), query, typical_corpus)
+
+
 def test_each_stage_catches_its_planted_case_and_leaves_the_rest_alone(spark, tmp_path):
     # The junk, the copies and the leak are all made up for this test.
     texts = {n: prose(n, 150) for n in range(60)} | {60: prose("long", 4000)}
