@@ -8,17 +8,15 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tickerlake.schemas import TABLE_SCHEMAS
 from tickerlake.statements import plain_sql
 
 
 def duckdb_table(data_dir: str, statement: str) -> pa.Table:
     """Run a statement with each table of a data folder as a view."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+            connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return connection.sql(statement).to_arrow_table()
 
 

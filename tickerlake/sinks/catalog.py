@@ -70,7 +70,7 @@ def _register(
     comment: str,
     options: dict[str, str],
 ) -> None:
-    if not spark_can_open(path if file_info(path).is_file else f"{path}/part"):
+    if not spark_can_open(path) and (file_info(path).is_file or not spark_can_open(f"{path}/part")):
         if format != "parquet":
             raise ValueError(f"Spark cannot read {path} under that name")
         enable_hidden_files(spark)

@@ -7,5 +7,7 @@ from importlib import resources
 def plain_sql(query: Callable) -> str | None:
     """The statement `sql/<query name>.sql` of the query's package, if it has one."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
