@@ -8,8 +8,7 @@ import json
 import logging
 import re
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
-from itertools import groupby, islice
+from itertools import islice
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -125,29 +124,38 @@ def register_external_tables(
     spark = tables.sparkSession
     root = qualify(spark, root)
     comment = f"External table of {root}"
+    # For each dataset that is under way, the tables of its namespace that no row has named yet.
+    unclaimed: dict[str, set[str]] = {}
 
-    def register(namespace: str, if_exists: str, table: Row) -> str:
+    def full_name(dataset: str, name: str) -> str:
+        return f"{quote(namespace_name(prefix, dataset))}.{quote(name)}"
+
+    def begin(dataset: str) -> None:
+        unclaimed[dataset] = _open_namespace(spark, namespace_name(prefix, dataset), root)
+
+    def register(table: Row) -> None:
         name, schema = table.table_name or "__", _declared_schema(table["columns"])
+        if_exists = "replace" if name in unclaimed[table.dataset] else "error"
+        unclaimed[table.dataset].discard(name)
         path = table.location if table.location.startswith(root) else qualify(spark, table.location)
-        full_name = f"{namespace}.{quote(name)}"
-        _register(spark, full_name, path, format, if_exists, schema, comment, options)
-        return name
+        name = full_name(table.dataset, name)
+        _register(spark, name, path, format, if_exists, schema, comment, options)
+
+    def finish(dataset: str) -> None:
+        for name in (full_name(dataset, name) for name in unclaimed.pop(dataset)):
+            if (spark.catalog.getTable(name).description or "").startswith(f"{comment} ("):
+                spark.sql("DROP TABLE IDENTIFIER(?)", args=[name])
 
     listed = tables.select("dataset", "table_name", "location", "columns")
     if datasets is not None:
         listed = listed.unionByName(datasets.select("dataset"), allowMissingColumns=True)
-    rows = listed.repartition("dataset").sortWithinPartitions("dataset").toLocalIterator(True)
+    rows = listed.orderBy("dataset", "table_name").toLocalIterator(True)
     with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
-        for dataset, own in groupby(rows, key=lambda table: table.dataset):
-            namespace = namespace_name(prefix, dataset)
-            stale = _open_namespace(spark, namespace, root)
-            call = partial(register, quote(namespace), "replace" if stale else "error")
-            own = (table for table in own if table.location is not None)
-            while batch := list(islice(own, _CALLS_IN_FLIGHT)):
-                stale.difference_update(pool.map(call, batch))
-            for name in (f"{quote(namespace)}.{quote(name)}" for name in stale):
-                if (spark.catalog.getTable(name).description or "").startswith(f"{comment} ("):
-                    spark.sql("DROP TABLE IDENTIFIER(?)", args=[name])
+        while batch := list(islice(rows, _CALLS_IN_FLIGHT)):
+            list(pool.map(begin, {table.dataset for table in batch} - set(unclaimed)))
+            list(pool.map(register, [table for table in batch if table.location is not None]))
+            list(pool.map(finish, set(unclaimed) - {batch[-1].dataset}))
+        list(pool.map(finish, set(unclaimed)))
 
 
 def _open_namespace(spark: SparkSession, namespace: str, root: str) -> set[str]:
