@@ -1,17 +1,19 @@
 """Addressing documents, handing their texts to tasks in small chunks, and joining results back."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickerlake.llm.arrays import flatten, portions
 from tickerlake.llm.texts import SPANS, Texts
-from tickerlake.workspace import scratch_folder
+from tickerlake.workspace import fresh_name, scratch_folder, temporary_folder
 
 # Two numbers that are never null, tell different documents apart even under one id, and sort
 # as the documents do.
@@ -82,8 +84,19 @@ def store(df: DataFrame) -> DataFrame:
     The shuffle files that led to it are freed at once, so a job of many steps needs only the disk
     space of its largest step.
     """
+    return _store_in(scratch_folder(df.sparkSession), df)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like `store` for tables that are needed only within the block."""
+    with temporary_folder(spark) as folder:
+        yield partial(_store_in, folder)
+
+
+def _store_in(folder: str, df: DataFrame) -> DataFrame:
     spark = df.sparkSession
-    path, setting = f"{scratch_folder(spark)}/rows", spark.conf.get(_FREE_SHUFFLES)
+    path, setting = f"{folder}/{fresh_name('rows')}", spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
         df.write.parquet(path, compression="zstd")
@@ -92,9 +105,9 @@ def store(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def chunks(texts: pa.Array, chunk_bytes: int = _CHUNK_BYTES) -> list[slice]:
+def chunks(texts: pa.Array) -> list[slice]:
     """Stretches of rows small enough that a task's memory does not depend on Spark's batches."""
-    return portions(pc.binary_length(texts).to_numpy() + _ROW_BYTES, chunk_bytes)
+    return portions(pc.binary_length(texts).to_numpy() + _ROW_BYTES, _CHUNK_BYTES)
 
 
 def _typed(columns, schema: pa.Schema) -> pa.RecordBatch:
@@ -102,9 +115,7 @@ def _typed(columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
-def per_document(
-    function: Callable, fields: str, chunk_bytes: int = _CHUNK_BYTES
-) -> Callable[..., Column]:
+def per_document(function: Callable, fields: str) -> Callable[..., Column]:
     """A column function whose value is a struct of `fields`.
 
     `function` gets a chunk of each argument as an Arrow array, the texts first, and returns one
@@ -116,7 +127,7 @@ def per_document(
     def apply(*columns: pa.Array) -> pa.Array:
         parts = (
             _typed(function(*(column[rows] for column in columns)), schema).to_struct_array()
-            for rows in chunks(columns[0], chunk_bytes)
+            for rows in chunks(columns[0])
         )
         return pa.concat_arrays(list(parts))
 
@@ -124,9 +135,7 @@ def per_document(
     return F.arrow_udf(apply, struct).asNondeterministic()
 
 
-def emit(
-    rows: DataFrame, function: Callable, fields: str, keep=KEY, chunk_bytes: int = _CHUNK_BYTES
-) -> DataFrame:
+def emit(rows: DataFrame, function: Callable, fields: str, keep=KEY) -> DataFrame:
     """Any number of rows of `fields` for each row, after its columns `keep`.
 
     `function` gets a chunk of each other column as an Arrow array, the texts first. It yields
@@ -138,7 +147,7 @@ def emit(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             arguments = batch.drop_columns(keep).columns
-            for chunk in chunks(arguments[0], chunk_bytes):
+            for chunk in chunks(arguments[0]):
                 for owners, columns in function(*(column[chunk] for column in arguments)):
                     kept = [batch[name][chunk].take(owners) for name in keep]
                     yield _typed([*kept, *columns], schema)

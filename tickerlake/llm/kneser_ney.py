@@ -1,7 +1,7 @@
 """An interpolated modified Kneser-Ney word model (Chen and Goodman, 1998), kept as tables.
 
 Words are separated by ASCII white space and keep their case and punctuation. In the tables, `w0`
-is the predicted word, `w1` the one before it, and so on.
+is the 64-bit hash of the predicted word, `w1` that of the one before it, and so on.
 
 A text's log-probability is a plain sum over its n-grams: a constant for every token, and for each
 n-gram that the model knows, what it adds to the shorter one's prediction together with its backoff
@@ -9,6 +9,7 @@ as the next word's context (Heafield et al., 2012). Scoring is therefore one joi
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -18,10 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.arrays import owners_of, ranges
-from tickerlake.llm.corpus import KEY, attach, keyed, store, text_bytes
+from tickerlake.llm.corpus import KEY, attach, keyed, passing_tables, store, text_bytes
 from tickerlake.llm.feature_sums import sum_weights
 from tickerlake.llm.texts import Texts, Words, xxhash64
-from tickerlake.operators.joins import join_lookup
 
 # White space cannot be a word, so it can mark the two ends of a text.
 _START, _END = " ", "\n"
@@ -38,43 +38,35 @@ class KneserNeyModel:
     order: int
     weights: DataFrame
     log_p_per_token: float
-    log_p_per_text: float
 
 
 def train_kneser_ney(docs: DataFrame, order: int = 3) -> KneserNeyModel:
     """Learn from every `text`; a null one is empty. Without texts, every token is certain.
 
-    Unknown words share one slot beside the vocabulary. Nothing is pruned.
+    Unknown words share one slot beside the vocabulary, and nothing is pruned. Every join is
+    between two stored tables, so Spark splits the partitions of frequent words.
     """
     if not 1 <= order <= _MAX_ORDER:
         raise ValueError(f"order must be between 1 and {_MAX_ORDER}")
-    counts = [_discounted(level) for level in _count_ngrams(docs, order)]
-    contexts = [store(_contexts(level, size)) for size, level in enumerate(counts, start=1)]
-    uniform = 1 / (counts[0].count() + 1)
-    total, backoff = contexts[0].first()
-
-    weights, shorter = [], None
-    for size, level in enumerate(counts, start=1):
-        if size == 1:
-            constants = {"total": total or 1, "backoff": backoff or 1.0, "shorter_p": uniform}
-            level = level.withColumns({name: F.lit(value) for name, value in constants.items()})
-        else:
-            level = store(join_lookup(level, contexts[size - 1], _words(1, size)))
-            level = join_lookup(level, shorter, _words(0, size - 1))
-        backed_off = F.col("backoff") * F.col("shorter_p")
-        p = (F.col("count") - F.col("discount")) / F.col("total") + backed_off
-        lift = F.log(p / backed_off).alias("log_p")
-        level = level.select(*_words(0, size), "frequency", p.alias("p"), lift)
-        if size < order:
-            level = store(level)
-            shorter = level.select(*_words(0, size), F.col("p").alias("shorter_p"))
-            level = _add_backoff(level, contexts[size], size)
-        feature = _ngram_hash(size).alias("feature")
-        weights.append(store(level.select(feature, "frequency", "log_p")))
-
-    opening = sum(_log_opening_backoff(level) for level in contexts[1:])
-    per_token = math.log((backoff or 1.0) * uniform)
-    return KneserNeyModel(order, reduce(DataFrame.unionByName, weights), per_token, opening)
+    with passing_tables(docs.sparkSession) as keep:
+        unigrams, *longer = map(_discounted, _count_ngrams(docs, order, keep))
+        totals = unigrams.agg(F.count("*"), F.sum("count"), F.sum("discount"))
+        n_words, total, freed = totals.first()
+        unknown_p = freed / total / (n_words + 1) if n_words else 1.0
+        shares = _with_own_share(unigrams, 1, F.lit(total or 1))
+        shorter = _interpolate(shares, F.lit(unknown_p))
+        terms = [shorter]
+        for size, level in enumerate(longer, start=2):
+            level = level.withColumns({"context": _hash(1, size), "suffix": _hash(0, size - 1)})
+            contexts = keep(_contexts(level))
+            level = level.join(contexts.drop("frequency"), "context")
+            shares = keep(_with_own_share(level, size, F.col("total"), "suffix", "backoff"))
+            below = shorter.select(F.col("feature").alias("suffix"), F.col("p").alias("shorter_p"))
+            backed_off = F.col("backoff") * F.col("shorter_p")
+            shorter = keep(_interpolate(shares.join(below, "suffix"), backed_off))
+            as_term = {"feature": F.col("context"), "log_p": F.log("backoff")}
+            terms += [contexts.withColumns(as_term), shorter]
+        return KneserNeyModel(order, store(_add_up(terms)), math.log(unknown_p))
 
 
 def perplexities(docs: DataFrame, model: KneserNeyModel, passes: int = 1) -> DataFrame:
@@ -88,28 +80,24 @@ def perplexities(docs: DataFrame, model: KneserNeyModel, passes: int = 1) -> Dat
 def perplexities_by_key(docs: DataFrame, model: KneserNeyModel, passes: int = 1) -> DataFrame:
     """The two columns of `perplexities`, with one row per `KEY`."""
     sums = sum_weights(keyed(docs), partial(_ngrams, model.order), model.weights, passes)
-    n_tokens = (F.col("n_features") / model.order).cast("bigint")
-    log_p = F.col("log_p") + n_tokens * model.log_p_per_token + model.log_p_per_text
-    perplexity = F.exp(-log_p / n_tokens)
+    n_tokens = F.floor(F.col("n_features") / model.order)
+    perplexity = F.exp(-F.col("log_p") / n_tokens - model.log_p_per_token)
     return sums.select(*KEY, n_tokens.alias("n_tokens"), perplexity.alias("perplexity"))
 
 
-def _words(start: int, stop: int) -> list[str]:
-    return [f"w{back}" for back in range(start, stop)]
-
-
-def _count_ngrams(docs: DataFrame, order: int) -> list[DataFrame]:
+def _count_ngrams(docs: DataFrame, order: int, keep: Callable) -> list[DataFrame]:
     """The n-grams of each size. Below the top, `count` is that of the different words before."""
+    names = [f"w{back}" for back in range(order)]
     words = F.array_remove(F.split(text_bytes().cast("string"), r"[ \t-\r]+"), "")
     tokens = F.concat(F.array_repeat(F.lit(_START), order - 1), words, F.array(F.lit(_END)))
+    hashed = docs.select(F.transform(tokens, lambda token: F.xxhash64(token)).alias("tokens"))
     n_ngrams = F.size("tokens") - (order - 1)
-    shifted = (F.slice("tokens", order - back, n_ngrams).alias(f"w{back}") for back in range(order))
-    ngrams = docs.select(tokens.alias("tokens")).select(F.inline(F.arrays_zip(*shifted)))
-    top = ngrams.groupBy(_words(0, order)).count().withColumn("frequency", F.col("count"))
-    levels = [store(top)]
+    shifted = (F.slice("tokens", order - back, n_ngrams) for back in range(order))
+    ngrams = hashed.select(F.inline(F.arrays_zip(*shifted))).toDF(*names)
+    levels = [keep(ngrams.groupBy(names).count().withColumn("frequency", F.col("count")))]
     for size in range(order - 1, 0, -1):
         totals = F.count("*").alias("count"), F.sum("frequency").alias("frequency")
-        levels.insert(0, store(levels[0].groupBy(_words(0, size)).agg(*totals)))
+        levels.insert(0, keep(levels[0].groupBy(names[:size]).agg(*totals)))
     return levels
 
 
@@ -126,41 +114,56 @@ def _discounted(level: DataFrame) -> DataFrame:
     return level.withColumn("discount", discount)
 
 
-def _contexts(level: DataFrame, size: int) -> DataFrame:
+def _contexts(level: DataFrame) -> DataFrame:
     """Each context's `total` count, and the `backoff`: the share that its discounts set free."""
-    backoff = (F.sum("discount") / F.sum("count")).alias("backoff")
-    return level.groupBy(_words(1, size)).agg(F.sum("count").alias("total"), backoff)
+    return level.groupBy("context").agg(
+        F.sum("count").alias("total"),
+        (F.sum("discount") / F.sum("count")).alias("backoff"),
+        F.sum("frequency").alias("frequency"),
+    )
+
 
+def _with_own_share(level: DataFrame, size: int, total: Column, *carried: str) -> DataFrame:
+    share = ((F.col("count") - F.col("discount")) / total).alias("share")
+    return level.select(_hash(0, size).alias("feature"), "frequency", share, *carried)
 
-def _add_backoff(level: DataFrame, longer_contexts: DataFrame, size: int) -> DataFrame:
-    as_ngrams = longer_contexts.drop("total").toDF(*_words(0, size), "backoff")
-    joined = level.join(as_ngrams, _words(0, size), "left")
-    return joined.withColumn("log_p", F.col("log_p") + F.coalesce(F.log("backoff"), F.lit(0.0)))
 
+def _interpolate(shares: DataFrame, backed_off: Column) -> DataFrame:
+    """Each n-gram's probability `p`, and as `log_p` by how much that beats backing off."""
+    p = F.col("share") + backed_off
+    return shares.select("feature", "frequency", p.alias("p"), F.log(p / backed_off).alias("log_p"))
 
-def _log_opening_backoff(contexts: DataFrame) -> float:
-    """The backoff of the context that every text starts with, which is no n-gram of the text."""
-    opening = contexts.where(F.col("w1") == _START).collect()
-    return math.log(opening[0]["backoff"]) if opening else 0.0
 
+def _add_up(terms: list[DataFrame]) -> DataFrame:
+    """One row per n-gram. Those of the last table are no one's context, so they are single."""
+    *shorter, longest = (term.select("feature", "frequency", "log_p") for term in terms)
+    by_ngram = reduce(DataFrame.union, shorter, longest.limit(0)).groupBy("feature")
+    return longest.union(by_ngram.agg(F.max("frequency"), F.sum("log_p")))
 
-def _ngram_hash(size: int) -> Column:
-    """The words' hashes, each rotated by its distance, under exclusive or: as in `_ngrams`."""
-    result = F.xxhash64("w0")
-    for back in range(1, size):
-        word, turn = F.xxhash64(f"w{back}"), back * _ROTATION
+
+def _hash(start: int, stop: int) -> Column:
+    """Some words' hashes, each rotated by its distance, under exclusive or: as in `_ngrams`."""
+    result = F.col(f"w{start}")
+    for back in range(1, stop - start):
+        word, turn = F.col(f"w{start + back}"), back * _ROTATION
         rotated = F.shiftleft(word, turn).bitwiseOR(F.shiftrightunsigned(word, 64 - turn))
         result = result.bitwiseXOR(rotated)
     return result
 
 
 def _ngrams(order: int, text: pa.Array):
+    """For each size, the n-grams that end in each token and the context of each text's first."""
     words = Words(Texts(text))
     start, end = xxhash64([_START.encode(), _END.encode()])
     hashes = tokens = np.insert(words.hashes(), words.bounds[1:], end)
-    owners, offsets = owners_of(words.counts + 1), ranges(0, words.counts + 1)
+    owners, offsets, opening = owners_of(words.counts + 1), ranges(0, words.counts + 1), start
     yield owners, hashes.view(np.int64)
     for back in range(1, order):
-        earlier, turn = np.where(offsets < back, start, np.roll(tokens, back)), back * _ROTATION
-        hashes = hashes ^ (earlier << turn | earlier >> 64 - turn)
+        yield np.arange(len(text)), np.full(len(text), opening).view(np.int64)
+        hashes = hashes ^ _rotated(np.where(offsets < back, start, np.roll(tokens, back)), back)
+        opening ^= _rotated(start, back)
         yield owners, hashes.view(np.int64)
+
+
+def _rotated(hashes: np.ndarray, distance: int) -> np.ndarray:
+    return hashes << distance * _ROTATION | hashes >> 64 - distance * _ROTATION
