@@ -122,9 +122,9 @@ def _cut_pieces(length: int, gram: int, text: pa.Array, copies: pa.Array, unshar
     if unshared is not None:
         owners, positions = flatten(unshared)
         is_alone[texts.starts[owners] + positions.to_numpy()] = True
-    found = np.column_stack(_initial_buckets(texts, length, gram))
+    found = np.stack(_initial_buckets(texts, length, gram))
     places, origins = defaultdict(list), texts.starts.tolist()
-    for owner, first, end, bucket in found[~is_alone[found[:, 1]]].tolist():
+    for owner, first, end, bucket in zip(*map(memoryview, found[:, ~is_alone[found[1]]])):
         places[owner, bucket, texts.raw[first : end + length - 1]].append(first - origins[owner])
     if places:
         owners, buckets, pieces = map(list, zip(*places))
