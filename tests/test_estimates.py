@@ -1,6 +1,7 @@
 """The approximate and iterative queries, against exact answers worked out by brute force."""
 
 import math
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,7 @@ from tests.support.frames import bars_frame, industries, prices_frame, returns_m
 from tickerlake.analytics import correlations, portfolio
 from tickerlake.analytics import queries as analytics
 from tickerlake.analytics.factor import market_factor
+from tickerlake.analytics.return_matrix import sum_over_rows
 from tickerlake.operators.bars import clipped_returns, daily_bars
 from tickerlake.reports import queries as reports
 from tickerlake.reports.estimates import stratified_sample
@@ -116,7 +118,7 @@ def test_each_industry_gets_its_least_risky_mix(spark, data_dir):
         assert_has_least_variance(portfolio_rows, returns)
 
 
-def test_an_industry_too_large_for_a_task_is_solved_on_the_cluster(spark):
+def test_industries_of_very_different_sizes_are_solved_together(spark):
     random = np.random.default_rng(2)
     market, own = random.normal(0, 0.01, (90, 1)), random.normal(0, 0.01, (90, 40))
     matrix = market + own * random.uniform(1, 3, 40)
@@ -131,6 +133,28 @@ def test_an_industry_too_large_for_a_task_is_solved_on_the_cluster(spark):
         assert_has_least_variance(portfolio_rows, pd.DataFrame(matrix, columns=symbols))
 
 
+def test_more_industries_take_no_more_passes(spark, monkeypatch):
+    matrix, counted = np.random.default_rng(3).normal(0, 0.01, (70, 3)), Mock(wraps=sum_over_rows)
+    monkeypatch.setattr(portfolio, "sum_over_rows", counted)
+
+    def passes(n_industries: int) -> int:
+        members = [(n, f"S{n:03d}", f"I{n // 3}") for n in range(3 * n_industries)]
+        companies = spark.createDataFrame(members, ["meta_id", "symbol", "industry"])
+        returns = as_returns(spark, np.tile(matrix, n_industries))
+        counted.reset_mock()
+        assert portfolio.minimum_variance_weights(returns, companies).count() == len(members)
+        return counted.call_count
+
+    assert passes(1) == passes(6)
+
+
+def test_no_series_is_shuffled_for_a_tile(spark, capsys):
+    returns = as_returns(spark, np.random.default_rng(4).normal(0, 0.01, (70, 12)))
+    companies = returns.select("symbol", F.lit(1).alias("meta_id"), F.lit("ALL").alias("industry"))
+    correlations.correlated_peers(returns, companies, block_symbols=2).explain()
+    assert "rets" not in capsys.readouterr().out
+
+
 def test_quantiles_are_moves_at_nearly_the_right_rank(spark, data_dir):
     rows = prices_frame(data_dir).query("close_price > 0 and prev_close > 0 and trade_year > 0")
     moves = (rows.close_price / rows.prev_close - 1).groupby([rows.industry, rows.trade_year])

@@ -356,6 +356,14 @@ def test_a_large_file_is_repaired_in_parts_that_keep_its_order(spark, tmp_path,
     assert copy["Volume"].to_pylist() == list(range(100))
 
 
+def test_a_repair_reads_casts_and_writes_without_a_shuffle(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(file_tables.FileTableWriter, "finish", lambda _, written: written.explain())
+    src = write_files(tmp_path / "in", {"a.parquet": parquet_bytes({"Volume": [1]})})
+    lake.repair_schema(spark, src, f"{tmp_path}/out")
+    plan = capsys.readouterr().out
+    assert plan.count("MapInArrow") == 1 and " Exchange" not in plan
+
+
 def test_registered_lake_files_can_be_queried_and_outlive_their_namespace(spark, tmp_path):
     content = parquet_bytes(price_columns(Trades=[None] * 3, Last=[[1], [], None]))
     root, prefix = write_files(tmp_path, {"set/late/A&B.parquet": content}), fresh_name("lake")

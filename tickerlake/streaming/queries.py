@@ -19,7 +19,7 @@ from tickerlake.streaming.standing import (
     PriceUpserter,
     YearlyProgress,
 )
-from tickerlake.workspace import fresh_folder, scratch_folder
+from tickerlake.workspace import fresh_folder, fresh_name, scratch_folder
 
 
 def _after_feed(job: StreamJob, data_dir: str) -> DataFrame:
@@ -37,8 +37,8 @@ def stream_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_enrich_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add company details to each message as it arrives and append it once to a table."""
-    job = PriceEnricher(spark, fresh_folder(spark, "enriched"), read_companies(spark, data_dir))
-    return _after_feed(job, data_dir)
+    root, companies = fresh_folder(spark, "enriched"), read_companies(spark, data_dir)
+    return _after_feed(PriceEnricher(spark, root, companies, fresh_name("enriched")), data_dir)
 
 
 def stream_upsert_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def stream_upsert_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_yearly_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the yearly figures current as deliveries and corrections arrive."""
-    job = YearlyProgress(spark, fresh_folder(spark, "yearly_progress"))
+    job = YearlyProgress(spark, fresh_folder(spark, "yearly"), fresh_name("yearly_progress"))
     job.start_from(read_prices(spark, data_dir))
     return _after_feed(job, data_dir)
 
