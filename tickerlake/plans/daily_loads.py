@@ -22,8 +22,8 @@ def replay_daily_loads(members: DataFrame, lake: str, prefix: str) -> DataFrame:
 
     `members` comes from `check_archives`. The record has a row for each table that a download
     `created`, `replaced`, `retired` or left `unchanged`, and one for a damaged download, which is
-    `rejected`. A round loads the next download of every dataset at once. It is recorded only when
-    lake and catalog are done, so a run that stopped repeats that round and no earlier one.
+    `rejected`. A turn loads the next download of every dataset at once. It is recorded only when
+    lake and catalog are done, so a run that stopped repeats that turn and no earlier one.
     """
     record = AppendedTables(members.sparkSession, f"{lake}/{CONTROL_FOLDER}/loads")
     _record_rejects(members, record, lake)
@@ -33,11 +33,11 @@ def replay_daily_loads(members: DataFrame, lake: str, prefix: str) -> DataFrame:
     waiting = waiting.where("applied_id IS NULL OR archive_id > applied_id")
     in_order = Window.partitionBy("dataset").orderBy("archive_id")
     previous_id = F.coalesce(F.lag("archive_id").over(in_order), "applied_id")
-    turns = {"round": F.row_number().over(in_order), "previous_id": previous_id}
+    turns = {"turn": F.row_number().over(in_order), "previous_id": previous_id}
     waiting = materialize(waiting.withColumns(turns))
 
-    for number in range(1, 1 + (waiting.agg(F.max("round")).first()[0] or 0)):
-        due = waiting.where(F.col("round") == number)
+    for number in range(1, 1 + (waiting.agg(F.max("turn")).first()[0] or 0)):
+        due = waiting.where(F.col("turn") == number)
         current = intact.join(due, "archive_id", "semi").withColumn("status", F.lit("current"))
         tables = ingest_members(materialize(current), lake, prefix)
         actions = _actions(due, record.read("actions"), tables)
