@@ -1,13 +1,14 @@
 """Telling the operator of a job about the inputs that it had to leave out."""
 
 import hashlib
+import json
 import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.sources.listing import CONTROL_FOLDER
-from tickerlake.storage import exists
+from tickerlake.storage import exists, write_text
 from tickerlake.workspace import qualify
 
 _LOG = logging.getLogger("tickerlake")
@@ -41,10 +42,16 @@ def report(found: DataFrame, folder: str | None) -> None:
         raise ValueError(f"{first[0].subject}: {first[0].problem}")
     for subject, problem in first:
         _LOG.warning("%s: %s", subject, problem)
-    if len(first) == _LOGGED_BY_NAME:
-        first += found.agg(F.count("*"), F.bit_xor(F.xxhash64("subject", "problem"))).collect()
-    name = hashlib.sha256(repr(first).encode()).hexdigest()[:16]
+    lines = content = "".join(json.dumps(row.asDict()) + "\n" for row in first)
+    if has_more := len(first) == _LOGGED_BY_NAME:
+        content += repr(found.agg(F.count("*"), F.bit_xor(F.xxhash64(*found.columns))).first())
+    name = hashlib.sha256(content.encode()).hexdigest()[:16]
     path = f"{qualify(found.sparkSession, folder)}/{name}"
     if not exists(f"{path}/_SUCCESS"):
-        found.write.mode("append").json(path)
+        if has_more:
+            found.write.mode("append").json(path)
+        else:
+            # The whole list is at hand, so it need not be computed again.
+            write_text(f"{path}/part-00000.json", lines)
+            write_text(f"{path}/_SUCCESS", "")
     _LOG.warning("The whole list of these problems is in %s", path)
