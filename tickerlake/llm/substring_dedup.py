@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickerlake.llm.arrays import flatten, hash_windows, merge_spans, ranges
@@ -65,10 +65,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, period: int = 13
     anchors = emit(keyed(docs), cover.anchors, "position int, anchor bigint")
     unshared = store(unshared_anchors(anchors))
 
-    with_anchors = keyed(docs).join(unshared, KEY, "left")
+    # A later copy of a whole text holds the first place of no window, so it need not be extended.
+    first_copies = store(_earliest(keyed(docs).groupBy(F.md5("text"))))
+    with_anchors = keyed(docs).join(first_copies, KEY, "semi").join(unshared, KEY, "left")
     windows = emit(with_anchors, cover.extend, "position int, high bigint, low bigint")
-    earliest = windows.groupBy("high", "low").agg(F.min(F.struct(*KEY, "position")).alias("place"))
-    originals = earliest.select("place.*").groupBy(KEY)
+    originals = _earliest(windows.groupBy("high", "low"), "position").groupBy(KEY)
     originals = store(originals.agg(F.sort_array(F.collect_list("position")).alias("originals")))
 
     marks = unused_name(docs, "marks")
@@ -80,6 +81,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, period: int = 13
     return result.drop(marks).withColumn("kept_text", kept_text)
 
 
+def _earliest(groups: GroupedData, *then_by: str) -> DataFrame:
+    return groups.agg(F.min(F.struct(*KEY, *then_by)).alias("place")).select("place.*")
+
+
 @dataclass(frozen=True)
 class _Cover:
     """The work on chunks of texts. Positions that leave a task count from their text's start."""
