@@ -102,6 +102,14 @@ def test_pieces_fill_the_sequences_and_hold_each_id_once(spark, corpus, texts):
     assert not rest and not any(waiting.values())
 
 
+def test_the_tokens_are_shuffled_once_and_come_out_in_order(spark, typical_corpus, capsys):
+    pieces = queries.packed_sequences(spark, typical_corpus)
+    pieces.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    places = [(piece.sequence_id, piece.offset) for piece in pieces.collect()]
+    assert places == sorted(places)
+
+
 @pytest.mark.parametrize("dimensions, bits", [(2, 5), (3, 3), (4, 3)])
 def test_the_hilbert_curve_visits_every_cell_in_single_steps(dimensions, bits):
     cells = np.array(list(itertools.product(range(2**bits), repeat=dimensions)))

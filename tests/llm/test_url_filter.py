@@ -72,6 +72,6 @@ def test_mined_rules_judge_unseen_urls_unless_the_list_does(spark, configure):
 
     urls = ["http://shop.test/pills", "http://casino.test/help/", "http://other.example/", None]
     pages = spark.createDataFrame(urls, "string").toDF("url")
-    judged = judge_urls(pages, mined, [ListedRule("allow", "casino.test", "/help/")], "review")
-    expected = zip(urls, ["block", "allow", "review", "review"])
+    judged = judge_urls(pages, mined, [ListedRule("allow", "casino.test", "/help/")], "unsure")
+    expected = zip(urls, ["block", "allow", "unsure", "unsure"])
     assert_same_rows(judged.select("url", "verdict"), expected)

@@ -1,5 +1,6 @@
 """Packing documents into training sequences so that similar documents become neighbours."""
 
+from bisect import bisect_right
 from functools import partial
 
 import numpy as np
@@ -8,13 +9,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.llm.arrays import SCRAMBLER, bounds_of, owners_of, ranges
-from tickerlake.llm.corpus import KEY, doc_id, emit, keyed, store
+from tickerlake.llm.corpus import KEY, doc_id, emit, keyed, store, with_fields
 from tickerlake.llm.texts import Texts, xxhash64
 from tickerlake.llm.tokenizing import Encoder, id_strings
 from tickerlake.workspace import task_count
 
 _VECTOR_BITS = 9
 _KEY_BITS = 60
+_ORDER = ["curve_key", *KEY, "row"]
 _PIECES = (
     "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
     "token_ids binary"
@@ -52,8 +54,7 @@ def pack_documents(
     )
     # The row numbers are stored before they are used, so a repeated task cannot change them.
     encoded = store(encoded.withColumn("row", F.monotonically_increasing_id()))
-    placed = encoded.join(_positions(encoded), "row")
-    placed = placed.select("doc_id", "curve_key", "ids", "position")
+    placed = _along_the_curve(encoded).select("doc_id", "curve_key", "ids", "position")
     return emit(placed, partial(_cut, narrow, sequence_length), _PIECES, ["doc_id", "curve_key"])
 
 
@@ -115,20 +116,29 @@ def _project(ids: np.ndarray, bounds: np.ndarray, n_ids: int, dimensions: int) -
     return vectors @ signs / np.sqrt((vectors**2).sum(axis=1, keepdims=True))
 
 
-def _positions(encoded: DataFrame) -> DataFrame:
-    """For each `row`, the `position`: the number of tokens before it on the curve.
+def _along_the_curve(encoded: DataFrame) -> DataFrame:
+    """Range-sort the documents, and add as `position` the number of tokens before each.
 
-    Only the keys are range-sorted. One task then adds up the ranges' totals, a row for each.
+    The ranges and their totals are found from the keys alone, a row for each task. So the tokens
+    are shuffled once, and each task knows from where to count.
     """
-    order = ["curve_key", *KEY, "row"]
-    keys = encoded.select(*order, "n_tokens")
-    keys = keys.repartitionByRange(task_count(encoded.sparkSession), *order)
-    keys = store(keys.withColumn("part", F.spark_partition_id()))
-    totals = keys.groupBy("part").agg(F.sum("n_tokens").alias("total"))
-    base = F.sum("total").over(Window.orderBy("part")) - F.col("total")
-    bases = F.broadcast(totals.select("part", base.alias("base")))
-    within = F.sum("n_tokens").over(Window.partitionBy("part").orderBy(*order)) - F.col("n_tokens")
-    return store(keys.join(bases, "part").select("row", (F.col("base") + within).alias("position")))
+    tasks = task_count(encoded.sparkSession)
+    keys = encoded.select(*_ORDER, "n_tokens").repartitionByRange(tasks, *_ORDER)
+    by_range = keys.withColumn("part", F.spark_partition_id()).groupBy("part")
+    totals = by_range.agg(F.min(F.struct(_ORDER)), F.sum("n_tokens"))
+    found = sorted(totals.drop("part").collect())
+    firsts, bases = [tuple(first) for first, _ in found], bounds_of([total for _, total in found])
+
+    @F.arrow_udf("struct<part: int, base: bigint>")
+    def locate(*key: pa.Array) -> pa.Array:
+        keys = zip(*(column.to_pylist() for column in key))
+        parts = np.array([bisect_right(firsts, own) - 1 for own in keys], np.int32)
+        return pa.StructArray.from_arrays([parts, bases[parts]], ["part", "base"])
+
+    ranged = with_fields(encoded, locate(*_ORDER)).repartitionById(max(len(firsts), 1), "part")
+    so_far = Window.partitionBy("part").orderBy(_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    before = F.sum("n_tokens").over(so_far) - F.col("n_tokens")
+    return ranged.withColumn("position", F.col("base") + before)
 
 
 def _cut(dtype: np.dtype, sequence_length: int, ids: pa.Array, position: pa.Array):
