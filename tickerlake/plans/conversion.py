@@ -1,5 +1,6 @@
 """Converting CSV files to Parquet tables, each with column types inferred from that file alone."""
 
+import json
 import logging
 from collections.abc import Callable, Sequence
 
@@ -9,17 +10,11 @@ from pyspark.sql.types import StructType
 
 from tickerlake.functions.names import without_suffix
 from tickerlake.operators.joins import drop_overlap
-from tickerlake.sinks.file_tables import (
-    TABLE_COLUMNS,
-    WRITTEN,
-    FileTableWriter,
-    describe_tables,
-    has_receipts,
-)
+from tickerlake.sinks.file_tables import WRITTEN, FileTableWriter, describe_tables, has_receipts
 from tickerlake.sinks.problems import problems_beside
 from tickerlake.sinks.writers import REFUSE_EXISTING, write_parquet
 from tickerlake.sources.csv_blocks import Block, CsvBlocks, file_blocks
-from tickerlake.sources.csv_types import infer_column_types, typed_table
+from tickerlake.sources.csv_types import FINDINGS, block_findings, merge_findings, typed_table
 from tickerlake.sources.listing import list_datasets
 from tickerlake.sources.readers import read_csv
 from tickerlake.workspace import materialize
@@ -89,8 +84,7 @@ def convert_to_tables(
 ) -> DataFrame:
     """Store each source CSV at its `target`, unless that already holds the source's `version`.
 
-    One pass over the unfinished sources infers their types, and a second writes them. Only the
-    blocks' findings are shuffled. Malformed records are left out, and repeated ones stay.
+    No row is shuffled. Malformed records are left out, and repeated ones stay.
 
     Returns the sources that have a table, with its `location`, `columns`, `n_columns` and `n_rows`
     as read back and `n_malformed`. A file without a header has none.
@@ -105,18 +99,31 @@ def convert_to_tables(
         unfinished = unfinished.limit(stop_after)
     if unfinished is not sources:
         unfinished = materialize(unfinished)
-    planned = materialize(infer_column_types(read_blocks(unfinished, sources.columns)))
-    planned = planned.withColumn("receipt", F.to_json(F.struct("target", "version", "n_malformed")))
-
-    writer = FileTableWriter(spark, lake)
-
-    def write(block: Block) -> dict:
-        rows = typed_table(block, block.file["column_types"])
-        return writer.write_part(block.file, block.block_no, rows, block.file["n_blocks"] == 1)
-
-    blocks = read_blocks(planned, [*TABLE_COLUMNS, "column_types", "n_blocks"])
-    writer.finish(blocks.summarise(write, WRITTEN))
+    _write_tables(unfinished, read_blocks, FileTableWriter(spark, lake))
 
     tables = describe_tables(sources, lake).where(is_finished)
     counts = {"n_columns": F.size("columns"), "n_malformed": receipt["n_malformed"]}
     return materialize(tables.withColumns(counts).drop("receipt", "version"))
+
+
+def _write_tables(sources: DataFrame, read_blocks: BlockReader, writer: FileTableWriter) -> None:
+    """A block is written once its file's types are known; for a large file, in a second pass."""
+
+    def write(block: Block, found: dict) -> dict:
+        table = {name: block.file[name] for name in ("target", "version")}
+        table["receipt"] = json.dumps({**table, "n_malformed": found["n_malformed"]})
+        rows = typed_table(block, found["column_types"])
+        return table | writer.write_part(table, block.block_no, rows, block.is_whole_file)
+
+    def examine(block: Block) -> dict:
+        found = block_findings(block)
+        if block.is_whole_file:
+            write(block, found)
+        return {**found, "is_written": block.is_whole_file}
+
+    blocks = read_blocks(sources, sources.columns)
+    findings = blocks.summarise(examine, f"{FINDINGS}, is_written boolean")
+    large = materialize(merge_findings(findings.where("NOT is_written"), sources.columns))
+    if not large.isEmpty():
+        blocks, written = read_blocks(large, large.columns), f"receipt string, {WRITTEN}"
+        writer.finish(blocks.summarise(lambda block: write(block, block.file), written))

@@ -170,6 +170,7 @@ def repair_schema(
     Returns a manifest of the copies, with the `file_path` of their originals.
     """
     _require_outside(spark, src, dest)
+    may_clash = not overwrite and exists(qualify(spark, dest))
     has_real_date = F.exists(
         "columns", lambda column: spells(column["name"], DATE_FIELD) & (column["kind"] == "date")
     )
@@ -177,9 +178,8 @@ def repair_schema(
     broken = price_files(inspect_lake(spark, src, problems_in(dest))).where(~has_real_date)
     broken = broken.withColumn("target", target)
     copies = broken.select("file_path", "target")
-    if not overwrite and exists(qualify(spark, dest)):
-        if (existing := table_files(copies, dest).first()) is not None:
-            raise FileExistsError(f"{existing.path} exists; pass overwrite=True to replace it")
+    if may_clash and (existing := table_files(copies, dest).first()) is not None:
+        raise FileExistsError(f"{existing.path} exists; pass overwrite=True to replace it")
     _write_repaired(broken, FileTableWriter(spark, dest), date_formats)
     return table_files(copies, dest)
 

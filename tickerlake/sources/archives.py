@@ -147,7 +147,8 @@ def _cut_members(block_bytes: int, members: Iterator[dict]) -> Iterator[dict]:
 def _fetch_blocks(block_bytes: int, places: Iterator[dict]) -> Iterator[Block]:
     for is_whole_member, rows in groupby(places, key=lambda place: place["block_no"] is None):
         for cut in _cut_members(block_bytes, rows) if is_whole_member else rows:
-            yield tokenise(cut, cut["block_no"], cut["column_names"], cut.pop("records"))
+            records = cut.pop("records")
+            yield tokenise(cut, cut["block_no"], cut["column_names"], records, is_whole_member)
 
 
 def _check_splits(splits: Iterator[dict]) -> Iterator[dict]:

@@ -40,6 +40,7 @@ class Block(NamedTuple):
     column_names: list[str]
     texts: pa.Table
     malformed: list[arrow_csv.InvalidRow]
+    is_whole_file: bool
 
 
 class CsvBlocks(NamedTuple):
@@ -107,7 +108,9 @@ def read_records(stream: BinaryIO, n_bytes: int) -> bytes:
     return data + _rest_of_record(stream, data.count(b'"') % 2 == 1)
 
 
-def tokenise(file: dict, block_no: int, column_names: list[str], records: bytes) -> Block:
+def tokenise(
+    file: dict, block_no: int, column_names: list[str], records: bytes, is_whole_file: bool
+) -> Block:
     """Cut records into columns of text, setting aside those with a wrong number of fields."""
     malformed = []
 
@@ -124,7 +127,7 @@ def tokenise(file: dict, block_no: int, column_names: list[str], records: bytes)
         arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
         arrow_csv.ConvertOptions(column_types=dict.fromkeys(positions, pa.string())),
     )
-    return Block(file, block_no, column_names, texts, malformed)
+    return Block(file, block_no, column_names, texts, malformed, is_whole_file)
 
 
 def _count_quotes(block_bytes: int, places: Iterator[dict]) -> Iterator[dict]:
@@ -147,7 +150,7 @@ def _fetch_blocks(block_bytes: int, places: Iterator[dict]) -> Iterator[Block]:
                 _rest_of_record(stream, place["starts_quoted"])
             remaining = min(start + block_bytes, place["size_bytes"]) - stream.tell()
             records = read_records(stream, remaining) if remaining >= 0 else b""
-        yield tokenise(place, place["split_no"], column_names, records)
+        yield tokenise(place, place["split_no"], column_names, records, place["n_splits"] == 1)
 
 
 def _rest_of_record(stream: BinaryIO, quoted: bool) -> bytes:

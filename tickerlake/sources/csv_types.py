@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.values import INTEGER_SHAPE, MISSING_MARKS, NUMBER_SHAPE
 from tickerlake.schemas import ARROW_TYPES
-from tickerlake.sources.csv_blocks import Block, CsvBlocks
+from tickerlake.sources.csv_blocks import Block
+
+FINDINGS = "column_types array<string>, n_malformed bigint"
 
 # The types that a column can be inferred to have, narrowest first, with the shape of their values.
 _SHAPES = {
@@ -22,17 +24,20 @@ _SHAPES = {
 _NO_VALUES = "void"
 
 
-def infer_column_types(blocks: CsvBlocks) -> DataFrame:
-    """Per file: its kept columns, `column_types`, `n_blocks` and `n_malformed` records.
+def block_findings(block: Block) -> dict:
+    """Inside a task: the `FINDINGS` of one block, typed by itself."""
+    types = [narrowest_type(texts) for texts in block.texts.columns]
+    return {"column_types": types, "n_malformed": len(block.malformed)}
+
+
+def merge_findings(findings: DataFrame, file: Sequence[str]) -> DataFrame:
+    """The `FINDINGS` of whole files, from those of their blocks.
 
     A column has the first of bigint, double, boolean and date that fits all its values in that
-    file, or else string. Marks of missing values are ignored. Each block is typed by itself,
-    and Spark merges the findings of a file's blocks.
+    file, or else string. Marks of missing values are ignored.
     """
-    findings = blocks.summarise(_block_types, "types array<string>, n_malformed bigint")
-    files = findings.groupBy(*blocks.keep).agg(
-        F.collect_set("types").alias("findings"),
-        F.count("*").alias("n_blocks"),
+    files = findings.groupBy(*file).agg(
+        F.collect_set("column_types").alias("findings"),
         F.sum("n_malformed").alias("n_malformed"),
     )
 
@@ -65,11 +70,6 @@ def typed_table(block: Block, column_types: list[str]) -> pa.Table:
     return pa.table(columns, names=block.column_names)
 
 
-def _block_types(block: Block) -> dict:
-    types = [narrowest_type(texts) for texts in block.texts.columns]
-    return {"types": types, "n_malformed": len(block.malformed)}
-
-
 def narrowest_type(texts: pa.ChunkedArray, missing_marks: Sequence[str] = MISSING_MARKS) -> str:
     """The first type that fits all of a block's texts in one column, apart from missing ones."""
     values = texts.filter(pc.invert(pc.is_in(texts, pa.array(missing_marks))))
