@@ -209,7 +209,8 @@ def repair_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_lake_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the lake's Parquet files catalog names without copying them."""
     root, object_ids = lay_out_lake(spark, data_dir)
-    tables = lake.register_lake(spark, root, fresh_name("lake")).join(object_ids, "file_path")
+    tables = lake.register_lake(spark, root, fresh_name("lake"), part_folders=False)
+    tables = tables.join(object_ids, "file_path")
     return tables.select("object_id", "dataset", "table_name", "status", "n_columns", "n_rows")
 
 
