@@ -31,10 +31,11 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV file, or all those of a folder, as one table. Many tasks share a large file.
 
-    Without a `schema` the table has the columns of all headers, each with the first of bigint,
-    double, boolean, date and string that fits its values, ignoring marks such as `NA`. In text
-    only `null_value` is null. A record with another number of fields than its header is never cut
-    or padded: it raises, or with `problems_dir` is reported there and left out.
+    A `schema`'s columns are found by name. Without one the table has the columns of all headers,
+    each with the first of bigint, double, boolean, date and string that fits its values, ignoring
+    marks such as `NA`. In text only `null_value` is null. A record with another number of fields
+    than its header is never cut or padded: it raises, or with `problems_dir` is reported there and
+    left out.
     """
     blocks = file_blocks(csv_files(spark, path), ["path"], block_bytes)
     marks = (*MISSING_MARKS, null_value) if schema is None else None

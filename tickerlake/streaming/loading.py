@@ -16,7 +16,7 @@ from tickerlake.sources.listing import list_datasets
 from tickerlake.streaming.inboxes import BATCH_BYTES
 from tickerlake.streaming.job import StreamJob
 from tickerlake.streaming.redeliveries import count_deliveries
-from tickerlake.workspace import materialize
+from tickerlake.workspace import materialized
 
 
 class PriceFileLoader(StreamJob):
@@ -38,12 +38,12 @@ class PriceFileLoader(StreamJob):
         files = files.where(name.endswith(".csv") & (name != METADATA_CSV))
         if self.tables.exists():
             files = files.join(self.tables.read("files"), "path", "left_anti")
-        files = materialize(files.select("path", "size_bytes"))
-        n_files, n_bytes = files.agg(F.count("*"), F.sum("size_bytes")).first()
-        if n_files or not self.tables.exists():
-            n_loads = math.ceil((n_bytes or 1) / BATCH_BYTES)
-            for load in range(n_loads):
-                self._load(files.where(F.pmod(F.hash("path"), n_loads) == load))
+        with materialized(files.select("path", "size_bytes")) as new:
+            n_files, n_bytes = new.agg(F.count("*"), F.sum("size_bytes")).first()
+            if n_files or not self.tables.exists():
+                n_loads = math.ceil((n_bytes or 1) / BATCH_BYTES)
+                for load in range(n_loads):
+                    self._load(new.where(F.pmod(F.hash("path"), n_loads) == load))
 
     def _load(self, files: DataFrame) -> None:
         records = field_texts(file_blocks(files, ["path"]), PRICE_FIELDS)
@@ -95,7 +95,10 @@ class PriceEnricher(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         messages = count_deliveries(batch, self.tables)
-        new = materialize(messages.where("is_new").select(batch.columns))
+        with materialized(messages.where("is_new").select(batch.columns)) as new:
+            self._publish(new, number)
+
+    def _publish(self, new: DataFrame, number: int) -> None:
         rows = history_rows(new, self.companies, ["message_id", "meta_id"])
         leading = ["message_id", "meta_id", "Date"]
         self.tables.append(

@@ -7,7 +7,7 @@ from tickerlake.operators.versions import has_price_key
 from tickerlake.sinks.commits import AppendedTables, KeyedTable
 from tickerlake.streaming.job import StreamJob
 from tickerlake.streaming.redeliveries import count_deliveries
-from tickerlake.workspace import materialize
+from tickerlake.workspace import materialized
 
 # A day's prices are due by the day after.
 ON_TIME_DAYS = 1
@@ -34,7 +34,13 @@ class ArrivalMonitor(StreamJob):
         )
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        messages, is_new = materialize(count_deliveries(batch, self.counted)), F.col("is_new")
+        with materialized(count_deliveries(batch, self.counted)) as messages:
+            # The ids commit last, so a batch that is repeated for its counts still finds them new.
+            self.windows.merge(self._new_totals(messages), number)
+            self.counted.append(number, applied=messages.where("is_new").select("message_id"))
+
+    def _new_totals(self, messages: DataFrame) -> DataFrame:
+        is_new = F.col("is_new")
         counts = {
             "n_rows": F.col("n_rows"),
             "n_messages": is_new,
@@ -50,13 +56,10 @@ class ArrivalMonitor(StreamJob):
         if self.windows.exists():
             touched = added.select("window_start").distinct()
             added = added.unionByName(self.windows.read().join(touched, "window_start"))
-        totals = added.groupBy("window_start").agg(
+        return added.groupBy("window_start").agg(
             *(F.sum(name).alias(name) for name in counts),
             F.max("max_delay_days").alias("max_delay_days"),
         )
-        # The ids commit last, so a batch that is repeated for its counts still finds them new.
-        self.windows.merge(totals, number)
-        self.counted.append(number, applied=messages.where(is_new).select("message_id"))
 
     def read(self) -> DataFrame:
         return self.windows.read()

@@ -88,10 +88,19 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts the lineage and survives the loss of executors. Later steps read only the columns
     they need, and Spark plans their joins from the table's true size.
     """
-    spark = df.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _through_folder(df, scratch_folder(df.sparkSession))
+
+
+@contextmanager
+def materialized(df: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that a stream leaves nothing behind per batch."""
+    with temporary_folder(df.sparkSession) as folder:
+        yield _through_folder(df, folder)
+
+
+def _through_folder(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(f"{folder}/rows")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
 
 
 def scan_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
