@@ -7,11 +7,12 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import documents, odd_texts, prose
 from tests.support.compare import assert_same_rows, rows_of
-from tickerlake.llm import queries, tokenizing
+from tickerlake.llm import queries, token_files, tokenizing
 from tickerlake.llm.packing import assemble_sequences, hilbert_keys, pack_documents
 from tickerlake.llm.token_files import (
     TokenFile,
@@ -86,6 +87,20 @@ def test_files_use_the_fewest_bits_and_allow_random_access(spark, tmp_path):
         TokenFile(pa.BufferReader(b"something else"))
 
 
+def test_a_task_that_dies_while_writing_leaves_no_trace(spark, tmp_path, monkeypatch):
+    def pack_on_second_attempt(ids, width):
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made-up loss of an executor")
+        return pack_bits(ids, width)
+
+    monkeypatch.setattr(token_files, "pack_bits", pack_on_second_attempt)
+    texts = [(n, prose(n, 20)) for n in range(2)]
+    files = write_token_files(documents(spark, texts), tmp_path, queries.default_tokenizer(), 2)
+    assert len(os.listdir(tmp_path)) == files.count() + 1
+    stored = read_token_files(spark, tmp_path).select("doc_id", "token_ids")
+    assert_same_rows(stored, enumerate(map(as_bytes, encode(texts))))
+
+
 def test_pieces_fill_the_sequences_and_hold_each_id_once(spark, corpus, texts):
     waiting = defaultdict(list)
     for (doc_id, _), ids in zip(texts, encode(texts)):
