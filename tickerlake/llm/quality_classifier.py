@@ -1,6 +1,6 @@
 """Rejecting the documents that a model of trusted text finds too surprising for their language."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.corpus import KEY, attach, doc_id, keyed, store, text_bytes, unused_name
@@ -47,24 +47,25 @@ def classify_quality(
     sample = rows.where(is_learnt).join(trusted, "id", "semi").select("text").distinct()
     scores = perplexities_by_key(docs, train_kneser_ney(sample, order), passes)
     unseen = examples.where(~is_learnt).join(scores, KEY)
-    bins = unseen.groupBy("language", F.ceil(F.log("perplexity") * _BINS).alias("bin")).count()
-    bins = store(bins)
+    thresholds = store(_thresholds(unseen, quantile, margin))
+    overall = thresholds.where("is_overall").agg(F.max("threshold")).first()[0]
 
     language = unused_name(docs, "language")
-    by_language = store(_thresholds(bins, quantile, margin).withColumnRenamed("language", language))
-    pooled = bins.groupBy(F.lit("").alias("language"), "bin").agg(F.sum("count").alias("count"))
-    overall = _thresholds(pooled, quantile, margin).agg(F.max("threshold")).first()[0]
-
+    by_language = thresholds.select(F.col("language").alias(language), "threshold")
     judged = docs.drop("threshold").withColumn(language, F.col("lang").cast("string"))
     judged = attach(join_lookup(judged, by_language, language, "left").drop(language), scores)
     judged = judged.withColumn("threshold", F.coalesce("threshold", F.lit(overall)))
     return judged.withColumn("kept", F.expr("threshold IS NULL OR perplexity <= threshold"))
 
 
-def _thresholds(bins: DataFrame, quantile: float, margin: float) -> DataFrame:
-    """The windows run over a language's few thousand bins, never over its documents."""
-    language = Window.partitionBy("language")
-    share = F.sum("count").over(language.orderBy("bin")) / F.sum("count").over(language)
-    reached = bins.withColumn("share", share).where(F.col("share") >= quantile)
-    threshold = margin * F.exp(F.min("bin") / _BINS)
-    return reached.groupBy("language").agg(threshold.alias("threshold"))
+def _thresholds(scored: DataFrame, quantile: float, margin: float) -> DataFrame:
+    """The `threshold` of each `language`, and the one that `is_overall`.
+
+    Each task counts its documents per bin, and only those few thousand counts are merged.
+    """
+    binned = scored.withColumn("bin", F.ceil(F.log("perplexity") * _BINS))
+    reached = F.expr(f"percentile_disc({quantile}) WITHIN GROUP (ORDER BY bin)")
+    return binned.rollup("language").agg(
+        (margin * F.exp(reached / _BINS)).alias("threshold"),
+        (F.grouping("language") == 1).alias("is_overall"),
+    )
