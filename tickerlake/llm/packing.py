@@ -16,6 +16,7 @@ from tickerlake.workspace import task_count
 
 _VECTOR_BITS = 9
 _KEY_BITS = 60
+_TOKENS_PER_KEY = 512
 _ORDER = ["curve_key", *KEY, "row"]
 _PIECES = (
     "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
@@ -120,12 +121,15 @@ def _along_the_curve(encoded: DataFrame) -> DataFrame:
     """Range-sort the documents, and add as `position` the number of tokens before each.
 
     The ranges and their totals are found from the keys alone, a row for each task. So the tokens
-    are shuffled once, and each task knows from where to count.
+    are shuffled once, and each task knows from where to count. Long documents gather in some parts
+    of the curve, so a key is repeated according to its tokens to give the ranges equal weight.
     """
-    tasks = task_count(encoded.sparkSession)
-    keys = encoded.select(*_ORDER, "n_tokens").repartitionByRange(tasks, *_ORDER)
+    repeats = F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(_TOKENS_PER_KEY))
+    keys = encoded.select(*_ORDER, "n_tokens", F.explode(repeats).alias("skipped"))
+    keys = keys.repartitionByRange(task_count(encoded.sparkSession), *_ORDER)
     by_range = keys.withColumn("part", F.spark_partition_id()).groupBy("part")
-    totals = by_range.agg(F.min(F.struct(_ORDER)), F.sum("n_tokens"))
+    n_tokens = F.when(F.col("skipped") == 0, F.col("n_tokens"))
+    totals = by_range.agg(F.min(F.struct(_ORDER)), F.sum(n_tokens))
     found = sorted(totals.drop("part").collect())
     firsts, bases = [tuple(first) for first, _ in found], bounds_of([total for _, total in found])
 
