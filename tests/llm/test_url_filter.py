@@ -5,6 +5,8 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from tests.llm.corpora import lower
 from tests.support.compare import assert_same_rows, rows_of
 from tickerlake.llm import queries
@@ -32,36 +34,55 @@ def labelled_urls(seed, n):
         yield f"https://{host}.test/{topic}/{seed}{number}", "block" if is_bad else "allow"
 
 
-def test_query_applies_the_longest_listed_rule(spark, corpus):
-    pages = rows_of(queries.read_text_table(spark, corpus, "pages").select("page_id", "url"))
-    verdicts = queries.url_verdicts(spark, corpus)
-    assert_same_rows(verdicts.drop("mined_rule"), [(n, *listed_verdict(url)) for n, url in pages])
-    assert not re.search("Python|Arrow|Pandas|RDD", verdicts._jdf.queryExecution().toString())
+def plain_rules(rows, rule_tokens=3):
+    """The rules of different labelled URLs, from a count of every combination of their tokens."""
 
+    def subsets(tokens, largest):
+        return (some for size in range(1, largest + 1) for some in combinations(tokens, size))
 
-def test_mined_rules_equal_brute_force(spark):
-    rows, counts = list(labelled_urls("a", 600)), Counter()
+    counts = Counter()
     for url, verdict in rows:
-        host, topic = re.match(r"https://(\w+).test/(\w+)", url).groups()
-        tokens = sorted([f"host:{host}", "host:test", f"path:{topic}"])
-        counts.update((some, verdict) for size in (1, 2, 3) for some in combinations(tokens, size))
+        host, *path = url.removeprefix("https://").split("/")
+        tokens = [f"host:{word}" for word in host.split(".")] + [f"path:{word}" for word in path]
+        counts.update((some, verdict) for some in subsets(sorted(tokens), rule_tokens))
     confidence = {
         (tokens, verdict): n / (counts[tokens, "allow"] + counts[tokens, "block"])
         for (tokens, verdict), n in counts.items()
     }
-    expected = [
+    return [
         (list(tokens), verdict, share, counts[tokens, verdict] / len(rows))
         for (tokens, verdict), share in confidence.items()
         if counts[tokens, verdict] >= 20 and share >= 0.8
-        if all(
-            confidence[fewer, verdict] < share
-            for size in range(1, len(tokens))
-            for fewer in combinations(tokens, size)
-        )
+        if all(confidence[fewer, verdict] < share for fewer in subsets(tokens, len(tokens) - 1))
     ]
+
+
+def test_query_applies_the_longest_listed_rule(spark, corpus):
+    pages = rows_of(queries.read_text_table(spark, corpus, "pages").select("page_id", "url"))
+    verdicts = queries.url_verdicts(spark, corpus)
+    assert_same_rows(verdicts.drop("mined_rule"), [(n, *listed_verdict(url)) for n, url in pages])
+    assert not re.search("Python|Arrow|Pandas|RDD", verdicts._jdf.queryExecution().toString())
+
+
+def test_mined_rules_equal_brute_force(spark):
+    rows = list(labelled_urls("a", 600))
     ignored = [rows[0], (None, "block"), ("http://a.test/", None), ("http://a.test/", "maybe")]
     labelled = spark.createDataFrame(rows + ignored, ["url", "verdict"])
-    assert_same_rows(mine_url_rules(labelled), expected)
+    assert_same_rows(mine_url_rules(labelled), plain_rules(rows))
+
+
+@pytest.mark.parametrize("rule_tokens", [2, 3])
+def test_long_urls_lose_no_rule_even_if_its_tokens_say_nothing_alone(spark, rule_tokens):
+    draw, rows = random.Random(rule_tokens), []
+    for number in range(200):
+        first, last = draw.choice("ab"), draw.choice("yz")
+        filler = "/".join(f"m{n}" for n in range(24) if draw.random() < 0.9)
+        verdict = "block" if first + last in ("ay", "bz") else "allow"
+        rows.append((f"https://shop.test/{first}/{filler}/{last}/{number}", verdict))
+    expected = plain_rules(rows, rule_tokens)
+    assert (["path:a", "path:y"], "block", 1.0) in [rule[:3] for rule in expected]
+    labelled = spark.createDataFrame(rows, ["url", "verdict"])
+    assert_same_rows(mine_url_rules(labelled, rule_tokens=rule_tokens), expected)
 
 
 def test_mined_rules_judge_unseen_urls_unless_the_list_does(spark, configure):

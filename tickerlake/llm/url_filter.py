@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.llm.corpus import store, unused_name
@@ -19,7 +19,7 @@ ALLOW, BLOCK = "allow", "block"
 # The host, the path and the query of a URL.
 _URL_PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 _WORD = r"[\p{L}\p{N}]+"
-_RULE_FIELDS = "struct<tokens: array<string>, verdict: string, confidence: double, support: double>"
+_TOKENS_PER_BLOCK = 3
 
 
 class ListedRule(NamedTuple):
@@ -55,35 +55,34 @@ def mine_url_rules(
     min_support: float = 0.001,
     min_urls: int = 20,
     min_confidence: float = 0.8,
-    tokens_per_url: int = 8,
+    rule_tokens: int = 3,
 ) -> DataFrame:
     """Rules (`tokens`, `verdict`, `confidence`, `support`) from rows of `url` and `verdict`.
 
-    A rule holds for at least `min_support` of the different labelled URLs and at least `min_urls`
-    of them, and is right for `min_confidence` of those that have its tokens. A rule is dropped if
-    one with only some of its tokens gives the same verdict as confidently. URLs that share n
-    tokens have 2^n combinations, so each is mined by its `tokens_per_url` most telling ones.
+    A rule combines up to `rule_tokens` tokens. It holds for at least `min_support` of the
+    different labelled URLs and at least `min_urls` of them, and is right for `min_confidence` of
+    those that have its tokens. Every such rule is found, however long the URLs are: FP-growth
+    finds the frequent combinations, and the inverted index counts their URLs. A rule is dropped if
+    one with only some of its tokens gives the same verdict as confidently.
 
     Rows with a null URL or another verdict than `allow` and `block` are ignored, and a repeated
     row counts once. Too few labels give no rules.
     """
+    if rule_tokens < 1:
+        raise ValueError("rule_tokens must be positive")
     examples = labelled.select("url", "verdict").dropna().where(F.col("verdict").isin(ALLOW, BLOCK))
     examples = store(examples.distinct())
-    n_urls, n_blocked = examples.agg(F.count("*"), F.count_if(F.col("verdict") == BLOCK)).first()
+    n_urls = examples.count()
     needed = max(min_urls, min_support * n_urls, 1)
-    if n_urls < needed:
-        return examples.limit(0).select(F.inline(F.array(F.lit(None).cast(_RULE_FIELDS))))
-
-    baskets = _baskets(examples, needed, n_blocked / n_urls, tokens_per_url)
-    # FP-growth rounds its least count up, which a rounding error must not push one further.
-    miner = FPGrowth(minSupport=(needed - 1e-6) / n_urls, minConfidence=min_confidence)
-    rules = miner.fit(store(baskets)).associationRules.select(
-        F.array_sort("antecedent").alias("tokens"),
-        F.col("consequent")[0].alias("verdict"),
-        "confidence",
-        "support",
-    )
-    rules = store(rules.where(F.col("verdict").isin(ALLOW, BLOCK)))
+    examples = store(_frequent_tokens(examples, needed))
+    combinations = store(_frequent_combinations(examples, needed, rule_tokens))
+
+    fitting = _fitting_rules(examples.groupBy("tokens", "verdict").count(), combinations)
+    counts = fitting.groupBy("rule.tokens", "verdict").agg(F.sum("count").alias("n"))
+    confidence = F.col("n") / F.sum("n").over(Window.partitionBy("tokens"))
+    rules = counts.withColumns({"confidence": confidence, "support": F.col("n") / n_urls})
+    is_strong = (F.col("n") >= needed) & (F.col("confidence") >= min_confidence)
+    rules = store(rules.where(is_strong).drop("n"))
     outdone = _fitting_rules(rules, rules).where(
         "size(rule.tokens) < size(tokens) AND rule.verdict = verdict "
         "AND rule.confidence >= confidence"
@@ -134,16 +133,42 @@ def _longest_listed(listed: Sequence[ListedRule]) -> Column:
     return fitting
 
 
-def _baskets(examples: DataFrame, needed: float, block_rate: float, n_tokens: int) -> DataFrame:
-    """Per URL, its verdict and the frequent tokens whose block rate is furthest from the usual."""
-    uses = examples.withColumn("token", F.explode_outer(url_tokens(F.col("url"))))
-    surprise = F.abs(F.count_if(F.col("verdict") == BLOCK) / F.count("*") - block_rate)
-    frequent = uses.groupBy("token").agg(surprise.alias("surprise"), F.count("*").alias("n"))
-    uses = join_lookup(uses, store(frequent.where(F.col("n") >= needed)), "token", "left")
-    ranked = F.collect_list(F.when(F.col("n").isNotNull(), F.struct("surprise", "token")))
-    telling = F.slice(F.sort_array(ranked, asc=False), 1, n_tokens)["token"]
-    by_url = uses.groupBy("url", "verdict").agg(telling.alias("telling"))
-    return by_url.select(F.array_append("telling", F.col("verdict")).alias("items"))
+def _frequent_tokens(examples: DataFrame, needed: float) -> DataFrame:
+    """Each URL's `verdict` and those `tokens` that enough URLs have. Without any, it has no row."""
+    uses = examples.withColumn("token", F.explode(url_tokens(F.col("url"))))
+    frequent = uses.groupBy("token").count().where(F.col("count") >= needed).select("token")
+    by_url = join_lookup(uses, store(frequent), "token", "semi").groupBy("url", "verdict")
+    return by_url.agg(F.sort_array(F.collect_list("token")).alias("tokens")).drop("url")
+
+
+def _frequent_combinations(examples: DataFrame, needed: float, rule_tokens: int) -> DataFrame:
+    """Sets of up to `rule_tokens` `tokens`, among them all that `needed` URLs of a verdict have."""
+    baskets = store(_baskets(examples, rule_tokens))
+    n_baskets = baskets.count()
+    if not n_baskets:
+        return examples.select("tokens")
+    # FP-growth rounds its least count up, which a rounding error must not push one further.
+    itemsets = FPGrowth(minSupport=(needed - 1e-6) / n_baskets).fit(baskets).freqItemsets
+    verdicts = F.lit([ALLOW, BLOCK])
+    tokens = F.array_sort(F.array_except("items", verdicts)).alias("tokens")
+    found = itemsets.where(F.arrays_overlap("items", verdicts)).select(tokens)
+    return found.where(F.size("tokens").between(1, rule_tokens)).distinct()
+
+
+def _baskets(examples: DataFrame, rule_tokens: int) -> DataFrame:
+    """Short baskets of `items`, such that one has any `rule_tokens` of a URL's and its verdict.
+
+    FP-growth lists all 2^n subsets of n tokens that enough baskets share. So a URL's tokens are
+    cut into blocks, and each choice of `rule_tokens` blocks is a basket; most URLs have just one.
+    """
+    n_blocks = F.greatest(F.ceil(F.size("tokens") / _TOKENS_PER_BLOCK), F.lit(rule_tokens))
+    block = F.slice("tokens", F.col("block") * _TOKENS_PER_BLOCK + 1, _TOKENS_PER_BLOCK)
+    baskets = examples.withColumns({"items": F.array("verdict"), "block": F.lit(-1)})
+    for n_to_choose in range(rule_tokens, 0, -1):
+        choices = F.sequence(F.col("block") + 1, n_blocks.cast("int") - n_to_choose)
+        baskets = baskets.withColumn("block", F.explode(choices))
+        baskets = baskets.withColumn("items", F.concat("items", block))
+    return baskets.select("items")
 
 
 def _fitting_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
