@@ -8,6 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tickerlake.workspace import default_settings, qualify, task_count
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# On a local or mounted folder, Spark's usual checkpoint writer starts several processes for every
+# rename, only to look for links. This one makes the same rename without them.
+_MOUNTED_FOLDER_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
 
 
 class StreamJob(ABC):
@@ -57,6 +65,8 @@ class StreamJob(ABC):
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             "spark.sql.shuffle.partitions": str(task_count(self.spark)),
         }
+        if self.root.startswith("file:"):
+            state |= _MOUNTED_FOLDER_SETTINGS
         with default_settings(stream.sparkSession, state):
             return writer.start()
 
