@@ -384,6 +384,22 @@ def test_compaction_writes_as_many_files_as_the_rows_need(spark, tmp_path, caplo
         main(["compact", f"--source_dir={src}", f"--dest={tmp_path}/out"])
 
 
+def test_many_tasks_read_the_files_that_are_compacted_into_one(spark, tmp_path, monkeypatch):
+    union_files = lake.union_files
+
+    def with_reader(*args):
+        return union_files(*args).withColumn("reader", F.udf(task_id, "bigint")())
+
+    def task_id():
+        return TaskContext.get().taskAttemptId()
+
+    monkeypatch.setattr(lake, "union_files", with_reader)
+    files = {f"set/{n}.parquet": parquet_bytes(price_columns()) for n in range(80)}
+    compacted = lake.compact_lake(spark, write_files(tmp_path / "in", files), f"{tmp_path}/out")
+    assert (compacted.count(), len(compacted.inputFiles())) == (240, 1)
+    assert compacted.select("reader").distinct().count() > 2
+
+
 def test_a_compaction_that_lost_rows_is_not_exposed(spark, tmp_path, monkeypatch):
     src = write_files(tmp_path / "in", {"set/a.parquet": parquet_bytes(price_columns())})
     monkeypatch.setattr(lake, "union_files", lambda *_, **__: spark.range(2))

@@ -270,7 +270,8 @@ def compact_lake(
 ) -> DataFrame:
     """Rewrite all price files under `src` as one table of large files at `dest`, and return it.
 
-    Each task reads many of the small files and writes one large one, so no row is shuffled.
+    The rows are shuffled once, so that the small files are read by many tasks, a few files each,
+    however few large ones are written.
     The table is written beside `dest` and moves there only if it has as many rows as the footers
     of the originals state.
     """
@@ -280,9 +281,10 @@ def compact_lake(
         raise FileExistsError(f"{dest} exists")
     files = price_files(inspect_lake(spark, src, problems_beside(dest)))
     expected = files.agg(F.sum("n_rows")).first()[0] or 0
-    rows = union_files(files, ["dataset"]).coalesce(max(1, math.ceil(expected / rows_per_file)))
+    n_files = max(1, math.ceil(expected / rows_per_file))
+    rows = union_files(files, ["dataset"]).drop("position").repartition(n_files)
     draft = fresh_name(f"{dest}_draft")
-    written = write_parquet(rows.drop("position"), draft)
+    written = write_parquet(rows, draft)
     if (found := written.count()) != expected:
         raise RuntimeError(f"{draft} has {found} rows instead of {expected}, so it is not exposed")
     move(draft, dest)
