@@ -1,10 +1,12 @@
 """The approximate and iterative queries, against exact answers worked out by brute force."""
 
 import math
+import tracemalloc
 from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -155,6 +157,26 @@ def test_no_series_is_shuffled_for_a_tile(spark, capsys):
     assert "rets" not in capsys.readouterr().out
 
 
+def test_one_long_history_does_not_stretch_a_whole_tile_over_its_calendar():
+    random, n_symbols, n_days = np.random.default_rng(5), correlations.BLOCK_SYMBOLS, 5000
+
+    def block():
+        days = [np.arange(n_days - 70 if n else 0, n_days) for n in range(n_symbols)]
+        return pa.table({"days": days, "rets": [random.normal(0, 0.01, len(d)) for d in days]})
+
+    low, high = block(), block()
+    tracemalloc.start()
+    try:
+        found, common_days = correlations._tile_correlations(low, high, 60)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 2 * n_symbols * n_days * 8
+    assert (common_days[0, 0], common_days[0, 9]) == (n_days, 70)
+    exact = np.corrcoef(low["rets"][0].as_py()[-70:], high["rets"][9].as_py())[0, 1]
+    assert found[0, 9] == pytest.approx(exact)
+
+
 def test_quantiles_are_moves_at_nearly_the_right_rank(spark, data_dir):
     rows = prices_frame(data_dir).query("close_price > 0 and prev_close > 0 and trade_year > 0")
     moves = (rows.close_price / rows.prev_close - 1).groupby([rows.industry, rows.trade_year])

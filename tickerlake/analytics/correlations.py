@@ -8,12 +8,13 @@ rows per symbol.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import chain, product
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from tickerlake.analytics.return_matrix import ReturnRows
 from tickerlake.operators.bars import return_series
 from tickerlake.operators.file_tasks import spread
 from tickerlake.operators.graphs import connected_components
-from tickerlake.operators.joins import join_lookup, with_industry
+from tickerlake.operators.joins import broadcast_if_few, join_lookup, with_industry
 from tickerlake.operators.numbering import top_rows
 from tickerlake.storage import open_native, parquet_parts
 from tickerlake.workspace import materialize, scratch_folder, task_count
@@ -35,7 +36,8 @@ _STRIP_SYMBOLS = 128
 # Below this share of the sum of squares, a variance found by subtraction has lost too many digits.
 _CANCELLATION = 1e-4
 
-TileScorer = Callable[[pa.Array, np.ndarray, np.ndarray], pa.Table]
+# Takes the symbols of a tile's rows and of its columns, its correlations and its common days.
+TileScorer = Callable[[pa.Array, pa.Array, np.ndarray, np.ndarray], pa.Table]
 
 
 def correlated_peers(
@@ -108,7 +110,7 @@ def _score_tiles(
     n_blocks = F.greatest(F.ceil(n_symbols / block_symbols), for_parallelism)
     pools = series.groupBy("pool").agg(n_blocks.alias("n_blocks"))
     block = _block_name(F.pmod(F.xxhash64("symbol"), "n_blocks")).alias("block")
-    blocks = join_lookup(series, pools, "pool").select("symbol", "days", "rets", block)
+    blocks = series.join(broadcast_if_few(pools), "pool").select("symbol", "days", "rets", block)
     folder = f"{scratch_folder(series.sparkSession)}/blocks"
     blocks.repartition("block").write.partitionBy("block").parquet(folder)
 
@@ -121,11 +123,7 @@ def _score_tiles(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in chain.from_iterable(batch.to_pylist() for batch in batches):
-            sides = [_read_block(folder, block) for block in dict.fromkeys(tile.values())]
-            if all(sides):
-                rows = pa.concat_tables(chain(*sides)).sort_by("symbol").combine_chunks()
-                matrices = _tile_correlations(rows, tile.values(), min_days)
-                yield from scorer(rows["symbol"].chunk(0), *matrices).to_batches()
+            yield from _score_tile(folder, tile, scorer, min_days)
 
     return spread(tiles, "low", "high").mapInArrow(score, schema)
 
@@ -134,42 +132,59 @@ def _block_name(number: Column) -> Column:
     return F.concat_ws("-", F.md5("pool"), number)
 
 
-def _read_block(folder: str, block: str) -> list[pa.Table]:
-    """A stored block's files; none if no symbol fell into it."""
-    tables = []
+def _score_tile(folder: str, tile: dict, scorer: TileScorer, min_days: int) -> list[pa.RecordBatch]:
+    low = _read_block(folder, tile["low"])
+    high = low if tile["high"] == tile["low"] else _read_block(folder, tile["high"])
+    if low is None or high is None:
+        return []
+    symbols = (block["symbol"].combine_chunks() for block in (low, high))
+    return scorer(*symbols, *_tile_correlations(low, high, min_days)).to_batches()
+
+
+def _read_block(folder: str, block: str) -> pa.Table | None:
+    """A stored block in the order of its symbols; None if no symbol fell into it."""
+    batches = []
     for path, _ in parquet_parts(f"{folder}/block={block}"):
         with open_native(path) as stream:
-            rows = pq.ParquetFile(stream).read(use_threads=False)
-        tables.append(rows.append_column("block", pa.repeat(block, rows.num_rows)))
-    return tables
+            batches += pq.ParquetFile(stream).iter_batches(_STRIP_SYMBOLS, use_threads=False)
+    return pa.Table.from_batches(batches).sort_by("symbol") if batches else None
 
 
 def _tile_correlations(
-    rows: pa.Table, sides: Iterable[str], min_days: int
+    low: pa.Table, high: pa.Table, min_days: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Symmetric matrices of correlations and common days; -inf where this tile has no pair."""
-    returns = ReturnRows(rows).dense(missing=np.nan)
-    has_return, blocks = ~np.isnan(returns), rows["block"].to_numpy()
-    low, high = (_strips(np.flatnonzero(blocks == side), has_return) for side in sides)
-    correlation = np.full((rows.num_rows, rows.num_rows), -np.inf)
-    n_days = np.zeros(correlation.shape, np.int32)
-    for (left, left_days), (right, right_days) in product(low, high):
-        shared, pairs = np.flatnonzero(left_days & right_days), np.ix_(left, right)
-        if len(shared) >= min_days:
-            sides = returns[np.ix_(left, shared)], returns[np.ix_(right, shared)]
-            correlation[pairs], n_days[pairs] = _correlate(*sides, min_days)
-    np.fill_diagonal(correlation, -np.inf)
-    return np.maximum(correlation, correlation.T), np.maximum(n_days, n_days.T)
+    """Correlations and common days, with a row per `low` symbol and a column per `high` one.
 
-
-def _strips(block: np.ndarray, has_return: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """A block's rows in strips of like age, each with the days on which any of them has a return.
-
-    Most histories are short, so most products then run over a small part of the calendar.
+    Each pair is there once, also in a block's tile with itself; all else is -inf.
     """
-    by_age = block[np.argsort(has_return[block].argmax(axis=1))]
-    strips = (by_age[at : at + _STRIP_SYMBOLS] for at in range(0, len(block), _STRIP_SYMBOLS))
-    return [(strip, has_return[strip].any(axis=0)) for strip in strips]
+    correlation = np.full((low.num_rows, high.num_rows), -np.inf)
+    n_days = np.zeros(correlation.shape, np.int32)
+    high_strips = list(_strips(high))
+    for rows, left_days, left in _strips(low):
+        for columns, right_days, right in high_strips:
+            shared, in_left, in_right = np.intersect1d(
+                left_days, right_days, assume_unique=True, return_indices=True
+            )
+            if len(shared) >= min_days:
+                pairs = np.ix_(rows, columns)
+                correlation[pairs], n_days[pairs] = _correlate(
+                    left.take(in_left, axis=1), right.take(in_right, axis=1), min_days
+                )
+    if low is high:
+        correlation[np.tri(low.num_rows, dtype=bool)] = -np.inf
+    return correlation, n_days
+
+
+def _strips(block: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """A block in strips of like age: their rows, the days that any of them has, and their returns.
+
+    Most histories are short, so most strips and products cover a small part of the calendar.
+    """
+    by_age = np.argsort(pc.list_element(block["days"], 0).to_numpy())
+    for at in range(0, block.num_rows, _STRIP_SYMBOLS):
+        rows = by_age[at : at + _STRIP_SYMBOLS]
+        strip = ReturnRows(block.take(rows))
+        yield rows, strip.days, strip.dense(missing=np.nan)
 
 
 def _correlate(left: np.ndarray, right: np.ndarray, min_days: int) -> tuple[np.ndarray, np.ndarray]:
@@ -193,7 +208,16 @@ def _correlate(left: np.ndarray, right: np.ndarray, min_days: int) -> tuple[np.n
     return np.where(comparable, correlation.clip(-1, 1), -np.inf), n
 
 
-def _best_peers(k: int, symbols: pa.Array, correlation: np.ndarray, n_days: np.ndarray) -> pa.Table:
+def _best_peers(
+    k: int, low: pa.Array, high: pa.Array, correlation: np.ndarray, n_days: np.ndarray
+) -> pa.Table:
+    of_low = _best_in_rows(k, low, high, correlation, n_days)
+    return pa.concat_tables([of_low, _best_in_rows(k, high, low, correlation.T, n_days.T)])
+
+
+def _best_in_rows(
+    k: int, symbols: pa.Array, peers: pa.Array, correlation: np.ndarray, n_days: np.ndarray
+) -> pa.Table:
     standing = correlation.round(9)
     peer = np.argsort(-standing, axis=1, kind="stable")[:, :k]
     own = np.indices(peer.shape)[0]
@@ -202,7 +226,7 @@ def _best_peers(k: int, symbols: pa.Array, correlation: np.ndarray, n_days: np.n
     return pa.table(
         {
             "symbol": symbols.take(own),
-            "peer": symbols.take(peer),
+            "peer": peers.take(peer),
             "n_days": n_days[own, peer],
             "correlation": correlation[own, peer],
             "standing": standing[own, peer],
@@ -211,11 +235,14 @@ def _best_peers(k: int, symbols: pa.Array, correlation: np.ndarray, n_days: np.n
 
 
 def _spanning_forest(
-    threshold: float, symbols: pa.Array, correlation: np.ndarray, _n_days: np.ndarray
+    threshold: float, low: pa.Array, high: pa.Array, correlation: np.ndarray, _n_days: np.ndarray
 ) -> pa.Table:
-    links = correlation > threshold
+    symbols, across = pa.concat_arrays([low, high]), correlation > threshold
+    links = np.zeros((len(symbols), len(symbols)), bool)
+    links[: len(low), len(low) :], links[len(low) :, : len(low)] = across, across.T
     n_links = links.sum(axis=1, dtype=np.int64)
-    linked = np.flatnonzero(n_links)
+    in_order = pc.sort_indices(symbols).to_numpy()
+    linked = in_order[n_links[in_order] > 0]
     root = np.full(len(symbols), -1)
     for start in linked:
         reached = [start] if root[start] < 0 else []
