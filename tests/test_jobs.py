@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 from functools import partial
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -246,6 +247,23 @@ def catalog_rows(spark, namespace: str) -> dict[str, list]:
     return {name: rows_of(spark.table(f"{namespace}.{name}")) for name in names}
 
 
+def spy_on(monkeypatch, owner, method: str) -> Mock:
+    spy = Mock(wraps=getattr(owner, method))
+    monkeypatch.setattr(owner, method, spy)
+    return spy
+
+
+def test_ingested_tables_with_like_columns_share_their_catalog_calls(spark, tmp_path, monkeypatch):
+    files = {f"t{n}.csv": f"x\n{n}" for n in range(200)} | {"other.csv": "y\ntext"}
+    src, prefix = write_files(tmp_path / "set", files), fresh_name("lake")
+    calls = spy_on(monkeypatch, spark.catalog, "createTable"), spy_on(monkeypatch, spark, "sql")
+    ingest.ingest_dataset(spark, src, f"{tmp_path}/lake", prefix)
+    assert sum(call.call_count for call in calls) < 25
+    assert spark.sql(f"SHOW TABLES IN {prefix}_set").where("NOT isTemporary").count() == 201
+    for name, value in ("t0", 0), ("t99", 99), ("other", "text"):
+        assert_same_rows(spark.table(f"{prefix}_set.{name}"), [(value,)])
+
+
 def test_a_second_download_leaves_what_a_fresh_load_of_it_would(spark, tmp_path):
     second = {name: text for name, text in SMALL_DATASET.items() if name != "ORPHAN.csv"}
     second |= {"A2.csv": second.pop("AAA.csv"), "B_B.csv": HEADER, "EMPTY.csv": ""}

@@ -7,7 +7,9 @@ import hashlib
 import json
 import logging
 import re
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache
 from itertools import islice
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
@@ -33,7 +35,9 @@ from tickerlake.workspace import qualify
 
 _LOG = logging.getLogger("tickerlake")
 _PARALLEL_CALLS = 8
-_CALLS_IN_FLIGHT = 1024
+_TABLES_IN_FLIGHT = 1024
+_STATEMENTS_PER_CALL = 32
+_REMEMBERED_SCHEMAS = 4096
 
 
 def register_external_table(
@@ -75,8 +79,7 @@ def _register(
         enable_hidden_files(spark)
         _LOG.warning("%s: other sessions must call enable_hidden_files to read %s", path, name)
         format, schema = HIDDEN_PARQUET, located_schema(path, schema)
-    definition = repr((path, format, schema and schema.json(), sorted(options.items())))
-    comment = f"{comment} ({hashlib.sha256(definition.encode()).hexdigest()[:16]})"
+    comment = f"{comment} ({_signature(path, format, schema, options)})"
     if if_exists != "error" and spark.catalog.tableExists(name):
         if if_exists == "ignore":
             return
@@ -90,6 +93,15 @@ def _register(
     spark.catalog.createTable(name, literal_path(path), format, schema, comment, **options)
 
 
+def _signature(path: str, format: str, schema: StructType | None, options: dict[str, str]) -> str:
+    """By this a later run knows that a table is still defined as it should be."""
+    return _digest(repr((path, format, schema and schema.json(), sorted(options.items()))))
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:16]
+
+
 def with_table_names(files: DataFrame, name: str, suffix: str) -> DataFrame:
     """Add the legal `table_name` of each file's `name` column, and whether it `collides`.
 
@@ -118,59 +130,132 @@ def register_external_tables(
     The rows are all the tables of their datasets and of any further `datasets`. So the names that
     an earlier call for this `root` gave to other tables of theirs are dropped.
 
-    A catalog takes one call per table, and only from the application's main process. So the
-    list of tables, and none of their data, streams through it a bounded batch at a time.
+    A catalog takes one statement per table, and only from the application's main process. So the
+    list of tables, and none of their data, streams through it a bounded batch at a time. A table
+    with the columns of an earlier one is created `LIKE` it, which spares Spark looking up the data
+    source and listing the files, and many such statements share a call.
     """
     spark = tables.sparkSession
     root = qualify(spark, root)
     comment = f"External table of {root}"
-    # For each dataset that is under way, the tables of its namespace that no row has named yet.
-    unclaimed: dict[str, set[str]] = {}
+    # `LIKE` takes no comment, so such a table carries its signature in this property.
+    mark = f"tickerlake.{_digest(root)}"
+    signed = re.compile(rf"(?:{re.escape(comment)} \(|{re.escape(mark)}=)([0-9a-f]{{16}})")
+    # For each dataset that is under way, the tables of its namespace that no row has named yet,
+    # with their signatures if they were registered for this root.
+    unclaimed: dict[str, dict[str, str | None]] = {}
+    # For each set of columns, a table that has them. Only the session catalog knows `LIKE`.
+    models: dict[str, str] = {}
+    knows_like = spark.catalog.currentCatalog() == "spark_catalog"
 
     def full_name(dataset: str, name: str) -> str:
         return f"{quote(namespace_name(prefix, dataset))}.{quote(name)}"
 
     def begin(dataset: str) -> None:
-        unclaimed[dataset] = _open_namespace(spark, namespace_name(prefix, dataset), root)
+        unclaimed[dataset] = _open_namespace(spark, namespace_name(prefix, dataset), root, signed)
 
-    def register(table: Row) -> None:
-        name, schema = table.table_name or "__", _declared_schema(table["columns"])
-        if_exists = "replace" if name in unclaimed[table.dataset] else "error"
-        unclaimed[table.dataset].discard(name)
-        path = table.location if table.location.startswith(root) else qualify(spark, table.location)
-        name = full_name(table.dataset, name)
-        _register(spark, name, path, format, if_exists, schema, comment, options)
+    def register(tables: list[Row]) -> None:
+        statements, new_models = [], {}
+        for dataset, short_name, location, columns in tables:
+            short_name, (schema, ddl) = short_name or "__", _declared_columns(columns)
+            name, is_new = full_name(dataset, short_name), short_name not in unclaimed[dataset]
+            earlier = unclaimed[dataset].pop(short_name, None)
+            path = location if location.startswith(root) else qualify(spark, location)
+            if not (knows_like and ddl and spark_can_open(path) and (is_new or earlier)):
+                if_exists = "error" if is_new else "replace"
+                _register(spark, name, path, format, if_exists, schema, comment, options)
+                continue
+            signature = _signature(path, format, schema, options)
+            if signature == earlier:
+                statements.append(f"REFRESH TABLE {name}")
+                continue
+            if earlier:
+                statements.append(f"DROP TABLE {name}")
+            if model := new_models.get(ddl) or models.get(ddl):
+                definition = f"LIKE {model} TBLPROPERTIES ('{mark}' = '{signature}')"
+            else:
+                new_models[ddl], note = name, _sql_text(f"{comment} ({signature})")
+                definition = f"({ddl}) {_using(format, options)} COMMENT {note}"
+            place = _sql_text(literal_path(path))
+            statements.append(f"CREATE TABLE {name} {definition} LOCATION {place}")
+        _run_together(spark, statements)
+        models.update(new_models)
 
     def finish(dataset: str) -> None:
-        for name in (full_name(dataset, name) for name in unclaimed.pop(dataset)):
-            if (spark.catalog.getTable(name).description or "").startswith(f"{comment} ("):
-                spark.sql("DROP TABLE IDENTIFIER(?)", args=[name])
+        for name, signature in unclaimed.pop(dataset).items():
+            if signature:
+                spark.sql(f"DROP TABLE {full_name(dataset, name)}")
 
-    listed = tables.select("dataset", "table_name", "location", "columns")
+    listed = tables.select("dataset", "table_name", "location", F.to_json("columns").alias("json"))
     if datasets is not None:
         listed = listed.unionByName(datasets.select("dataset"), allowMissingColumns=True)
     rows = listed.orderBy("dataset", "table_name").toLocalIterator(True)
     with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
-        while batch := list(islice(rows, _CALLS_IN_FLIGHT)):
+        for batch in _batches(rows, _TABLES_IN_FLIGHT):
+            if len(models) > _REMEMBERED_SCHEMAS:
+                models.clear()
             list(pool.map(begin, {table.dataset for table in batch} - set(unclaimed)))
-            list(pool.map(register, [table for table in batch if table.location is not None]))
+            located = (table for table in batch if table.location is not None)
+            list(pool.map(register, _batches(located, _STATEMENTS_PER_CALL)))
             list(pool.map(finish, set(unclaimed) - {batch[-1].dataset}))
         list(pool.map(finish, set(unclaimed)))
 
 
-def _open_namespace(spark: SparkSession, namespace: str, root: str) -> set[str]:
-    """Create a namespace if it is missing, and return the names of the tables that it has."""
+def _open_namespace(
+    spark: SparkSession, namespace: str, root: str, signed: re.Pattern
+) -> dict[str, str | None]:
+    """Create a namespace if it is missing, and return the `_signatures` of its tables."""
     if spark.catalog.databaseExists(quote(namespace)):
-        tables = spark.sql(f"SHOW TABLES IN {quote(namespace)}").collect()
-        return {table.tableName for table in tables if not table.isTemporary}
+        return _signatures(spark, namespace, signed)
     location = re.sub(r"([\\'])", r"\\\1", f"{root}/{CONTROL_FOLDER}/namespaces/{namespace}")
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote(namespace)} LOCATION '{location}'")
-    return set()
+    return {}
+
+
+def _signatures(spark: SparkSession, namespace: str, signed: re.Pattern) -> dict[str, str | None]:
+    """Each table of a namespace, with what `signed` finds in its description if it is external."""
+    signatures = {}
+    for table in spark.sql(f"SHOW TABLE EXTENDED IN {quote(namespace)} LIKE '*'").collect():
+        if not table.isTemporary:
+            found = "\nType: EXTERNAL\n" in table.information and signed.search(table.information)
+            signatures[table.tableName] = found[1] if found else None
+    return signatures
+
+
+def _using(format: str, options: dict[str, str]) -> str:
+    pairs = ", ".join(f"{_sql_text(key)} = {_sql_text(str(options[key]))}" for key in options)
+    return f"USING {quote(format)}" + (f" OPTIONS ({pairs})" if options else "")
 
 
-def _declared_schema(columns: list[Row] | None) -> StructType | None:
-    """The schema of stored columns, or None to let Spark work it out."""
-    if columns is None or any(column.type is None for column in columns):
-        return None
-    fields = [{"name": column.name, "type": json.loads(column.type)} for column in columns]
-    return StructType.fromJson({"fields": fields})
+def _run_together(spark: SparkSession, statements: list[str]) -> None:
+    """Run statements in order, as one script unless the session has turned scripts off."""
+    if len(statements) > 1 and spark.conf.get("spark.sql.scripting.enabled") == "true":
+        statements = [f"BEGIN {'; '.join(statements)}; END"]
+    for statement in statements:
+        spark.sql(statement)
+
+
+def _sql_text(text: str) -> str:
+    """A string literal. Braces are escaped, since Spark would fill in `${name}` as a variable."""
+    return "'" + re.sub(r"([\\'{])", r"\\\1", text) + "'"
+
+
+def _batches(items: Iterable, size: int) -> Iterator[list]:
+    items = iter(items)
+    while batch := list(islice(items, size)):
+        yield batch
+
+
+@lru_cache(_REMEMBERED_SCHEMAS)
+def _declared_columns(stored_columns: str | None) -> tuple[StructType | None, str | None]:
+    """Stored columns, given as JSON, as a schema and as SQL.
+
+    There is no schema if Spark has to work it out, and no SQL if a name might not survive in it.
+    """
+    columns = json.loads(stored_columns or "null")
+    if columns is None or any(column.get("type") is None for column in columns):
+        return None, None
+    fields = [{"name": column["name"], "type": json.loads(column["type"])} for column in columns]
+    schema = StructType.fromJson({"fields": fields})
+    ddl = ", ".join(f"{quote(field.name)} {field.dataType.simpleString()}" for field in schema)
+    return schema, None if "struct<" in ddl or "${" in ddl else ddl
