@@ -308,6 +308,17 @@ def test_a_replay_that_stopped_goes_on_and_retires_only_its_own_tables(spark, tm
     assert catalog_rows(spark, f"{prefix}_set") == {"mine": [(9,)]}
 
 
+def test_a_replay_of_many_datasets_shares_its_catalog_calls(spark, tmp_path, monkeypatch):
+    downloads = {f"set{n}/1.zip": zipped({"a.csv": f"x\n{n}"}) for n in range(100)}
+    members = check_archives(list_archives(spark, write_files(tmp_path / "in", downloads)))
+    prefix, statements = fresh_name("lake"), spy_on(monkeypatch, spark, "sql")
+    record = daily_loads.replay_daily_loads(members, f"{tmp_path}/lake", prefix)
+    assert statements.call_count < 15
+    assert_same_rows(record.select("action", "registered"), [("created", True)] * 100)
+    assert len(spark.catalog.listDatabases(f"{prefix}_*")) == 100
+    assert catalog_rows(spark, f"{prefix}_set99") == {"a": [(99,)]}
+
+
 def test_every_registered_table_has_its_rows_whatever_its_name(spark, tmp_path):
     stems, ingested, in_place = ["_A", ".B", "C:D", "E:[1]"], fresh_name("lake"), fresh_name("lake")
     write_files(tmp_path, {"set.zip": zipped({f"{stem}.csv": "x\n1\n2" for stem in stems})})

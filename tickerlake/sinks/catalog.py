@@ -30,7 +30,7 @@ from tickerlake.sources.hidden_files import (
     spark_can_open,
 )
 from tickerlake.sources.listing import CONTROL_FOLDER
-from tickerlake.storage import file_info
+from tickerlake.storage import file_info, make_folder
 from tickerlake.workspace import qualify
 
 _LOG = logging.getLogger("tickerlake")
@@ -151,8 +151,15 @@ def register_external_tables(
     def full_name(dataset: str, name: str) -> str:
         return f"{quote(namespace_name(prefix, dataset))}.{quote(name)}"
 
-    def begin(dataset: str) -> None:
-        unclaimed[dataset] = _open_namespace(spark, namespace_name(prefix, dataset), root, signed)
+    def begin(datasets: list[str]) -> None:
+        missing = []
+        for dataset in datasets:
+            namespace, unclaimed[dataset] = namespace_name(prefix, dataset), {}
+            if spark.catalog.databaseExists(quote(namespace)):
+                unclaimed[dataset] = _signatures(spark, namespace, signed)
+            else:
+                missing.append(namespace)
+        _create_namespaces(spark, missing, root)
 
     def register(tables: list[Row]) -> None:
         statements, new_models = [], {}
@@ -194,22 +201,25 @@ def register_external_tables(
         for batch in _batches(rows, _TABLES_IN_FLIGHT):
             if len(models) > _REMEMBERED_SCHEMAS:
                 models.clear()
-            list(pool.map(begin, {table.dataset for table in batch} - set(unclaimed)))
+            unopened = {table.dataset for table in batch} - set(unclaimed)
+            list(pool.map(begin, _batches(unopened, _STATEMENTS_PER_CALL)))
             located = (table for table in batch if table.location is not None)
             list(pool.map(register, _batches(located, _STATEMENTS_PER_CALL)))
             list(pool.map(finish, set(unclaimed) - {batch[-1].dataset}))
         list(pool.map(finish, set(unclaimed)))
 
 
-def _open_namespace(
-    spark: SparkSession, namespace: str, root: str, signed: re.Pattern
-) -> dict[str, str | None]:
-    """Create a namespace if it is missing, and return the `_signatures` of its tables."""
-    if spark.catalog.databaseExists(quote(namespace)):
-        return _signatures(spark, namespace, signed)
-    location = re.sub(r"([\\'])", r"\\\1", f"{root}/{CONTROL_FOLDER}/namespaces/{namespace}")
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote(namespace)} LOCATION '{location}'")
-    return {}
+def _create_namespaces(spark: SparkSession, namespaces: list[str], root: str) -> None:
+    statements = []
+    for namespace in namespaces:
+        location = f"{root}/{CONTROL_FOLDER}/namespaces/{namespace}"
+        if location.startswith("file:"):
+            # Hadoop would start a process to set the folder's mode, while the catalog is locked.
+            make_folder(location)
+        statements.append(
+            f"CREATE NAMESPACE IF NOT EXISTS {quote(namespace)} LOCATION {_sql_text(location)}"
+        )
+    _run_together(spark, statements)
 
 
 def _signatures(spark: SparkSession, namespace: str, signed: re.Pattern) -> dict[str, str | None]:
