@@ -403,6 +403,28 @@ def test_registered_lake_files_can_be_queried_and_outlive_their_namespace(spark,
     assert (tmp_path / "set/late/A&B.parquet").read_bytes() == content
 
 
+@pytest.mark.parametrize("scripts", [True, False])
+def test_lake_files_with_like_columns_are_defined_once(
+    spark, tmp_path, monkeypatch, configure, scripts
+):
+    configure({"spark.sql.scripting.enabled": scripts})
+    stems = ["a", "b'; END", "c[1]", "d${spark.app.name}", "e\\n", "f %20?", "g\u00e9"]
+    files = {f"set/{stem}.parquet": parquet_bytes({"x": [stem]}) for stem in stems}
+    root, prefix = write_files(tmp_path, files), fresh_name("lake")
+    calls = spy_on(monkeypatch, spark, "sql")
+    for _ in range(2):
+        lake.register_lake(spark, root, prefix)
+    statements = " ".join(call.args[0] for call in calls.call_args_list)
+    assert (statements.count("CREATE TABLE"), statements.count(" USING ")) == (len(stems), 1)
+    assert sorted(catalog_rows(spark, f"{prefix}_set").values()) == [[(stem,)] for stem in stems]
+    spark.sql(f"DROP TABLE {prefix}_set.g_")
+    assert len(os.listdir(tmp_path / "set")) == len(stems)
+
+    write_files(tmp_path, {"set/c[1].parquet": b"spoiled for this test"})
+    lake.register_lake(spark, root, prefix)
+    assert not spark.catalog.tableExists(f"{prefix}_set.c_1_")
+
+
 def test_compaction_writes_as_many_files_as_the_rows_need(spark, tmp_path, caplog):
     files = {f"set/{n}.parquet": parquet_bytes(price_columns()) for n in range(40)}
     src = write_files(tmp_path / "in", {**files, "set/cut.parquet": b"PAR1"})
