@@ -3,15 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import plain_files
 from tests.support.compare import assert_matches_sql, assert_same_rows
+from tickerlake.operators import sieves
 from tickerlake.operators.skew import SMALL_GROUP_SETTING
+from tickerlake.plans import updates
 from tickerlake.plans.history import stock_history
 from tickerlake.registry import named_queries
+from tickerlake.schemas import NUMBER_COLUMNS
 from tickerlake.sources.tables import read_companies, read_prices
 from tickerlake.statements import plain_sql
-from tickerlake.workspace import materialize, shared_folder
+from tickerlake.workspace import fresh_name, materialize, shared_folder
 
 QUERIES = named_queries()
 
@@ -41,6 +45,7 @@ def plan_of(df, capsys) -> str:
         "write_history_by_year",
         "publish_history_from_lake",
         "archives_to_history",
+        "upsert_daily_prices",
         "extend_history",
         "stitched_history",
         "momentum_quintiles",
@@ -89,3 +94,59 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     stored = materialize(spark.range(3)).inputFiles()
     folder = shared_folder(spark).removeprefix("file:")
     assert stored and all(f"{folder}/scratch_" in path for path in stored)
+
+
+def made_up_prices(spark, n_symbols: int, n_days: int):
+    """Random numbers, which do not compress, for each symbol on each day from 2020 on."""
+    return spark.range(n_symbols * n_days).select(
+        F.col("id").alias("row_id"),
+        F.expr(f"date_add(DATE '2020-01-01', int(id % {n_days}))").alias("trade_date"),
+        F.expr(f"concat('S', id div {n_days})").alias("symbol"),
+        F.lit("EQ").alias("series"),
+        *(
+            (F.rand(seed * 1000) * 1e6).cast("bigint" if name == "volume" else "double").alias(name)
+            for seed, name in enumerate(NUMBER_COLUMNS)
+        ),
+    )
+
+
+def bytes_shuffled_by(spark, action) -> int:
+    def total():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = total()
+    action()
+    return total() - before
+
+
+def read_through(df) -> None:
+    df.write.format("noop").mode("overwrite").save()
+
+
+def test_stored_prices_are_shuffled_once_from_start_to_reader(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    prices, output = materialize(made_up_prices(spark, 50, 700)), fresh_name("prices")
+    feed = prices.where("row_id % 97 = 0").withColumnRenamed("row_id", "message_id")
+    stored = updates.StoredPrices(spark, str(tmp_path), output)
+
+    def upsert():
+        stored.start(prices)
+        stored.merge(feed.withColumn("vwap", F.lit(-1.0)))
+        read_through(spark.table(output))
+
+    once = bytes_shuffled_by(spark, lambda: read_through(prices.repartition("symbol")))
+    assert bytes_shuffled_by(spark, upsert) < 1.5 * once
+    for table in (stored.read(), spark.table(output)):
+        assert_same_rows(table.groupBy("outcome").count(), [("kept", 34_639), ("updated", 361)])
+
+
+@pytest.mark.parametrize("n_words", [1, 1 << 20])
+def test_a_sieve_loses_no_row_and_passes_every_match_even_when_full(spark, monkeypatch, n_words):
+    monkeypatch.setattr(sieves, "_WORDS", n_words)
+    rows = spark.range(1000).selectExpr("id", "nullif(id, 0) AS key")
+    keys = rows.where("id % 10 = 0").select(F.col("key").cast("int"))
+    passed, rest = sieves.sieve(rows, keys, ["key"])
+    assert_same_rows(passed.union(rest).select("id"), zip(range(1000)))
+    assert rest.where("id % 10 = 0").isEmpty()

@@ -28,7 +28,7 @@ def join_lookup(
     partition of a join that has an aggregation on one side.
     """
     on = _as_list(on)
-    is_hot = None if _is_broadcast_size(lookup) else hot_groups(facts, on)
+    is_hot = None if is_broadcast_size(lookup) else hot_groups(facts, on)
     if is_hot is None:
         return facts.join(lookup, on, how)
     partners = broadcast_if_few(lookup.where(is_hot))
@@ -75,7 +75,7 @@ def _as_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def _is_broadcast_size(df: DataFrame) -> bool:
+def is_broadcast_size(df: DataFrame) -> bool:
     """Whether Spark's size estimate, which PySpark does not expose, is within its threshold."""
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold

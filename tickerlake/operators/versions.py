@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.functions.values import all_known
+from tickerlake.operators.sieves import sieve
 from tickerlake.schemas import NUMBER_COLUMNS, PRICE_KEY
+from tickerlake.workspace import materialize
 
 
 def newest_values(columns: Sequence[str], version: str | Column) -> list[Column]:
@@ -35,6 +37,19 @@ def standing_prices(rows: DataFrame, version: str = "row_id") -> DataFrame:
     )
 
 
+def sieved_standing_prices(prices: DataFrame) -> DataFrame:
+    """`standing_prices` for callers that need every column: most rows are not shuffled.
+
+    The keys that repeat are found when this is called, from the key columns alone. All other rows
+    stand as they are.
+    """
+    keyed = prices.where(has_price_key())
+    repeated = materialize(keyed.groupBy(*PRICE_KEY).count().where(F.col("count") > 1))
+    contested, alone = sieve(keyed, repeated, PRICE_KEY)
+    standing = standing_prices(contested)
+    return standing.unionByName(alone.select(standing.columns))
+
+
 def latest_companies(companies: DataFrame, *columns: str) -> DataFrame:
     """One row per symbol, with `columns` from its most recently loaded metadata row."""
     known = companies.where(F.col("symbol").isNotNull())

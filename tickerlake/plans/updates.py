@@ -9,10 +9,12 @@ from tickerlake.operators.calendar import in_periods_of
 from tickerlake.operators.columns import add_year
 from tickerlake.operators.joins import join_lookup, join_null_safe
 from tickerlake.operators.numbering import number_rows
+from tickerlake.operators.sieves import sieve
 from tickerlake.operators.versions import (
     has_price_key,
     latest_companies,
     newest_values,
+    sieved_standing_prices,
     standing_prices,
 )
 from tickerlake.plans.history import history_rows
@@ -70,7 +72,8 @@ class StoredPrices:
     def start(self, prices: DataFrame) -> None:
         """Store the standing rows of the loaded prices, unless the table exists."""
         no_message = F.lit(None).cast("bigint").alias("message_id")
-        rows = standing_prices(prices).select(*PRICE_COLUMNS, no_message)
+        standing = self.read() if self.table.exists() else sieved_standing_prices(prices)
+        rows = standing.select(*PRICE_COLUMNS, no_message)
         self.table.start(rows.withColumn("outcome", F.lit("kept")))
 
     def merge(self, feed: DataFrame) -> None:
@@ -79,11 +82,10 @@ class StoredPrices:
         numbers = F.struct(*NUMBER_COLUMNS)
         newest = materialize(standing_prices(feed, "message_id"))
         # Untouched parts and months are not read, and other untouched rows go before the join.
-        stored = (
-            self.table.read(self.table.parts_of(newest))
-            .where(in_periods_of(newest))
-            .join(newest, list(PRICE_KEY), "left_semi")
-            .select(*PRICE_KEY, numbers.alias("stored"), F.col("message_id").alias("stored_id"))
+        nearby = self.table.read(self.table.parts_of(newest)).where(in_periods_of(newest))
+        candidates, _ = sieve(nearby, newest, PRICE_KEY)
+        stored = candidates.join(newest, list(PRICE_KEY), "left_semi").select(
+            *PRICE_KEY, numbers.alias("stored"), F.col("message_id").alias("stored_id")
         )
         outcome = (
             F.when(F.col("stored").isNull(), "inserted")

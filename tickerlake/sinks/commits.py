@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerlake.functions.names import literal_path, quote
+from tickerlake.operators.joins import is_broadcast_size
+from tickerlake.operators.sieves import sieve_sql
 from tickerlake.storage import exists, list_folder, read_text, write_text
 from tickerlake.workspace import fresh_name, qualify, scan_parquet
 
@@ -186,7 +188,7 @@ class KeyedTable(_Committed):
         if not merges:
             return scan(clean)
         changes = self._scan_merges(schema, merges).where(" OR ".join(map(_is_waiting, merges)))
-        statement = self._statement(schema, "{clean}", "{touched}", "{changes}")
+        statement = self._statement(schema, merges, "{clean}", "{touched}", "{changes}")
         return self.spark.sql(statement, clean=scan(clean), touched=scan(touched), changes=changes)
 
     def last_change(self) -> DataFrame:
@@ -212,10 +214,19 @@ class KeyedTable(_Committed):
 
         waiting = {merge["folder"]: _is_waiting(merge) for merge in merges}
         changes = self._union_sql(_merge_schema(schema), waiting)
-        self._show(name, self._statement(schema, scan(clean), scan(touched), changes))
+        self._show(name, self._statement(schema, merges, scan(clean), scan(touched), changes))
 
-    def _statement(self, schema: StructType, clean: str, touched: str, changes: str) -> str:
-        """The standing rows, from the parts without and with waiting merges and those merges."""
+    def _statement(
+        self, schema: StructType, merges: list[dict], clean: str, touched: str, changes: str
+    ) -> str:
+        """The standing rows, from the parts without and with waiting merges and those merges.
+
+        If the merged keys are too many to broadcast, a sieve keeps most unchanged rows out of the
+        join, which would otherwise shuffle the touched parts whole for every reader.
+        """
+        if merges and not is_broadcast_size(self._scan_merges(schema, merges).select(*self.key)):
+            touched, unchanged = sieve_sql(touched, changes, [schema[name] for name in self.key])
+            clean = f"(SELECT * FROM {clean} UNION ALL SELECT * FROM {unchanged})"
         key, columns = [*map(quote, self.key)], [*map(quote, schema.names)]
         same_key = " AND ".join(f"stored.{name} <=> changed.{name}" for name in key)
         newest = ", ".join(name if name in key else f"max_by({name}, _change)" for name in columns)
