@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.support import plain_files
 from tests.support.compare import assert_matches_sql, assert_same_rows
+from tickerlake.analytics.indicators import year_range_breakouts
 from tickerlake.operators import sieves
+from tickerlake.operators.bars import daily_bars
 from tickerlake.operators.skew import SMALL_GROUP_SETTING
 from tickerlake.plans import updates
 from tickerlake.plans.history import stock_history
@@ -150,3 +152,12 @@ def test_a_sieve_loses_no_row_and_passes_every_match_even_when_full(spark, monke
     passed, rest = sieves.sieve(rows, keys, ["key"])
     assert_same_rows(passed.union(rest).select("id"), zip(range(1000)))
     assert rest.where("id % 10 = 0").isEmpty()
+
+
+def test_a_larger_market_gets_more_tasks_for_its_look_backs(spark, capsys):
+    def n_tasks(n_symbols):
+        bars = daily_bars(made_up_prices(spark, n_symbols, 1000))
+        plan = plan_of(year_range_breakouts(bars), capsys)
+        return int(re.search(r"hashpartitioning\(symbol#\d+, (\d+)\)", plan)[1])
+
+    assert n_tasks(20_000) == pytest.approx(4 * n_tasks(5_000), rel=0.05)

@@ -9,10 +9,14 @@ from tickerlake.functions.aggregates import add_up
 from tickerlake.operators.bars import SESSIONS_PER_YEAR, earlier, with_clipped_return
 from tickerlake.operators.columns import add_year
 from tickerlake.operators.rolling import with_rolling_moments
+from tickerlake.workspace import task_count_for
 
 # One average is above another only by more than this, so that rounding causes no crossings.
 CROSSING_MARGIN = 1e-6
 
+# While bars are sorted for their look-backs, they take some sixty times their stored size.
+_LOOK_BACK_BYTES_PER_TASK = 2 << 20
+
 
 def moving_average_crossovers(bars: DataFrame) -> DataFrame:
     """Moving averages of the close, and the `crossing` of the 50-bar one over the 200-bar one."""
@@ -141,8 +145,10 @@ def year_range_breakouts(bars: DataFrame, days: int = 364, min_bars: int = 100)
         "high": F.struct(close.alias("level"), "trade_date"),
         "low": F.struct((-close).alias("level"), "trade_date"),
     }
+    # Left alone, Spark would size the tasks by the compressed bars, before they are doubled.
+    by_symbol = bars.repartition(task_count_for(bars, _LOOK_BACK_BYTES_PER_TASK), "symbol")
     # Each bar has an echo at the same offset in the next block.
-    echoed = bars.repartition("symbol").withColumn("is_echo", F.explode(F.lit([False, True])))
+    echoed = by_symbol.withColumn("is_echo", F.explode(F.lit([False, True])))
     placed = echoed.withColumns(
         {"block": F.floor(day / days) + is_echo.cast("int"), "offset": F.pmod(day, days)}
     )

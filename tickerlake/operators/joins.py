@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.operators.skew import hot_groups
 from tickerlake.operators.versions import latest_companies
+from tickerlake.workspace import estimated_bytes
 
 _FEW_ROWS = 100_000
 
@@ -76,6 +77,6 @@ def _as_list(on: str | Sequence[str]) -> list[str]:
 
 
 def is_broadcast_size(df: DataFrame) -> bool:
-    """Whether Spark's size estimate, which PySpark does not expose, is within its threshold."""
+    """Whether Spark's size estimate is within its threshold."""
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return estimated_bytes(df) <= threshold

@@ -1,5 +1,6 @@
 """Working folders in the storage that the whole cluster shares."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -15,6 +16,10 @@ from tickerlake.stores import STORE_SETTINGS
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # On one machine, tasks beyond this many or the number of cores only add their cost of starting.
 _LOCAL_TASKS = 16
+# Spark multiplies the sizes of a join's sides, so an estimate is followed only this far.
+_MOST_WAVES = 64
+# What Spark estimates from a source whose size it does not know lies far above this.
+_UNKNOWN_BYTES = 1 << 50
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -129,3 +134,16 @@ def task_count(spark: SparkSession) -> int:
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(shuffle_partitions, _LOCAL_TASKS) if _is_local(spark) else shuffle_partitions
     return max(spark.sparkContext.defaultParallelism, wanted)
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate of a frame's size as stored, which PySpark does not expose."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def task_count_for(df: DataFrame, bytes_per_task: int) -> int:
+    """`task_count`, or more if a task would get over `bytes_per_task` of the `estimated_bytes`."""
+    least, size = task_count(df.sparkSession), estimated_bytes(df)
+    if size >= _UNKNOWN_BYTES:
+        return least
+    return min(max(least, math.ceil(size / bytes_per_task)), least * _MOST_WAVES)
