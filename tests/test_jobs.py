@@ -477,6 +477,20 @@ def test_a_history_extended_in_overlapping_steps_equals_a_rebuild(spark, tmp_pat
     assert_matches_sql(growing.read(), queries.extend_history, odd_dir)
 
 
+@pytest.mark.parametrize("shares", [(0, 1), (1, 0)])
+def test_merged_and_rewritten_extensions_can_follow_each_other(
+    spark, tmp_path, odd_dir, monkeypatch, shares
+):
+    feed, companies = read_feed(spark, odd_dir), read_companies(spark, odd_dir)
+    growing = updates.GrowingHistory(spark, str(tmp_path), fresh_name("history"))
+    growing.start(read_prices(spark, odd_dir), companies)
+    for turn in range(3):
+        monkeypatch.setattr(updates, "REWRITE_SHARE", shares[turn % 2])
+        growing.extend(feed.where(F.col("message_id") % 3 <= turn), companies)
+    for rows in (growing.read(), spark.table(growing.table.name).select(growing.read().columns)):
+        assert_matches_sql(rows, queries.extend_history, odd_dir)
+
+
 def test_a_delivery_for_one_symbol_needs_only_its_own_parts(spark, tmp_path):
     def rows(table, *bars):
         ids = ({"row_id": n, "message_id": n, **bar} for n, bar in enumerate(bars))

@@ -14,7 +14,7 @@ from tickerlake.operators.skew import SMALL_GROUP_SETTING
 from tickerlake.plans import updates
 from tickerlake.plans.history import stock_history
 from tickerlake.registry import named_queries
-from tickerlake.schemas import NUMBER_COLUMNS
+from tickerlake.schemas import NUMBER_COLUMNS, TABLE_SCHEMAS
 from tickerlake.sources.tables import read_companies, read_prices
 from tickerlake.statements import plain_sql
 from tickerlake.workspace import fresh_name, materialize, shared_folder
@@ -161,3 +161,22 @@ def test_a_larger_market_gets_more_tasks_for_its_look_backs(spark, capsys):
         return int(re.search(r"hashpartitioning\(symbol#\d+, (\d+)\)", plan)[1])
 
     assert n_tasks(20_000) == pytest.approx(4 * n_tasks(5_000), rel=0.05)
+
+
+def test_history_rows_are_shuffled_only_to_be_numbered(spark, tmp_path):
+    prices = materialize(made_up_prices(spark, 50, 700))
+    feed = prices.where("row_id % 700 = 350").withColumnRenamed("row_id", "message_id")
+    described = [{"meta_id": n, "symbol": f"S{n}"} for n in range(50)]
+    companies = materialize(spark.createDataFrame(described, TABLE_SCHEMAS["stock_metadata"]))
+    growing = updates.GrowingHistory(spark, str(tmp_path))
+
+    def renumber_half():
+        growing.start(prices, companies)
+        growing.extend(feed, companies)
+        read_through(growing.read())
+
+    shuffled = bytes_shuffled_by(spark, renumber_half)
+    by_symbol = materialize(growing.table.read()).repartition("Symbol")
+    assert shuffled < 2 * bytes_shuffled_by(spark, lambda: read_through(by_symbol))
+    numbers = growing.read().groupBy("Row_number").count()
+    assert_same_rows(numbers, [(number, 50) for number in range(1, 702)])

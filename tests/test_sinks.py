@@ -77,6 +77,17 @@ def test_merges_add_replace_and_remove_rows(spark, tmp_path, max_merges):
     assert_same_rows(at_start, [("a", 1), ("b", 1), (None, 1), ("kept", 1)])
 
 
+def test_replacing_parts_leaves_the_others_and_their_merges(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], part="id div 10")
+    table.start(spark.range(0, 20, 10))
+    table.merge(spark.range(1, 20, 10))
+    with pytest.raises(ValueError, match="not replaced"):
+        table.replace([1], spark.range(2, 30, 10))
+    table.replace([1], spark.range(12, 30, 10))
+    assert_same_rows(table.read(), [(0,), (1,), (12,), (22,)])
+    assert_same_rows(table.last_change(), [(12,), (22,)])
+
+
 def test_a_changing_table_can_be_published_to_the_catalog_again_and_again(spark, tmp_path):
     table, name = KeyedTable(spark, str(tmp_path), ["id"]), fresh_name("keyed")
     table.start(spark.range(2))

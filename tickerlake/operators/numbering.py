@@ -1,5 +1,6 @@
 """Row numbers and top-k lists that stay parallel when one group holds much of the data."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +13,11 @@ from tickerlake.workspace import materialize, task_count
 
 
 def number_rows(
-    df: DataFrame, by: Sequence[str], order: Sequence[str], name: str = "row_no"
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    name: str = "row_no",
+    rows_per_task: int | None = None,
 ) -> DataFrame:
     """Number each group's rows from 1 by ascending `order`, nulls first, as a bigint column.
 
@@ -22,21 +27,37 @@ def number_rows(
     date; otherwise, and within a day that is itself hot, they are sampled ranges. Null is a key
     like any other, and an empty `by` numbers the whole frame.
 
+    With `rows_per_task`, groups are dealt out in ranges of `by` of about that size rather than by
+    hash. Neighbouring groups then lie together, and can be written without another shuffle.
+
     The group sizes are measured when this is called, from the key columns alone. Materialize a
     frame that is costly to compute before passing it in.
     """
     in_one_task = F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint")
+
+    def number_whole(groups: DataFrame) -> DataFrame:
+        if by and rows_per_task:
+            cores = df.sparkSession.sparkContext.defaultParallelism
+            n_tasks = max(cores, math.ceil(groups.count() / rows_per_task))
+            groups = groups.repartitionByRange(n_tasks, *by)
+        return groups.withColumn(name, in_one_task)
+
     is_hot = hot_groups(df, by)
     if is_hot is None:
-        return df.withColumn(name, in_one_task)
+        return number_whole(df)
     if df.schema[order[0]].dataType == DateType() and "_day" not in by:
-        return _number_by_day(df, is_hot, by, order, name)
-    others = df.where(~is_hot).withColumn(name, in_one_task)
+        return _number_by_day(df, is_hot, by, order, name, rows_per_task)
+    others = number_whole(df.where(~is_hot))
     return others.unionByName(_number_in_ranges(df.where(is_hot), by, order, name))
 
 
 def _number_by_day(
-    df: DataFrame, is_hot: Column, by: Sequence[str], order: Sequence[str], name: str
+    df: DataFrame,
+    is_hot: Column,
+    by: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    rows_per_task: int | None,
 ) -> DataFrame:
     """Number a hot group's days apart and add the rows before each; still one shuffle of `df`."""
     piece = [*by, "_day"]
@@ -44,7 +65,7 @@ def _number_by_day(
     days = cut.where(is_hot).groupBy(piece).agg(F.count("*").alias("_rows"))
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_day"))
     shifts = materialize(days.select(*piece, (rows_so_far - F.col("_rows")).alias("_before")))
-    numbered = number_rows(cut, piece, order, name)
+    numbered = number_rows(cut, piece, order, name, rows_per_task)
     return (
         join_null_safe(numbered, broadcast_if_few(shifts), piece, "left")
         .withColumn(name, F.col(name) + F.coalesce("_before", F.lit(0)))

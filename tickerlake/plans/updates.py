@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.operators.calendar import in_periods_of
 from tickerlake.operators.columns import add_year
-from tickerlake.operators.joins import join_lookup, join_null_safe
+from tickerlake.operators.joins import is_broadcast_size, join_lookup, join_null_safe
 from tickerlake.operators.numbering import number_rows
 from tickerlake.operators.sieves import sieve
 from tickerlake.operators.versions import (
@@ -27,12 +27,20 @@ from tickerlake.workspace import materialize
 # Enough for a few gigabytes a year. Choose more for a larger market, once for a table's lifetime.
 SYMBOL_BUCKETS = 8
 
+# If more than this share of some parts' rows is renumbered, the parts are written anew.
+REWRITE_SHARE = 0.25
+
+_NUMBERED_ROWS_PER_TASK = 500_000
 _COMPANY_VALUES = ("company_name", "industry", "series", "isin_code")
 
 
 def year_and_bucket(year: str, symbol_buckets: int) -> str:
     """SQL that numbers the parts of a price table by `year`, and within it by a symbol's bucket."""
-    return f"coalesce({year}, 0) * {symbol_buckets} + pmod(hash(symbol), {symbol_buckets})"
+    return f"coalesce({year}, 0) * {symbol_buckets} + {_bucket(symbol_buckets)}"
+
+
+def _bucket(symbol_buckets: int) -> str:
+    return f"pmod(hash(symbol), {symbol_buckets})"
 
 
 def dedupe_prices(prices: DataFrame) -> DataFrame:
@@ -130,14 +138,16 @@ class GrowingHistory:
         """Publish the history of the loaded prices, unless the table exists."""
         if not self.table.exists():
             loaded = prices.withColumns({"from_feed": F.lit(False), "sequence_no": F.col("row_id")})
-            self.table.start(self._numbered(history_rows(loaded, companies, self._ORIGIN)))
+            rows = self._numbered(history_rows(loaded, companies, self._ORIGIN))
+            self.table.start(rows, gather=False)
         self._update_lengths()
 
     def extend(self, feed: DataFrame, companies: DataFrame) -> None:
         """Add the messages that are not in the history yet.
 
-        Only a symbol's rows from the day of its earliest new message on are renumbered and written,
-        and only the parts that can hold such rows are read.
+        Only a symbol's rows from the day of its earliest new message on are renumbered, and only
+        the parts that can hold such rows are read. Few such rows are merged in. If they are many,
+        those parts are written anew, so that no reader has to join the two versions.
         """
         self._update_lengths()
         delivered = feed.withColumns({"from_feed": F.lit(True), "sequence_no": F.col("message_id")})
@@ -147,18 +157,33 @@ class GrowingHistory:
 
         day = _day_in_order(F.col("Date"))
         first_new = materialize(new.groupBy("Symbol").agg(F.min(day).alias("first_new_day")))
-        nearby = join_lookup(self.table.read(self._parts_from(new)), first_new, "Symbol")
-        moved = materialize(nearby.where(day >= F.col("first_new_day")))
-        n_moved = moved.groupBy("Symbol").agg((-F.count("*")).alias("n_rows"))
-        kept = self.lengths.read().unionByName(n_moved).groupBy("Symbol")
+        parts = self._parts_from(new)
+        nearby = join_lookup(self.table.read(parts), first_new, "Symbol", "left")
+        moves = F.coalesce(day >= F.col("first_new_day"), F.lit(False))
+        counts = F.count("*").alias("n_read"), F.count_if(moves).alias("n_moved")
+        counts = materialize(nearby.groupBy("Symbol").agg(*counts))
+        taken_off = counts.select("Symbol", (-F.col("n_moved")).alias("n_rows"))
+        kept = self.lengths.read().unionByName(taken_off).groupBy("Symbol")
         kept = materialize(kept.agg(F.sum("n_rows").cast("int").alias("rows_before")))
 
-        tails = self._numbered(moved.select(new.columns).unionByName(new))
-        continued = (F.col("Row_number") + F.coalesce("rows_before", F.lit(0))).alias("Row_number")
-        tails = join_lookup(tails, kept, "Symbol", "left")
-        tails = materialize(tails.select(continued, *new.columns))
-        # A number that has passed to a row of another year is no longer a key of its old year.
-        self.table.merge(tails, removed=join_null_safe(moved, tails, self._KEY, "left_anti"))
+        def renumbered(moved: DataFrame) -> DataFrame:
+            # Joining first leaves the rows where the numbering has put them, ready to be written.
+            tails = moved.select(new.columns).unionByName(new)
+            tails = self._numbered(join_lookup(tails, kept, "Symbol", "left"))
+            continued = F.col("Row_number") + F.coalesce("rows_before", F.lit(0))
+            return tails.select(continued.alias("Row_number"), *new.columns)
+
+        n_read, n_moved = counts.agg(F.sum("n_read"), F.sum("n_moved")).first()
+        if n_moved and n_moved > REWRITE_SHARE * n_read:
+            tails = renumbered(nearby.where(moves))
+            rows = tails.unionByName(nearby.where(~moves).select(tails.columns))
+            # The unmoved rows still lie by parts, unless they were shuffled to meet `first_new`.
+            self.table.replace(parts, rows, gather=not is_broadcast_size(first_new))
+        else:
+            moved = materialize(nearby.where(moves))
+            tails = materialize(renumbered(moved))
+            # A number that has passed to a row of another year is no longer a key of its old year.
+            self.table.merge(tails, removed=join_null_safe(moved, tails, self._KEY, "left_anti"))
         self._update_lengths()
 
     def read(self) -> DataFrame:
@@ -183,7 +208,14 @@ class GrowingHistory:
         }
 
     def _numbered(self, rows: DataFrame) -> DataFrame:
-        numbered = number_rows(rows, ["Symbol"], ["Date", *self._ORIGIN], "Row_number")
+        """Each task gets neighbouring symbols of a bucket, so that it writes to few parts."""
+        numbered = number_rows(
+            rows.withColumn("_bucket", F.expr(_bucket(self.symbol_buckets))),
+            ["_bucket", "Symbol"],
+            ["Date", *self._ORIGIN],
+            "Row_number",
+            _NUMBERED_ROWS_PER_TASK,
+        )
         return numbered.select(F.col("Row_number").cast("int"), *rows.columns)
 
 

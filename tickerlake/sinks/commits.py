@@ -146,10 +146,28 @@ class KeyedTable(_Committed):
         if self.exists() and self._state()["part"] != part:
             raise ValueError(f"{self.root} is laid out by {self._state()['part']}, not by {part}")
 
-    def start(self, rows: DataFrame) -> None:
-        """Write the starting rows as change 0, unless the table exists."""
+    def start(self, rows: DataFrame, gather: bool = True) -> None:
+        """Write the starting rows as change 0, unless the table exists.
+
+        Turn `gather` off to save a shuffle if each task's rows already fall into few parts.
+        """
         if not self.exists():
-            self._commit({**self._first_state(rows), "bases": self._write_parts(rows)})
+            self._commit({**self._first_state(rows), "bases": self._write_parts(rows, gather)})
+        self._refresh_view()
+
+    def replace(self, parts: Collection[int], rows: DataFrame, gather: bool = True) -> None:
+        """As the next change, make `rows` all that `parts` hold. They may also begin new parts.
+
+        If much of those parts changes, this is cheaper than a merge, above all for the readers.
+        `gather` is as in `start`.
+        """
+        state = self._state()
+        written = self._write_parts(rows, gather)
+        replaced = sorted(map(int, written))
+        if strayed := _parts_in(state).intersection(replaced).difference(parts):
+            raise ValueError(f"Rows lie in the parts {sorted(strayed)}, which are not replaced")
+        state = _with_bases(state, set(parts), written)
+        self._commit({**state, "number": state["number"] + 1, "replaced": replaced})
         self._refresh_view()
 
     def merge(
@@ -160,7 +178,8 @@ class KeyedTable(_Committed):
         if number >= self.next_number():
             state = self._state() if self.exists() else self._first_state(rows)
             if len(state["merges"]) >= self.max_merges:
-                state = self._with_rewritten(state, set(state["merges"][0]["parts"]))
+                oldest = set(state["merges"][0]["parts"])
+                state = _with_bases(state, oldest, self._write_parts(self.read(oldest)))
             merges = [*state["merges"], self._write_merge(rows, removed, number)]
             self._commit({**state, "number": number, "merges": merges})
         self._refresh_view()
@@ -194,8 +213,8 @@ class KeyedTable(_Committed):
     def last_change(self) -> DataFrame:
         """The rows that the newest change wrote, as they were stored."""
         state = self._state()
-        if not state["merges"]:
-            return self.read()
+        if not state["merges"] or state["merges"][-1]["number"] != state["number"]:
+            return self.read(state.get("replaced"))
         schema = StructType.fromJson(state["schema"])
         changes = self._scan_merges(schema, state["merges"][-1:])
         return changes.where(~F.col("_removed")).select(schema.names)
@@ -254,9 +273,10 @@ class KeyedTable(_Committed):
     def _with_part(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("_part", F.expr(self.part).cast("int"))
 
-    def _write_parts(self, rows: DataFrame) -> dict[str, str]:
+    def _write_parts(self, rows: DataFrame, gather: bool = True) -> dict[str, str]:
         """Write a subfolder for each part, and return the folder under each part's number."""
-        folder, gathered = fresh_name("parts"), self._with_part(rows).hint("rebalance", "_part")
+        folder, placed = fresh_name("parts"), self._with_part(rows)
+        gathered = placed.hint("rebalance", "_part") if gather else placed
         in_order = gathered.sortWithinPartitions("_part", *self.sort_by)
         in_order.write.partitionBy("_part").parquet(self._path(folder))
         names = (name for name, _ in list_folder(self._path(folder)))
@@ -273,11 +293,12 @@ class KeyedTable(_Committed):
         in_order.write.parquet(self._path(merge["folder"]))
         return {**merge, "parts": sorted(self.parts_of(self._scan_merges(rows.schema, [merge])))}
 
-    def _with_rewritten(self, state: dict, parts: set[int]) -> dict:
-        """The state after all waiting merges have been worked into the given parts."""
-        others = {part: folder for part, folder in state["bases"].items() if int(part) not in parts}
-        merges, _, _ = _plan_reading(state, _parts_in(state) - parts)
-        return {**state, "bases": others | self._write_parts(self.read(parts)), "merges": merges}
+
+def _with_bases(state: dict, parts: set[int], written: dict[str, str]) -> dict:
+    """The state after the given parts have been written anew, so that no merge waits on them."""
+    others = {part: folder for part, folder in state["bases"].items() if int(part) not in parts}
+    merges, _, _ = _plan_reading(state, _parts_in(state) - parts)
+    return {**state, "bases": others | written, "merges": merges}
 
 
 def _parts_in(state: dict) -> set[int]:
