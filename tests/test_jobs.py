@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import threading
 from functools import partial
 from unittest.mock import Mock
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.folders import file_stamps, write_files
@@ -31,7 +33,7 @@ from tickerlake.plans import (
 from tickerlake.quality.prices import validate_prices
 from tickerlake.reports.trading import refresh_dashboard
 from tickerlake.schemas import REPAIRED_SCHEMA, TABLE_SCHEMAS
-from tickerlake.sinks import file_tables
+from tickerlake.sinks import catalog, file_tables
 from tickerlake.sinks.catalog import register_external_table
 from tickerlake.sources.archives import check_archives, list_archives
 from tickerlake.sources.csv_blocks import file_blocks
@@ -425,6 +427,81 @@ def test_lake_files_with_like_columns_are_defined_once(
     assert not spark.catalog.tableExists(f"{prefix}_set.c_1_")
 
 
+def tables_over_one_file(spark, root: str, n_tables: int):
+    """The tables `t0`, `t1` and so on over `<root>/a.parquet`, a hundred to a dataset."""
+    column = F.struct(F.lit("x").alias("name"), F.lit('"long"').alias("type"))
+    return spark.range(n_tables).select(
+        F.format_string("set%02d", F.floor(F.col("id") / 100)).alias("dataset"),
+        F.format_string("t%d", "id").alias("table_name"),
+        F.lit(f"{root}/a.parquet").alias("location"),
+        F.array(column).alias("columns"),
+    )
+
+
+def test_a_slow_catalog_call_neither_holds_up_later_tables_nor_loses_any(
+    spark, tmp_path, monkeypatch
+):
+    write_files(tmp_path, {"a.parquet": parquet_bytes({"x": [7]})})
+    root, prefix = f"file:{tmp_path}", fresh_name("lake")
+    tables = tables_over_one_file(spark, root, 1200)
+    run, last_is_done, overtaken, dropped = spark.sql, threading.Event(), [], []
+
+    def run_first_table_last(statement):
+        if "_set00`.`t1`" in statement:
+            overtaken.append(last_is_done.wait(60))
+        if "DROP TABLE" in statement:
+            dropped.append(statement)
+        result = run(statement)
+        if "_set11`.`t1199`" in statement:
+            last_is_done.set()
+        return result
+
+    monkeypatch.setattr(spark, "sql", run_first_table_last)
+    catalog.register_external_tables(tables, prefix, root)
+    assert overtaken == [True]
+    last_is_done.clear()
+    catalog.register_external_tables(tables.where("table_name != 't2'"), prefix, root)
+    assert overtaken == [True, True]
+    assert dropped == [f"DROP TABLE `{prefix}_set00`.`t2`"]
+    listed = (run(f"SHOW TABLES IN {prefix}_set{n:02d}").collect() for n in range(12))
+    assert [sum(not table.isTemporary for table in rows) for rows in listed] == [99] + [100] * 11
+    assert_same_rows(spark.table(f"{prefix}_set11.t1199"), [(7,)])
+
+
+@pytest.mark.parametrize("refused", ["t1", "t1099"])
+def test_a_refused_table_fails_the_registration(spark, tmp_path, monkeypatch, refused):
+    root, run = f"file:{tmp_path}", spark.sql
+
+    def refuse(statement):
+        if f".`{refused}`" in statement:
+            raise ConnectionError("made-up refusal")
+        return run(statement)
+
+    monkeypatch.setattr(spark, "sql", refuse)
+    write_files(tmp_path, {"a.parquet": parquet_bytes({"x": [7]})})
+    tables = tables_over_one_file(spark, root, 1100)
+    with pytest.raises(ConnectionError):
+        catalog.register_external_tables(tables, fresh_name("lake"), root)
+
+
+def test_neither_schema_nor_call_site_is_worked_out_per_table(spark, tmp_path, monkeypatch):
+    write_files(tmp_path, {"a.parquet": parquet_bytes({"x": [7]})})
+    root, run, to_json = f"file:{tmp_path}", spark.sql, Mock(wraps=StructType.json)
+    call_site, call_sites = partial(spark.sparkContext.getLocalProperty, "callSite.long"), set()
+
+    def note_call_site(statement):
+        call_sites.add(call_site())
+        return run(statement)
+
+    monkeypatch.setattr(spark, "sql", note_call_site)
+    monkeypatch.setattr(StructType, "json", lambda schema: to_json(schema))
+    tables = tables_over_one_file(spark, root, 100)
+    catalog.register_external_tables(tables, fresh_name("lake"), root)
+    assert to_json.call_count < 10
+    assert call_sites == {"register_external_tables"}
+    assert call_site() not in call_sites
+
+
 def test_compaction_writes_as_many_files_as_the_rows_need(spark, tmp_path, caplog):
     files = {f"set/{n}.parquet": parquet_bytes(price_columns()) for n in range(40)}
     src = write_files(tmp_path / "in", {**files, "set/cut.parquet": b"PAR1"})

@@ -35,7 +35,7 @@ from tickerlake.workspace import qualify
 
 _LOG = logging.getLogger("tickerlake")
 _PARALLEL_CALLS = 8
-_TABLES_IN_FLIGHT = 1024
+_TABLES_PER_BATCH = 1024
 _STATEMENTS_PER_CALL = 32
 _REMEMBERED_SCHEMAS = 4096
 
@@ -79,7 +79,7 @@ def _register(
         enable_hidden_files(spark)
         _LOG.warning("%s: other sessions must call enable_hidden_files to read %s", path, name)
         format, schema = HIDDEN_PARQUET, located_schema(path, schema)
-    comment = f"{comment} ({_signature(path, format, schema, options)})"
+    comment = f"{comment} ({_signature(path, format, schema and schema.json(), options)})"
     if if_exists != "error" and spark.catalog.tableExists(name):
         if if_exists == "ignore":
             return
@@ -93,9 +93,9 @@ def _register(
     spark.catalog.createTable(name, literal_path(path), format, schema, comment, **options)
 
 
-def _signature(path: str, format: str, schema: StructType | None, options: dict[str, str]) -> str:
+def _signature(path: str, format: str, schema_json: str | None, options: dict[str, str]) -> str:
     """By this a later run knows that a table is still defined as it should be."""
-    return _digest(repr((path, format, schema and schema.json(), sorted(options.items()))))
+    return _digest(repr((path, format, schema_json, sorted(options.items()))))
 
 
 def _digest(text: str) -> str:
@@ -131,9 +131,10 @@ def register_external_tables(
     an earlier call for this `root` gave to other tables of theirs are dropped.
 
     A catalog takes one statement per table, and only from the application's main process. So the
-    list of tables, and none of their data, streams through it a bounded batch at a time. A table
-    with the columns of an earlier one is created `LIKE` it, which spares Spark looking up the data
-    source and listing the files, and many such statements share a call.
+    list of tables, and none of their data, streams through it in bounded batches. While one batch
+    is registered, the next is fetched, gets its namespaces and is queued. A table with the columns
+    of an earlier one is created `LIKE` it, which spares Spark looking up the data source and
+    listing the files, and many such statements share a call.
     """
     spark = tables.sparkSession
     root = qualify(spark, root)
@@ -164,7 +165,7 @@ def register_external_tables(
     def register(tables: list[Row]) -> None:
         statements, new_models = [], {}
         for dataset, short_name, location, columns in tables:
-            short_name, (schema, ddl) = short_name or "__", _declared_columns(columns)
+            short_name, (schema, schema_json, ddl) = short_name or "__", _declared_columns(columns)
             name, is_new = full_name(dataset, short_name), short_name not in unclaimed[dataset]
             earlier = unclaimed[dataset].pop(short_name, None)
             path = location if location.startswith(root) else qualify(spark, location)
@@ -172,7 +173,7 @@ def register_external_tables(
                 if_exists = "error" if is_new else "replace"
                 _register(spark, name, path, format, if_exists, schema, comment, options)
                 continue
-            signature = _signature(path, format, schema, options)
+            signature = _signature(path, format, schema_json, options)
             if signature == earlier:
                 statements.append(f"REFRESH TABLE {name}")
                 continue
@@ -197,16 +198,31 @@ def register_external_tables(
     if datasets is not None:
         listed = listed.unionByName(datasets.select("dataset"), allowMissingColumns=True)
     rows = listed.orderBy("dataset", "table_name").toLocalIterator(True)
-    with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
-        for batch in _batches(rows, _TABLES_IN_FLIGHT):
+    with _catalog_pool(spark) as dataset_pool, _catalog_pool(spark) as table_pool:
+        running = ()
+        for batch in _batches(rows, _TABLES_PER_BATCH):
             if len(models) > _REMEMBERED_SCHEMAS:
                 models.clear()
-            unopened = {table.dataset for table in batch} - set(unclaimed)
-            list(pool.map(begin, _batches(unopened, _STATEMENTS_PER_CALL)))
+            current = {table.dataset for table in batch}
+            list(dataset_pool.map(begin, _batches(current - set(unclaimed), _STATEMENTS_PER_CALL)))
             located = (table for table in batch if table.location is not None)
-            list(pool.map(register, _batches(located, _STATEMENTS_PER_CALL)))
-            list(pool.map(finish, set(unclaimed) - {batch[-1].dataset}))
-        list(pool.map(finish, set(unclaimed)))
+            queued = table_pool.map(register, _batches(located, _STATEMENTS_PER_CALL))
+            # Only once the batch before is through have its datasets claimed all their tables.
+            list(running)
+            list(dataset_pool.map(finish, set(unclaimed) - current))
+            running = queued
+        list(running)
+        list(dataset_pool.map(finish, set(unclaimed)))
+
+
+def _catalog_pool(spark: SparkSession) -> ThreadPoolExecutor:
+    """Threads for catalog calls. A fixed call site spares Spark a stack trace per statement."""
+
+    def name_call_site() -> None:
+        for form in ("callSite.short", "callSite.long"):
+            spark.sparkContext.setLocalProperty(form, "register_external_tables")
+
+    return ThreadPoolExecutor(_PARALLEL_CALLS, initializer=name_call_site)
 
 
 def _create_namespaces(spark: SparkSession, namespaces: list[str], root: str) -> None:
@@ -257,15 +273,17 @@ def _batches(items: Iterable, size: int) -> Iterator[list]:
 
 
 @lru_cache(_REMEMBERED_SCHEMAS)
-def _declared_columns(stored_columns: str | None) -> tuple[StructType | None, str | None]:
-    """Stored columns, given as JSON, as a schema and as SQL.
+def _declared_columns(
+    stored_columns: str | None,
+) -> tuple[StructType | None, str | None, str | None]:
+    """Stored columns, given as JSON, as a schema, as that schema's JSON and as SQL.
 
     There is no schema if Spark has to work it out, and no SQL if a name might not survive in it.
     """
     columns = json.loads(stored_columns or "null")
     if columns is None or any(column.get("type") is None for column in columns):
-        return None, None
+        return None, None, None
     fields = [{"name": column["name"], "type": json.loads(column["type"])} for column in columns]
     schema = StructType.fromJson({"fields": fields})
     ddl = ", ".join(f"{quote(field.name)} {field.dataType.simpleString()}" for field in schema)
-    return schema, None if "struct<" in ddl or "${" in ddl else ddl
+    return schema, schema.json(), None if "struct<" in ddl or "${" in ddl else ddl
