@@ -568,6 +568,19 @@ def test_merged_and_rewritten_extensions_can_follow_each_other(
         assert_matches_sql(rows, queries.extend_history, odd_dir)
 
 
+def test_symbol_lengths_follow_odd_rows_and_survive_a_stop(spark, tmp_path, odd_dir, monkeypatch):
+    feed, companies = read_feed(spark, odd_dir), read_companies(spark, odd_dir)
+    growing = updates.GrowingHistory(spark, str(tmp_path))
+    growing.start(read_prices(spark, odd_dir), companies)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(growing.lengths, "merge", Mock(side_effect=ConnectionError("made-up crash")))
+        growing.extend(feed.where("message_id % 2 = 0"), companies)
+    for delivery in (feed.limit(0), feed):
+        growing.extend(delivery, companies)
+        assert_same_rows(growing.lengths.read(), rows_of(growing.read().groupBy("Symbol").count()))
+    assert_matches_sql(growing.read(), queries.extend_history, odd_dir)
+
+
 def test_a_delivery_for_one_symbol_needs_only_its_own_parts(spark, tmp_path):
     def rows(table, *bars):
         ids = ({"row_id": n, "message_id": n, **bar} for n, bar in enumerate(bars))

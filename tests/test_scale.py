@@ -123,6 +123,22 @@ def bytes_shuffled_by(spark, action) -> int:
     return total() - before
 
 
+def rows_read_by(spark, action) -> int:
+    context, tag = spark.sparkContext, fresh_name("counted")
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    inner = context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    # In a long session Spark soon forgets the stages that it skipped, which read nothing.
+    known = filter(context.statusTracker().getStageInfo, stages)
+    return sum(inner.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+
+
 def read_through(df) -> None:
     df.write.format("noop").mode("overwrite").save()
 
@@ -180,3 +196,18 @@ def test_history_rows_are_shuffled_only_to_be_numbered(spark, tmp_path):
     assert shuffled < 2 * bytes_shuffled_by(spark, lambda: read_through(by_symbol))
     numbers = growing.read().groupBy("Row_number").count()
     assert_same_rows(numbers, [(number, 50) for number in range(1, 702)])
+
+
+def test_history_rows_are_counted_once_per_change(spark, configure, tmp_path):
+    configure({SMALL_GROUP_SETTING: 1000})
+    with_hot_symbol = F.when(F.col("row_id") < 7000, "S0").otherwise(F.col("symbol"))
+    prices = materialize(made_up_prices(spark, 50, 700).withColumn("symbol", with_hot_symbol))
+    feed = materialize(prices.where("row_id % 700 = 350").withColumnRenamed("row_id", "message_id"))
+    described = [{"meta_id": n, "symbol": f"S{n}"} for n in range(50)]
+    companies = materialize(spark.createDataFrame(described, TABLE_SCHEMAS["stock_metadata"]))
+    growing = updates.GrowingHistory(spark, str(tmp_path))
+
+    assert 1 <= rows_read_by(spark, lambda: growing.start(prices, companies)) / 35_000 < 5
+    assert 1 <= rows_read_by(spark, lambda: growing.extend(feed, companies)) / 35_000 < 6
+    hot = growing.read().where("Symbol = 'S0'")
+    assert_same_rows(hot.select("Row_number"), zip(range(1, 7011)))

@@ -18,6 +18,7 @@ def number_rows(
     order: Sequence[str],
     name: str = "row_no",
     rows_per_task: int | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Number each group's rows from 1 by ascending `order`, nulls first, as a bigint column.
 
@@ -31,23 +32,31 @@ def number_rows(
     hash. Neighbouring groups then lie together, and can be written without another shuffle.
 
     The group sizes are measured when this is called, from the key columns alone. Materialize a
-    frame that is costly to compute before passing it in.
+    frame that is costly to compute before passing it in. A caller that has counted the groups
+    saves those passes by giving their `by` columns and `n_rows` as `sizes`. The sizes only decide
+    how the work is dealt out, never which number a row gets.
     """
     in_one_task = F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint")
 
-    def number_whole(groups: DataFrame) -> DataFrame:
+    def count(chosen: Column) -> int:
+        if sizes is None:
+            return df.where(chosen).count()
+        return sizes.where(chosen).agg(F.sum("n_rows")).first()[0] or 0
+
+    def number_whole(chosen: Column) -> DataFrame:
+        groups = df.where(chosen)
         if by and rows_per_task:
             cores = df.sparkSession.sparkContext.defaultParallelism
-            n_tasks = max(cores, math.ceil(groups.count() / rows_per_task))
+            n_tasks = max(cores, math.ceil(count(chosen) / rows_per_task))
             groups = groups.repartitionByRange(n_tasks, *by)
         return groups.withColumn(name, in_one_task)
 
-    is_hot = hot_groups(df, by)
+    is_hot = hot_groups(df, by, sizes)
     if is_hot is None:
-        return number_whole(df)
+        return number_whole(F.lit(True))
     if df.schema[order[0]].dataType == DateType() and "_day" not in by:
-        return _number_by_day(df, is_hot, by, order, name, rows_per_task)
-    others = number_whole(df.where(~is_hot))
+        return _number_by_day(df, is_hot, by, order, name, rows_per_task, sizes)
+    others = number_whole(~is_hot)
     return others.unionByName(_number_in_ranges(df.where(is_hot), by, order, name))
 
 
@@ -58,14 +67,19 @@ def _number_by_day(
     order: Sequence[str],
     name: str,
     rows_per_task: int | None,
+    sizes: DataFrame | None,
 ) -> DataFrame:
     """Number a hot group's days apart and add the rows before each; still one shuffle of `df`."""
     piece = [*by, "_day"]
     cut = df.withColumn("_day", F.when(is_hot, F.col(order[0])))
     days = cut.where(is_hot).groupBy(piece).agg(F.count("*").alias("_rows"))
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_day"))
-    shifts = materialize(days.select(*piece, (rows_so_far - F.col("_rows")).alias("_before")))
-    numbered = number_rows(cut, piece, order, name, rows_per_task)
+    days = materialize(days.withColumn("_before", rows_so_far - F.col("_rows")))
+    if sizes is not None:
+        hot_days = days.select(*piece, F.col("_rows").alias("n_rows"))
+        sizes = hot_days.unionByName(sizes.where(~is_hot), allowMissingColumns=True)
+    numbered = number_rows(cut, piece, order, name, rows_per_task, sizes)
+    shifts = days.select(*piece, "_before")
     return (
         join_null_safe(numbered, broadcast_if_few(shifts), piece, "left")
         .withColumn(name, F.col(name) + F.coalesce("_before", F.lit(0)))

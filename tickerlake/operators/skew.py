@@ -17,21 +17,23 @@ def small_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SMALL_GROUP_SETTING, str(_SMALL_GROUP_ROWS)))
 
 
-def hot_groups(df: DataFrame, by: Sequence[str]) -> Column | None:
+def hot_groups(df: DataFrame, by: Sequence[str], sizes: DataFrame | None = None) -> Column | None:
     """A test for the rows of the groups above a task's share of `df`; None if there is none.
 
     The test is never null and treats all rows of a group alike. Finding the groups takes one job
     over the `by` columns. There are fewer of them than tasks, so their keys can be collected.
+    Given `sizes`, the `by` columns and `n_rows` of each group, the job reads that in place of `df`.
     """
     spark = df.sparkSession
     small = small_group_rows(spark)
     if not by:
         return F.lit(True) if df.count() > small else None
     tasks = task_count(spark)
-    sizes = df.groupingSets([by, []], *by).agg(
-        F.count("*").alias("_rows"), (F.grouping_id() > 0).alias("_is_total")
+    measured, n_rows = (df, F.count("*")) if sizes is None else (sizes, F.sum("n_rows"))
+    totals = measured.groupingSets([by, []], *by).agg(
+        n_rows.alias("_rows"), (F.grouping_id() > 0).alias("_is_total")
     )
-    large = sizes.where(F.col("_rows") > small).withColumn("_hash", F.xxhash64(*by))
+    large = totals.where(F.col("_rows") > small).withColumn("_hash", F.xxhash64(*by))
     total, *groups = large.orderBy(F.desc("_is_total"), F.desc("_rows")).take(tasks) or [None]
     hot = [group for group in groups if group["_rows"] * tasks > total["_rows"]]
     return _is_one_of(hot, by) if hot else None

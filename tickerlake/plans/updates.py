@@ -136,11 +136,13 @@ class GrowingHistory:
 
     def start(self, prices: DataFrame, companies: DataFrame) -> None:
         """Publish the history of the loaded prices, unless the table exists."""
+        lengths = None
         if not self.table.exists():
             loaded = prices.withColumns({"from_feed": F.lit(False), "sequence_no": F.col("row_id")})
-            rows = self._numbered(history_rows(loaded, companies, self._ORIGIN))
-            self.table.start(rows, gather=False)
-        self._update_lengths()
+            rows = history_rows(loaded, companies, self._ORIGIN)
+            lengths = materialize(rows.groupBy("Symbol").agg(F.count("*").alias("n_rows")))
+            self.table.start(self._numbered(rows, lengths), gather=False)
+        self._update_lengths(lengths)
 
     def extend(self, feed: DataFrame, companies: DataFrame) -> None:
         """Add the messages that are not in the history yet.
@@ -156,20 +158,22 @@ class GrowingHistory:
         new = materialize(history_rows(unapplied, companies, self._ORIGIN))
 
         day = _day_in_order(F.col("Date"))
-        first_new = materialize(new.groupBy("Symbol").agg(F.min(day).alias("first_new_day")))
+        arrivals = F.min(day).alias("first_new_day"), F.count("*").alias("n_new")
+        arrivals = materialize(new.groupBy("Symbol").agg(*arrivals))
+        first_new = arrivals.select("Symbol", "first_new_day")
         parts = self._parts_from(new)
         nearby = join_lookup(self.table.read(parts), first_new, "Symbol", "left")
         moves = F.coalesce(day >= F.col("first_new_day"), F.lit(False))
         counts = F.count("*").alias("n_read"), F.count_if(moves).alias("n_moved")
-        counts = materialize(nearby.groupBy("Symbol").agg(*counts))
-        taken_off = counts.select("Symbol", (-F.col("n_moved")).alias("n_rows"))
-        kept = self.lengths.read().unionByName(taken_off).groupBy("Symbol")
-        kept = materialize(kept.agg(F.sum("n_rows").cast("int").alias("rows_before")))
+        counts = self._tally(nearby.groupBy("Symbol").agg(*counts), arrivals)
+        grown = counts.where(F.col("n_new") > 0)
+        kept = grown.selectExpr("Symbol", "int(n_rows - n_moved) AS rows_before")
+        tail_sizes = grown.selectExpr("Symbol", "n_moved + n_new AS n_rows")
 
         def renumbered(moved: DataFrame) -> DataFrame:
             # Joining first leaves the rows where the numbering has put them, ready to be written.
             tails = moved.select(new.columns).unionByName(new)
-            tails = self._numbered(join_lookup(tails, kept, "Symbol", "left"))
+            tails = self._numbered(join_lookup(tails, kept, "Symbol", "left"), tail_sizes)
             continued = F.col("Row_number") + F.coalesce("rows_before", F.lit(0))
             return tails.select(continued.alias("Row_number"), *new.columns)
 
@@ -184,18 +188,36 @@ class GrowingHistory:
             tails = materialize(renumbered(moved))
             # A number that has passed to a row of another year is no longer a key of its old year.
             self.table.merge(tails, removed=join_null_safe(moved, tails, self._KEY, "left_anti"))
-        self._update_lengths()
+        self._update_lengths(grown.selectExpr("Symbol", "n_rows + n_new AS n_rows"))
 
     def read(self) -> DataFrame:
         """The history in its published columns."""
         return self.table.read().drop(*self._ORIGIN)
 
-    def _update_lengths(self) -> None:
-        """Bring each symbol's `n_rows` up to the table's last change, unless that is done."""
+    def _tally(self, counts: DataFrame, arrivals: DataFrame) -> DataFrame:
+        """Each symbol's stored `n_rows` beside its `n_read`, `n_moved` and `n_new`; 0 for none."""
+        names = ["n_rows", "n_read", "n_moved", "n_new"]
+        return materialize(
+            self.lengths.read()
+            .unionByName(counts, allowMissingColumns=True)
+            .unionByName(arrivals, allowMissingColumns=True)
+            .groupBy("Symbol")
+            .agg(*(F.sum(name).alias(name) for name in names))
+            .fillna(0, names)
+        )
+
+    def _update_lengths(self, lengths: DataFrame | None = None) -> None:
+        """Bring each symbol's `n_rows` up to the table's last change, unless that is done.
+
+        The run that made the change knows the new `lengths`. If it stopped before storing them,
+        they are read off the rows that it wrote.
+        """
         number = self.table.next_number() - 1
         if number >= self.lengths.next_number():
-            last_number = F.max("Row_number").cast("bigint").alias("n_rows")
-            self.lengths.merge(self.table.last_change().groupBy("Symbol").agg(last_number), number)
+            if lengths is None:
+                last_number = F.max("Row_number").cast("bigint").alias("n_rows")
+                lengths = self.table.last_change().groupBy("Symbol").agg(last_number)
+            self.lengths.merge(lengths, number)
 
     def _parts_from(self, rows: DataFrame) -> set[int]:
         """The parts of `rows`, and those of the same buckets in all later years."""
@@ -207,14 +229,16 @@ class GrowingHistory:
             if part >= earliest.get(part % self.symbol_buckets, math.inf)
         }
 
-    def _numbered(self, rows: DataFrame) -> DataFrame:
+    def _numbered(self, rows: DataFrame, sizes: DataFrame) -> DataFrame:
         """Each task gets neighbouring symbols of a bucket, so that it writes to few parts."""
+        bucket = F.expr(_bucket(self.symbol_buckets))
         numbered = number_rows(
-            rows.withColumn("_bucket", F.expr(_bucket(self.symbol_buckets))),
+            rows.withColumn("_bucket", bucket),
             ["_bucket", "Symbol"],
             ["Date", *self._ORIGIN],
             "Row_number",
             _NUMBERED_ROWS_PER_TASK,
+            sizes.withColumn("_bucket", bucket),
         )
         return numbered.select(F.col("Row_number").cast("int"), *rows.columns)
 
