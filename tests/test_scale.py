@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import plain_files
-from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tickerlake.analytics.indicators import year_range_breakouts
 from tickerlake.operators import sieves
 from tickerlake.operators.bars import daily_bars
@@ -17,6 +17,7 @@ from tickerlake.registry import named_queries
 from tickerlake.schemas import NUMBER_COLUMNS, TABLE_SCHEMAS
 from tickerlake.sources.tables import read_companies, read_prices
 from tickerlake.statements import plain_sql
+from tickerlake.streaming.standing import YearlyProgress
 from tickerlake.workspace import fresh_name, materialize, shared_folder
 
 QUERIES = named_queries()
@@ -211,3 +212,20 @@ def test_history_rows_are_counted_once_per_change(spark, configure, tmp_path):
     assert 1 <= rows_read_by(spark, lambda: growing.extend(feed, companies)) / 35_000 < 6
     hot = growing.read().where("Symbol = 'S0'")
     assert_same_rows(hot.select("Row_number"), zip(range(1, 7011)))
+
+
+@pytest.mark.parametrize("n_words", [1, 1 << 20])
+def test_a_batch_scans_the_standing_prices_once_and_updates_only_its_stock_years(
+    spark, configure, tmp_path, monkeypatch, n_words
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(sieves, "_WORDS", n_words)
+    prices = materialize(made_up_prices(spark, 100, 300))
+    feed = prices.where("row_id % 600 = 0").withColumnRenamed("row_id", "message_id")
+    job = YearlyProgress(spark, str(tmp_path))
+    job.start_from(prices)
+    batch = materialize(job.changes(feed.withColumn("high_price", F.lit(2e6))))
+
+    assert 1 <= rows_read_by(spark, lambda: job.apply(batch, 1)) / 30_000 < 1.5
+    updated = job.years.last_change().select("symbol", "n_days", "highest")
+    assert_same_rows(updated, rows_of(feed.select("symbol", F.lit(300), F.lit(2e6))))

@@ -77,6 +77,21 @@ def test_merges_add_replace_and_remove_rows(spark, tmp_path, max_merges):
     assert_same_rows(at_start, [("a", 1), ("b", 1), (None, 1), ("kept", 1)])
 
 
+def test_picked_keys_are_read_as_they_stand(spark, tmp_path):
+    def frame(*rows):
+        return spark.createDataFrame(list(rows), ROWS)
+
+    def picked():
+        return table.read(pick=lambda rows: rows.where("key IS DISTINCT FROM 'other'"))
+
+    table = KeyedTable(spark, str(tmp_path), ["key"], part="coalesce(ascii(key), 0)")
+    table.start(frame(("gone", 1), (None, 1), ("kept", 1), ("other", 1)))
+    assert_same_rows(picked(), [("gone", 1), (None, 1), ("kept", 1)])
+    table.merge(frame((None, 2), ("", 2), ("other", 2)), removed=frame(("gone", 0)))
+    table.merge(frame(("", None)))
+    assert_same_rows(picked(), [(None, 2), ("", None), ("kept", 1)])
+
+
 def test_replacing_parts_leaves_the_others_and_their_merges(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], part="id div 10")
     table.start(spark.range(0, 20, 10))

Scan the standing prices once per large batch of stream_yearly_progress

Symptom: Each large batch of stream_yearly_progress read nearly all stored prices four times and shuffled them whole.
Evidence: Laying the merges over the table took two scans, the search for hot keys ran both again, and the touched stock-years were chosen only after the shuffle.
Fix: Sieve the stored rows by touched stock-year in the scan, before the merges are laid over them, and run the exact join on the yearly totals. Batches that fit a broadcast keep their plan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 951 -> 886 s, shuffle 2.58 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 3.71 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 5053 -> 3045 s, shuffle 31.94 -> 20.75 GB, spill 2.88 -> 2.88 GB, read 32.25 -> 16.48 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 874 -> 884 s, shuffle 2.28 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 3.39 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -12,7 +12,7 @@ the Parquet folders, so any session can read it without this library.
 
 import json
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -194,8 +194,16 @@ class KeyedTable(_Committed):
             return {int(self.part)}
         return set(rows.agg(F.collect_set(F.expr(self.part))).first()[0])
 
-    def read(self, parts: Collection[int] | None = None) -> DataFrame:
-        """The table, or only some parts, as it stands; later merges do not change the frame."""
+    def read(
+        self,
+        parts: Collection[int] | None = None,
+        pick: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """The table, or only some parts, as it stands; later merges do not change the frame.
+
+        `pick` filters rows by their keys alone. It is applied before the merges are laid over the
+        parts, so that these are scanned once and only the picked rows are joined.
+        """
         state = self._state()
         schema = StructType.fromJson(state["schema"])
         merges, clean, touched = _plan_reading(state, parts)
@@ -205,10 +213,15 @@ class KeyedTable(_Committed):
             return scan_parquet(self.spark, paths, schema)
 
         if not merges:
-            return scan(clean)
+            return pick(scan(clean)) if pick else scan(clean)
         changes = self._scan_merges(schema, merges).where(" OR ".join(map(_is_waiting, merges)))
-        statement = self._statement(schema, merges, "{clean}", "{touched}", "{changes}")
-        return self.spark.sql(statement, clean=scan(clean), touched=scan(touched), changes=changes)
+        tables = {"clean": scan(clean), "touched": scan(touched), "changes": changes}
+        if pick:
+            tables = {name: pick(rows) for name, rows in tables.items()}
+            statement = self._overlay(schema, "{clean}", "{touched}", "{changes}")
+        else:
+            statement = self._statement(schema, merges, "{clean}", "{touched}", "{changes}")
+        return self.spark.sql(statement, **tables)
 
     def last_change(self) -> DataFrame:
         """The rows that the newest change wrote, as they were stored."""
@@ -246,6 +259,9 @@ class KeyedTable(_Committed):
         if merges and not is_broadcast_size(self._scan_merges(schema, merges).select(*self.key)):
             touched, unchanged = sieve_sql(touched, changes, [schema[name] for name in self.key])
             clean = f"(SELECT * FROM {clean} UNION ALL SELECT * FROM {unchanged})"
+        return self._overlay(schema, clean, touched, changes)
+
+    def _overlay(self, schema: StructType, clean: str, touched: str, changes: str) -> str:
         key, columns = [*map(quote, self.key)], [*map(quote, schema.names)]
         same_key = " AND ".join(f"stored.{name} <=> changed.{name}" for name in key)
         newest = ", ".join(name if name in key else f"max_by({name}, _change)" for name in columns)

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from tickerlake.functions.values import positive
 from tickerlake.operators.calendar import in_periods_of
 from tickerlake.operators.columns import add_year
-from tickerlake.operators.joins import join_lookup, prices_with_industry
+from tickerlake.operators.joins import is_broadcast_size, join_lookup, prices_with_industry
+from tickerlake.operators.sieves import sieve
 from tickerlake.operators.versions import has_price_key, newest_values, standing_prices
 from tickerlake.plans.updates import SYMBOL_BUCKETS, year_and_bucket
 from tickerlake.reports.yearly import YEAR_FIGURES, stock_years
 from tickerlake.schemas import NUMBER_COLUMNS, PRICE_COLUMNS, PRICE_KEY
 from tickerlake.sinks.commits import KeyedTable
 from tickerlake.streaming.job import StreamJob
+from tickerlake.workspace import materialized
 
 
 class StandingJob(StreamJob):
@@ -96,10 +98,20 @@ class YearlyProgress(StandingJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         merged = self.merge(batch, number)
-        years = add_year(self.standing.read(self.standing.parts_of(merged)))
-        touched = add_year(merged).select(self.years.key).distinct()
-        rows = join_lookup(years, touched, self.years.key, "left_semi")
-        self.years.merge(self._figures(rows), number)
+        key, parts = self.years.key, self.standing.parts_of(merged)
+        touched = add_year(merged).select(key).distinct()
+
+        def sieved(rows: DataFrame) -> DataFrame:
+            passed, _ = sieve(add_year(rows), add_year(merged), key)
+            return passed.select(rows.columns)
+
+        if is_broadcast_size(touched):
+            rows = join_lookup(add_year(self.standing.read(parts)), touched, key, "left_semi")
+            self.years.merge(self._figures(rows), number)
+        else:
+            # A sieve passes whole stock-years, so the untouched ones can go after totalling.
+            with materialized(self._figures(self.standing.read(parts, sieved))) as figures:
+                self.years.merge(join_lookup(figures, touched, key, "left_semi"), number)
 
     def read(self) -> DataFrame:
         return self.years.read()
