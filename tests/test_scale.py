@@ -1,6 +1,7 @@
 """The plans that the jobs get, and the routes that they take only on a large cluster."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tickerlake.plans import updates
 from tickerlake.plans.history import stock_history
 from tickerlake.registry import named_queries
 from tickerlake.schemas import NUMBER_COLUMNS, TABLE_SCHEMAS
+from tickerlake.sinks import commits
 from tickerlake.sources.tables import read_companies, read_prices
 from tickerlake.statements import plain_sql
 from tickerlake.streaming.standing import YearlyProgress
@@ -229,3 +231,36 @@ def test_a_batch_scans_the_standing_prices_once_and_updates_only_its_stock_years
     assert 1 <= rows_read_by(spark, lambda: job.apply(batch, 1)) / 30_000 < 1.5
     updated = job.years.last_change().select("symbol", "n_days", "highest")
     assert_same_rows(updated, rows_of(feed.select("symbol", F.lit(300), F.lit(2e6))))
+
+
+def test_many_new_days_do_not_make_readers_scan_the_prices_twice(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rows, output = materialize(made_up_prices(spark, 100, 330)), fresh_name("prices")
+    feed = rows.where("row_id % 330 >= 299").withColumnRenamed("row_id", "message_id")
+    stored = updates.StoredPrices(spark, str(tmp_path), output)
+    stored.start(rows.where("row_id % 330 < 300"))
+    stored.merge(feed)
+    outcomes = [("kept", 29_900), ("unchanged", 100), ("inserted", 3000)]
+    for table in (stored.read(), spark.table(output)):
+        assert 1 <= rows_read_by(spark, partial(read_through, table)) / 33_000 < 1.5
+        assert_same_rows(table.groupBy("outcome").count(), outcomes)
+
+
+@pytest.mark.parametrize("most_keys", [0, 100])
+def test_an_inserted_day_can_be_corrected_among_null_and_repeated_rows(
+    spark, configure, tmp_path, monkeypatch, most_keys
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(commits, "_MOST_BROADCAST_KEYS", most_keys)
+    rows = made_up_prices(spark, 1, 5).withColumn("series", F.expr("if(row_id < 4, '', NULL)"))
+    rows = materialize(rows.withColumns({n: F.when(F.lit(False), rows[n]) for n in NUMBER_COLUMNS}))
+    rows = rows.union(rows)
+    feed = rows.where("row_id > 0").withColumnRenamed("row_id", "message_id")
+    correction = {"message_id": F.col("message_id") + 10, "vwap": F.lit(1.0)}
+    stored = updates.StoredPrices(spark, str(tmp_path))
+    stored.start(rows.where("row_id IN (0, 1, 4)"))
+    stored.merge(feed)
+    stored.merge(feed.where("message_id = 2").withColumns(correction))
+    outcomes = [(None, "kept"), (1, "unchanged"), (12, "updated"), (3, "inserted")]
+    assert_same_rows(stored.read().select("message_id", "outcome"), outcomes)
+    assert_same_rows(stored.keyless.read().select("message_id"), [(4,)])

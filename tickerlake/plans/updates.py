@@ -74,7 +74,10 @@ class StoredPrices:
         symbol_buckets: int = SYMBOL_BUCKETS,
     ):
         part = year_and_bucket("year(trade_date)", symbol_buckets)
-        self.table = KeyedTable(spark, f"{root}/prices", PRICE_KEY, ["trade_date"], part, output)
+        is_new = "outcome = 'inserted'"
+        self.table = KeyedTable(
+            spark, f"{root}/prices", PRICE_KEY, ["trade_date"], part, output, is_new=is_new
+        )
         self.keyless = KeyedTable(spark, f"{root}/keyless", ["message_id"])
 
     def start(self, prices: DataFrame) -> None:
@@ -89,10 +92,10 @@ class StoredPrices:
         self.keyless.merge(feed.where(~has_price_key()).distinct())
         numbers = F.struct(*NUMBER_COLUMNS)
         newest = materialize(standing_prices(feed, "message_id"))
-        # Untouched parts and months are not read, and other untouched rows go before the join.
+        # Untouched parts and months are not read, and most untouched rows go before the join.
         nearby = self.table.read(self.table.parts_of(newest)).where(in_periods_of(newest))
         candidates, _ = sieve(nearby, newest, PRICE_KEY)
-        stored = candidates.join(newest, list(PRICE_KEY), "left_semi").select(
+        stored = candidates.select(
             *PRICE_KEY, numbers.alias("stored"), F.col("message_id").alias("stored_id")
         )
         outcome = (

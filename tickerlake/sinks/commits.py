@@ -11,6 +11,7 @@ the Parquet folders, so any session can read it without this library.
 """
 
 import json
+import math
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 
@@ -24,6 +25,9 @@ from tickerlake.operators.sieves import sieve_sql
 from tickerlake.storage import exists, list_folder, read_text, write_text
 from tickerlake.workspace import fresh_name, qualify, scan_parquet
 
+# So many keys take less room in a broadcast than a full sieve does.
+_MOST_BROADCAST_KEYS = 100_000
+
 
 class _Committed:
     def __init__(self, spark: SparkSession, root: str):
@@ -128,6 +132,9 @@ class KeyedTable(_Committed):
     are plain scans. Once `max_merges` merges are waiting, the parts that the oldest one touched
     are rewritten, and no others. `sort_by` orders the rows within a part's files, and `name` is
     the catalog name under which to show the table.
+
+    `is_new` is SQL that holds for a merged row only if the table had no row of its key. Such rows
+    replace nothing, so readers do not look for their keys in the parts.
     """
 
     def __init__(
@@ -139,10 +146,12 @@ class KeyedTable(_Committed):
         part: str = "0",
         name: str | None = None,
         max_merges: int = 32,
+        is_new: str | None = None,
     ):
         super().__init__(spark, root)
         self.key, self.sort_by, self.part = list(key), list(sort_by), part
         self.name, self.max_merges = name, max_merges
+        self._replaces = f"({is_new}) IS NOT TRUE" if is_new else None
         if self.exists() and self._state()["part"] != part:
             raise ValueError(f"{self.root} is laid out by {self._state()['part']}, not by {part}")
 
@@ -218,7 +227,7 @@ class KeyedTable(_Committed):
         tables = {"clean": scan(clean), "touched": scan(touched), "changes": changes}
         if pick:
             tables = {name: pick(rows) for name, rows in tables.items()}
-            statement = self._overlay(schema, "{clean}", "{touched}", "{changes}")
+            statement = self._overlay(schema, "{clean}", "{touched}", "{changes}", "{changes}")
         else:
             statement = self._statement(schema, merges, "{clean}", "{touched}", "{changes}")
         return self.spark.sql(statement, **tables)
@@ -253,22 +262,33 @@ class KeyedTable(_Committed):
     ) -> str:
         """The standing rows, from the parts without and with waiting merges and those merges.
 
-        If the merged keys are too many to broadcast, a sieve keeps most unchanged rows out of the
-        join, which would otherwise shuffle the touched parts whole for every reader.
+        If the keys that may replace a row are too many to broadcast, a sieve keeps most unchanged
+        rows out of the join, which would otherwise shuffle the touched parts whole for every
+        reader. That takes a second scan of those parts.
         """
+        replacing = changes
+        if self._replaces:
+            replacing = f"(SELECT * FROM {changes} WHERE {self._replaces})"
         if merges and not is_broadcast_size(self._scan_merges(schema, merges).select(*self.key)):
-            touched, unchanged = sieve_sql(touched, changes, [schema[name] for name in self.key])
-            clean = f"(SELECT * FROM {clean} UNION ALL SELECT * FROM {unchanged})"
-        return self._overlay(schema, clean, touched, changes)
-
-    def _overlay(self, schema: StructType, clean: str, touched: str, changes: str) -> str:
+            n_replacing = sum(merge.get("n_replacing", math.inf) for merge in merges)
+            if self._replaces and n_replacing <= _MOST_BROADCAST_KEYS:
+                replacing = f"(SELECT /*+ BROADCAST */ * FROM {replacing})"
+            else:
+                key = [schema[name] for name in self.key]
+                touched, unchanged = sieve_sql(touched, replacing, key)
+                clean = f"(SELECT * FROM {clean} UNION ALL SELECT * FROM {unchanged})"
+        return self._overlay(schema, clean, touched, changes, replacing)
+
+    def _overlay(
+        self, schema: StructType, clean: str, touched: str, changes: str, replacing: str
+    ) -> str:
         key, columns = [*map(quote, self.key)], [*map(quote, schema.names)]
         same_key = " AND ".join(f"stored.{name} <=> changed.{name}" for name in key)
         newest = ", ".join(name if name in key else f"max_by({name}, _change)" for name in columns)
         return f"""
             SELECT * FROM {clean}
             UNION ALL
-            SELECT * FROM {touched} stored ANTI JOIN {changes} changed ON {same_key}
+            SELECT * FROM {touched} stored ANTI JOIN {replacing} changed ON {same_key}
             UNION ALL
             SELECT {newest} FROM {changes}
             GROUP BY {", ".join(key)} HAVING NOT max_by(_removed, _change)
@@ -307,7 +327,10 @@ class KeyedTable(_Committed):
         merge = {"number": number, "folder": fresh_name("merged")}
         in_order = changes.sortWithinPartitions("_part", *self.sort_by)
         in_order.write.parquet(self._path(merge["folder"]))
-        return {**merge, "parts": sorted(self.parts_of(self._scan_merges(rows.schema, [merge])))}
+        written = self._scan_merges(rows.schema, [merge])
+        if self._replaces:
+            merge["n_replacing"] = written.where(self._replaces).count()
+        return {**merge, "parts": sorted(self.parts_of(written))}
 
 
 def _with_bases(state: dict, parts: set[int], written: dict[str, str]) -> dict:
